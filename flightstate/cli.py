@@ -1,0 +1,255 @@
+"""The command line: one command per job, for people and for schedulers. A failed job exits with an error."""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flightstate.cluster import build_session
+from flightstate.plans import archives, compaction, daily_batch, dashboard, health_check, ingest, registry, summaries
+from flightstate.queries import catalog
+from flightstate.schemas import TABLES
+from flightstate.settings import DEFAULT_RULE, TRIGGER_SECONDS, AlertRule, Box
+from flightstate.sinks.stores import ConnectorStore, FolderStore
+from flightstate.sources.lake import Lake
+from flightstate.sources.topics import FolderTopic, KafkaTopic, Topic
+from flightstate.streaming import alerts, live_views, messages, tracking
+from flightstate.streaming.ingest import FeedIngest, LakeReplay
+from flightstate.streaming.job import UNTIL_DRAINED, StreamJob
+
+REPORT_STREAMS = {
+    "density": live_views.LiveDensity,
+    "statistics": live_views.LiveStatistics,
+    "positions": live_views.LivePositions,
+    "coverage": live_views.LiveCoverage,
+    "notices": alerts.AlertNotices,
+    "incidents": alerts.DistressIncidents,
+    "alert-landings": tracking.AlertLandings,
+    "lost-contact": tracking.LostContact,
+    "crossings": tracking.AirspaceCrossings,
+}
+
+
+def topic(text: str) -> Topic:
+    if not text.startswith("kafka://"):
+        return FolderTopic(text)
+    servers, name = text.removeprefix("kafka://").split("/")
+    return KafkaTopic(servers, name)
+
+
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+EDGES = {"type": float, "nargs": 4, "metavar": ("LAT_MIN", "LAT_MAX", "LON_MIN", "LON_MAX")}
+ARGUMENTS = {
+    "name": {"choices": sorted(catalog()), "metavar": "NAME", "help": "a query, as shown by 'list'"},
+    "view": {"choices": list(REPORT_STREAMS)},
+    "--data": {"required": True, "help": "folder of the input tables"},
+    "--save": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+    "--out": {"required": True, "help": "the job's own folder, for its tables and its progress"},
+    "--lake": {"required": True, "help": "a bucket of the lake, or a pattern for several"},
+    "--lake-root": {"required": True, "help": "folder that gets one bucket per collector"},
+    "--topic": {"required": True, "type": topic, "help": "kafka://SERVERS/NAME, or a folder"},
+    "--reports": {"required": True, "help": "Parquet folder of typed reports"},
+    "--messages": {"required": True, "help": "Parquet folder of topic messages"},
+    "--polls": {"required": True, "help": "Parquet folder of the feed's logged answers"},
+    "--pages": {"required": True, "help": "Parquet folder of scraped pages"},
+    "--boxes": {"required": True, "help": "Parquet table of watched areas"},
+    "--serving": {"required": True, "help": "the speed layer's folder"},
+    "--date": {"type": date.fromisoformat, "nargs": "+", "help": "folder dates; by default yesterday in UTC"},
+    "--first": {"required": True, "type": date.fromisoformat},
+    "--last": {"required": True, "type": date.fromisoformat},
+    "--through": {"type": date.fromisoformat, "help": "last day to load; by default yesterday in UTC"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "ISO 8601 moment, UTC without an offset; by default now"},
+    "--region": {"required": True, **EDGES},
+    "--airspace": EDGES,
+    "--rate-threshold": {"type": float, "default": DEFAULT_RULE.rate_threshold, "help": "m/s, negative"},
+    "--min-altitude": {"type": float, "default": DEFAULT_RULE.min_altitude, "help": "metres"},
+    "--landing-ceiling": {"required": True, "type": float, "help": "metres"},
+    "--connector": {"help": "Spark data source to write to instead of the job's folder"},
+    "--option": {"type": setting, "action": "append", "metavar": "NAME=VALUE", "help": "option of the connector"},
+    "--every": {"type": int, "default": TRIGGER_SECONDS, "metavar": "SECONDS", "help": "time between micro-batches"},
+    "--drain": {"action": "store_true", "help": "stop once the input that is there has been processed"},
+}
+RULE = ("--airspace", "--rate-threshold", "--min-altitude")
+STORE = ("--connector", "--option")
+STREAM = ("--out", "--every", "--drain")
+
+COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
+
+
+def command(name: str, *arguments: str) -> Callable:
+    def register(function: Callable[[SparkSession, Namespace], None]) -> Callable:
+        COMMANDS[name] = function, arguments
+        return function
+
+    return register
+
+
+def _table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return spark.read.schema(TABLES[kind]).parquet(path, recursiveFileLookup=True)
+
+
+def _stream(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return spark.readStream.schema(TABLES[kind]).parquet(path, recursiveFileLookup=True)
+
+
+def _rule(args: Namespace) -> AlertRule:
+    airspace = Box(*args.airspace) if args.airspace else DEFAULT_RULE.airspace
+    return AlertRule(airspace, args.rate_threshold, args.min_altitude)
+
+
+def _connector(args: Namespace) -> ConnectorStore | None:
+    return ConnectorStore(args.connector, dict(args.option or [])) if args.connector else None
+
+
+def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
+    job.run(source, UNTIL_DRAINED if args.drain else {"processingTime": f"{args.every} seconds"})
+
+
+@command("query", "name", "--data", "--save")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over the input tables."""
+    result = catalog()[args.name](spark, args.data)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
+@command("ingest-feed", "--polls", "--topic", "--lake-root", *STREAM)
+def _ingest_feed(spark: SparkSession, args: Namespace) -> None:
+    """Stream the feed's logged answers to the topic and the lake."""
+    _run(FeedIngest(args.out, args.topic, args.lake_root), _stream(spark, args.polls, "api_polls"), args)
+
+
+@command("ingest-pages", "--pages", "--polls", "--topic", "--lake-root", "--out")
+def _ingest_pages(spark: SparkSession, args: Namespace) -> None:
+    """Ingest new polls from their scraped pages, or else from the feed's answers."""
+    outputs = ingest.Ingestion(spark, args.out, args.topic, args.lake_root, "crawl")
+    ingest.run_crawl_ingest(_table(spark, args.pages, "scraped_pages"), _table(spark, args.polls, "api_polls"), outputs)
+
+
+@command("speed-layer", "--topic", *STREAM, *RULE, *STORE)
+def _speed_layer(spark: SparkSession, args: Namespace) -> None:
+    """Flag the topic's flights and append them to the serving table."""
+    _run(messages.SpeedLayer(args.out, _rule(args), _connector(args)), args.topic.read_stream(spark), args)
+
+
+@command("landing-watch", "--topic", "--landing-ceiling", *STREAM, *RULE)
+def _landing_watch(spark: SparkSession, args: Namespace) -> None:
+    """Follow altitude changes on the topic and label rapid descents."""
+    _run(tracking.LandingWatch(args.out, args.landing_ceiling, _rule(args)), args.topic.read_stream(spark), args)
+
+
+@command("quarantine", "--topic", *STREAM)
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Divert the topic's unusable messages from the good ones."""
+    _run(messages.Quarantine(args.out), args.topic.read_stream(spark), args)
+
+
+@command("dedupe", "--topic", *STREAM)
+def _dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Remove retried and redelivered messages from the topic."""
+    _run(messages.Deduplication(args.out), args.topic.read_stream(spark), args)
+
+
+@command("live", "view", "--reports", *STREAM)
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep one of the live views current from a stream of reports."""
+    _run(REPORT_STREAMS[args.view](args.out), _stream(spark, args.reports, "flight_states"), args)
+
+
+@command("box-alerts", "--reports", "--boxes", *STREAM)
+def _box_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Watch many areas on a stream of reports, each with its own limits."""
+    job = alerts.BoxAlerts(args.out, _table(spark, args.boxes, "airspace_boxes"))
+    _run(job, _stream(spark, args.reports, "flight_states"), args)
+
+
+@command("dashboard", "--serving", "--out", "--as-of")
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the dashboard's panels from the serving table."""
+    serving, as_of = messages.SpeedLayer(args.serving).read(spark), args.as_of or datetime.now(timezone.utc)
+    dashboard.refresh_dashboard(serving, as_of, args.out, "message_id").statistics.show(truncate=False)
+
+
+@command("daily-batch", "--lake", "--out", "--date", *STORE)
+def _daily_batch(spark: SparkSession, args: Namespace) -> None:
+    """Store a day's country summary and hourly density from the lake."""
+    daily_batch.run_daily_batch(Lake(spark, args.lake), _connector(args) or FolderStore(args.out), *(args.date or []))
+
+
+@command("backfill", "--lake", "--out", "--first", "--last")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Merge a range of days from the lake into one density table."""
+    summaries.run_backfill(Lake(spark, args.lake), args.out, args.first, args.last)
+
+
+@command("compact", "--lake", "--out", "--date")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact days of the lake into typed Parquet files."""
+    compaction.run_compaction(Lake(spark, args.lake), args.date or [daily_batch.yesterday()], args.out)
+
+
+@command("replay-lake", "--lake", "--topic", *STREAM)
+def _replay_lake(spark: SparkSession, args: Namespace) -> None:
+    """Republish the lake's states to the topic."""
+    _run(LakeReplay(args.out, args.topic), Lake(spark, args.lake).read_stream(), args)
+
+
+@command("archive-topic", "--messages", "--out")
+def _archive_topic(spark: SparkSession, args: Namespace) -> None:
+    """Add messages to the archive of typed states."""
+    archives.archive_messages(_table(spark, args.messages, "flight_messages"), args.out)
+
+
+@command("extract-region", "--reports", "--region", "--out")
+def _extract_region(spark: SparkSession, args: Namespace) -> None:
+    """Store the reports inside a region by day."""
+    archives.store_region(_table(spark, args.reports, "flight_states"), Box(*args.region), args.out)
+
+
+@command("daily-loads", "--reports", "--out", "--through")
+def _daily_loads(spark: SparkSession, args: Namespace) -> None:
+    """Merge new days of reports into the country summary, the aircraft registry and the callsign history."""
+    reports, through = _table(spark, args.reports, "flight_states"), args.through or daily_batch.yesterday()
+    summaries.run_country_refresh(reports, f"{args.out}/countries", through)
+    registry.AircraftRegistry(spark, f"{args.out}/aircraft").merge_daily_loads(reports, through)
+    registry.CallsignHistory(spark, f"{args.out}/callsigns").merge_daily_loads(reports, through)
+
+
+@command("health-check", "--polls", "--out", "--as-of")
+def _health_check(spark: SparkSession, args: Namespace) -> None:
+    """Store the feed's status per five minutes, with a notice for each unhealthy slot."""
+    now = args.as_of or datetime.now(timezone.utc)
+    health_check.run_health_check(_table(spark, args.polls, "api_polls"), args.out, now)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="flightstate", description="Analytics for aircraft state reports on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="List the ready-made queries.")
+    for name, (function, arguments) in COMMANDS.items():
+        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for argument in arguments:
+            subparser.add_argument(argument, **ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in catalog().items():
+            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("flightstate").setLevel(logging.INFO)
+    function, _ = COMMANDS[args.command]
+    function(SparkSession.getActiveSession() or build_session(f"flightstate {args.command}"), args)

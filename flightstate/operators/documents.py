@@ -81,20 +81,17 @@ def lake_documents(objects: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> D
 
 
 def flatten(documents: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> DataFrame:
-    """One row per element of `lake_documents`, with its typed `fields`.
+    """One row per element of `lake_documents`, with its typed `fields`; a row of nulls if there is none.
 
     Its `polled_at` is the element's own timestamp, else the document's time, else the folder's hour,
     and `ts_source` tells which.
     """
     element = F.col("element")
-    # After a plain explode the optimizer would add a test for empty lists, and build each list twice.
     exploded = documents.select("*", F.posexplode_outer("elements").alias("state_index", "element"))
-    timed = exploded.where(F.col("state_index").isNotNull()).withColumn(
-        "own_time", once(parse_iso("element.named.timestamp"))
-    )
-    return timed.select(
+    return exploded.withColumn("own_time", once(parse_iso("element.named.timestamp"))).select(
         "object_path",
         "folder_date",
+        "readable",
         "state_index",
         is_state(element).alias("is_state"),
         F.when(element["named"].isNull(), "vector").otherwise("named").alias("layout"),

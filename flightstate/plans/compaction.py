@@ -30,11 +30,15 @@ def run_compaction(lake: Lake, dates: Collection[date], path: str) -> int:
     states = lake_states(lake.read(dates)).select(
         "folder_date", "object_path", "state_index", F.col("polled_at").alias("timestamp"), *FEED_FIELDS
     )
+    if states.isEmpty():
+        log.warning("the lake has no states for these dates")
+        return 0
     parsed = Observation()
-    replace_partitions(states.observe(parsed, F.count("*").alias("states")), path, ["folder_date"])
-    written = read_dates(lake.spark, path, COMPACTED, "folder_date", dates).count()
+    observed = states.observe(parsed, F.count("*").alias("states"), F.collect_set("folder_date").alias("dates"))
+    replace_partitions(observed, path, ["folder_date"])
+    written = read_dates(lake.spark, path, COMPACTED, "folder_date", parsed.get["dates"]).count()
     # The count taken on the way is free, but too high if tasks were repeated. Only then is the lake read again.
     if written != parsed.get["states"] and written != (expected := states.count()):
         raise CompactionError(f"read {expected} states but wrote {written}")
-    log.info("compacted %d states of %d dates", written, len(dates))
+    log.info("compacted %d states of %d dates", written, len(parsed.get["dates"]))
     return written

@@ -4,12 +4,13 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.cluster import checkpoint
+from flightstate.cluster import cached, checkpoint
+from flightstate.functions.clock import hour_start
 from flightstate.operators.documents import flatten, lake_documents
-from flightstate.operators.traffic import country_summary, density_per_hour, hourly_tally, positions_of
+from flightstate.operators.traffic import country_summary, density_per_hour
 from flightstate.sinks.stores import Store
 from flightstate.sources.lake import Lake
 
@@ -40,38 +41,44 @@ def run_daily_batch(lake: Lake, store: Store, *run_dates: date) -> DailyReport:
     The JSON is parsed once, and both tables are made from its hourly tally per aircraft.
     """
     run_dates = run_dates or (yesterday(),)
-    fields, loaded = ["icao24", "origin_country"], Observation()
-    objects = lake.read(run_dates)
-    if objects.isEmpty():
-        _warn_of_empty_days(run_dates)
+    tallies = checkpoint(_tally_files(lake.read(run_dates)))
+    has_address = F.col("icao24").isNotNull()
+    found_dates, *counts = tallies.agg(
+        F.collect_set("run_date"),
+        F.sum("documents"),
+        F.sum("unreadable"),
+        F.sum(F.when(has_address, F.col("positions")).otherwise(0)),
+    ).first()
+    for day in sorted(set(run_dates) - set(found_dates)):
+        log.warning("the lake has no files for %s", day)
+    if not found_dates:
         return DailyReport()
 
-    documents = lake_documents(objects, fields).observe(
-        loaded,
-        F.count("*").alias("documents"),
-        F.count_if(~F.col("readable")).alias("unreadable"),
-        F.collect_set("folder_date").alias("dates"),
-    )
-    run_date = F.col("folder_date").alias("run_date")
-    tallies = checkpoint(hourly_tally(positions_of(flatten(documents, fields)), run_date, "origin_country"))
-    _warn_of_empty_days(set(run_dates) - set(loaded.get["dates"]))
+    positions = tallies.where(has_address)
     report = DailyReport(
-        loaded.get["documents"],
-        loaded.get["unreadable"],
-        tallies.agg(F.zeroifnull(F.sum("positions"))).first()[0],
-        _save(store, "airlines", country_summary(tallies, by=["run_date"]), "origin_country"),
-        _save(store, "density", density_per_hour(tallies, by=["run_date"]), "hour"),
+        *counts,
+        airline_rows=_save(store, "airlines", country_summary(positions, by=["run_date"]), "origin_country"),
+        density_rows=_save(store, "density", density_per_hour(positions, by=["run_date"]), "hour"),
     )
     log.info("daily batch finished: %s", report)
     return report
 
 
-def _warn_of_empty_days(days) -> None:
-    for day in sorted(days):
-        log.warning("the lake has no files for %s", day)
+def _tally_files(objects: DataFrame) -> DataFrame:
+    """Elements per run date, hour, country and address. Each document is counted with its first element."""
+    fields = ["icao24", "origin_country"]
+    return (
+        flatten(lake_documents(objects, fields), fields)
+        .groupBy(F.col("folder_date").alias("run_date"), hour_start("polled_at").alias("polled_at"), *fields)
+        .agg(
+            F.count("*").alias("positions"),
+            F.count_if(F.zeroifnull("state_index") == 0).alias("documents"),
+            F.count_if(~F.col("readable")).alias("unreadable"),
+        )
+    )
 
 
 def _save(store: Store, table: str, rows: DataFrame, last_key: str) -> int:
-    saved = Observation()
-    store.save(table, rows.observe(saved, F.count("*").alias("rows")), ["run_date", "analysis_date", last_key])
-    return saved.get["rows"]
+    with cached(rows):
+        store.save(table, rows, ["run_date", "analysis_date", last_key])
+        return rows.count()

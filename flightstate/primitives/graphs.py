@@ -70,7 +70,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """
     ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(0)))
     nodes = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    dead_ends = nodes.where(F.col("outgoing") == 0).select(F.col("node").alias("target"))
     node_count, dead_end_count = nodes.agg(F.count("*"), F.count_if(F.col("outgoing") == 0)).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -80,7 +79,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         .select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
         .union(nodes.select(F.lit(POOL), "node", F.lit(1 / node_count)))
     )
-    into_pool = flows.join(dead_ends, "target", "left_semi").select("source", F.lit(POOL), "share")
+    into_pool = (
+        flows.join(nodes.withColumnRenamed("node", "target"), "target")
+        .groupBy("source")
+        .agg(F.lit(POOL), F.sum(F.when(F.col("outgoing") == 0, F.col("share")).otherwise(0.0)))
+    )
     flows = checkpoint(flows.union(into_pool))
     even_share = F.when(F.col("node") == POOL, dead_end_count).otherwise(1) / node_count
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.flightstate.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -173,5 +172,6 @@ def _slice_number(rows: DataFrame, sort_columns: list[str], length: int) -> Colu
     cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     cuts_json, cut_count = sample.agg(F.to_json(cuts, options), F.size(cuts)).first()
-    cut_type = ArrayType(sample.schema["place"].dataType)
-    return cuts_passed(place, F.from_json(F.lit(cuts_json), cut_type, options), cut_count)
+    # The optimizer folds this cast into a constant, whereas `from_json` would parse the text for every row.
+    literal = F.parse_json(F.lit(cuts_json)).cast(f"array<{sample.schema['place'].dataType.simpleString()}>")
+    return cuts_passed(place, literal, cut_count)
