@@ -10,6 +10,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_true(condition: Column) -> Column:
+    """A condition in which unknown counts as false, so that its negation holds for all other rows."""
+    return condition.eqNullSafe(True)
+
+
 def once(value: Column) -> Column:
     """The same value, evaluated a single time per row. Use it as a whole column of `withColumn`.
 

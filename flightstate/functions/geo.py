@@ -14,9 +14,12 @@ AXES = ("x", "y", "z")
 
 def inside(box: Box) -> Column:
     """Whether a row lies in the box. A missing coordinate gives null, unless the other one rules it out."""
-    return F.col("latitude").between(box.lat_min, box.lat_max) & F.col("longitude").between(
-        box.lon_min, box.lon_max
-    )
+    return F.col("latitude").between(box.lat_min, box.lat_max) & F.col("longitude").between(box.lon_min, box.lon_max)
+
+
+def has_coordinates() -> Column:
+    """Whether a row has both coordinates, valid or not."""
+    return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
 def is_located() -> Column:

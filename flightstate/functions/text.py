@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from flightstate.functions import ColumnOrName, as_column
 
-OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: ColumnOrName) -> Column:
-    """Text without outer Unicode white space. SQL's `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, OUTER_WHITE_SPACE, "")
+    """Text without outer Unicode white space. The usual padding goes first, as a plain `trim` is much faster."""
+    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -20,6 +24,7 @@ def null_if_empty(text: ColumnOrName) -> Column:
 
 
 def ascii_upper(text: ColumnOrName) -> Column:
+    """Text with a to z in upper case, and all other letters as they are."""
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 

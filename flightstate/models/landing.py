@@ -24,9 +24,9 @@ def landing_examples(reports: DataFrame) -> DataFrame:
 
     Features only look back. An address that was on the ground minutes ago is usually shared by many aircraft.
     """
-    descending = reports.where(~F.col("on_ground") & (F.col("vertical_rate") < 0))
-    complete = descending.select("state_id", "icao24", "polled_at", *MEASURED).dropna()
-    return with_ground_contacts(complete, reports, HORIZON_SECONDS).select(
+    is_descending = ~F.col("on_ground") & (F.col("vertical_rate") < 0)
+    is_measured = F.col("baro_altitude").isNotNull() & F.col("velocity").isNotNull()
+    return with_ground_contacts(reports, is_descending & is_measured, HORIZON_SECONDS).select(
         "state_id",
         "polled_at",
         *MEASURED,

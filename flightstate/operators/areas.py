@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import broadcast_if_small
-from flightstate.functions.clock import utc_date
+from flightstate.functions.clock import floor_div, utc_date
 from flightstate.functions.geo import inside
+from flightstate.operators.traffic import traffic_totals
 from flightstate.settings import DEFAULT_RULE, VIETNAM, Box
 
 INDEX_CELL_DEGREES = 2
+WORD_BITS = 64
 
 
 def _index_cell(degrees: str, limit: int) -> Column:
@@ -37,22 +39,31 @@ def in_boxes(reports: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def box_load(positions: DataFrame, boxes: DataFrame) -> DataFrame:
     """Daily traffic of every box, and the poll at which it held the most aircraft."""
-    box_day = ["box_id", "analysis_date", "box_name"]
-    is_poll = F.col("polled_at").isNotNull()
+    placed, day = in_boxes(positions, boxes), utc_date("polled_at").alias("analysis_date")
+    totals = placed.groupBy("box_id", day, "box_name").agg(*traffic_totals())
+    busiest_first = F.struct(-F.col("aircraft"), "polled_at")
+    peaks = (
+        _aircraft_per_poll(placed)
+        .groupBy("box_id", day)
+        .agg(F.max("aircraft").alias("peak_aircraft"), F.min_by("polled_at", busiest_first).alias("peak_at"))
+    )
+    return totals.join(peaks, ["box_id", "analysis_date"])
+
+
+def _aircraft_per_poll(placed: DataFrame) -> DataFrame:
+    """The distinct aircraft per box and poll.
+
+    Boxes overlap, so a plain distinct count would shuffle each report many times. Instead, the boxes that an
+    aircraft is in travel as bits, one word for every 64 box ids.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("box_id", F.lit(WORD_BITS)).cast("int"))
     return (
-        in_boxes(positions, boxes)
-        .groupBy("box_id", "box_name", "polled_at", "icao24")
-        .count()
-        .withColumn("analysis_date", utc_date("polled_at"))
-        .groupingSets([[*box_day, "polled_at"], [*box_day, "icao24"]], *box_day, "polled_at", "icao24")
-        .agg(F.sum("count").alias("reports"), F.count("*").alias("present"))
-        .groupBy(*box_day)
-        .agg(
-            F.sum(F.when(is_poll, F.col("reports"))).alias("positions"),
-            F.count("icao24").alias("aircraft"),
-            F.max(F.when(is_poll, F.col("present"))).alias("peak_aircraft"),
-            F.min_by("polled_at", F.when(is_poll, F.struct(-F.col("present"), "polled_at"))).alias("peak_at"),
-        )
+        placed.groupBy("polled_at", "icao24", floor_div(F.col("box_id"), WORD_BITS).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .withColumn("place", F.explode(F.lit(list(range(WORD_BITS)))))
+        .where(F.bit_get("bits", "place") == 1)
+        .groupBy((F.col("word") * WORD_BITS + F.col("place")).alias("box_id"), "polled_at")
+        .agg(F.count("*").alias("aircraft"))
     )
 
 

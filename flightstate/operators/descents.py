@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightstate.functions import is_true
 from flightstate.functions.clock import seconds_between, utc_date
 from flightstate.functions.descent import descent_class, descent_rate, is_alert
 from flightstate.operators.tracks import since_previous
@@ -46,10 +47,9 @@ def class_summary(classified: DataFrame) -> DataFrame:
 def altitude_changes(reports: DataFrame) -> DataFrame:
     """Add the change of altitude and time since the aircraft's previous report, and the rate that follows."""
     steps = by_aircraft(reports).with_previous("polled_at", "baro_altitude").rows
-    climb = F.col("baro_altitude") - F.col("previous.baro_altitude")
-    return steps.withColumns(
-        {"delta_altitude": climb, "delta_seconds": since_previous(), "derived_rate": F.try_divide(climb, since_previous())}
-    ).drop("previous")
+    climb, seconds = F.col("baro_altitude") - F.col("previous.baro_altitude"), since_previous()
+    changes = {"delta_altitude": climb, "delta_seconds": seconds, "derived_rate": F.try_divide(climb, seconds)}
+    return steps.withColumns(changes).drop("previous")
 
 
 def rate_agreement(reports: DataFrame, max_step_seconds: int = 60, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
@@ -72,32 +72,25 @@ def rate_agreement(reports: DataFrame, max_step_seconds: int = 60, rule: AlertRu
 
 def episodes(reports: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """One row per unbroken run of an aircraft's alerts, with the height lost and the steepest rate."""
-    flagged = reports.withColumn("alert", is_alert(rule).eqNullSafe(True))
-    continues = F.col("previous.alert") & (since_previous() <= DESCENT_GAP_SECONDS)
-    numbered = (
-        by_aircraft(flagged)
-        .with_previous("polled_at", "alert")
-        .with_run_number("episode", F.col("alert") & ~continues.eqNullSafe(True))
-    )
+    steps = by_aircraft(reports.withColumn("alert", is_true(is_alert(rule)))).with_previous("polled_at", "alert")
+    continues = is_true(F.col("previous.alert") & (since_previous() <= DESCENT_GAP_SECONDS))
     report = F.struct("polled_at", "state_id", "baro_altitude")
-    return (
-        numbered.rows.where("alert")
-        .groupBy("icao24", "episode")
-        .agg(
-            F.min(report).alias("first"),
-            F.max(report).alias("last"),
-            F.count("*").alias("alerts"),
-            F.max(descent_rate()).alias("max_descent_rate"),
-        )
-        .select(
-            F.col("first.state_id").alias("first_state_id"),
-            "icao24",
-            F.col("first.polled_at").alias("started_at"),
-            F.col("last.polled_at").alias("ended_at"),
-            "alerts",
-            (F.col("first.baro_altitude") - F.col("last.baro_altitude")).alias("altitude_lost"),
-            "max_descent_rate",
-        )
+    runs = steps.runs(
+        F.col("alert") & ~continues,
+        among=F.col("alert"),
+        first=(F.min, report),
+        last=(F.max, report),
+        alerts=(F.sum, F.lit(1)),
+        max_descent_rate=(F.max, descent_rate()),
+    )
+    return runs.select(
+        F.col("first.state_id").alias("first_state_id"),
+        "icao24",
+        F.col("first.polled_at").alias("started_at"),
+        F.col("last.polled_at").alias("ended_at"),
+        "alerts",
+        (F.col("first.baro_altitude") - F.col("last.baro_altitude")).alias("altitude_lost"),
+        "max_descent_rate",
     )
 
 
@@ -112,33 +105,33 @@ def smoothed_rates(reports: DataFrame, weight: float = 0.3) -> DataFrame:
     continues, rate = since_previous() <= DESCENT_GAP_SECONDS, F.col("descent_rate")
     solved = solve_recurrences(
         by_aircraft(rates).with_previous("polled_at"),
+        rates.columns,
         smoothed_rate=(F.when(continues, 1 - weight).otherwise(0), F.when(continues, weight * rate).otherwise(rate)),
         run_length=(F.when(continues, 1).otherwise(0), F.lit(1)),
     )
-    return solved.select(*rates.columns, "smoothed_rate", F.col("run_length").cast("bigint"))
+    return solved.withColumn("run_length", F.col("run_length").cast("bigint"))
 
 
-def with_ground_contacts(events: DataFrame, reports: DataFrame, wait_seconds: int) -> DataFrame:
-    """Add to each event when its aircraft was last on the ground (`grounded_at`) and is next (`landed_at`).
+def with_ground_contacts(reports: DataFrame, is_event: Column, wait_seconds: int) -> DataFrame:
+    """The reports that are events, with when their aircraft was last on the ground and when it is next.
 
-    Both are null if that is more than `wait_seconds` away. Events are reports themselves. They are sorted
-    in among the ground reports, because a join would pair every event with every nearby ground report.
+    `grounded_at` and `landed_at` are null if that is more than `wait_seconds` away. Events are sorted in among
+    the ground reports, because a join would pair every event with every ground report near it in time.
     """
-    contacts = reports.where("on_ground").select("icao24", "polled_at", "state_id", F.lit(False).alias("is_event"))
-    timeline = events.withColumn("is_event", F.lit(True)).unionByName(contacts, allowMissingColumns=True)
-    contact_at = F.when(~F.col("is_event"), F.col("polled_at"))
-    followed = (
-        Sequences.of(timeline.where(F.col("icao24").isNotNull()), ["icao24"], ["polled_at", "is_event", "state_id"])
-        .with_max_before("grounded_at", contact_at)
-        .with_min_after("landed_at", contact_at)
-    )
-    return followed.rows.where("is_event").select(
-        *events.columns,
-        *(
-            F.when(F.abs(seconds_between("polled_at", name)) <= wait_seconds, F.col(name)).alias(name)
-            for name in ("grounded_at", "landed_at")
-        ),
+    on_ground = F.col("on_ground")
+    # A report can play both parts. As an event it sorts after the ground reports of its own poll.
+    parts = F.when(is_event & on_ground, F.lit([False, True])).otherwise(F.array(is_true(is_event)))
+    relevant = reports.where(F.col("icao24").isNotNull() & (is_event | on_ground))
+    timeline = Sequences.of(
+        relevant.withColumn("is_event", F.explode(parts)), ["icao24"], ["polled_at", "is_event", "state_id"]
     )
+    contact_at = F.when(~F.col("is_event"), F.col("polled_at"))
+    followed = timeline.with_max_before("grounded_at", contact_at).with_min_after("landed_at", contact_at)
+    nearby = {
+        name: F.when(F.abs(seconds_between("polled_at", name)) <= wait_seconds, F.col(name))
+        for name in ("grounded_at", "landed_at")
+    }
+    return followed.rows.where("is_event").withColumns(nearby).drop("is_event")
 
 
 def backtest_limits(
@@ -149,7 +142,6 @@ def backtest_limits(
     Outcomes are looked up once, for the alerts of the loosest pair, and all pairs are counted in one pass.
     """
     loosest = AlertRule(airspace, max(rate_thresholds), min(min_altitudes))
-    events = reports.where(is_alert(loosest)).select("icao24", "polled_at", "state_id", "vertical_rate", "baro_altitude")
     per_aircraft, results = [], []
     for pair, (rate, altitude) in enumerate(product(rate_thresholds, min_altitudes)):
         raised = (F.col("vertical_rate") < rate) & (F.col("baro_altitude") > altitude)
@@ -165,7 +157,7 @@ def backtest_limits(
             )
         )
     return (
-        with_ground_contacts(events, reports, LANDING_WAIT_SECONDS)
+        with_ground_contacts(reports, is_alert(loosest), LANDING_WAIT_SECONDS)
         .groupBy("icao24")
         .agg(*per_aircraft)
         .agg(F.array(*results).alias("results"))

@@ -1,9 +1,12 @@
 """Health of the feed: whether it answered, where it has holes, and how late its reports arrive."""
 
-from pyspark.sql import Column, DataFrame
+from http import HTTPStatus
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
+from flightstate.functions import is_true
 from flightstate.functions.clock import hour_start, seconds_between, slot, slot_start
 from flightstate.primitives.bursts import bursts
 from flightstate.primitives.percentiles import cumulative_counts, percentile
@@ -18,7 +21,7 @@ LATENCY_GOAL_SECONDS = 60
 def _requests(polls: DataFrame) -> DataFrame:
     """Each logged request once, without its body, with whether it `failed`."""
     requests = polls.select("poll_id", "collector_id", "fetched_at", "http_status").distinct()
-    return requests.withColumn("failed", ~F.col("http_status").eqNullSafe(200))
+    return requests.withColumn("failed", ~F.col("http_status").eqNullSafe(HTTPStatus.OK.value))
 
 
 def slot_status(polls: DataFrame, known_slots: DataFrame | None = None) -> DataFrame:
@@ -37,50 +40,47 @@ def slot_status(polls: DataFrame, known_slots: DataFrame | None = None) -> DataF
     occupied = events.groupBy("slot").agg(
         F.count("failed").alias("polls"), F.count_if("failed").alias("failed_polls"), F.max("good_at").alias("good_at")
     )
-    timeline = Sequences.of(checkpoint(occupied), [], ["slot"]).with_next("slot")
-    until_next = F.sequence("slot", F.coalesce(F.col("next.slot") - 1, "slot"))
-
-    def own(count: str) -> Column:
-        return F.when(F.col("covered") == F.col("slot"), F.col(count)).otherwise(0)
-
-    last_good_at = F.greatest("good_at", "good_before")
-    return (
-        timeline.with_max_before("good_before", F.col("good_at"))
-        .rows.withColumn("covered", F.explode(until_next))
-        .select(
-            slot_start("covered", CHECK_SECONDS).alias("slot_start"),
-            own("polls").alias("polls"),
-            own("failed_polls").alias("failed_polls"),
-            F.when(own("polls") == 0, "silent")
-            .when(F.col("good_at").isNotNull(), "healthy")
-            .otherwise("unhealthy")
-            .alias("status"),
-            last_good_at.alias("last_good_at"),
-            seconds_between(last_good_at, slot_start(F.col("covered") + 1, CHECK_SECONDS)).alias("age_seconds"),
-        )
+    timeline = Sequences.of(checkpoint(occupied), [], ["slot"])
+    followed = timeline.with_previous("slot").with_max_before("good_before", F.col("good_at")).rows
+
+    # Each occupied slot also stands for the silent ones before it.
+    covered = F.explode(F.sequence(F.coalesce(F.col("previous.slot") + 1, "slot"), "slot"))
+    is_own = F.col("covered") == F.col("slot")
+    slots = followed.withColumn("covered", covered).withColumns(
+        {
+            "polls": F.when(is_own, F.col("polls")).otherwise(0),
+            "failed_polls": F.when(is_own, F.col("failed_polls")).otherwise(0),
+            "last_good_at": F.greatest(F.when(is_own, F.col("good_at")), "good_before"),
+        }
+    )
+    polled, failed = F.col("polls"), F.col("failed_polls")
+    return slots.select(
+        slot_start("covered", CHECK_SECONDS).alias("slot_start"),
+        "polls",
+        "failed_polls",
+        F.when(polled == 0, "silent").when(polled > failed, "healthy").otherwise("unhealthy").alias("status"),
+        "last_good_at",
+        seconds_between("last_good_at", slot_start(F.col("covered") + 1, CHECK_SECONDS)).alias("age_seconds"),
     )
 
 
 def outages(polls: DataFrame) -> DataFrame:
     """Each collector's unbroken runs of failed requests, with their causes and the time of recovery."""
-    failed, status = F.col("failed"), F.col("http_status")
-    success = (~failed).cast("int")
-    requests = Sequences.of(_requests(polls), ["collector_id"], ["fetched_at", "poll_id"])
-    # A run of failures and the success that ends it have the same number of successes before them.
-    runs = (
-        requests.with_running_sum("successes", success)
-        .rows.groupBy("collector_id", (F.col("successes") - success).alias("run"))
-        .agg(
-            F.min_by("poll_id", F.struct("fetched_at", "poll_id")).alias("first_poll_id"),
-            F.min("fetched_at").alias("started_at"),
-            F.max(F.when(failed, F.col("fetched_at"))).alias("last_failed_at"),
-            F.count_if(failed).alias("failed_polls"),
-            F.count_if(status == 429).alias("rate_limited"),
-            F.count_if(status.isNull()).alias("timeouts"),
-            F.max(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
-        )
+    requests = Sequences.of(checkpoint(_requests(polls)), ["collector_id"], ["fetched_at", "poll_id"])
+    failed, failed_before, status = F.col("failed"), is_true(F.col("previous.failed")), F.col("http_status")
+    runs = requests.with_previous("failed").runs(
+        failed & ~failed_before,
+        # The request that ends a run is measured too, as it shows the recovery.
+        among=failed | failed_before,
+        first_poll_id=(F.min, F.when(~failed_before, F.col("poll_id"))),
+        started_at=(F.min, "fetched_at"),
+        last_failed_at=(F.max, F.when(failed, F.col("fetched_at"))),
+        failed_polls=(F.sum, failed.cast("int")),
+        rate_limited=(F.sum, status.eqNullSafe(HTTPStatus.TOO_MANY_REQUESTS.value).cast("int")),
+        timeouts=(F.sum, status.isNull().cast("int")),
+        recovered_at=(F.max, F.when(~failed, F.col("fetched_at"))),
     )
-    return runs.where(F.col("failed_polls") > 0).select("first_poll_id", *runs.drop("first_poll_id", "run").columns)
+    return runs.select("first_poll_id", *runs.drop("first_poll_id", "run").columns)
 
 
 def poll_gaps(reports: DataFrame, threshold_seconds: float = GAP_SECONDS) -> DataFrame:

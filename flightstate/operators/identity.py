@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightstate.cluster import checkpoint
+from flightstate.functions import is_true, once
 from flightstate.functions.text import standard_callsign
 from flightstate.primitives.sequences import by_aircraft
 
@@ -35,31 +37,29 @@ def merge_entries(entries: DataFrame) -> DataFrame:
 
 def callsign_sightings(reports: DataFrame) -> DataFrame:
     """The positions that have a callsign, with that callsign in standard form."""
-    sightings = reports.select("icao24", "polled_at", "state_id", standard_callsign().alias("callsign"))
-    return sightings.where(F.col("icao24").isNotNull() & F.col("callsign").isNotNull())
+    sightings = reports.where(F.col("icao24").isNotNull()).withColumn("callsign", once(standard_callsign()))
+    return sightings.where(F.col("callsign").isNotNull()).select("icao24", "polled_at", "state_id", "callsign")
 
 
 def callsign_versions(sightings: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """One version per run of sightings with the same callsign, valid until the next begins.
 
     An *opening* stands for the start of a version that is known already: it is a first sighting with the
-    number of `reports` that it represents, and that version's number as `step`.
+    number of `reports` that it represents.
     """
-    rows = sightings.withColumns({"reports": F.lit(1), "step": F.lit(1)})
+    rows = sightings.withColumn("reports", F.lit(1))
     if openings is not None:
         rows = rows.unionByName(openings)
-    starts, ends = (~F.col("callsign").eqNullSafe(F.col(f"{side}.callsign")) for side in ("previous", "next"))
-    numbered = (
+    changes = ~F.col("callsign").eqNullSafe(F.col("previous.callsign"))
+    runs = (
         by_aircraft(rows)
-        .with_next("callsign", "polled_at")
         .with_previous("callsign")
-        .with_running_sum("version", F.when(starts, F.col("step")).otherwise(0))
-    )
-    return numbered.rows.groupBy("icao24", "version", "callsign").agg(
-        F.min("polled_at").alias("valid_from"),
-        F.max(F.when(ends, F.col("next.polled_at"))).alias("valid_to"),
-        F.sum("reports").alias("reports"),
+        .runs(changes, callsign=(F.min, "callsign"), valid_from=(F.min, "polled_at"), reports=(F.sum, "reports"))
     )
+    versions = checkpoint(runs.withColumnRenamed("run", "version"))
+    ends = versions.select("icao24", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    closed = versions.join(ends, ["icao24", "version"], "left")
+    return closed.select("icao24", "version", "callsign", "valid_from", "valid_to", "reports")
 
 
 def revise_versions(history: DataFrame, known: DataFrame, new: DataFrame, since: Column) -> DataFrame:
@@ -68,21 +68,24 @@ def revise_versions(history: DataFrame, known: DataFrame, new: DataFrame, since:
     None of the new sightings is older than `since`. Versions that ended earlier stay as they are, and of
     the known sightings only those from then on are read.
     """
-    is_settled = (F.col("valid_to") < since).eqNullSafe(True)
+    is_settled = is_true(F.col("valid_to") < since)
     recent = known.where(F.col("polled_at") >= since)
-    openings = (
+    reopened = (
         history.where(~is_settled)
         .groupBy("icao24")
         .agg(F.min(F.struct("version", "callsign", "valid_from")).alias("first"), F.sum("reports").alias("reports"))
         .where(F.col("first.valid_from") < since)
-        .join(recent.groupBy("icao24").count(), "icao24", "left")
-        .select(
-            "icao24",
-            F.col("first.valid_from").alias("polled_at"),
-            F.lit(0).alias("state_id"),
-            "first.callsign",
-            (F.col("reports") - F.zeroifnull("count")).alias("reports"),
-            F.col("first.version").alias("step"),
-        )
     )
-    return history.where(is_settled).unionByName(callsign_versions(recent.unionByName(new), openings))
+    openings = reopened.join(recent.groupBy("icao24").count(), "icao24", "left").select(
+        "icao24",
+        F.col("first.valid_from").alias("polled_at"),
+        F.lit(0).alias("state_id"),
+        "first.callsign",
+        (F.col("reports") - F.zeroifnull("count")).alias("reports"),
+    )
+    revised = (
+        callsign_versions(recent.unionByName(new), checkpoint(openings))
+        .join(reopened.select("icao24", (F.col("first.version") - 1).alias("settled")), "icao24", "left")
+        .withColumn("version", F.col("version") + F.zeroifnull("settled"))
+    )
+    return history.where(is_settled).unionByName(revised.drop("settled"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightstate.functions import is_true
 from flightstate.functions.clock import MICROS, MINUTE, floor_div, seconds_between, slot_start
-from flightstate.functions.geo import distance_m, inside, is_located
-from flightstate.functions.text import null_if_empty
+from flightstate.functions.geo import distance_m, has_coordinates, inside, is_located
 from flightstate.primitives.bursts import bursts
 from flightstate.primitives.sequences import Sequences, by_aircraft
 from flightstate.settings import LEG_GAP_SECONDS, VIETNAM, Box
@@ -30,27 +30,26 @@ def is_reachable(metres: Column, seconds: Column) -> Column:
 
 def legs(reports: DataFrame, gap_seconds: int = LEG_GAP_SECONDS) -> DataFrame:
     """Split each aircraft's track into flights at long silences, with their distance and top altitude."""
-    continues = (since_previous() <= gap_seconds).eqNullSafe(True)
-    callsign = null_if_empty(F.trim("callsign"))
-    numbered = (
-        by_aircraft(reports.where(is_located()))
-        .with_previous("polled_at", "latitude", "longitude")
-        .with_run_number("leg_number", ~continues)
-    )
-    return numbered.rows.groupBy("icao24", F.col("leg_number").cast("int").alias("leg_number")).agg(
-        F.min_by(callsign, F.when(callsign.isNotNull(), F.struct("polled_at", "state_id"))).alias("callsign"),
-        F.min("polled_at").alias("started_at"),
-        F.max("polled_at").alias("ended_at"),
-        F.count("*").alias("reports"),
-        F.sum(F.when(continues, metres_from("previous")).otherwise(0.0)).alias("distance_m"),
-        F.max("baro_altitude").alias("max_altitude"),
+    continues = is_true(since_previous() <= gap_seconds)
+    callsign = F.trim("callsign")
+    steps = by_aircraft(reports.where(is_located())).with_previous("polled_at", "latitude", "longitude")
+    flown = steps.runs(
+        ~continues,
+        callsign=(F.min, F.when(callsign != "", F.struct("polled_at", "state_id", callsign.alias("text")))),
+        started_at=(F.min, "polled_at"),
+        ended_at=(F.max, "polled_at"),
+        reports=(F.sum, F.lit(1)),
+        distance_m=(F.sum, F.when(continues, metres_from("previous")).otherwise(0.0)),
+        max_altitude=(F.max, "baro_altitude"),
     )
+    named = flown.withColumns({"run": F.col("run").cast("int"), "callsign": F.col("callsign.text")})
+    return named.withColumnRenamed("run", "leg_number")
 
 
 def movements(reports: DataFrame, max_step_seconds: int = 120) -> DataFrame:
     """Take-offs and landings: changes of the ground flag between reports that are close in time."""
-    steps = by_aircraft(reports.where(F.col("on_ground").isNotNull())).with_previous("polled_at", "on_ground", "velocity")
     landed = F.col("on_ground")
+    steps = by_aircraft(reports.where(landed.isNotNull())).with_previous("polled_at", "on_ground", "velocity")
     return steps.rows.where((landed != F.col("previous.on_ground")) & (since_previous() <= max_step_seconds)).select(
         "state_id",
         "icao24",
@@ -77,8 +76,8 @@ def jumps(reports: DataFrame) -> DataFrame:
 
 def _sides(reports: DataFrame, airspace: Box) -> Sequences:
     """Reports with coordinates, each with whether it and the one before lie `inside` the airspace."""
-    placed = reports.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return by_aircraft(placed.withColumn("inside", inside(airspace))).with_previous("polled_at", "inside")
+    placed = reports.where(has_coordinates()).withColumn("inside", inside(airspace))
+    return by_aircraft(placed).with_previous("polled_at", "inside")
 
 
 def crossings(reports: DataFrame, airspace: Box = VIETNAM) -> DataFrame:
@@ -100,33 +99,31 @@ def crossings(reports: DataFrame, airspace: Box = VIETNAM) -> DataFrame:
 
 def visits(reports: DataFrame, airspace: Box = VIETNAM, gap_seconds: int = LEG_GAP_SECONDS) -> DataFrame:
     """One row per stay of an aircraft in an airspace, with whether it was seen to enter, land and leave."""
-    is_inside = F.col("inside")
-    was_inside = F.when(since_previous() <= gap_seconds, F.col("previous.inside"))
-    numbered = _sides(reports, airspace).with_run_number("visit", is_inside & ~was_inside.eqNullSafe(True))
-    # The first report after a visit still bears its number. It is kept, as it shows the exit.
-    return (
-        numbered.rows.where(is_inside | was_inside)
-        .groupBy("icao24", "visit")
-        .agg(
-            F.min(F.when(~was_inside.eqNullSafe(True), F.col("state_id"))).alias("first_state_id"),
-            F.min("polled_at").alias("entered_at"),
-            F.max(F.when(is_inside, F.col("polled_at"))).alias("last_inside_at"),
-            F.count_if(is_inside).alias("reports"),
-            F.bool_or(is_inside & F.col("on_ground").eqNullSafe(True)).alias("touched_ground"),
-            F.bool_or(was_inside.eqNullSafe(False)).alias("entry_seen"),
-            F.bool_or(~is_inside).alias("exit_seen"),
-        )
-        .select(
-            "first_state_id",
-            "icao24",
-            "entered_at",
-            "last_inside_at",
-            seconds_between("entered_at", "last_inside_at").alias("dwell_seconds"),
-            "reports",
-            "touched_ground",
-            "entry_seen",
-            "exit_seen",
-        )
+    is_inside, follows = F.col("inside"), is_true(since_previous() <= gap_seconds)
+    was_inside = follows & F.col("previous.inside")
+    enters = is_inside & ~was_inside
+    stays = _sides(reports, airspace).runs(
+        enters,
+        # The first report after a visit is measured too, as it shows the exit.
+        among=is_inside | was_inside,
+        first_state_id=(F.min, F.when(enters, F.col("state_id"))),
+        entered_at=(F.min, "polled_at"),
+        last_inside_at=(F.max, F.when(is_inside, F.col("polled_at"))),
+        reports=(F.sum, is_inside.cast("int")),
+        touched_ground=(F.max, is_true(is_inside & F.col("on_ground"))),
+        entry_seen=(F.max, enters & follows),
+        exit_seen=(F.max, ~is_inside),
+    )
+    return stays.select(
+        "first_state_id",
+        "icao24",
+        "entered_at",
+        "last_inside_at",
+        seconds_between("entered_at", "last_inside_at").alias("dwell_seconds"),
+        "reports",
+        "touched_ground",
+        "entry_seen",
+        "exit_seen",
     )
 
 

@@ -73,8 +73,10 @@ class CallsignHistory(_MergedTable):
     def _merged(self, reports: DataFrame, load: str) -> DataFrame:
         write_batch(identity.callsign_sightings(reports), f"{self.folder}/sightings", load)
         sightings = read_stored(self.spark, f"{self.folder}/sightings", SIGHTINGS)
-        known = sightings.where(F.col("batch").isin(*self._loads.steps())).drop("batch")
-        new = sightings.where(F.col("batch") == load).drop("batch")
+        new, earlier_loads = sightings.where(F.col("batch") == load).drop("batch"), self._loads.steps()
+        if not earlier_loads:
+            return identity.callsign_versions(new)
         if new.isEmpty():
             return self.read()
+        known = sightings.where(F.col("batch").isin(*earlier_loads)).drop("batch")
         return identity.revise_versions(self.read(), known, new, instant(earliest_time(new, "polled_at")))

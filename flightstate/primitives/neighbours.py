@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightstate.cluster import broadcast_if_small, checkpoint
 
 # A cell is this many times as wide as the reach. Wider cells mean fewer copies and more comparisons.
-CELL_WIDTH = 4
+CELL_WIDTH = 6
 ROWS_PER_SHARD = 500
 
 BLOCK = ("_same", "_cell", "_shard")

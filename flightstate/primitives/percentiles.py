@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightstate.cluster import checkpoint
 from flightstate.primitives.sequences import Sequences
 
 
 def cumulative_counts(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
     """One row per key and distinct `value`, with the key's rows `at_most` that value and in `total`."""
-    counts = rows.groupBy(*key, value.alias("value")).count()
+    counts = checkpoint(rows.groupBy(*key, value.alias("value")).count())
     ranked = Sequences.of(counts, key, ["value"]).with_running_sum("at_most", F.col("count"))
     return ranked.with_total("total", F.col("count")).rows
 

@@ -8,33 +8,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightstate.primitives.sequences import CARRY, SLICE, Sequences
+from flightstate.cluster import checkpoint
+from flightstate.primitives.sequences import Sequences
+from flightstate.primitives.slices import ENDS_SLICE, SLICE
 
 STARTS = "_starts"
 
 
-def solve_recurrences(sequences: Sequences, **terms: tuple[Column, Column]) -> DataFrame:
-    """For each `name=(keep, add)`, add the column `name = keep * (name in the row before) + add`.
+def solve_recurrences(sequences: Sequences, columns: Sequence[str], **terms: tuple[Column, Column]) -> DataFrame:
+    """Some `columns` and, for each `name=(keep, add)`, the column `name = keep * (name in the row before) + add`.
 
     Each slice is solved as if zero came before it, along with the weight that an incoming value would
     have. The last rows of a key's slices then form the same kind of recurrence, which gives those values.
     """
-    names, groups = list(terms), sequences.slice_key
-    weights = [_weight(name) for name in names]
-    frame = sequences.frame
+    names, frame = list(terms), sequences.frame
+    unused = set(frame.columns) - {*columns, *sequences.slice_key, *sequences.order, ENDS_SLICE}
     for name, (keep, add) in terms.items():
         frame = frame.withColumns({_weight(name): keep.cast("double"), name: add.cast("double")})
-    solved = _solve(frame, groups, sequences.order, names)
-    if sequences.is_sliced is not None:
-        sliced = _solve(frame.where(sequences.is_sliced), groups, sequences.order, names)
-        last_row = F.max_by(F.struct(*names, *weights), F.struct(*sequences.order)).alias("last_row")
-        ends = sliced.groupBy(*groups).agg(last_row).select(*groups, "last_row.*")
-        incoming = F.lag(F.struct(*names)).over(Window.partitionBy(*sequences.key).orderBy(SLICE))
-        one_row_per_slice = _solve(ends, sequences.key, [SLICE], names).select(*groups, incoming.alias(CARRY))
-        solved = solved.join(F.broadcast(one_row_per_slice), groups, "left").withColumns(
-            {name: F.col(name) + F.col(_weight(name)) * F.zeroifnull(F.col(CARRY)[name]) for name in names}
-        )
-    return solved.drop(SLICE, CARRY, *weights)
+    solved = _solve(frame.drop(*unused), sequences.slice_key, sequences.order, names)
+    if sequences.is_sliced is None:
+        return solved.select(*columns, *names)
+
+    solved = checkpoint(solved)
+    one_row_per_slice = _solve(solved.where(ENDS_SLICE), sequences.key, [SLICE], names).select(
+        *sequences.key, (F.col(SLICE) + 1).alias(SLICE), F.struct(*names).alias("incoming")
+    )
+    corrected = (F.col(name) + F.col(_weight(name)) * F.zeroifnull(f"incoming.{name}") for name in names)
+    joined = solved.join(F.broadcast(one_row_per_slice), sequences.slice_key, "left")
+    return joined.select(*columns, *corrected).toDF(*columns, *names)
 
 
 def _weight(name: str) -> str:

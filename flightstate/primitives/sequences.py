@@ -1,9 +1,9 @@
 """Window functions over ordered groups of any size.
 
-A plain window sorts all rows of a key in one task, and some keys are huge: many aircraft send the
-same factory-default address. `Sequences` counts the keys first. It cuts each oversized key into slices
-of consecutive rows, runs the window per slice, and hands one summary row from slice to slice. The
-result equals that of the plain window, which is all that runs when no key is oversized.
+A plain window sorts all rows of a key in one task, and some keys are huge: many aircraft send the same
+factory-default address. `Sequences` cuts such keys into slices, runs the window per slice, and hands on from
+slice to slice what the next one needs to know. The result equals that of the plain window, which is all that
+runs when no key is oversized.
 """
 
 from __future__ import annotations
@@ -14,142 +14,144 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_ROWS_SETTING = "spark.flightstate.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
+from flightstate.cluster import checkpoint
+from flightstate.functions import ColumnOrName
+from flightstate.primitives.slices import ENDS_SLICE, SLICE, find_oversized, with_slices
 
-# Slices grow beyond the setting rather than outnumber this, which bounds all that is collected or broadcast.
-MAX_SLICES = 8192
-SAMPLES_PER_SLICE = 16
+# An aggregate that can also merge its own partial results, which are `min`, `max` and `sum`, and its input.
+Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
-SLICE = "_slice"
-CARRY = "_carry"
-
-
-def slice_rows(rows: DataFrame) -> int:
-    """The least number of rows in a slice, from the session's settings."""
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
-def cuts_passed(value: Column, cuts: Column, cut_count: int) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= value, passed + step).otherwise(passed),
-    )
+_CARRY = "_carry"
+_UP_TO_ROW = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE_ROW = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `key` and sorted by `order`. Each method returns a copy with one more column."""
+    """Rows grouped by `key` and sorted by `order`. Each `with_` method returns a copy with one more column."""
 
     frame: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: Column | None = None
+    is_sliced: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Look for oversized keys, which takes one job, and choose their cuts, which takes another.
+        """Look for oversized keys, which takes one job, and slice them, which takes another.
 
         Key columns must not be null, and `order` must tell the rows of a key apart. An empty `key` makes
         all rows one sequence.
         """
-        key_hash, least = F.xxhash64(F.lit(0), *key), slice_rows(rows)
-        sizes = rows.groupBy(key_hash).count().where(F.col("count") > 2 * least)
-        largest = sizes.orderBy(F.desc("count")).take(MAX_SLICES)
-        length = max(least, sum(size for _, size in largest) // MAX_SLICES)
-        oversized = [hashed for hashed, size in largest if size > 2 * length]
-        if not oversized:
-            return cls(rows, tuple(key), tuple(order))
-        is_sliced = key_hash.isin(oversized)
-        number = _slice_number(rows.where(is_sliced), [*key, *order], length)
-        return cls(rows.withColumn(SLICE, F.when(is_sliced, number).otherwise(0)), tuple(key), tuple(order), is_sliced)
+        is_oversized, length = find_oversized(rows, key)
+        if is_oversized is not None:
+            rows = with_slices(rows, is_oversized, [*key, *order], length)
+        return cls(rows, tuple(key), tuple(order), is_oversized)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(SLICE)
+        return self.frame.drop(SLICE, ENDS_SLICE)
 
     @property
     def slice_key(self) -> list[str]:
+        """The columns by which the rows are spread over tasks."""
         return [*self.key] if self.is_sliced is None else [*self.key, SLICE]
 
     def with_previous(self, *columns: str) -> Sequences:
-        """Add `previous`, a struct of these columns of the row before; null in a sequence's first row."""
-        return self._with_neighbour("previous", F.struct(*columns), F.lag, F.max_by)
+        """Add `previous`, a struct of these columns of the row before; null in a sequence's first row.
 
-    def with_next(self, *columns: str) -> Sequences:
-        """Add `next`, a struct of these columns of the row after; null in a sequence's last row."""
-        return self._with_neighbour("next", F.struct(*columns), F.lead, F.min_by)
+        The last row of a slice is also sent to the next slice, and dropped there once it has been looked at.
+        Call this first, and all further steps share its shuffle.
+        """
+        previous = F.lag(F.struct(*columns)).over(self._in_slice())
+        if self.is_sliced is None:
+            return replace(self, frame=self.frame.withColumn("previous", previous))
+        home = F.col("_home")
+        slices = F.when(F.col(ENDS_SLICE), F.array(home, home + 1)).otherwise(F.array(home))
+        overlapping = self.frame.withColumnRenamed(SLICE, "_home").withColumn(SLICE, F.explode(slices))
+        at_home = overlapping.withColumn("previous", previous).where(F.col(SLICE) == home)
+        return replace(self, frame=at_home.drop("_home"))
 
     def with_running_sum(self, name: str, value: Column) -> Sequences:
         """Add the sum of a value over this row and all before it."""
-        return self._with_aggregate(name, value, F.sum, _add, (Window.unboundedPreceding, 0))
-
-    def with_total(self, name: str, value: Column) -> Sequences:
-        """Add the sum of a value over the whole sequence."""
-        whole = Window.partitionBy(*self.slice_key)
-        over_slices = F.sum(CARRY).over(Window.partitionBy(*self.key))
-        return self._stitch(name, F.sum(value).over(whole), F.sum(value), over_slices, F.coalesce(CARRY, name))
+        return self._with_running(name, value, F.sum, _add, _UP_TO_ROW)
 
     def with_row_number(self, name: str) -> Sequences:
+        """Add the row's place in its sequence, from 1."""
         return self.with_running_sum(name, F.lit(1))
 
-    def with_run_number(self, name: str, starts_run: Column) -> Sequences:
-        """Add how many runs have started up to and including this row."""
-        return self.with_running_sum(name, F.when(starts_run, 1).otherwise(0))
-
     def with_max_before(self, name: str, value: Column) -> Sequences:
         """Add the greatest value among the rows before this one."""
-        return self._with_aggregate(name, value, F.max, F.greatest, (Window.unboundedPreceding, -1))
+        return self._with_running(name, value, F.max, F.greatest, _BEFORE_ROW)
 
     def with_min_after(self, name: str, value: Column) -> Sequences:
         """Add the least value among the rows after this one."""
         # Spark needs quadratic time for a frame that is open at its end, so the rows are walked backwards.
-        return self._with_aggregate(name, value, F.min, F.least, (Window.unboundedPreceding, -1), F.desc)
+        return self._with_running(name, value, F.min, F.least, _BEFORE_ROW, F.desc)
 
-    def _windows(self, direction: Callable = F.asc) -> tuple[WindowSpec, WindowSpec]:
-        """The window over the rows of a slice, and that over the slices of a key."""
-        return (
-            Window.partitionBy(*self.slice_key).orderBy(*map(direction, self.order)),
-            Window.partitionBy(*self.key).orderBy(direction(SLICE)),
-        )
+    def with_total(self, name: str, value: Column) -> Sequences:
+        """Add the sum of a value over the whole sequence."""
+        frame = self.frame.withColumn(name, F.sum(value).over(Window.partitionBy(*self.slice_key)))
+        if self.is_sliced is not None:
+            frame = self._with_carry(frame, (F.sum, value), Window.partitionBy(*self.key))
+            frame = frame.withColumn(name, F.coalesce(_CARRY, name)).drop(_CARRY)
+        return replace(self, frame=frame)
+
+    def runs(self, starts_run: Column, among: Column | None = None, **measures: Measure) -> DataFrame:
+        """One row per run of consecutive rows: its key, its number in the sequence as `run`, and its measures.
 
-    def _with_neighbour(self, name: str, value: Column, shift: Callable, edge_by: Callable) -> Sequences:
-        in_slice, over_slices = self._windows()
-        edge = edge_by(value, F.struct(*self.order))
-        return self._stitch(
-            name, shift(value).over(in_slice), edge, shift(CARRY).over(over_slices), F.coalesce(name, CARRY)
+        A run lasts from a row that `starts_run` until the next. Only the rows `among` it are measured, and
+        those that start one must be among them.
+        """
+        number = F.count_if(starts_run).over(self._in_slice().rowsBetween(*_UP_TO_ROW))
+        numbered = self.frame.withColumn("run", number)
+        measured = numbered if among is None else numbered.where(among)
+        pieces = measured.groupBy(*self.slice_key, "run").agg(
+            *(aggregate(value).alias(name) for name, (aggregate, value) in measures.items())
+        )
+        if self.is_sliced is None:
+            return pieces
+
+        # Each slice numbered its runs from 1, and gave 0 to the rest of a run that began in an earlier slice.
+        stored = replace(self, frame=checkpoint(pieces))
+        earlier_slices = self._over_slices().rowsBetween(*_BEFORE_ROW)
+        joined = (
+            stored._with_carry(stored.frame.where(self.is_sliced), (F.max, "run"), earlier_slices, F.sum)
+            .groupBy(*self.key, _add(F.col("run"), F.col(_CARRY)).alias("run"))
+            .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
         )
+        return stored.rows.where(~self.is_sliced).unionByName(joined)
+
+    def _in_slice(self, direction: Callable = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self.slice_key).orderBy(*map(direction, self.order))
 
-    def _with_aggregate(
+    def _over_slices(self, direction: Callable = F.asc) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(direction(SLICE))
+
+    def _with_running(
         self,
         name: str,
         value: Column,
         aggregate: Callable,
         merge: Callable,
-        frame: tuple[int, int],
+        bounds: tuple[int, int],
         direction: Callable = F.asc,
     ) -> Sequences:
-        in_slice, over_slices = self._windows(direction)
-        return self._stitch(
-            name,
-            aggregate(value).over(in_slice.rowsBetween(*frame)),
-            aggregate(value),
-            aggregate(CARRY).over(over_slices.rowsBetween(Window.unboundedPreceding, -1)),
-            merge(F.col(name), F.col(CARRY)),
-        )
-
-    def _stitch(self, name: str, local: Column, summary: Column, carry: Column, merged: Column) -> Sequences:
-        """Compute `local` in each slice and correct it by the `carry` from the other slices' `summary`."""
-        frame = self.frame.withColumn(name, local)
+        """Run an aggregate along each slice, and `merge` it with that over all slices before."""
+        frame = self.frame.withColumn(name, aggregate(value).over(self._in_slice(direction).rowsBetween(*bounds)))
         if self.is_sliced is not None:
-            summaries = self.frame.where(self.is_sliced).groupBy(*self.slice_key).agg(summary.alias(CARRY))
-            one_row_per_slice = F.broadcast(summaries.withColumn(CARRY, carry))
-            frame = frame.join(one_row_per_slice, self.slice_key, "left").withColumn(name, merged).drop(CARRY)
+            frame = self._with_carry(frame, (aggregate, value), self._over_slices(direction).rowsBetween(*_BEFORE_ROW))
+            frame = frame.withColumn(name, merge(F.col(name), F.col(_CARRY))).drop(_CARRY)
         return replace(self, frame=frame)
 
+    def _with_carry(
+        self, rows: DataFrame, summary: Measure, slices: WindowSpec, combine: Callable | None = None
+    ) -> DataFrame:
+        """Summarize each slice by one value, and give every row what these `combine` to over a window of slices."""
+        aggregate, value = summary
+        summaries = self.frame.where(self.is_sliced).groupBy(*self.slice_key).agg(aggregate(value).alias(_CARRY))
+        one_row_per_slice = summaries.withColumn(_CARRY, (combine or aggregate)(_CARRY).over(slices))
+        return rows.join(F.broadcast(one_row_per_slice), self.slice_key, "left")
+
 
 def by_aircraft(reports: DataFrame) -> Sequences:
     """Each aircraft's reports in the order in which they were polled. Those without an address drop out."""
@@ -157,21 +159,5 @@ def by_aircraft(reports: DataFrame) -> Sequences:
 
 
 def _add(left: Column, right: Column) -> Column:
+    """A sum that skips nulls, as the aggregate does."""
     return F.coalesce(left + right, left, right)
-
-
-def _slice_number(rows: DataFrame, sort_columns: list[str], length: int) -> Column:
-    """A number that grows with the sort order, by one in about every `length` rows.
-
-    A sample only places the cuts. They enter the plan as a literal, so every row has one slice however
-    often its task is retried.
-    """
-    place = F.struct(*sort_columns)
-    stride = min(SAMPLES_PER_SLICE, length)
-    sample = rows.select(place.alias("place")).sample(stride / length, seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    cuts_json, cut_count = sample.agg(F.to_json(cuts, options), F.size(cuts)).first()
-    # The optimizer folds this cast into a constant, whereas `from_json` would parse the text for every row.
-    literal = F.parse_json(F.lit(cuts_json)).cast(f"array<{sample.schema['place'].dataType.simpleString()}>")
-    return cuts_passed(place, literal, cut_count)

@@ -3,15 +3,17 @@
 import math
 from collections.abc import Iterator
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
 from flightstate.cluster import scratch_folder
-from flightstate.primitives.sequences import cuts_passed
 from flightstate.schemas import TABLES
 from flightstate.sources.tables import read_table, table_path
 
+# The bytes of Parquet that one micro-batch of a replay takes. By default it grows with the cluster.
+BATCH_BYTES_SETTING = "spark.flightstate.replayBatchBytes"
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # The column that tells when a row of each table arrived.
@@ -25,27 +27,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def stream_in_order(spark: SparkSession, data_dir: str, name: str, min_waves: int = 2) -> Iterator[DataFrame]:
+def stream_in_order(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
     """Release a table to a stream in waves, in order of arrival, and yield that stream after each wave.
 
-    Files carry no order, so the table is copied once, split by arrival time into waves that fit the
-    cluster. Drain the stream before taking the next wave.
+    Drain the stream before taking the next wave. Files carry no order, so a table that is too large for one
+    micro-batch is copied once, split at quantiles of its arrival time. Rows that arrived together stay together.
     """
-    rows, arrival = read_table(spark, data_dir, name), F.unix_micros(ARRIVAL[name])
-    table_bytes = files.total_bytes(spark, table_path(data_dir, name))
-    wave_count = max(min_waves, math.ceil(table_bytes / _batch_bytes(spark)))
-    starts = rows.agg(F.percentile_approx(arrival, [n / wave_count for n in range(wave_count)])).first()[0]
-    if starts is None:
+    wave_count = math.ceil(files.total_bytes(spark, table_path(data_dir, name)) / _batch_bytes(spark))
+    if wave_count <= 1:
+        yield stream_table(spark, data_dir, name)
         return
+
+    rows = read_table(spark, data_dir, name).withColumn("arrival", F.col(ARRIVAL[name]).cast("double"))
+    quantiles = QuantileDiscretizer(numBuckets=wave_count, inputCol="arrival", outputCol="wave").fit(rows)
+    waves = quantiles.transform(rows).withColumn("wave", F.col("wave").cast("int")).drop("arrival")
     folder = scratch_folder(spark, "replay")
-    wave = cuts_passed(arrival, F.lit(starts), wave_count)
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waves")
+    waves.write.partitionBy("wave").parquet(f"{folder}/waves")
     files.make_folder(spark, f"{folder}/released")
-    for number in range(1, wave_count + 1):
+    for number in range(wave_count):
         if files.exists(spark, f"{folder}/waves/wave={number}"):
             files.move(spark, f"{folder}/waves/wave={number}", f"{folder}/released/{number}")
             yield spark.readStream.schema(TABLES[name]).parquet(f"{folder}/released/*")
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightstate.cluster import cached
 from flightstate.functions.clock import instant, latest_time, plus_seconds, seconds_between
 from flightstate.functions.descent import descent_class, is_alert
-from flightstate.functions.geo import inside
+from flightstate.functions.geo import has_coordinates, inside
 from flightstate.operators.descents import LANDING_WAIT_SECONDS, with_ground_contacts
 from flightstate.operators.messages import message_positions
 from flightstate.operators.tracks import crossings, silences
@@ -151,7 +151,7 @@ class AirspaceCrossings(ReorderingJob):
     held_schema = f"{REPORT}, latitude double, longitude double"
 
     def relevant(self, source: DataFrame) -> DataFrame:
-        return source.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        return source.where(has_coordinates())
 
     def settle(self, reports: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
         is_settled = F.col("polled_at") < horizon
@@ -201,14 +201,13 @@ class AlertLandings(ReorderingJob):
 
     def settle(self, reports: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
         has_waited = plus_seconds("polled_at", self.wait_seconds) < horizon
-        return self._outcomes(reports.where(has_waited), reports), reports.where(~has_waited)
+        return self._outcomes(reports, F.col("alert") & has_waited), reports.where(~has_waited)
 
     def provisional(self, held: DataFrame) -> DataFrame:
-        return self._outcomes(held, held)
+        return self._outcomes(held, F.col("alert"))
 
-    def _outcomes(self, candidates: DataFrame, reports: DataFrame) -> DataFrame:
-        alerts = candidates.where("alert").select("state_id", "icao24", "polled_at")
-        return with_ground_contacts(alerts, reports, self.wait_seconds).select(
+    def _outcomes(self, reports: DataFrame, is_due: Column) -> DataFrame:
+        return with_ground_contacts(reports, is_due, self.wait_seconds).select(
             "state_id",
             "icao24",
             F.col("polled_at").alias("alerted_at"),

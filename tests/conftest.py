@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from flightstate.primitives.sequences import SLICE_ROWS_SETTING
+from flightstate.primitives.slices import SLICE_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
