@@ -39,10 +39,10 @@ class Lake:
     def read(self, dates: Collection[date]) -> DataFrame:
         """The JSON files in the folders of these dates. No other folder is listed."""
         days = ",".join(day.isoformat().replace("-", "/") for day in set(dates))
-        folders = self._folders(f"{{{days}}}") if days else []
-        if not folders:
+        if not days or not self._folders(f"{{{days}}}"):
             return empty_table(self.spark, TABLES["lake_files"])
-        return self._as_objects(self.spark.read.format("binaryFile").options(**JSON_FILES).load(folders))
+        reader = self.spark.read.format("binaryFile").options(**JSON_FILES)
+        return self._as_objects(reader.load(f"{self.buckets}/{{{days}}}"))
 
     def read_everything(self) -> DataFrame:
         """Every file that is not empty, strays included, for inventories and audits."""

@@ -34,6 +34,10 @@ def skewed():
     ]
 
 
+def in_sequence(rows):
+    return brute_force.group(sorted(rows, key=lambda row: (row["time"], row["id"])), lambda row: row["key"])
+
+
 @pytest.mark.parametrize("length", [1, 25, 10_000])
 def test_sequences_equal_a_walk_through_each_key(spark, slice_rows, skewed, length):
     slice_rows(length)
@@ -41,7 +45,7 @@ def test_sequences_equal_a_walk_through_each_key(spark, slice_rows, skewed, leng
     sequences = Sequences.of(rows_frame(spark, skewed), ["key"], ["time", "id"])
     assert (sequences.is_sliced is None) == (length > len(skewed))
     expected = []
-    for rows in brute_force.group(sorted(skewed, key=lambda row: (row["time"], row["id"])), lambda row: row["key"]).values():
+    for rows in in_sequence(skewed).values():
         for index, row in enumerate(rows):
             before, after = ([r["value"] for r in part if r["value"] is not None] for part in (rows[:index], rows[index + 1 :]))
             so_far = before + [row["value"]] * (row["value"] is not None)
@@ -49,7 +53,6 @@ def test_sequences_equal_a_walk_through_each_key(spark, slice_rows, skewed, leng
                 {
                     "id": row["id"],
                     "previous": {"value": rows[index - 1]["value"]} if index else None,
-                    "next": {"id": rows[index + 1]["id"]} if index + 1 < len(rows) else None,
                     "sum": sum(so_far) if so_far else None,
                     "total": sum(so_far + after),
                     "max": max(before, default=None),
@@ -58,13 +61,27 @@ def test_sequences_equal_a_walk_through_each_key(spark, slice_rows, skewed, leng
             )
     expected.sort(key=lambda row: row["id"])
     for result in (
-        sequences.with_previous("value").with_next("id").with_running_sum("sum", value),
+        sequences.with_previous("value").with_running_sum("sum", value),
         sequences.with_total("total", value).with_max_before("max", value).with_min_after("min", value),
     ):
         added = result.rows.drop("key", "time", "value")
         assert records(added, "id") == [{name: row[name] for name in added.columns} for row in expected]
 
 
+@pytest.mark.parametrize("length", [1, 25, 10_000])
+def test_runs_are_joined_and_numbered_across_slices(spark, slice_rows, skewed, length):
+    slice_rows(length)
+    starts, measured = F.col("id") % 60 == 0, F.col("id") % 3 == 0
+    sequences = Sequences.of(rows_frame(spark, skewed), ["key"], ["time", "id"])
+    runs = sequences.runs(starts, among=measured, size=(F.sum, F.lit(1)), last_time=(F.max, "time"))
+    expected = []
+    for key, rows in in_sequence(skewed).items():
+        numbered = zip(accumulate(int(row["id"] % 60 == 0) for row in rows), rows)
+        members = brute_force.group((pair for pair in numbered if pair[1]["id"] % 3 == 0), lambda pair: pair[0])
+        expected += [(key, run, len(pairs), pairs[-1][1]["time"]) for run, pairs in members.items()]
+    assert tuples(runs, "key", "run", "size", "last_time") == sorted(expected)
+
+
 def test_a_key_is_sliced_evenly_even_within_one_moment(spark, slice_rows):
     slice_rows(1000)
     rows = spark.range(90_000).select("id", F.greatest("id", F.lit(30_000)).alias("key"), F.lit(0).alias("time"))
@@ -79,7 +96,7 @@ def test_recurrences_carry_over_slices_and_batches(spark, slice_rows, configure,
     # The long tail of zeros shows that nothing is cut off, however small its weight has become.
     rows = [{"key": key, "id": n, "keep": 0.7 * (n != 150), "add": float(n % 7) * (n < 200)} for key in "ab" for n in range(900)]
     sequences = Sequences.of(rows_frame(spark, rows), ["key"], ["id"])
-    solved = records(solve_recurrences(sequences, level=(F.col("keep"), F.col("add"))), "key", "id")
+    solved = records(solve_recurrences(sequences, ["key", "id"], level=(F.col("keep"), F.col("add"))), "key", "id")
     expected = list(accumulate(rows[:900], lambda level, row: row["keep"] * level + row["add"], initial=0))[1:]
     assert [row["level"] for row in solved] == pytest.approx(expected * 2, rel=1e-12, abs=0)
 
