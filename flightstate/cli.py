@@ -176,8 +176,9 @@ def _box_alerts(spark: SparkSession, args: Namespace) -> None:
 @command("dashboard", "--serving", "--out", "--as-of")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the dashboard's panels from the serving table."""
-    serving, as_of = messages.SpeedLayer(args.serving).read(spark), args.as_of or datetime.now(timezone.utc)
-    dashboard.refresh_dashboard(serving, as_of, args.out, "message_id").statistics.show(truncate=False)
+    as_of = args.as_of or datetime.now(timezone.utc)
+    flights = dashboard.read_serving(spark, messages.SpeedLayer(args.serving).path("table"), as_of, "message_id")
+    dashboard.refresh_dashboard(flights, as_of, args.out, "message_id").statistics.show(truncate=False)
 
 
 @command("daily-batch", "--lake", "--out", "--date", *STORE)

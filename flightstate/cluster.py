@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from flightstate import files
 
+# The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and shuffle width come from `spark-submit`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
     return spark.sparkContext.master.startswith("local")
 
 
@@ -57,6 +63,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is a first row. Unlike `isEmpty`, this stops at the first partition that has one."""
+    return bool(rows.select().take(1))
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a narrow join side for broadcast if a count shows that it is small, else for a shuffle join."""
     row_count = rows.count() if row_count is None else row_count
@@ -83,8 +94,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session has chosen itself."""
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Tune the session for this library's files for the length of a block. Its own choices are left alone."""
+    defaults = {
+        # Spark reckons 4 MB for opening a file, which would give each task no more than 32 polls.
+        "spark.sql.files.openCostInBytes": "256k",
+        # Otherwise Spark starts one task for every folder or file that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # The default type has no statistics, so a time filter could not skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **(more or {}),
+    }
     applied = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in applied:
         spark.conf.set(name, defaults[name])

@@ -15,6 +15,11 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value moved into a range. Null becomes the low end."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def once(value: Column) -> Column:
     """The same value, evaluated a single time per row. Use it as a whole column of `withColumn`.
 

@@ -1,5 +1,6 @@
 """Time in UTC. Everything works on epoch microseconds, so the session's time zone never matters."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +43,10 @@ def distinct_dates(rows: DataFrame, moment: ColumnOrName) -> list[date]:
     return rows.agg(F.sort_array(F.collect_set(utc_date(moment)))).first()[0]
 
 
-def on_date(moment: str, day: date) -> Column:
-    """Whether a moment lies on a UTC date, as a range that reaches the scan."""
-    return (F.col(moment) >= instant(day)) & (F.col(moment) < instant(day + timedelta(days=1)))
+def on_dates(moment: str, days: Collection[date]) -> Column:
+    """Whether a moment lies on one of these UTC dates. The range that they span reaches the scan."""
+    in_span = (F.col(moment) >= instant(min(days))) & (F.col(moment) < plus_seconds(instant(max(days)), DAY))
+    return in_span & utc_date(moment).isin(*days)
 
 
 def floor_div(number: Column, divisor: int) -> Column:

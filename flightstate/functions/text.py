@@ -39,7 +39,10 @@ def clean_callsign(callsign: ColumnOrName, blank_to_null: bool = False) -> Colum
 
 def standard_callsign(callsign: ColumnOrName = "callsign") -> Column:
     """The one spelling by which a flight is known: no padding, upper case, and null if blank."""
-    return ascii_upper(clean_callsign(callsign, blank_to_null=True))
+    # Most callsigns only need their spaces trimmed, which is several times cheaper than the full cleaning.
+    trimmed = F.trim(callsign)
+    cleaned = ascii_upper(clean_callsign(callsign, blank_to_null=True))
+    return F.when(trimmed.rlike(r"^[A-Z0-9]+\z"), trimmed).otherwise(cleaned)
 
 
 def airline(callsign: ColumnOrName = "callsign") -> Column:

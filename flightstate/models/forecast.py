@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
+from flightstate.functions import clamp
 from flightstate.functions.clock import EPOCH, utc_date, utc_hour
 
 # A weekday's own traffic level is weighed against this many days of average traffic.
@@ -43,7 +44,7 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
     )
     country, own, pooled = Window.partitionBy("origin_country"), F.col("own"), F.col("pooled")
     noise = F.try_divide(F.sum(F.col("mean_square") - own * own).over(country), F.lit(days - 1))
-    trust = F.least(F.greatest(1 - F.try_divide(noise, F.sum(F.pow(own - pooled, 2)).over(country)), F.lit(0)), F.lit(1))
+    trust = clamp(1 - F.try_divide(noise, F.sum(F.pow(own - pooled, 2)).over(country)), 0.0, 1.0)
     return (
         hours.withColumn("hour_share", F.sum(own).over(Window.partitionBy("hour")) / daily_mean)
         .withColumn("level", F.sum(own).over(country))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import broadcast_if_small
+from flightstate.functions import clamp
 from flightstate.functions.clock import floor_div, utc_date
 from flightstate.functions.geo import inside
 from flightstate.operators.traffic import traffic_totals
@@ -15,7 +16,7 @@ WORD_BITS = 64
 
 def _index_cell(degrees: str, limit: int) -> Column:
     """Coordinates out of range fall into the outermost cells, so a box covers a bounded number of them."""
-    return F.floor(F.least(F.greatest(degrees, F.lit(-limit)), F.lit(limit)) / INDEX_CELL_DEGREES)
+    return F.floor(clamp(degrees, -limit, limit) / INDEX_CELL_DEGREES)
 
 
 def in_boxes(reports: DataFrame, boxes: DataFrame) -> DataFrame:

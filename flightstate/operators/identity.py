@@ -11,9 +11,10 @@ from flightstate.primitives.sequences import by_aircraft
 IDENTITY = ("callsign", "origin_country", "squawk")
 
 
-def registry_entries(reports: DataFrame) -> DataFrame:
+def registry_entries(reports: DataFrame, *keep: str) -> DataFrame:
     """Each position as a registry entry. Identity fields carry their time, so entries merge in any order."""
     return reports.where(F.col("icao24").isNotNull()).select(
+        *keep,
         "icao24",
         F.col("polled_at").alias("first_seen"),
         F.col("polled_at").alias("last_seen"),
@@ -25,9 +26,9 @@ def registry_entries(reports: DataFrame) -> DataFrame:
     )
 
 
-def merge_entries(entries: DataFrame) -> DataFrame:
+def merge_entries(entries: DataFrame, *by: str) -> DataFrame:
     """One entry per aircraft, with the latest known value of each identity field."""
-    return entries.groupBy("icao24").agg(
+    return entries.groupBy("icao24", *by).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("reports").alias("reports"),
@@ -35,10 +36,10 @@ def merge_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def callsign_sightings(reports: DataFrame) -> DataFrame:
+def callsign_sightings(reports: DataFrame, *keep: str) -> DataFrame:
     """The positions that have a callsign, with that callsign in standard form."""
     sightings = reports.where(F.col("icao24").isNotNull()).withColumn("callsign", once(standard_callsign()))
-    return sightings.where(F.col("callsign").isNotNull()).select("icao24", "polled_at", "state_id", "callsign")
+    return sightings.where(F.col("callsign").isNotNull()).select(*keep, "icao24", "polled_at", "state_id", "callsign")
 
 
 def callsign_versions(sightings: DataFrame, openings: DataFrame | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightstate.functions.clock import instant
+from flightstate.functions.clock import instant, utc_date
 from flightstate.functions.descent import descent_rate, is_alert
-from flightstate.functions.geo import inside
+from flightstate.functions.geo import has_coordinates, inside
 from flightstate.primitives.sequences import Sequences
 from flightstate.settings import DEFAULT_RULE, AlertRule
 
@@ -27,6 +27,7 @@ SERVING_FIELDS = (
     "latitude double, altitude double, velocity double, vertical_rate double, in_vietnam boolean, "
     "is_descending boolean, descent_rate double, descent_alert boolean, processed_at timestamp"
 )
+PROCESSING_DATE = "processed_on"
 
 
 def flag_flights(states: DataFrame, id_column: str, processed_at: Column, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
@@ -50,6 +51,11 @@ def flag_history(reports: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFram
     return flag_flights(reports.withColumnRenamed("polled_at", "timestamp"), "state_id", F.col("received_at"), rule)
 
 
+def with_processing_date(flights: DataFrame) -> DataFrame:
+    """Add the column by which a serving table is partitioned."""
+    return flights.withColumn(PROCESSING_DATE, utc_date("processed_at"))
+
+
 def _processed_within(window: timedelta, as_of: datetime) -> Column:
     return F.col("processed_at").between(instant(as_of - window), instant(as_of))
 
@@ -92,7 +98,7 @@ def markers(flights: DataFrame, id_column: str = "state_id") -> DataFrame:
     """A map marker for each flight with coordinates: red for an alert, labelled with callsign and altitude."""
     # Adding zero takes the sign off a negative zero.
     metres = F.rint(F.coalesce("altitude", F.lit(0.0))) + 0.0
-    return flights.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+    return flights.where(has_coordinates()).select(
         id_column,
         "latitude",
         "longitude",
@@ -108,6 +114,6 @@ def live_statistics(flights: DataFrame, alerts: DataFrame, as_of: datetime) -> D
         F.count_distinct(F.struct("icao24")).alias("active_aircraft"),
         F.max("altitude").alias("max_altitude"),
         F.avg("velocity").alias("avg_velocity"),
-        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("marker_count"),
+        F.count_if(has_coordinates()).alias("marker_count"),
     )
     return figures.where(F.col("flights_shown") > 0).select(instant(as_of).alias("as_of"), "*", _alert_count(alerts))

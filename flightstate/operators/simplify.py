@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightstate.cluster import broadcast_if_small, checkpoint
+from flightstate.functions import clamp
 from flightstate.functions.clock import utc_date
 from flightstate.functions.geo import is_located
 from flightstate.primitives.sequences import Sequences
@@ -96,7 +97,7 @@ def _pieces_that_fit(points: DataFrame, tolerance: float, limit: int) -> Iterato
 def _distance_from_chord() -> Column:
     x, y = (F.col(name) - F.col(f"start.{name}") for name in ("longitude", "latitude"))
     dx, dy = (F.col(f"end.{name}") - F.col(f"start.{name}") for name in ("longitude", "latitude"))
-    along = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
+    along = clamp(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), 0.0, 1.0)
     return F.hypot(x - along * dx, y - along * dy)
 
 

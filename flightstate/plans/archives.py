@@ -15,8 +15,8 @@ from flightstate.operators.sketches import daily_sketches
 from flightstate.operators.traffic import positions_of
 from flightstate.schemas import FEED_FIELDS, ddl
 from flightstate.settings import DEFAULT_RULE, AlertRule, Box
-from flightstate.sinks.tables import replace_partitions
-from flightstate.sources.tables import read_dates, read_stored
+from flightstate.sinks.tables import append_rows, replace_partitions
+from flightstate.sources.tables import read_partitions, read_stored
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
 POLL_DOCUMENTS = (
@@ -54,10 +54,10 @@ def archive_messages(messages: DataFrame, path: str) -> DataFrame:
     Nothing is replaced, because the topic may have dropped the first part of a day since the last run.
     """
     spark, dates = messages.sparkSession, distinct_dates(messages, "appended_at")
-    archived = read_dates(spark, path, "message_id bigint, appended_on date", "appended_on", dates)
+    archived = read_partitions(spark, path, "message_id bigint, appended_on date", "appended_on", dates)
     new = decode(messages.distinct().join(archived, "message_id", "left_anti")).drop("payload")
     dated = new.withColumn("appended_on", utc_date("appended_at"))
-    dated.hint("rebalance", "appended_on").write.partitionBy("appended_on").mode("append").parquet(path)
+    append_rows(dated, path, ["appended_on"])
     return read_stored(spark, path, dated.schema)
 
 

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from flightstate.cluster import has_rows
 from flightstate.operators.documents import lake_states
 from flightstate.schemas import FEED_FIELDS, ddl
 from flightstate.sinks.tables import replace_partitions
 from flightstate.sources.lake import Lake
-from flightstate.sources.tables import read_dates
+from flightstate.sources.tables import read_partitions
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +31,13 @@ def run_compaction(lake: Lake, dates: Collection[date], path: str) -> int:
     states = lake_states(lake.read(dates)).select(
         "folder_date", "object_path", "state_index", F.col("polled_at").alias("timestamp"), *FEED_FIELDS
     )
-    if states.isEmpty():
+    if not has_rows(states):
         log.warning("the lake has no states for these dates")
         return 0
     parsed = Observation()
     observed = states.observe(parsed, F.count("*").alias("states"), F.collect_set("folder_date").alias("dates"))
     replace_partitions(observed, path, ["folder_date"])
-    written = read_dates(lake.spark, path, COMPACTED, "folder_date", parsed.get["dates"]).count()
+    written = read_partitions(lake.spark, path, COMPACTED, "folder_date", parsed.get["dates"]).count()
     # The count taken on the way is free, but too high if tasks were repeated. Only then is the lake read again.
     if written != parsed.get["states"] and written != (expected := states.count()):
         raise CompactionError(f"read {expected} states but wrote {written}")

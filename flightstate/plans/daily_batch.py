@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.cluster import cached, checkpoint
+from flightstate.cluster import cached, checkpoint, job_settings
 from flightstate.functions.clock import hour_start
 from flightstate.operators.documents import flatten, lake_documents
 from flightstate.operators.traffic import country_summary, density_per_hour
@@ -41,7 +41,8 @@ def run_daily_batch(lake: Lake, store: Store, *run_dates: date) -> DailyReport:
     The JSON is parsed once, and both tables are made from its hourly tally per aircraft.
     """
     run_dates = run_dates or (yesterday(),)
-    tallies = checkpoint(_tally_files(lake.read(run_dates)))
+    with job_settings(lake.spark):
+        tallies = checkpoint(_tally_files(lake.read(run_dates)))
     has_address = F.col("icao24").isNotNull()
     found_dates, *counts = tallies.agg(
         F.collect_set("run_date"),

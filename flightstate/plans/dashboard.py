@@ -3,35 +3,50 @@
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightstate.cluster import cached
 from flightstate.functions.clock import as_utc
-from flightstate.operators.serving import alert_panel, current_alerts, live_statistics, markers, newest_flights
-from flightstate.sinks.tables import write_batch
+from flightstate.operators import serving
+from flightstate.sinks.tables import replace_partitions, write_batch
 from flightstate.sources.tables import read_stored
 
 
 class Panels(NamedTuple):
+    """What the dashboard shows, as stored."""
+
     markers: DataFrame
     alerts: DataFrame
     statistics: DataFrame
 
 
-def refresh_dashboard(serving: DataFrame, as_of: datetime, folder: str, id_column: str = "state_id") -> Panels:
+def store_serving(flights: DataFrame, path: str) -> None:
+    """Store flagged flights by date of processing, as the speed layer does. Pass whole days."""
+    replace_partitions(serving.with_processing_date(flights), path, [serving.PROCESSING_DATE], rebalance=False)
+
+
+def read_serving(spark: SparkSession, path: str, as_of: datetime, id_column: str = "state_id") -> DataFrame:
+    """The one or two days of a serving table that the dashboard needs at a moment."""
+    stored = read_stored(spark, path, f"{id_column} bigint, {serving.SERVING_FIELDS}, {serving.PROCESSING_DATE} date")
+    first, last = (as_utc(moment).date() for moment in (as_of - serving.FLIGHTS_WINDOW, as_of))
+    return stored.where(F.col(serving.PROCESSING_DATE).between(first, last))
+
+
+def refresh_dashboard(flights: DataFrame, as_of: datetime, folder: str, id_column: str = "state_id") -> Panels:
     """Store the map markers, the steepest alerts and the statistics under `folder`, and return them.
 
     All panels come from one listing of the serving table, and are filed under the same moment.
     """
-    moment, alerts = f"{as_utc(as_of):%Y%m%dT%H%M%S.%fZ}", current_alerts(serving, as_of)
+    moment, alerts = f"{as_utc(as_of):%Y%m%dT%H%M%S.%fZ}", serving.current_alerts(flights, as_of)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         write_batch(rows, f"{folder}/{name}", moment)
-        return read_stored(serving.sparkSession, f"{folder}/{name}/batch={moment}", rows.schema)
+        return read_stored(flights.sparkSession, f"{folder}/{name}/batch={moment}", rows.schema)
 
-    with cached(newest_flights(serving, as_of, id_column=id_column)) as flights:
+    with cached(serving.newest_flights(flights, as_of, id_column=id_column)) as shown:
         return Panels(
-            store("markers", markers(flights, id_column)),
-            store("alerts", alert_panel(alerts, id_column=id_column)),
-            store("statistics", live_statistics(flights, alerts, as_of)),
+            store("markers", serving.markers(shown, id_column)),
+            store("alerts", serving.alert_panel(alerts, id_column=id_column)),
+            store("statistics", serving.live_statistics(shown, alerts, as_of)),
         )

@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstate.cluster import has_rows
 from flightstate.functions.clock import instant, utc_date
 from flightstate.operators.health import slot_status
-from flightstate.sinks.tables import replace_partitions
-from flightstate.sources.tables import empty_table, read_dates, read_stored, stored_dates
+from flightstate.sinks.tables import append_rows, replace_partitions
+from flightstate.sources.tables import empty_table, read_partitions, read_stored, stored_dates
 
-SLOTS = "slot_start timestamp, polls bigint, failed_polls bigint, status string, last_good_at timestamp, age_seconds double"
+SLOTS = (
+    "slot_start timestamp, polls bigint, failed_polls bigint, status string, last_good_at timestamp, age_seconds double"
+)
 
 # The newest stored days are checked again in every run, for requests that were logged late.
 OPEN_DAYS = 2
@@ -37,14 +40,14 @@ def run_health_check(polls: DataFrame, folder: str, now: datetime | None = None)
     if closed:
         since = instant(stored[-OPEN_DAYS])
         polls = polls.where(F.col("fetched_at") >= since)
-        last_closed = read_dates(spark, slots_path, SLOTS, "day", closed[-1:])
+        last_closed = read_partitions(spark, slots_path, SLOTS, "day", closed[-1:])
         known_slots = known_slots.union(last_closed.agg(since, F.max("last_good_at")))
     if now is not None:
         known_slots = known_slots.union(spark.range(1).select(instant(now), F.lit(None)))
     replace_partitions(slot_status(polls, known_slots).withColumn("day", utc_date("slot_start")), slots_path, ["day"])
 
     checked = set(stored_dates(spark, f"{slots_path}/day=*", "day")) - set(closed)
-    unhealthy = read_dates(spark, slots_path, SLOTS, "day", checked).where(F.col("status") == "unhealthy")
+    unhealthy = read_partitions(spark, slots_path, SLOTS, "day", checked).where(F.col("status") == "unhealthy")
     unreported = unhealthy.join(read_notices(spark, folder), "slot_start", "left_anti")
-    if not unreported.isEmpty():
-        unreported.hint("rebalance").write.mode("append").parquet(f"{folder}/notices")
+    if has_rows(unreported):
+        append_rows(unreported, f"{folder}/notices")

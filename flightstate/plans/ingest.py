@@ -15,7 +15,7 @@ from flightstate.operators.polls import RECEIPT, poll_messages, prepare_crawl
 from flightstate.schemas import ddl
 from flightstate.sinks.objects import put_objects
 from flightstate.sinks.tables import Ledger, replace_partitions
-from flightstate.sources.tables import read_dates, read_stored
+from flightstate.sources.tables import read_partitions, read_stored
 from flightstate.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ class Ingestion:
         """What became of each poll, and in which batch; of all dates or of some."""
         if dates is None:
             return read_stored(self.spark, f"{self.folder}/receipts", RECEIPTS)
-        return read_dates(self.spark, f"{self.folder}/receipts", RECEIPTS, "fetched_on", dates)
+        return read_partitions(self.spark, f"{self.folder}/receipts", RECEIPTS, "fetched_on", dates)
 
     def progress(self, step: str) -> Ledger:
         """The batches that are through a step: 'receipts', 'topic', 'lake' or 'finished'."""

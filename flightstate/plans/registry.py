@@ -1,39 +1,52 @@
 """Tables with rows per aircraft that are kept current by merging loads: the registry and the callsign history."""
 
+import re
+from abc import ABC, abstractmethod
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.functions.clock import distinct_dates, earliest_time, instant, on_date
+from flightstate.cluster import has_rows
+from flightstate.functions.clock import distinct_dates, earliest_time, instant, on_dates, utc_date
 from flightstate.operators import identity
-from flightstate.sinks.tables import Ledger, SnapshotTable, write_batch
-from flightstate.sources.tables import read_stored
+from flightstate.sinks.tables import Ledger, SnapshotTable, replace_partitions
+from flightstate.sources.tables import read_partitions
 
 ENTRIES = "icao24 string, first_seen timestamp, last_seen timestamp, reports bigint, " + ", ".join(
     f"{name} struct<polled_at timestamp, state_id bigint, value string>" for name in identity.IDENTITY
 )
 VERSIONS = "icao24 string, version bigint, callsign string, valid_from timestamp, valid_to timestamp, reports bigint"
-SIGHTINGS = "icao24 string, polled_at timestamp, state_id bigint, callsign string, batch string"
+SIGHTINGS = "icao24 string, polled_at timestamp, state_id bigint, callsign string"
 
 
-class _MergedTable:
-    """A snapshot table that remembers which loads it holds, so that none is merged twice."""
+class MergedTable(ABC):
+    """A snapshot table under `folder` that remembers which loads it holds, so that none is merged twice.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark, self.folder = spark, folder
-        self._table = SnapshotTable(spark, f"{folder}/table", schema)
+    What a load contributes is first *staged* in a folder of its own. Any number of loads thus takes one scan of
+    the reports, and each merge reads only the table and that folder.
+    """
+
+    schema: ClassVar[str]
+    staged_schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._staged_path = spark, f"{folder}/staged"
+        self._table = SnapshotTable(spark, f"{folder}/table", self.schema)
         self._loads = Ledger(spark, f"{folder}/loads")
 
-    def merge(self, reports: DataFrame, load: object) -> bool:
+    def read(self) -> DataFrame:
+        """The table after the last complete load."""
+        return self._table.read()
+
+    def merge(self, reports: DataFrame, load: str) -> bool:
         """Merge a load of reports, unless one of that name is in already. Tells whether it was new."""
-        if self._table.last_step is not None:
-            # A stop may have come between the last snapshot and its record.
-            self._loads.add(self._table.last_step)
-        if load in self._loads:
+        if not re.fullmatch(r"[\w-]+", load, re.ASCII):
+            raise ValueError(f"a load names a folder, so it may only have letters, digits, '_' and '-': {load!r}")
+        if load in self._merged_loads():
             return False
-        self._table.replace(self._merged(reports, str(load)), load)
-        self._loads.add(load)
+        self._merge_in_turn(reports.withColumn("load", F.lit(load)), [load])
         return True
 
     def merge_daily_loads(self, reports: DataFrame, through: date = date.max) -> list[date]:
@@ -41,42 +54,65 @@ class _MergedTable:
 
         A load is merged once, so `through` should be a day that is over.
         """
-        days = [day for day in distinct_dates(reports, "received_at") if day <= through]
-        return [day for day in days if self.merge(reports.where(on_date("received_at", day)), day)]
+        merged = self._merged_loads()
+        days = [day for day in distinct_dates(reports, "received_at") if day <= through and str(day) not in merged]
+        if days:
+            arrived = reports.where(on_dates("received_at", days)).withColumn("load", utc_date("received_at"))
+            self._merge_in_turn(arrived, [str(day) for day in days])
+        return days
+
+    def _merged_loads(self) -> set[str]:
+        if self._table.last_step is not None:
+            # A stop may have come between the last snapshot and its record.
+            self._loads.add(self._table.last_step)
+        return self._loads.steps()
+
+    def _merge_in_turn(self, reports: DataFrame, loads: list[str]) -> None:
+        replace_partitions(self._contribution(reports), self._staged_path, ["load"], rebalance=False)
+        for load in loads:
+            self._table.replace(self._merged(self._staged(load)), load)
+            self._loads.add(load)
+
+    def _staged(self, *loads: str) -> DataFrame:
+        return read_partitions(self.spark, self._staged_path, self.staged_schema, "load", loads)
+
+    @abstractmethod
+    def _contribution(self, reports: DataFrame) -> DataFrame:
+        """The rows to stage for reports with a `load` column, which they keep."""
 
-    def _merged(self, reports: DataFrame, load: str) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def _merged(self, staged: DataFrame) -> DataFrame:
+        """The table with one more load's staged rows in it."""
 
 
-class AircraftRegistry(_MergedTable):
+class AircraftRegistry(MergedTable):
     """One record per aircraft: when it was seen, how often, and its latest known identity."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, ENTRIES)
+    schema = staged_schema = ENTRIES
 
     def read(self) -> DataFrame:
-        return self._table.read().withColumns({name: F.col(f"{name}.value") for name in identity.IDENTITY})
+        return super().read().withColumns({name: F.col(f"{name}.value") for name in identity.IDENTITY})
 
-    def _merged(self, reports: DataFrame, load: str) -> DataFrame:
-        return identity.merge_entries(self._table.read().unionByName(identity.registry_entries(reports)))
+    def _contribution(self, reports: DataFrame) -> DataFrame:
+        return identity.merge_entries(identity.registry_entries(reports, "load"), "load").hint("rebalance", "load")
 
+    def _merged(self, staged: DataFrame) -> DataFrame:
+        return identity.merge_entries(self._table.read().unionByName(staged))
 
-class CallsignHistory(_MergedTable):
-    """Which callsign each aircraft used when. Sightings are kept too, as a late one can split a version."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, VERSIONS)
+class CallsignHistory(MergedTable):
+    """Which callsign each aircraft used when. The staged sightings stay in use, as a late one can split a version."""
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    schema, staged_schema = VERSIONS, SIGHTINGS
+
+    def _contribution(self, reports: DataFrame) -> DataFrame:
+        return identity.callsign_sightings(reports, "load")
 
-    def _merged(self, reports: DataFrame, load: str) -> DataFrame:
-        write_batch(identity.callsign_sightings(reports), f"{self.folder}/sightings", load)
-        sightings = read_stored(self.spark, f"{self.folder}/sightings", SIGHTINGS)
-        new, earlier_loads = sightings.where(F.col("batch") == load).drop("batch"), self._loads.steps()
+    def _merged(self, staged: DataFrame) -> DataFrame:
+        earlier_loads = self._loads.steps()
         if not earlier_loads:
-            return identity.callsign_versions(new)
-        if new.isEmpty():
+            return identity.callsign_versions(staged)
+        if not has_rows(staged):
             return self.read()
-        known = sightings.where(F.col("batch").isin(*earlier_loads)).drop("batch")
-        return identity.revise_versions(self.read(), known, new, instant(earliest_time(new, "polled_at")))
+        since = instant(earliest_time(staged, "polled_at"))
+        return identity.revise_versions(self.read(), self._staged(*earlier_loads), staged, since)

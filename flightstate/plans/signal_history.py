@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
+from flightstate.functions import clamp
 from flightstate.functions.clock import DAY, floor_div
 from flightstate.operators.layers import SIGNAL, SIGNAL_VALUES, merge_signals
 from flightstate.sinks.tables import replace_partitions
@@ -14,8 +15,13 @@ SIGNALS = (
     "longitude double, latitude double, baro_altitude double, epoch_day bigint"
 )
 
+# Signals are filed by the day of their last contact, from 2000 to 2099. Garbled times beyond these share the
+# outermost folders, as each could otherwise open one of its own.
+FIRST_DAY, LAST_DAY = 10_957, 47_481
+
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every signal merged so far, with the layers that it was found in."""
     return read_stored(spark, path, SIGNALS).select(*SIGNAL, "found_in", *SIGNAL_VALUES)
 
 
@@ -24,7 +30,7 @@ def merge_into_history(records: DataFrame, path: str) -> None:
 
     The outcome depends neither on the order of merges nor on how often one is repeated.
     """
-    epoch_day = floor_div(F.col("last_contact"), DAY)
+    epoch_day = clamp(floor_div(F.col("last_contact"), DAY), FIRST_DAY, LAST_DAY)
     incoming = checkpoint(records)
     touched = incoming.agg(F.collect_set(epoch_day)).first()[0]
     stored = read_stored(records.sparkSession, path, SIGNALS).where(F.col("epoch_day").isin(touched))

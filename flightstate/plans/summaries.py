@@ -13,16 +13,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.functions.clock import DAY, distinct_dates, instant, slot, slot_start, utc_date
+from flightstate.functions.clock import DAY, distinct_dates, on_dates, slot, slot_start, utc_date
 from flightstate.operators.documents import lake_positions
 from flightstate.operators.traffic import country_summary, density_per_hour, hourly_tally, positions_of, tally
 from flightstate.sinks.tables import Ledger, replace_partitions
 from flightstate.sources.lake import Lake
-from flightstate.sources.tables import read_dates, read_stored, stored_dates
+from flightstate.sources.tables import read_partitions, read_stored, stored_dates
 
 log = logging.getLogger(__name__)
 
-TALLY = "analysis_date date, load_date date, polled_at timestamp, origin_country string, icao24 string, positions bigint"
+TALLY = (
+    "analysis_date date, load_date date, polled_at timestamp, origin_country string, icao24 string, positions bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class Summary:
         """Merge loads whose tallies are stored into the table, rewriting only the dates that they touch."""
         pattern = f"{self.folder}/tallies/analysis_date=*/load_date={{{','.join(map(str, loads))}}}"
         if touched := stored_dates(self.spark, pattern, "analysis_date"):
-            tallies = read_dates(self.spark, f"{self.folder}/tallies", TALLY, "analysis_date", touched)
+            tallies = read_partitions(self.spark, f"{self.folder}/tallies", TALLY, "analysis_date", touched)
             counted = tallies.where(F.col("load_date").isin(*self.finished_loads(), *loads))
             replace_partitions(self.summarize(counted), f"{self.folder}/table", ["analysis_date"])
         for load in loads:
@@ -110,10 +112,10 @@ def run_country_refresh(reports: DataFrame, folder: str, through: date = date.ma
     history = country_history(reports.sparkSession, folder)
     loads = {day for day in distinct_dates(reports, "received_at") if day <= through}
     if pending := sorted(loads - history.finished_loads()):
-        arrived = positions_of(reports.where(F.col("received_at") >= instant(pending[0])))
-        day_start = slot_start(slot("polled_at", DAY), DAY)
-        tallies = tally(arrived, utc_date("received_at").alias("load_date"), day_start.alias("polled_at"), "origin_country")
-        history.store_tallies(tallies.where(F.col("load_date").isin(pending)))
+        arrived = positions_of(reports.where(on_dates("received_at", pending)))
+        load_date = utc_date("received_at").alias("load_date")
+        day_start = slot_start(slot("polled_at", DAY), DAY).alias("polled_at")
+        history.store_tallies(tally(arrived, load_date, day_start, "origin_country"))
     for load in pending:
         history.apply([load])
     return pending

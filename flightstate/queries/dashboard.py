@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flightstate.cluster import scratch_folder
 from flightstate.functions.clock import latest_time
 from flightstate.operators import serving
-from flightstate.plans.dashboard import refresh_dashboard
-from flightstate.sources.tables import read_reports, read_stored
+from flightstate.plans.dashboard import read_serving, refresh_dashboard, store_serving
+from flightstate.sources.tables import read_reports
 
 
 def _serving_at(spark: SparkSession, data_dir: str, as_of: datetime | None) -> tuple[DataFrame, datetime]:
@@ -44,5 +44,5 @@ def map_markers(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
 def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Store the serving table, refresh all panels from it, and return the live statistics."""
     (flights, moment), folder = _serving_at(spark, data_dir, as_of), scratch_folder(spark, "dashboard")
-    flights.write.parquet(f"{folder}/serving")
-    return refresh_dashboard(read_stored(spark, f"{folder}/serving", flights.schema), moment, folder).statistics
+    store_serving(flights, f"{folder}/serving")
+    return refresh_dashboard(read_serving(spark, f"{folder}/serving", moment), moment, folder).statistics

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
+from flightstate.cluster import job_settings
 from flightstate.sources.tables import empty_table
 
 
@@ -26,7 +27,14 @@ def replace_partitions(
     large ones. Rows that already lie in partition order can do without.
     """
     writer = (rows.hint("rebalance", *partition_by) if rebalance else rows).write.partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="dynamic", **(options or {})).save(path, file_format, "overwrite")
+    with job_settings(rows.sparkSession):
+        writer.options(partitionOverwriteMode="dynamic", **(options or {})).save(path, file_format, "overwrite")
+
+
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table, in files of even size. To be repeatable, pass only rows that it lacks."""
+    with job_settings(rows.sparkSession):
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("append").parquet(path)
 
 
 def write_batch(rows: DataFrame, path: str, batch: int | str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
+from flightstate.cluster import job_settings
 from flightstate.functions.lake_paths import is_poll_file, to_object_path
 from flightstate.schemas import TABLES
 from flightstate.sinks.objects import put_objects
@@ -41,19 +42,21 @@ class Lake:
         days = ",".join(day.isoformat().replace("-", "/") for day in set(dates))
         if not days or not self._folders(f"{{{days}}}"):
             return empty_table(self.spark, TABLES["lake_files"])
-        reader = self.spark.read.format("binaryFile").options(**JSON_FILES)
-        return self._as_objects(reader.load(f"{self.buckets}/{{{days}}}"))
+        return self._load(f"{self.buckets}/{{{days}}}", **JSON_FILES)
 
     def read_everything(self) -> DataFrame:
         """Every file that is not empty, strays included, for inventories and audits."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return self._as_objects(reader.load(self.buckets))
+        return self._load(self.buckets, recursiveFileLookup="true")
 
     def read_stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """All JSON files as a stream, however old they are, and then each new one."""
         reader = self.spark.readStream.format("binaryFile").schema(WHOLE_FILES).options(**JSON_FILES)
         return self._as_objects(reader.load(self.buckets, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
 
+    def _load(self, pattern: str, **options: str) -> DataFrame:
+        with job_settings(self.spark):
+            return self._as_objects(self.spark.read.load(pattern, "binaryFile", **options))
+
     def _folders(self, pattern: str) -> list[str]:
         """A day may be missing, but a location that does not exist at all is a mistake."""
         parent, _, last = self.buckets.rstrip("/").rpartition("/")

@@ -26,6 +26,7 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops out of joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
@@ -44,9 +45,9 @@ def stored_dates(spark: SparkSession, pattern: str, column: str) -> list[date]:
     return sorted({date.fromisoformat(folder.rpartition(f"/{column}=")[2][:10]) for folder in folders})
 
 
-def read_dates(spark: SparkSession, path: str, schema: str, column: str, dates: Collection[date]) -> DataFrame:
-    """Some dates of a table that is partitioned by that column first. Other dates are not even listed."""
-    folders = [folder for day in dates if files.exists(spark, folder := f"{path}/{column}={day}")]
+def read_partitions(spark: SparkSession, path: str, schema: str, column: str, values: Collection) -> DataFrame:
+    """Some values of a table's first partition column, such as dates. The others are not even listed."""
+    folders = [folder for value in values if files.exists(spark, folder := f"{path}/{column}={value}")]
     empty = empty_table(spark, schema)
     if not folders:
         return empty

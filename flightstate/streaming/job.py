@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightstate import files
-from flightstate.cluster import default_settings, is_local
+from flightstate.cluster import is_local, job_settings
 from flightstate.functions import ColumnOrName
 from flightstate.functions.clock import seconds_between
 from flightstate.settings import MAX_DELAY_SECONDS, TRIGGER_SECONDS
@@ -45,7 +45,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, trigger: Mapping = LIVE) -> list[StreamingQuery]:
         """Start or resume the job, and return at once. Either all of its queries start or none."""
         queries = []
-        with default_settings(source.sparkSession, self._settings(source.sparkSession)), ExitStack() as undo:
+        with job_settings(source.sparkSession, self._settings(source.sparkSession)), ExitStack() as undo:
             for name, writer in self.writers(source).items():
                 writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
                 queries.append(writer.trigger(**trigger).start())
@@ -55,13 +55,15 @@ class StreamJob(ABC):
 
     def run(self, source: DataFrame, trigger: Mapping = LIVE) -> None:
         """Run until all queries have ended. If one fails, the others are stopped and its error is raised."""
-        running = self.start(source, trigger)
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in running:
-                query.stop()
+        # A query copies the settings when it starts, but its file source goes on reading the session's.
+        with job_settings(source.sparkSession):
+            running = self.start(source, trigger)
+            try:
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
+            finally:
+                for query in running:
+                    query.stop()
 
     def replay(self, spark: SparkSession, stages: Iterable[DataFrame]) -> DataFrame:
         """Drain a stream after each stage of a replay, and return the final result."""
@@ -77,12 +79,8 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", self.path(name))
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = {
-            # No result waits for the watermark, so batches without data would only cost time.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            # Otherwise Spark starts one task per file of a micro-batch just to look up its size.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        }
+        # No result waits for the watermark, so batches without data would only cost time.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if not is_local(spark):
             # State of any size, off the heap, of which only the changes are uploaded.
             settings["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"

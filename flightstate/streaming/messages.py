@@ -1,4 +1,4 @@
-"""Jobs on the live topic: the speed layer, and the filters that can stand in front of it."""
+"""Jobs on the live topic: the speed layer, the history of reports, and the filters for bad and repeated messages."""
 
 from dataclasses import dataclass
 
@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flightstate.cluster import cached
 from flightstate.operators.messages import decode, validate
-from flightstate.operators.serving import SERVING_FIELDS, flag_flights
-from flightstate.schemas import TABLES
+from flightstate.operators.serving import PROCESSING_DATE, SERVING_FIELDS, flag_flights, with_processing_date
+from flightstate.schemas import FEED_FIELDS, TABLES
 from flightstate.settings import DEFAULT_RULE, AlertRule
 from flightstate.sinks.stores import ConnectorStore
 from flightstate.sinks.tables import write_batch
@@ -31,7 +31,29 @@ class SpeedLayer(StreamJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         rows = flag_flights(decode(source), "message_id", F.current_timestamp(), self.rule)
-        return {"table": self.store.stream_writer("flights", rows) if self.store else self.append_to("table", rows)}
+        if self.store:
+            return {"table": self.store.stream_writer("flights", rows)}
+        return {"table": self.append_to("table", with_processing_date(rows)).partitionBy(PROCESSING_DATE)}
+
+
+class ReportHistory(StreamJob):
+    """Store the topic as typed reports, the table that the live views follow and the analyses read.
+
+    A report counts as received with the micro-batch that stores it. Messages without a readable time cannot be
+    placed in the history, and are left to the `Quarantine`.
+    """
+
+    schema = TABLES["flight_states"]
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        timed = decode(source).where(F.col("timestamp").isNotNull())
+        reports = timed.select(
+            F.col("message_id").alias("state_id"),
+            F.col("timestamp").alias("polled_at"),
+            *FEED_FIELDS,
+            F.current_timestamp().alias("received_at"),
+        )
+        return {"table": self.append_to("table", reports)}
 
 
 class Quarantine(StreamJob):
