@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import broadcast_if_small, checkpoint
+from flightstate.functions.clock import utc_date
 from flightstate.functions.geo import AXES, EARTH_RADIUS_M, cartesian, chord_m, inside
+from flightstate.operators.tracks import ground_changes
 from flightstate.primitives.graphs import connected_components
 from flightstate.settings import GLOBE
 
+# Ground reports this many metres apart belong to one site, and a site has at least this many of them.
+LINK_M = 2000.0
+MIN_REPORTS = 5
+
 # A cube is one number: its place on each axis, made positive, in this many bits.
 AXIS_BITS = 21
 SUBDIVISION = 4
@@ -25,16 +31,52 @@ SUBDIVISION = 4
 PRECISION_M = 1e-8
 
 
-def ground_sites(reports: DataFrame, link_m: float = 2000.0, min_reports: int = 5) -> DataFrame:
+def ground_sites(reports: DataFrame, link_m: float = LINK_M, min_reports: int = MIN_REPORTS) -> DataFrame:
     """One row per set of ground reports that chains of steps up to `link_m` connect, with its extent."""
-    reach = chord_m(link_m)
-    side = reach / math.sqrt(3)
-    if EARTH_RADIUS_M / side > (1 << (AXIS_BITS - 1)) - 3:
-        raise ValueError(f"a link of {link_m} m is too short for the grid")
-    ground = reports.where(F.col("on_ground") & inside(GLOBE)).select("state_id", "icao24", "latitude", "longitude")
-    places = (F.floor(F.col(axis) / side) + (1 << (AXIS_BITS - 1)) for axis in AXES)
-    points = ground.withColumns(cartesian()).withColumn("node", _pack(*places))
+    _, sites = _find_sites(reports, chord_m(link_m), min_reports)
+    return sites.drop("component")
+
 
+def site_traffic(reports: DataFrame, link_m: float = LINK_M, min_reports: int = MIN_REPORTS) -> DataFrame:
+    """Take-offs, landings and their aircraft per day at each of the `ground_sites`.
+
+    A movement belongs to the site of its report on the ground. A wrong flag in mid-air lies at no site.
+    """
+    reach, landed = chord_m(link_m), F.col("on_ground")
+    cubes, sites = _find_sites(reports, reach, min_reports)
+    place = {name: F.when(landed, F.col(name)).otherwise(F.col("previous")[name]) for name in ("latitude", "longitude")}
+    return (
+        _with_cubes(ground_changes(reports, *place).withColumns(place), reach)
+        .groupBy("node", utc_date("polled_at").alias("analysis_date"), "icao24")
+        .agg(F.count_if(~landed).alias("takeoffs"), F.count_if(landed).alias("landings"))
+        .join(cubes.join(sites.select("component", "site_id"), "component"), "node")
+        .groupBy("site_id", "analysis_date")
+        .agg(
+            F.sum("takeoffs").alias("takeoffs"),
+            F.sum("landings").alias("landings"),
+            F.count_distinct("icao24").alias("aircraft"),
+        )
+    )
+
+
+def _side(reach: float) -> float:
+    """The side of a cube whose diagonal is the reach."""
+    return reach / math.sqrt(3)
+
+
+def _with_cubes(rows: DataFrame, reach: float) -> DataFrame:
+    """The rows with valid coordinates, with their place in space and their cube as `node`."""
+    middle = 1 << (AXIS_BITS - 1)
+    if EARTH_RADIUS_M / _side(reach) > middle - 3:
+        raise ValueError(f"a link of {reach:.1f} m is too short for the grid")
+    places = (F.floor(F.col(axis) / _side(reach)) + middle for axis in AXES)
+    return rows.where(inside(GLOBE)).withColumns(cartesian()).withColumn("node", _pack(*places))
+
+
+def _find_sites(reports: DataFrame, reach: float, min_reports: int) -> tuple[DataFrame, DataFrame]:
+    """The occupied cubes and the sites, each with its `component`."""
+    points = _with_cubes(reports.where("on_ground").select("state_id", "icao24", "latitude", "longitude"), reach)
+    cubes = _connect_cubes(points, reach)
     extent = {
         "lat_min": (F.min, "latitude"),
         "lat_max": (F.max, "latitude"),
@@ -46,8 +88,8 @@ def ground_sites(reports: DataFrame, link_m: float = 2000.0, min_reports: int =
         F.count("*").alias("count"),
         *(edge(coordinate).alias(name) for name, (edge, coordinate) in extent.items()),
     )
-    return (
-        tallies.join(_connect_cubes(points, side, reach), "node")
+    components = (
+        tallies.join(cubes, "node")
         .groupBy("component")
         .agg(
             F.min("state_id").alias("site_id"),
@@ -55,12 +97,11 @@ def ground_sites(reports: DataFrame, link_m: float = 2000.0, min_reports: int =
             F.count_distinct("icao24").alias("aircraft"),
             *(edge(name).alias(name) for name, (edge, _) in extent.items()),
         )
-        .where(F.col("reports") >= min_reports)
-        .drop("component")
     )
+    return cubes, components.where(F.col("reports") >= min_reports)
 
 
-def _pack(x, y, z):
+def _pack(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
     return (x * (1 << AXIS_BITS) + y) * (1 << AXIS_BITS) + z
 
 
@@ -87,7 +128,7 @@ def _judge(pairs: DataFrame, reach: float) -> DataFrame:
     return pairs.where(least <= reach).withColumn("linked", known <= reach + PRECISION_M).drop("summary_a", "summary_b")
 
 
-def _connect_cubes(points: DataFrame, side: float, reach: float) -> DataFrame:
+def _connect_cubes(points: DataFrame, reach: float) -> DataFrame:
     """Give each occupied cube (`node`) its `component`."""
     cubes = checkpoint(points.groupBy("node").agg(_summary()))
     # The reach is less than two sides. Each pair is met from its lesser cube, and each cube meets itself.
@@ -107,15 +148,15 @@ def _connect_cubes(points: DataFrame, side: float, reach: float) -> DataFrame:
         .join(components.toDF("b", "component_b"), "b")
         .where(F.col("component_a") != F.col("component_b"))
     )
-    further_links = _settle(doubtful.select("a", "b"), points, side, reach)
+    further_links = _settle(doubtful.select("a", "b"), points, reach)
     return components if further_links.isEmpty() else connected_components(links.union(further_links))
 
 
-def _settle(doubtful: DataFrame, points: DataFrame, side: float, reach: float) -> DataFrame:
+def _settle(doubtful: DataFrame, points: DataFrame, reach: float) -> DataFrame:
     """The linked ones among doubtful pairs of cubes, found by comparing ever smaller parts of them."""
 
     def part(node: str, depth: int) -> Column:
-        return F.array(node, *(F.floor(F.col(axis) / side * SUBDIVISION**depth) for axis in AXES if depth))
+        return F.array(node, *(F.floor(F.col(axis) / _side(reach) * SUBDIVISION**depth) for axis in AXES if depth))
 
     links = doubtful.limit(0)
     pending = checkpoint(doubtful.select("a", "b", part("a", 0).alias("whole_a"), part("b", 0).alias("whole_b")))

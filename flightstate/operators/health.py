@@ -1,4 +1,4 @@
-"""Health of the feed: whether it answered, where it has holes, and how late its reports arrive."""
+"""Health of the feed and the topic: whether they deliver, where they have holes, and how late reports arrive."""
 
 from http import HTTPStatus
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
 from flightstate.functions import is_true
-from flightstate.functions.clock import hour_start, seconds_between, slot, slot_start
+from flightstate.functions.clock import hour_start, seconds_between, slot, slot_start, utc_date
+from flightstate.functions.geo import has_coordinates, inside
+from flightstate.operators.messages import decode
+from flightstate.operators.polls import answered_states
 from flightstate.primitives.bursts import bursts
 from flightstate.primitives.percentiles import cumulative_counts, percentile
 from flightstate.primitives.sequences import Sequences
-from flightstate.settings import POLL_SECONDS
+from flightstate.settings import POLL_SECONDS, Box
 
 CHECK_SECONDS = 300
 GAP_SECONDS = 4 * POLL_SECONDS
@@ -108,3 +111,61 @@ def latency_per_hour(reports: DataFrame, goal_seconds: float = LATENCY_GOAL_SECO
             (on_time / F.sum("count")).alias("on_time_share"),
         )
     )
+
+
+def topic_status(messages: DataFrame, goal_seconds: float = LATENCY_GOAL_SECONDS) -> DataFrame:
+    """How the topic did in each five-minute slot with messages, and how long it had been silent before.
+
+    A slot is 'garbled' if most of its messages have no readable time, and 'lagging' if most took the whole
+    latency goal just to reach the broker. Copies of a message count once, and otherwise as `redelivered`.
+    """
+    lag, total = seconds_between("timestamp", "appended_at"), F.col("messages")
+    measures = {
+        "messages": F.count("*"),
+        "redelivered": F.sum(F.col("count") - 1),
+        "undated": F.count_if(lag.isNull()),
+        "late": F.count_if(lag >= goal_seconds),
+        "max_lag_seconds": F.max(lag),
+    }
+    slots = (
+        decode(messages, "icao24")
+        .groupBy("message_id", "appended_at", "timestamp")
+        .count()
+        .groupBy(slot("appended_at", CHECK_SECONDS).alias("slot"))
+        .agg(
+            F.min("appended_at").alias("first_at"),
+            F.max("appended_at").alias("last_at"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+    )
+    status = F.when(2 * F.col("undated") > total, "garbled").when(2 * F.col("late") > total, "lagging")
+    timeline = Sequences.of(checkpoint(slots), [], ["slot"]).with_previous("last_at")
+    return timeline.rows.select(
+        slot_start("slot", CHECK_SECONDS).alias("slot_start"),
+        *measures,
+        seconds_between("previous.last_at", "first_at").alias("silence_before_seconds"),
+        status.otherwise("healthy").alias("status"),
+    )
+
+
+def request_yield(answers: DataFrame, region: Box) -> DataFrame:
+    """What each collector got for its requests per day. The feed limits requests, so wasted ones are costly.
+
+    `fixes` counts the different position fixes among the `states`, and `useful_share` is the share of the states
+    that brought a fix inside the region for the first time that day. A low share calls for a longer poll
+    interval or a narrower query box.
+    """
+    fix = ("icao24", "time_position", "latitude", "longitude")
+    is_fix = F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & has_coordinates()
+    return (
+        answered_states(answers.distinct(), *fix)
+        .groupBy("collector_id", utc_date("fetched_at").alias("analysis_date"), *fix)
+        .count()
+        .groupBy("collector_id", "analysis_date")
+        .agg(
+            F.sum("count").alias("states"),
+            F.count_if(is_fix).alias("fixes"),
+            F.count_if(is_fix & inside(region)).alias("fixes_in_region"),
+        )
+        .withColumn("useful_share", F.col("fixes_in_region") / F.col("states"))
+    )

@@ -4,6 +4,8 @@ A *prepared* poll has the columns of `RECEIPT`, its lake `document`, and its `me
 element of `states`, null where the element is skipped. A poll with nothing to store has no `lake_path`.
 """
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,20 @@ def prepare_crawl(pages: DataFrame, answers: DataFrame) -> DataFrame:
     return _prepared(_with_messages(polls, clean_callsigns=False), F.col("source"), F.size("messages"), F.col("body"))
 
 
+def answered_states(answers: DataFrame, *fields: str) -> DataFrame:
+    """One row per full vector in the feed's good answers, with its collector, its time and these typed fields."""
+    documents = parse_documents(answers.withColumn("body", _good_body()), fields=[])
+    vector = F.col("vector")
+    typed = vector_fields(vector)
+    return (
+        documents.withColumn("vector", F.explode("elements.vector"))
+        .where(is_full_vector(vector))
+        .select("collector_id", "fetched_at", *(typed[name].alias(name) for name in fields))
+    )
+
+
 def _good_body() -> Column:
-    return F.when(F.col("http_status") == 200, F.col("body"))
+    return F.when(F.col("http_status") == HTTPStatus.OK.value, F.col("body"))
 
 
 def _with_messages(polls: DataFrame, clean_callsigns: bool) -> DataFrame:

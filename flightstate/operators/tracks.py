@@ -1,12 +1,13 @@
-"""What each aircraft did, read from its reports in time order: legs, movements, visits and silences."""
+"""What each aircraft did, read from its reports in time order: legs, movements, visits, holds and silences."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightstate.functions import is_true
+from flightstate.functions import is_true, once
 from flightstate.functions.clock import MICROS, MINUTE, floor_div, seconds_between, slot_start
 from flightstate.functions.geo import distance_m, has_coordinates, inside, is_located
-from flightstate.primitives.bursts import bursts
+from flightstate.functions.text import standard_callsign
+from flightstate.primitives.bursts import bursts, session_bursts
 from flightstate.primitives.sequences import Sequences, by_aircraft
 from flightstate.settings import LEG_GAP_SECONDS, VIETNAM, Box
 
@@ -14,8 +15,16 @@ from flightstate.settings import LEG_GAP_SECONDS, VIETNAM, Box
 POSITION_ERROR_M = 5000
 TOP_SPEED_M_PER_S = 400
 
+# A change of the ground flag counts only between reports that are at most this far apart.
+MOVEMENT_STEP_SECONDS = 120
+
+# A holding aircraft turns by at least this many degrees per second. Over a longer step the side is in doubt.
+HOLDING_TURN_RATE = 1.0
+TURN_STEP_SECONDS = 60
+
 
 def since_previous() -> Column:
+    """The seconds since the report in the struct column `previous`."""
     return seconds_between("previous.polled_at", "polled_at")
 
 
@@ -25,6 +34,7 @@ def metres_from(neighbour: str) -> Column:
 
 
 def is_reachable(metres: Column, seconds: Column) -> Column:
+    """Whether an aircraft can fly that far in that time."""
     return metres <= POSITION_ERROR_M + TOP_SPEED_M_PER_S * seconds
 
 
@@ -46,11 +56,17 @@ def legs(reports: DataFrame, gap_seconds: int = LEG_GAP_SECONDS) -> DataFrame:
     return named.withColumnRenamed("run", "leg_number")
 
 
-def movements(reports: DataFrame, max_step_seconds: int = 120) -> DataFrame:
+def ground_changes(reports: DataFrame, *previous: str, max_step_seconds: int = MOVEMENT_STEP_SECONDS) -> DataFrame:
+    """The reports whose ground flag differs from that of a `previous` one shortly before, with these of its columns."""
+    flag = F.col("on_ground")
+    steps = by_aircraft(reports.where(flag.isNotNull())).with_previous("polled_at", "on_ground", *previous)
+    return steps.rows.where((flag != F.col("previous.on_ground")) & (since_previous() <= max_step_seconds))
+
+
+def movements(reports: DataFrame, max_step_seconds: int = MOVEMENT_STEP_SECONDS) -> DataFrame:
     """Take-offs and landings: changes of the ground flag between reports that are close in time."""
     landed = F.col("on_ground")
-    steps = by_aircraft(reports.where(landed.isNotNull())).with_previous("polled_at", "on_ground", "velocity")
-    return steps.rows.where((landed != F.col("previous.on_ground")) & (since_previous() <= max_step_seconds)).select(
+    return ground_changes(reports, "velocity", max_step_seconds=max_step_seconds).select(
         "state_id",
         "icao24",
         F.when(landed, "landing").otherwise("takeoff").alias("movement"),
@@ -127,6 +143,41 @@ def visits(reports: DataFrame, airspace: Box = VIETNAM, gap_seconds: int = LEG_G
     )
 
 
+def holds(reports: DataFrame, min_degrees: float = 180.0, gap_seconds: int = 300) -> DataFrame:
+    """One row per stretch in which a flight was seen to turn to one side by at least `min_degrees`.
+
+    Reception is patchy, so a stretch goes on over straight legs and gaps of up to `gap_seconds`, and only the
+    turns that were seen are added up. Callsigns tell the flights under a shared address apart.
+    """
+    flight, turn, seconds = ["icao24", "callsign"], F.col("turn"), since_previous()
+    airborne = reports.where(is_located() & ~F.col("on_ground") & F.col("true_track").between(0, 360))
+    named = airborne.withColumn("callsign", once(standard_callsign())).where(F.col("callsign").isNotNull())
+    turning = (
+        Sequences.of(named, flight, ["polled_at", "state_id"])
+        .with_previous("polled_at", "true_track", "latitude", "longitude")
+        .rows.withColumn("turn", F.pmod(F.col("true_track") - F.col("previous.true_track") + 180, F.lit(360)) - 180)
+        .where((seconds > 0) & (seconds <= TURN_STEP_SECONDS) & (F.abs(turn) >= HOLDING_TURN_RATE * seconds))
+        .where(is_reachable(metres_from("previous"), seconds))
+    )
+    report = F.struct("polled_at", "latitude", "longitude", F.col("baro_altitude").alias("altitude"))
+    return (
+        session_bursts(turning, flight, gap_seconds, F.min(report).alias("first"), F.sum(turn).alias("turn"))
+        .groupBy(*flight, "session")
+        .agg(F.min("first").alias("first"), F.max("last_at").alias("ended_at"), F.sum(turn).alias("turn"))
+        .where(F.abs(turn) >= min_degrees)
+        .select(
+            *flight,
+            F.col("first.polled_at").alias("started_at"),
+            "ended_at",
+            "first.latitude",
+            "first.longitude",
+            "first.altitude",
+            F.when(turn > 0, "right").otherwise("left").alias("direction"),
+            F.abs(turn).alias("turned_degrees"),
+        )
+    )
+
+
 def silences(reports: DataFrame, now: Column, silence_seconds: int) -> DataFrame:
     """Airborne reports after which the aircraft stayed silent for more than the given time, as of `now`."""
     last = F.struct("polled_at", "state_id", "on_ground", "latitude", "longitude", "baro_altitude", "vertical_rate")

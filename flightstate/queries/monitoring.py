@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstate.cluster import scratch_folder
+from flightstate.cluster import scratch_folder, spread
 from flightstate.operators import health, quality, tracks
 from flightstate.plans.health_check import read_slots, run_health_check
+from flightstate.settings import SOUTHEAST_ASIA, Box
 from flightstate.sources.tables import read_reports, read_table
 
 
@@ -20,6 +21,16 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.outages(read_table(spark, data_dir, "api_polls"))
 
 
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker's side of the health check: per five minutes, whether the topic lagged, repeated or fell silent."""
+    return health.topic_status(spread(read_table(spark, data_dir, "flight_messages")))
+
+
+def collector_yield(spark: SparkSession, data_dir: str, region: Box = SOUTHEAST_ASIA) -> DataFrame:
+    """How much of each collector's daily haul was new and in the region, to save rate-limited requests."""
+    return health.request_yield(read_table(spark, data_dir, "api_polls"), region)
+
+
 def feed_gaps(spark: SparkSession, data_dir: str, threshold_seconds: float = health.GAP_SECONDS) -> DataFrame:
     """The stretches in which the history has no poll at all."""
     return health.poll_gaps(read_reports(spark, data_dir), threshold_seconds)

@@ -37,6 +37,11 @@ def airspace_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.visits(read_reports(spark, data_dir))
 
 
+def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that circle, which is a sign of a congested or closed airfield."""
+    return tracks.holds(read_reports(spark, data_dir))
+
+
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airborne reports within five nautical miles and 300 metres of height of another aircraft."""
     return encounters.separation_losses(read_reports(spark, data_dir))
@@ -70,3 +75,8 @@ def traffic_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airfields, discovered from where aircraft report being on the ground."""
     return airfields.ground_sites(read_reports(spark, data_dir))
+
+
+def airfield_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily take-offs and landings at each discovered airfield, to see which are busy and which grow."""
+    return airfields.site_traffic(read_reports(spark, data_dir))

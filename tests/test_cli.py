@@ -1,11 +1,17 @@
+"""Every command, run from its arguments to its stored output."""
+
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from flightstate.cli import COMMANDS, main
+from flightstate.plans import health_check, registry, summaries
 from flightstate.queries import catalog
-from tests.support import arrow_table, at, column, tuples, vector
+from flightstate.streaming.live_views import LivePositions
+from tests.support import arrow_table, at, column, report, tuples, vector
+
+MONDAY = "2026-01-05"
 
 
 def test_list_describes_every_query(capsys):
@@ -20,16 +26,101 @@ def test_a_command_without_its_arguments_is_refused(name, capsys):
     assert "required" in capsys.readouterr().err
 
 
-def test_a_poll_flows_through_both_layers(spark, tmp_path):
-    body = json.dumps({"states": [vector(vertical_rate=-3.0), vector(icao24="def456")]})
-    answers = arrow_table("api_polls", [{"collector_id": 1, "fetched_at": at(0), "http_status": 200, "body": body}])
-    pq.write_to_dataset(answers, tmp_path / "polls")
-    for command in (
-        "ingest-feed --polls @polls --topic @topic --lake-root @lake --out @ingest --drain",
+class Deployment:
+    """A folder in which commands run. `@` stands for its path."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+
+    def land(self, name, table, rows):
+        pq.write_to_dataset(arrow_table(table, rows), self.folder / name)
+
+    def run(self, *commands):
+        for command in commands:
+            main([word.replace("@", f"{self.folder}/") for word in command.split()])
+
+    def read(self, name):
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+
+@pytest.fixture(scope="module")
+def site(spark, tmp_path_factory):
+    """A deployment that has ingested one poll with two aircraft, of which one sinks gently."""
+    deployment = Deployment(spark, tmp_path_factory.mktemp("site"))
+    body = json.dumps({"states": [vector(vertical_rate=-3.0, last_contact=1), vector(icao24="def456")]})
+    deployment.land("polls", "api_polls", [{"collector_id": 1, "fetched_at": at(0), "http_status": 200, "body": body}])
+    deployment.run("ingest-feed --polls @polls --topic @topic --lake-root @lake --out @ingest --drain")
+    return deployment
+
+
+def test_a_poll_flows_through_both_layers(site):
+    site.run(
         "speed-layer --topic @topic --out @speed --rate-threshold -2 --drain",
         "dashboard --serving @speed --out @panels",
-        "daily-batch --lake @lake/* --out @reports --date 2026-01-05",
-    ):
-        main([word.replace("@", f"{tmp_path}/") for word in command.split()])
-    assert column(spark.read.parquet(f"{tmp_path}/panels/markers"), "color") == ["blue", "red"]
-    assert tuples(spark.read.parquet(f"{tmp_path}/reports/airlines"), "origin_country", "unique_flights") == [("Testland", 2)]
+        f"daily-batch --lake @lake/* --out @reports --date {MONDAY}",
+    )
+    assert column(site.read("panels/markers"), "color") == ["blue", "red"]
+    assert tuples(site.read("reports/airlines"), "origin_country", "unique_flights") == [("Testland", 2)]
+
+
+def test_the_topic_feeds_the_history_and_the_history_the_live_views(spark, site):
+    box = {"box_name": "all", "lat_min": 0, "lat_max": 90, "lon_min": 0, "lon_max": 180, "descent_threshold": -1}
+    site.land("boxes", "airspace_boxes", [box])
+    site.run(
+        "store-reports --topic @topic --out @history --drain",
+        "live positions --reports @history/table --out @positions --drain",
+        "box-alerts --reports @history/table --boxes @boxes --out @box-alerts --drain",
+    )
+    assert column(LivePositions(f"{site.folder}/positions").read(spark), "icao24") == ["abc123", "def456"]
+    assert tuples(site.read("box-alerts/table"), "icao24", "polled_at") == [("abc123", at(0))]
+
+
+@pytest.mark.parametrize(
+    ("command", "output", "rows"),
+    [
+        ("landing-watch --topic @topic --landing-ceiling 3000 --out @watch --drain", "watch/table", 2),
+        ("quarantine --topic @topic --out @checked --drain", "checked/accepted", 2),
+        ("dedupe --topic @topic --out @distinct --drain", "distinct/untimely", 2),
+        ("replay-lake --lake @lake/* --topic @new-topic --out @replay --drain", "new-topic", 2),
+        ("archive-topic --messages @topic --out @archive", "archive", 2),
+        (f"compact --lake @lake/* --out @compacted --date {MONDAY}", "compacted", 2),
+        (f"backfill --lake @lake/* --out @density --first {MONDAY} --last {MONDAY}", "density/table", 1),
+        (f"repair-history --lake @lake/* --messages @topic --out @signals --date {MONDAY}", "signals", 1),
+        ("audit-lake --lake @lake/* --out @unreadable --save @verdicts", "verdicts", 1),
+    ],
+)
+def test_upkeep_of_topic_and_lake(site, command, output, rows):
+    site.run(command)
+    assert site.read(output).count() == rows
+
+
+def test_pages_fall_back_to_the_logged_answers(site):
+    site.land("pages", "scraped_pages", [{"collector_id": 1, "fetched_at": at(0), "html": "<p>Closed</p>"}])
+    site.run("ingest-pages --pages @pages --polls @polls --topic @crawled --lake-root @crawl-lake --out @crawl")
+    assert site.read("crawled").count() == 2
+
+
+def test_daily_commands_take_only_their_days(spark, tmp_path):
+    site = Deployment(spark, tmp_path)
+    site.land("flight_states.parquet", "flight_states", [report(second, vertical_rate=-9.0) for second in (0, 86_400)])
+    reports = "--reports @flight_states.parquet"
+    site.run(
+        f"write-polls {reports} --out @polls --date {MONDAY}",
+        f"extract-region {reports} --region -11 29 92 141 --out @region --date {MONDAY}",
+        f"store-alerts {reports} --landing-ceiling 9000 --out @alerts --date {MONDAY}",
+        f"store-sketches {reports} --out @sketches --date {MONDAY}",
+        f"daily-loads {reports} --out @loads --through {MONDAY}",
+        f"train-landings {reports} --model @model",
+        f"score-landings {reports} --model @model --save @scores",
+        "query descent_alerts --data @ --save @all-alerts",
+    )
+    assert [site.read(name).count() for name in ("polls", "region", "alerts", "sketches")] == [1] * 4
+    assert [site.read(name).count() for name in ("scores", "all-alerts")] == [2] * 2
+    assert column(summaries.country_history(spark, f"{tmp_path}/loads/countries").read(), "total_positions") == [1]
+    assert column(registry.AircraftRegistry(spark, f"{tmp_path}/loads/aircraft").read(), "reports") == [1]
+
+
+def test_health_check_reports_the_silence_up_to_its_moment(spark, site):
+    site.run(f"health-check --polls @polls --out @health --as-of {MONDAY}T00:05")
+    slots = health_check.read_slots(spark, f"{site.folder}/health")
+    assert column(slots, "status", "slot_start") == ["healthy", "silent"]

@@ -2,8 +2,8 @@
 
 import math
 import random
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -22,7 +22,8 @@ def numbered(rows):
     return [row | {"state_id": number} for number, row in enumerate(rows, 1)]
 
 
-def expected_sites(ground, min_reports):
+def linked_reports(ground, min_reports):
+    """The reports of each site."""
     latitude, longitude = (np.radians([row[name] for row in ground]) for name in ("latitude", "longitude"))
 
     def linked(index):
@@ -31,6 +32,10 @@ def expected_sites(ground, min_reports):
         return np.flatnonzero(2 * 6_371_000 * np.arcsin(half_chord.clip(0, 1)) <= 2000).tolist()
 
     sites = ([ground[index] for index in members] for members in brute_force.components(range(len(ground)), linked))
+    return [rows for rows in sites if len(rows) >= min_reports]
+
+
+def expected_sites(ground, min_reports):
     return [
         {
             "site_id": min(row["state_id"] for row in rows),
@@ -42,8 +47,7 @@ def expected_sites(ground, min_reports):
                 for edge in (min, max)
             },
         }
-        for rows in sites
-        if len(rows) >= min_reports
+        for rows in linked_reports(ground, min_reports)
     ]
 
 
@@ -52,6 +56,25 @@ def test_landing_sites_of_the_sample(spark, data_dir):
     assert_same_rows(tracks.landing_sites(spark, data_dir), expected_sites(ground, 5))
 
 
+def test_airfield_traffic_of_the_sample(spark, data_dir):
+    ground = records(run_sql("FROM flight_states WHERE on_ground AND {{on_globe}}", data_dir))
+    members = ([row["state_id"] for row in rows] for rows in linked_reports(ground, 5))
+    site_of = {state_id: min(ids) for ids in members for state_id in ids}
+    flagged = run_sql("FROM flight_states WHERE icao24 IS NOT NULL AND on_ground IS NOT NULL", data_dir)
+    moves = defaultdict(list)
+    for before, row in pairwise(records(flagged, "icao24", "polled_at", "state_id")):
+        follows = row["icao24"] == before["icao24"] and (row["polled_at"] - before["polled_at"]).total_seconds() <= 120
+        site = site_of.get(row["state_id"], site_of.get(before["state_id"]))
+        if follows and row["on_ground"] != before["on_ground"] and site is not None:
+            moves[site, row["polled_at"].date()].append(row)
+    expected = []
+    for key, rows in moves.items():
+        landings = sum(row["on_ground"] for row in rows)
+        expected.append((*key, len(rows) - landings, landings, len({row["icao24"] for row in rows})))
+    result = tracks.airfield_traffic(spark, data_dir)
+    assert tuples(result, *result.columns) == sorted(expected)
+
+
 def test_sites_that_barely_touch_or_barely_miss(spark):
     generator = random.Random(4)
     places = [(generator.uniform(-0.2, 0.2), (generator.uniform(179.8, 180.2) + 180) % 360 - 180) for _ in range(500)]
