@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from flightstate.schemas import FEED_FIELDS, TABLES
-from tests.support import arrow_table, at, lake_object, message, report
+from tests.support import arrow_table, at, lake_object, message, report, vector
 
 DAY = 86_400
 
@@ -55,9 +55,15 @@ def odd_tables(seed: int = 0, poll_count: int = 300) -> dict[str, list[dict]]:
         tables["api_polls"] += [request | _answer(generator, states)] * generator.choice([0, 1, 1, 2])
         tables["scraped_pages"] += [request | {"html": _page(generator, states)}] * generator.randrange(2)
 
-    # Ids follow no order, and the last arrivals lie on the edges of the dashboard's windows.
+    # One flight circles, the last arrivals lie on the edges of the dashboard's windows, and a new day has begun.
+    circle = [report(15 * step, true_track=float(-45 * step % 360), icao24="circle") for step in range(5)]
     last = [report(second, 3 * DAY - age, vertical_rate=-9.0) for age in (0, 0, 60, 60.000001, 300, 300.000001)]
-    tables["flight_states"] += last
+    tables["flight_states"] += circle + last
+    for day in (3, 4):
+        path = f"feed-0/{at(second + day * DAY):%Y/%m/%d/%H}/last.json"
+        tables["lake_files"].append(lake_object(path, {"states": [vector(), ["short"], None]}))
+
+    # Ids follow no order.
     generator.shuffle(tables["flight_states"])
     messages = [row | {"message_id": -number} for number, row in enumerate(tables["flight_messages"])]
     return tables | {"flight_messages": messages + generator.sample(messages, 50)}
