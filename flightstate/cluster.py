@@ -74,6 +74,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def as_lookup(per_group: DataFrame) -> DataFrame:
+    """Ready one row per group for a join with the groups' own rows, of which one group may have most.
+
+    Joined straight from its aggregation, it would pin each group to one task. Once it is stored, it is either
+    small and broadcast, or Spark is free to split the large groups.
+    """
+    return broadcast_if_small(checkpoint(per_group))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly parsing.
 

@@ -1,5 +1,7 @@
 """Folder operations on any file system that the Spark session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,7 @@ def to_uri(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
@@ -31,23 +34,32 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def escape_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it is there."""
     system, location = _resolve(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {path}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system."""
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
@@ -64,7 +76,9 @@ class OwnFolder:
         self._system, self._location = _resolve(spark, path)
 
     def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.cluster import broadcast_if_small, checkpoint
+from flightstate.cluster import as_lookup
 from flightstate.functions.clock import utc_date
 
 
@@ -11,7 +11,7 @@ def fill_geo_altitudes(reports: DataFrame) -> DataFrame:
     """For each report that has only a barometric altitude, its day's least-squares line and the value on it."""
     dated = reports.where(F.col("baro_altitude").isNotNull()).withColumn("analysis_date", utc_date("polled_at"))
     has_line = F.min("baro_altitude") < F.max("baro_altitude")
-    lines = checkpoint(
+    lines = as_lookup(
         dated.where(F.col("geo_altitude").isNotNull())
         .groupBy("analysis_date")
         .agg(
@@ -22,7 +22,7 @@ def fill_geo_altitudes(reports: DataFrame) -> DataFrame:
     )
     return (
         dated.where(F.col("geo_altitude").isNull())
-        .join(broadcast_if_small(lines), "analysis_date", "left")
+        .join(lines, "analysis_date", "left")
         .select(
             "state_id",
             "analysis_date",

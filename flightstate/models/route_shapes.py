@@ -5,10 +5,13 @@ grid by their start, middle and end, and each such *outline* joins the nearest m
 Only outlines are compared with each other, and geography bounds their number, however many flights share them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightstate.cluster import checkpoint
+from flightstate.cluster import as_lookup, checkpoint
+from flightstate.functions import clamp
 from flightstate.functions.clock import MINUTE, seconds_between
 from flightstate.functions.geo import AXES, cartesian, is_located
 from flightstate.functions.text import standard_callsign
@@ -19,9 +22,12 @@ from flightstate.primitives.neighbours import BLOCK, nearby_pairs
 from flightstate.settings import LEG_GAP_SECONDS
 
 FLIGHT = ("icao24", "callsign")
+
+# A path is this many points, and a shorter flight than this has no shape to speak of.
 WAYPOINTS = 9
 MIN_LENGTH_M = 20_000
 
+# The grid of the outlines, and how far apart two outlines of one route may be.
 OUTLINE_GRID_M = 10_000
 SAME_ROUTE_M = 40_000
 
@@ -30,8 +36,11 @@ OFF_ROUTE_M = 10_000
 OFF_ROUTE_FACTOR = 3
 MIN_ROUTE_FLIGHTS = 3
 
+# Medians come from sketches, whose rank is off by at most the inverse of this.
+MEDIAN_ACCURACY = 1000
+
 
-def _point(coordinate) -> Column:
+def _point(coordinate: Callable[[str], Column]) -> Column:
     return F.struct(*(coordinate(axis).alias(axis) for axis in AXES))
 
 
@@ -96,28 +105,45 @@ def cluster_routes(reports: DataFrame) -> DataFrame:
 
     The verdict is 'rare_route' if too few flights share the route to know it, else 'off_route' or 'usual'.
     """
-    landmarks = F.array(*(F.col("path")[index] for index in (0, WAYPOINTS // 2, WAYPOINTS - 1)))
-    outline = F.transform(landmarks, lambda at: _point(lambda axis: F.floor(at[axis] / OUTLINE_GRID_M) * OUTLINE_GRID_M))
-    flights = checkpoint(flight_paths(reports).withColumn("outline", outline))
-    outlines = checkpoint(flights.groupBy("outline").agg(F.min("flight_id").alias("node"), F.count("*").alias("flights")))
+    landmarks = (F.col("path")[index] for index in (0, WAYPOINTS // 2, WAYPOINTS - 1))
+    flights = checkpoint(flight_paths(reports)).withColumn("outline", F.array(*map(_on_grid, landmarks)))
+    tallies = (F.min("flight_id").alias("node"), F.count("*").alias("flights"))
+    outlines = checkpoint(flights.groupBy("outline").agg(*tallies))
     routes = outlines.join(connected_components(_uphill_links(outlines)), "node").select("outline", "component")
-    members = flights.join(routes, "outline")
+    measured = checkpoint(_with_deviations(checkpoint(flights.join(routes, "outline").drop("outline"))))
+
+    deviation = F.col("deviation_m")
+    spreads = measured.groupBy("route_id").agg(_median(deviation).alias("usual_deviation"))
+    verdict = (
+        F.when(F.col("route_flights") < MIN_ROUTE_FLIGHTS, "rare_route")
+        .when(deviation > F.greatest(F.lit(OFF_ROUTE_M), OFF_ROUTE_FACTOR * F.col("usual_deviation")), "off_route")
+        .otherwise("usual")
+    )
+    return measured.join(as_lookup(spreads), "route_id").select(*measured.columns, verdict.alias("verdict"))
+
+
+def _on_grid(at: Column) -> Column:
+    return _point(lambda axis: F.floor(at[axis] / OUTLINE_GRID_M) * OUTLINE_GRID_M)
 
-    def median(value: Column) -> Column:
-        return F.percentile_approx(value, 0.5, 1000)
 
-    usual_path = F.array(*(_point(lambda axis, at=F.col("path")[i]: median(at[axis])) for i in range(WAYPOINTS)))
-    usual = members.groupBy("component").agg(
-        F.min("flight_id").alias("route_id"), F.count("*").alias("route_flights"), usual_path.alias("usual")
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
+
+
+def _with_deviations(members: DataFrame) -> DataFrame:
+    """Replace each flight's `component` and `path` by its route, and how far it got from the route's median path."""
+
+    def median_waypoint(index: int) -> Column:
+        return _point(lambda axis: _median(F.col("path")[index][axis]))
+
+    routes = members.groupBy("component").agg(
+        F.min("flight_id").alias("route_id"),
+        F.count("*").alias("route_flights"),
+        F.array(*map(median_waypoint, range(WAYPOINTS))).alias("usual"),
     )
     deviation = F.array_max(F.transform("path", lambda at: _off_line(at, F.col("usual"))))
-    measured = checkpoint(
-        members.join(usual, "component").withColumn("deviation_m", deviation).drop("component", "outline", "path", "usual")
-    )
-    spreads = measured.groupBy("route_id").agg(median(F.col("deviation_m")).alias("usual_deviation"))
-    strays = F.col("deviation_m") > F.greatest(F.lit(OFF_ROUTE_M), OFF_ROUTE_FACTOR * F.col("usual_deviation"))
-    verdict = F.when(F.col("route_flights") < MIN_ROUTE_FLIGHTS, "rare_route").when(strays, "off_route").otherwise("usual")
-    return measured.join(spreads, "route_id").select(*measured.columns, verdict.alias("verdict"))
+    measured = members.join(as_lookup(routes), "component").withColumn("deviation_m", deviation)
+    return measured.drop("component", "path", "usual")
 
 
 def _uphill_links(outlines: DataFrame) -> DataFrame:
@@ -141,6 +167,6 @@ def _off_line(at: Column, line: Column) -> Column:
 
     def off_segment(a: Column, b: Column) -> Column:
         along = F.try_divide(sum((at[axis] - a[axis]) * (b[axis] - a[axis]) for axis in AXES), F.pow(_apart(a, b), 2))
-        return _apart(at, _between(a, b, F.least(F.greatest(along, F.lit(0)), F.lit(1))))
+        return _apart(at, _between(a, b, clamp(along, 0.0, 1.0)))
 
     return F.array_min(F.zip_with(F.slice(line, 1, WAYPOINTS - 1), F.slice(line, 2, WAYPOINTS - 1), off_segment))

@@ -5,10 +5,12 @@ the previous one with the same callsign. The few that do not, because they have
 from there, look for the fix nearby whose course and speed point to them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.cluster import broadcast_if_small, checkpoint
+from flightstate.cluster import as_lookup, checkpoint
 from flightstate.functions.clock import slot
 from flightstate.functions.geo import AXES, cartesian, inside, is_located
 from flightstate.functions.text import standard_callsign
@@ -18,6 +20,9 @@ from flightstate.primitives.neighbours import BLOCK, nearby_pairs
 from flightstate.primitives.sequences import Sequences
 from flightstate.settings import GLOBE, LEG_GAP_SECONDS
 
+# Reports that agree in these are copies of one position fix. `second` is its time.
+FIX = ("icao24", "callsign", "second", "latitude", "longitude")
+
 # An address is shared if it was in two places at once in this many polls.
 MIN_CONFLICTS = 3
 
@@ -30,7 +35,8 @@ DRIFT_M_PER_S = 50
 def shared_addresses(reports: DataFrame) -> DataFrame:
     """The addresses that several aircraft use at the same time."""
     extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in AXES))
-    polls = reports.where(is_located()).withColumns(cartesian()).groupBy("icao24", "polled_at").agg(extent.alias("extent"))
+    placed = reports.where(is_located()).withColumns(cartesian())
+    polls = placed.groupBy("icao24", "polled_at").agg(extent.alias("extent"))
     conflicts = polls.where(F.col("extent") > POSITION_ERROR_M).groupBy("icao24").count()
     return conflicts.where(F.col("count") >= MIN_CONFLICTS).select("icao24")
 
@@ -40,27 +46,32 @@ def split_shared_addresses(reports: DataFrame) -> DataFrame:
 
     A track has at most one callsign. A report that fits nowhere, like a false position, is a track of its own.
     """
-    place = F.when(inside(GLOBE), F.struct(*(value.alias(axis) for axis, value in cartesian().items())))
-    fix = F.struct(
-        F.struct("icao24", standard_callsign().alias("callsign")).alias("flight"),
-        F.coalesce("time_position", slot("polled_at", 1)).cast("double").alias("second"),
-        place.alias("place"),
+    sent = reports.join(as_lookup(shared_addresses(reports)), "icao24", "left_semi").withColumns(
+        {
+            "callsign": standard_callsign(),
+            "second": F.coalesce("time_position", slot("polled_at", 1)).cast("double"),
+        }
     )
-    sent = reports.join(broadcast_if_small(checkpoint(shared_addresses(reports))), "icao24", "left_semi")
-    sent = sent.withColumn("fix", fix)
     fixes = checkpoint(
-        sent.groupBy("fix").agg(
-            F.min("state_id").alias("node"), F.min_by(_motion(), "state_id").alias("motion"), F.count("*").alias("reports")
+        sent.groupBy(*FIX).agg(
+            F.min("state_id").alias("node"),
+            F.count("*").alias("reports"),
+            *(F.min_by(name, "state_id").alias(name) for name in ("velocity", "true_track")),
         )
     )
-    members = fixes.join(connected_components(_links(fixes.select("fix.*", "node", "motion"))), "node")
+    members = checkpoint(fixes.join(connected_components(_links(fixes)), "node"))
     tracks = members.groupBy("component").agg(
         F.min("node").alias("track_id"),
-        F.max("fix.flight.callsign").alias("track_callsign"),
+        F.max("callsign").alias("track_callsign"),
         F.sum("reports").alias("track_reports"),
     )
-    return sent.join(members.join(tracks, "component"), "fix").select(
-        "state_id", "icao24", "polled_at", "latitude", "longitude", "track_id", "track_callsign", "track_reports"
+    same_fix = [F.col(f"sent.{name}").eqNullSafe(F.col(f"fix.{name}")) for name in FIX]
+    return (
+        sent.alias("sent")
+        .join(members.alias("fix"), same_fix)
+        .select("state_id", "sent.icao24", "polled_at", "sent.latitude", "sent.longitude", "component")
+        .join(as_lookup(tracks), "component")
+        .drop("component")
     )
 
 
@@ -75,25 +86,24 @@ def _motion() -> Column:
     )
 
 
-def _length(components) -> Column:
+def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(sum(F.pow(component, 2) for component in components))
 
 
 def _links(fixes: DataFrame) -> DataFrame:
     """Link every fix (`a`) to the one that it continues (`b`), or to itself."""
-    placed = F.when(F.col("place").isNotNull(), F.struct("second", "node", "place"))
+    place = F.when(inside(GLOBE), F.struct(*(value.alias(axis) for axis, value in cartesian().items())))
+    flights = fixes.withColumns({"flight": F.struct("icao24", "callsign"), "place": place})
+    last_placed = F.when(F.col("place").isNotNull(), F.struct("second", "node", "place"))
+    steps = Sequences.of(flights, ["flight"], ["second", "node"]).with_max_before("previous", last_placed).rows
+
     elapsed = F.col("second") - F.col("previous.second")
     metres = _length(F.col("place")[axis] - F.col("previous.place")[axis] for axis in AXES)
-    continues = (
-        F.col("flight.callsign").isNotNull()
-        & (elapsed <= LEG_GAP_SECONDS)
-        & (F.isnull("place") | is_reachable(metres, elapsed))
-    )
-    followed = checkpoint(
-        Sequences.of(fixes, ["flight"], ["second", "node"])
-        .with_max_before("previous", placed)
-        .rows.select("flight.*", "second", "place.*", "motion", "node", F.when(continues, F.col("previous.node")).alias("b"))
-    )
+    is_plausible = F.isnull("place") | is_reachable(metres, elapsed)
+    continues = F.col("callsign").isNotNull() & (elapsed <= LEG_GAP_SECONDS) & is_plausible
+    continued = F.when(continues, F.col("previous.node")).alias("b")
+    followed = checkpoint(steps.select("flight.*", "second", "place.*", _motion().alias("motion"), "node", continued))
+
     located = followed.where(F.col("x").isNotNull())
     by_callsign = followed.select(F.col("node").alias("a"), F.coalesce("b", "node").alias("b"))
     return by_callsign.union(_reckoned_links(located.where(F.isnull("b")), located))

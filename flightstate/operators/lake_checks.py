@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightstate.cluster import as_lookup
 from flightstate.functions import once
 from flightstate.functions.lake_paths import folder_date, folder_hour, is_poll_file
 from flightstate.operators.documents import element_field, is_state, parse_documents, with_json_object
@@ -58,7 +59,7 @@ def with_originals(inspected: DataFrame) -> DataFrame:
     keyed = inspected.withColumn("digest", F.coalesce("digest", F.concat(F.lit("/"), "object_path")))
     originals = keyed.groupBy("digest").agg(F.min("object_path").alias("original"), F.count("*").alias("copies"))
     return (
-        keyed.join(originals.where(F.col("copies") > 1), "digest", "left")
+        keyed.join(as_lookup(originals.where(F.col("copies") > 1)), "digest", "left")
         .withColumn("duplicate_of", F.nullif("original", "object_path"))
         .drop("digest", "original", "copies")
     )

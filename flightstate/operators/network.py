@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.cluster import checkpoint
+from flightstate.cluster import as_lookup, checkpoint
 from flightstate.functions import ColumnOrName, as_column
 from flightstate.functions.clock import seconds_between
 from flightstate.functions.geo import grid_index, inside, is_located
@@ -18,8 +18,8 @@ CELL_OFFSET = 1 << (CELL_BITS - 1)
 
 
 def _cell(cells_per_degree: int) -> Column:
-    row, column = (grid_index(name, cells_per_degree).cast("bigint") + CELL_OFFSET for name in ("latitude", "longitude"))
-    return F.shiftleft(row, CELL_BITS) + column
+    row, column = (grid_index(name, cells_per_degree) + CELL_OFFSET for name in ("latitude", "longitude"))
+    return F.shiftleft(row.cast("bigint"), CELL_BITS) + column
 
 
 def _row_and_column(cell: ColumnOrName, row_name: str, column_name: str) -> tuple[Column, Column]:
@@ -89,7 +89,7 @@ def corridors(reports: DataFrame, cells_per_degree: int = 8) -> DataFrame:
     stretches = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("corridor_cells"))
     return (
         busy.join(members, "node")
-        .join(stretches, "component")
+        .join(as_lookup(stretches), "component")
         .select(
             *_row_and_column("node", "cell_y", "cell_x"),
             "positions",

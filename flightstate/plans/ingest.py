@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.cluster import broadcast_if_small, cached, checkpoint
+from flightstate.cluster import as_lookup, cached
 from flightstate.functions.clock import utc_date
 from flightstate.operators.polls import RECEIPT, poll_messages, prepare_crawl
 from flightstate.schemas import ddl
@@ -93,7 +93,7 @@ def _count(receipts: DataFrame) -> dict[str, int]:
 
 def _lake_objects(polls: DataFrame, receipts: DataFrame) -> DataFrame:
     """Paths name a second. If a collector polled twice in one, the later file also gets its poll's id."""
-    contested = checkpoint(
+    contested = as_lookup(
         receipts.where(F.col("lake_path").isNotNull())
         .groupBy("lake_path")
         .agg(F.min_by("poll_id", F.struct("batch", "poll_id")).alias("owner"), F.count("*").alias("claims"))
@@ -103,7 +103,7 @@ def _lake_objects(polls: DataFrame, receipts: DataFrame) -> DataFrame:
     object_path = F.when(F.col("owner") != F.col("poll_id"), numbered).otherwise(F.col("lake_path"))
     return (
         polls.where(F.col("lake_path").isNotNull())
-        .join(broadcast_if_small(contested), "lake_path", "left")
+        .join(contested, "lake_path", "left")
         .select(object_path.alias("object_path"), F.col("document").alias("body"))
     )
 

@@ -16,7 +16,8 @@ from flightstate.sinks.objects import put_objects
 from flightstate.sources.tables import empty_table
 
 WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+ALL_FILES = {"recursiveFileLookup": "true"}
+JSON_FILES = {**ALL_FILES, "pathGlobFilter": "*.json"}
 
 
 @dataclass(frozen=True)
@@ -40,22 +41,23 @@ class Lake:
     def read(self, dates: Collection[date]) -> DataFrame:
         """The JSON files in the folders of these dates. No other folder is listed."""
         days = ",".join(day.isoformat().replace("-", "/") for day in set(dates))
-        if not days or not self._folders(f"{{{days}}}"):
-            return empty_table(self.spark, TABLES["lake_files"])
-        return self._load(f"{self.buckets}/{{{days}}}", **JSON_FILES)
+        return self._load(self._folders(f"{{{days}}}") if days else [], JSON_FILES)
 
     def read_everything(self) -> DataFrame:
         """Every file that is not empty, strays included, for inventories and audits."""
-        return self._load(self.buckets, recursiveFileLookup="true")
+        return self._load(self._folders(""), ALL_FILES)
 
     def read_stream(self, files_per_batch: int = 100_000) -> DataFrame:
         """All JSON files as a stream, however old they are, and then each new one."""
         reader = self.spark.readStream.format("binaryFile").schema(WHOLE_FILES).options(**JSON_FILES)
         return self._as_objects(reader.load(self.buckets, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
 
-    def _load(self, pattern: str, **options: str) -> DataFrame:
+    def _load(self, folders: list[str], options: dict[str, str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, TABLES["lake_files"])
         with job_settings(self.spark):
-            return self._as_objects(self.spark.read.load(pattern, "binaryFile", **options))
+            whole_files = self.spark.read.load(list(map(files.escape_pattern, folders)), "binaryFile", **options)
+        return self._as_objects(whole_files)
 
     def _folders(self, pattern: str) -> list[str]:
         """A day may be missing, but a location that does not exist at all is a mistake."""

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,11 @@ class BoxAlerts(StreamJob):
 
 @dataclass(frozen=True)
 class AlertNotices(StreamJob):
-    """Announce an aircraft's alert at once, then mute it for `wait_seconds`. Reports must come in order of arrival."""
+    """Announce an aircraft's alert at once, then mute it for `wait_seconds`. Reports must come in order of arrival.
+
+    Each notice depends on the one before, so an aircraft is handled by one task. Its alerts are first thinned to
+    one per arrival time where they are read. Reports arrive in micro-batches, so few are left of a flooding address.
+    """
 
     wait_seconds: int = 300
     rule: AlertRule = DEFAULT_RULE
@@ -53,7 +58,6 @@ class AlertNotices(StreamJob):
             F.col("baro_altitude").alias("altitude"),
             descent_rate().alias("descent_rate"),
         )
-        # Alerts are thinned where they are read, so a flooding address reaches its task with few rows.
         thinned = alerts.mapInPandas(lambda chunks: map(_first_per_arrival, chunks), alerts.schema)
         notices = thinned.groupBy("icao24").applyInPandasWithState(
             partial(_throttle, wait_micros=self.wait_seconds * MICROS),
@@ -65,22 +69,24 @@ class AlertNotices(StreamJob):
         return {"table": self.append_to("table", notices.withColumn("notified_at", F.timestamp_micros("notified_at")))}
 
 
-def _first_per_arrival(*chunks: pd.DataFrame) -> pd.DataFrame:
-    """Of an aircraft's alerts that arrive together only the first can give a notice. Sorts by arrival."""
-    return pd.concat(chunks).sort_values(["notified_at", "state_id"]).drop_duplicates(["icao24", "notified_at"])
+def _first_per_arrival(alerts: pd.DataFrame) -> pd.DataFrame:
+    """Of an aircraft's alerts that arrive together, only the first can give a notice."""
+    return alerts.sort_values("state_id").drop_duplicates(["icao24", "notified_at"])
 
 
-def _throttle(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, wait_micros: int) -> Iterator[pd.DataFrame]:
-    alerts = reduce(_first_per_arrival, chunks, _first_per_arrival(next(chunks)))
-    arrivals = alerts["notified_at"].to_numpy()
+def _throttle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, wait_micros: int) -> Iterator[pd.DataFrame]:
+    """Jump from notice to notice through one aircraft's alerts of a micro-batch."""
+    alerts = pd.concat(chunks, ignore_index=True)
+    order = np.lexsort((alerts["state_id"].to_numpy(), alerts["notified_at"].to_numpy()))
+    arrivals = alerts["notified_at"].to_numpy()[order]
     notices, muted_until = state.get if state.exists else (0, arrivals[0])
     chosen = []
-    while (index := arrivals.searchsorted(muted_until)) < len(arrivals):
-        chosen.append(index)
-        muted_until = int(arrivals[index]) + max(wait_micros, 1)
+    while (place := arrivals.searchsorted(muted_until)) < len(arrivals):
+        chosen.append(order[place])
+        muted_until = int(arrivals[place]) + max(wait_micros, 1)
     if chosen:
         state.update((notices + len(chosen), muted_until))
-        yield alerts.iloc[chosen].assign(notice_number=range(notices + 1, notices + len(chosen) + 1))
+        yield alerts.take(chosen).assign(notice_number=notices + 1 + np.arange(len(chosen)))
 
 
 @dataclass(frozen=True)

@@ -79,8 +79,12 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", self.path(name))
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        # No result waits for the watermark, so batches without data would only cost time.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        settings = {
+            # No result waits for the watermark, so batches without data would only cost time.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # A flooding key's reports are merged into sessions where they are read, not all in one task.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
         if not is_local(spark):
             # State of any size, off the heap, of which only the changes are uploaded.
             settings["spark.sql.streaming.stateStore.providerClass"] = f"{_STREAMING}.state.RocksDBStateStoreProvider"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightstate.cluster import cached
+from flightstate.functions import is_true
 from flightstate.functions.clock import instant, latest_time, plus_seconds, seconds_between
 from flightstate.functions.descent import descent_class, is_alert
 from flightstate.functions.geo import has_coordinates, inside
@@ -189,7 +190,7 @@ class LostContact(ReorderingJob):
 
 @dataclass(frozen=True)
 class AlertLandings(ReorderingJob):
-    """Follow each alert for `wait_seconds`, and tell when its aircraft was next on the ground, if at all."""
+    """Follow each alert until its aircraft is on the ground, or for `wait_seconds` if it does not get there."""
 
     wait_seconds: int = LANDING_WAIT_SECONDS
     rule: AlertRule = DEFAULT_RULE
@@ -201,16 +202,20 @@ class AlertLandings(ReorderingJob):
 
     def settle(self, reports: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
         has_waited = plus_seconds("polled_at", self.wait_seconds) < horizon
-        return self._outcomes(reports, F.col("alert") & has_waited), reports.where(~has_waited)
+        has_landed = is_true(F.col("landed_at") < horizon)
+        # A report can be both an alert and on the ground, and is held in each part for as long as that needs.
+        open_alerts = self._follow(reports.where(~has_waited)).where(~has_landed).withColumn("on_ground", F.lit(False))
+        contacts = reports.where(F.col("on_ground") & (F.col("polled_at") >= horizon)).withColumn("alert", F.lit(False))
+        decided = self._follow(reports).where(has_waited | has_landed)
+        return _outcomes(decided), open_alerts.select(*reports.columns).union(contacts)
 
     def provisional(self, held: DataFrame) -> DataFrame:
-        return self._outcomes(held, F.col("alert"))
-
-    def _outcomes(self, reports: DataFrame, is_due: Column) -> DataFrame:
-        return with_ground_contacts(reports, is_due, self.wait_seconds).select(
-            "state_id",
-            "icao24",
-            F.col("polled_at").alias("alerted_at"),
-            "landed_at",
-            seconds_between("polled_at", "landed_at").alias("seconds_to_ground"),
-        )
+        return _outcomes(self._follow(held))
+
+    def _follow(self, reports: DataFrame) -> DataFrame:
+        return with_ground_contacts(reports, F.col("alert"), self.wait_seconds)
+
+
+def _outcomes(followed: DataFrame) -> DataFrame:
+    seconds_to_ground = seconds_between("polled_at", "landed_at").alias("seconds_to_ground")
+    return followed.select("state_id", "icao24", F.col("polled_at").alias("alerted_at"), "landed_at", seconds_to_ground)

@@ -129,6 +129,15 @@ def test_silence_and_ended_incidents_are_stored_when_other_traffic_moves_the_clo
     assert "RocksDB" in (tmp_path / "incidents/checkpoints/table/offsets/0").read_text()
 
 
+def test_an_alert_is_settled_as_soon_as_no_earlier_landing_can_arrive(spark, tmp_path):
+    job, feed = tracking.AlertLandings(f"{tmp_path}/job"), Feed(spark, tmp_path, "flight_states")
+    feed.send(job, [report(0, 0, **DIVING), report(100, 600, on_ground=True)])
+    assert job.read_final(spark).isEmpty()
+    feed.send(job, [report(701, 0, icao24="other", on_ground=True)])
+    assert tuples(job.read_final(spark), "state_id", "seconds_to_ground") == [(1, 100.0)]
+    assert column(job.held(spark).read(), "icao24") == ["other"]
+
+
 def test_coverage_and_box_alerts_count_each_report_once(spark, tmp_path):
     edges = {"box_name": "area", "lat_min": 20.0, "lat_max": 20.0, "lon_min": 100.0, "lon_max": 105.0}
     boxes = [edges, edges | {"descent_threshold": -9.0}, edges | {"lon_min": 106.0}, edges | {"lon_max": 1e300}]
