@@ -141,32 +141,38 @@ def _with_deviations(members: DataFrame) -> DataFrame:
         F.count("*").alias("route_flights"),
         F.array(*map(median_waypoint, range(WAYPOINTS))).alias("usual"),
     )
-    deviation = F.array_max(F.transform("path", lambda at: _off_line(at, F.col("usual"))))
-    measured = members.join(as_lookup(routes), "component").withColumn("deviation_m", deviation)
-    return measured.drop("component", "path", "usual")
+    described = members.join(as_lookup(routes), "component")
+    start, end = F.col("usual")[F.col("segment")], F.col("usual")[F.col("segment") + 1]
+    off_path = (F.min(_off_segment(F.col("path")[index], F.col("start"), F.col("end"))) for index in range(WAYPOINTS))
+    return (
+        described.withColumn("segment", F.explode(F.lit(list(range(WAYPOINTS - 1)))))
+        .withColumns({"start": start, "end": end})
+        .groupBy(*described.drop("component", "path", "usual").columns)
+        .agg(F.greatest(*off_path).alias("deviation_m"))
+    )
+
+
+def _off_segment(at: Column, start: Column, end: Column) -> Column:
+    """The distance from a point to the nearest part of a straight segment."""
+    projection = sum((at[axis] - start[axis]) * (end[axis] - start[axis]) for axis in AXES)
+    along = clamp(F.try_divide(projection, F.pow(_apart(start, end), 2)), 0.0, 1.0)
+    return _apart(at, _between(start, end, along))
 
 
 def _uphill_links(outlines: DataFrame) -> DataFrame:
     """Link each outline to the nearest more common one that is close at all landmarks, or else to itself."""
-    placed = outlines.withColumns({axis: F.col("outline")[1][axis] for axis in AXES})
+    ends = {f"{axis}{index}": F.col("outline")[index][axis] for index in (0, 2) for axis in AXES}
+    placed = outlines.withColumns(ends)
     own, other = F.col("own"), F.col("other")
     gap = F.greatest(*(_apart(own["outline"][index], other["outline"][index]) for index in range(3)))
-    is_uphill = F.array(other["flights"], own["node"]) > F.array(own["flights"], other["node"])
-    nearest = F.min_by(other["node"], F.when(is_uphill, F.struct(gap, other["node"])))
+    # Of two equally common outlines, the one with the lesser number counts as the more common.
+    wins_tie = (other["flights"] == own["flights"]) & (other["node"] <= own["node"])
+    # As a filter, a test on so many nested fields would take the optimizer exponential time.
+    closeness = F.when((other["node"] != own["node"]) & (gap <= SAME_ROUTE_M), F.struct(gap, other["node"]))
     return (
-        nearby_pairs(placed, placed, None, dict.fromkeys(AXES, SAME_ROUTE_M))
-        .where(gap <= SAME_ROUTE_M)
+        nearby_pairs(placed, placed, None, dict.fromkeys(ends, SAME_ROUTE_M))
+        .where((other["flights"] > own["flights"]) | wins_tie)
         .groupBy(*BLOCK, own["node"].alias("a"))
-        .agg(nearest.alias("b"))
+        .agg(F.min_by(other["node"], closeness).alias("b"))
         .select("a", F.coalesce("b", "a").alias("b"))
     )
-
-
-def _off_line(at: Column, line: Column) -> Column:
-    """The distance from a point to the nearest part of a line of waypoints."""
-
-    def off_segment(a: Column, b: Column) -> Column:
-        along = F.try_divide(sum((at[axis] - a[axis]) * (b[axis] - a[axis]) for axis in AXES), F.pow(_apart(a, b), 2))
-        return _apart(at, _between(a, b, clamp(along, 0.0, 1.0)))
-
-    return F.array_min(F.zip_with(F.slice(line, 1, WAYPOINTS - 1), F.slice(line, 2, WAYPOINTS - 1), off_segment))
