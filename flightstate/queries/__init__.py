@@ -1,5 +1,8 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
+A *report* is a row of `flight_states`, and a *position* is a report with an address. An aircraft's reports are
+ordered by poll time, then by id. Repeats count and text is compared exactly, unless a query says otherwise.
+
 Queries that run a job give it a fresh folder inside the cluster's shared one and return what it stored.
 Where the result is exact, `sql/NAME.sql` states it independently, for the tests to compare.
 """

@@ -19,30 +19,48 @@ def _serving_at(spark: SparkSession, data_dir: str, as_of: datetime | None) -> t
 def latest_flights(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, limit: int = serving.FLIGHTS_SHOWN
 ) -> DataFrame:
-    """The most recently processed reports of the last five minutes."""
+    """The most recently processed reports of the last five minutes.
+
+    At most `limit` rows, ranked from the newest by arrival, then by poll time, then by id. This is a list of
+    reports, so an aircraft can be on it many times.
+    """
     return serving.newest_flights(*_serving_at(spark, data_dir, as_of), limit).select(
         "recency_rank", "state_id", *serving.PLACE, "altitude", "velocity", "vertical_rate", "processed_at"
     )
 
 
 def recent_alerts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """All alerts of the last minute, ranked from the steepest."""
+    """All alerts of the last minute, ranked from the steepest.
+
+    There is no limit, as no warning may be hidden. Of equally steep alerts the one with the lesser id comes first.
+    """
     ranked = serving.rank_alerts(serving.current_alerts(*_serving_at(spark, data_dir, as_of)))
     return ranked.select("alert_rank", "state_id", *serving.PLACE, "altitude", "descent_rate", "processed_at")
 
 
 def top_descents(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The alert panel: the ten steepest alerts of the last minute, and how many there are in all."""
+    """The alert panel: the ten steepest alerts of the last minute, and how many there are in all.
+
+    The count is taken before the limit and repeated in every row, so that the panel can say '10 of 72'.
+    """
     return serving.alert_panel(serving.current_alerts(*_serving_at(spark, data_dir, as_of)))
 
 
 def map_markers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """The latest flights as coloured, labelled markers for the map."""
+    """The latest flights as coloured, labelled markers for the map.
+
+    Alerts are red and all others blue. The limit of the latest flights applies first; those of them without
+    coordinates then get no marker.
+    """
     return serving.markers(serving.newest_flights(*_serving_at(spark, data_dir, as_of)))
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Store the serving table, refresh all panels from it, and return the live statistics."""
+    """Store the serving table, refresh all panels from it, and return the live statistics.
+
+    One row, or none without flights: aircraft, top altitude, mean speed and markers of the flights shown, and the
+    number of all current alerts. The markers and the alert list are stored for the same moment.
+    """
     (flights, moment), folder = _serving_at(spark, data_dir, as_of), scratch_folder(spark, "dashboard")
     store_serving(flights, f"{folder}/serving")
     return refresh_dashboard(read_serving(spark, f"{folder}/serving", moment), moment, folder).statistics

@@ -11,24 +11,39 @@ from flightstate.sources.tables import read_reports
 
 
 def enriched_flights(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """Every report with its airspace and descent flags: the serving table, rebuilt from the history."""
+    """Every report with its airspace and descent flags: the serving table, rebuilt from the history.
+
+    Nothing is filtered out. A flag is null if it cannot be decided because a value is missing.
+    """
     return serving.flag_history(read_reports(spark, data_dir), rule)
 
 
 def descent_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """Every rapid descent inside the watched airspace."""
+    """Every rapid descent inside the watched airspace.
+
+    One row per report that breaks the `rule`, repeats included. The limits are strict, the airspace includes its
+    edges, and a report that lacks one of the values raises no alert.
+    """
     alerts = enriched_flights(spark, data_dir, rule).where("descent_alert")
     return alerts.select("state_id", *serving.PLACE, "altitude", "descent_rate")
 
 
 def descent_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each alert as a landing, an emergency or a plain descent, and count the classes per day."""
+    """Store each alert as a landing, an emergency or a plain descent, and count the classes per day.
+
+    Most alerts are ordinary approaches, and the classes let people look at the rest first. Squawk 7700 makes an
+    emergency; otherwise an alert up to 3,000 m is a landing.
+    """
     stored = store_alerts(read_reports(spark, data_dir), LANDING_CEILING, scratch_folder(spark, "alerts"))
     return descents.class_summary(stored)
 
 
 def delta_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's change of altitude since the same aircraft's previous one."""
+    """Each report's change of altitude since the same aircraft's previous one.
+
+    One row per position, with the seconds in between and the rate that follows from both. A missing altitude is not
+    skipped: it leaves the change unknown for its own report and for the next.
+    """
     altitude = F.col("baro_altitude").alias("altitude")
     return descents.altitude_changes(read_reports(spark, data_dir)).select(
         "state_id", "icao24", "polled_at", altitude, "delta_altitude", "delta_seconds", "derived_rate"
@@ -36,25 +51,45 @@ def delta_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def descent_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per run of alerts, with its duration, the height lost and the steepest rate."""
+    """One row per run of alerts, with its duration, the height lost and the steepest rate.
+
+    One descent raises an alert at every poll, and this makes it one event. A run ends at any report of the aircraft
+    that is no alert, and at a gap of more than two minutes.
+    """
     return descents.episodes(read_reports(spark, data_dir))
 
 
 def descent_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's descent rate, smoothed so that one noisy report does not look like a dive."""
+    """Each aircraft's descent rate, smoothed so that one noisy report does not look like a dive.
+
+    One row per position with a vertical rate. The newest rate weighs 0.3 and the smoothed one before it 0.7. After
+    a gap of more than two minutes the smoothing starts afresh.
+    """
     return descents.smoothed_rates(read_reports(spark, data_dir))
 
 
 def vertical_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported vertical rate, which alerts rely on, compared with the rate derived from altitude."""
+    """The reported vertical rate, which alerts rely on, compared with the rate derived from altitude.
+
+    One row per day and position source, over consecutive reports at most a minute apart: the mean error, and how
+    often both rates or only one of them would count as a rapid descent.
+    """
     return descents.rate_agreement(read_reports(spark, data_dir))
 
 
 def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts other limits would have raised, and how many of them were just landings."""
+    """How many alerts other limits would have raised, and how many of them were just landings.
+
+    One row for each pair of four rates and three altitudes, even if it raises nothing. An alert was a landing if
+    its aircraft is on the ground within the next twenty minutes.
+    """
     return descents.backtest_limits(read_reports(spark, data_dir), (-3, -5, -8, -15), (300, 500, 3000))
 
 
 def approx_descent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated usual and extreme descent rates per altitude band, as a basis for alert limits."""
+    """Estimated usual and extreme descent rates per altitude band, as a basis for alert limits.
+
+    One row per kilometre of altitude. The median and the 90th and 99th percentile come from a sketch; the number of
+    reports and the steepest rate are exact.
+    """
     return sketches.descent_quantiles(read_reports(spark, data_dir))

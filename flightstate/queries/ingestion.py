@@ -17,14 +17,22 @@ from flightstate.streaming.ingest import FeedIngest
 
 
 def producer_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed's answers to the topic and the lake, and list the published states."""
+    """Stream the feed's answers to the topic and the lake, and list the published states.
+
+    One row per full vector of each good answer, timed by its request, with the callsign stripped and the path of
+    its lake file. An answer that was logged twice counts once, and a short vector costs only itself.
+    """
     folder = scratch_folder(spark, "feed")
     job = FeedIngest(folder, FolderTopic(f"{folder}/topic"), f"{folder}/lake")
     return decode(job.replay(spark, [stream_table(spark, data_dir, "api_polls")])).drop("payload", "well_formed")
 
 
 def crawler_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest each poll from its page, or else from the feed's answer, and tell what became of it."""
+    """Ingest each poll from its page, or else from the feed's answer, and tell what became of it.
+
+    One row per poll: its source ('page', 'api' or 'none'), the states stored in the lake, the messages published,
+    and the path of its file. Short vectors are stored but not published.
+    """
     folder = scratch_folder(spark, "crawl")
     outputs = Ingestion(spark, folder, FolderTopic(f"{folder}/topic"), f"{folder}/lake", "crawl")
     pages, answers = read_table(spark, data_dir, "scraped_pages"), read_table(spark, data_dir, "api_polls")
@@ -33,16 +41,27 @@ def crawler_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights in the tables of all scraped pages."""
+    """The flights in the tables of all scraped pages.
+
+    A flight is a table row of seven or more cells with an address and two decimal coordinates other than zero. Its
+    altitude is the first run of digits in its cell, so '10,500 m' gives 10.
+    """
     return page_flights(spread(read_table(spark, data_dir, "scraped_pages")))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic as typed states before its retention deletes them, and list the archive."""
+    """Archive the topic as typed states before its retention deletes them, and list the archive.
+
+    One row per message id. A payload that is no JSON object stays, with `well_formed` false and no values; in other
+    payloads a value of the wrong kind costs only its own field.
+    """
     archive = archive_messages(read_table(spark, data_dir, "flight_messages"), scratch_folder(spark, "archive"))
     return archive.select("message_id", "well_formed", "timestamp", *FEED_FIELDS)
 
 
 def state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored report as the topic message that would carry it, ready to publish."""
+    """Each stored report as the topic message that would carry it, ready to publish.
+
+    The payload is one line of JSON with the poll time and all feed fields, nulls included.
+    """
     return read_table(spark, data_dir, "flight_states").select("state_id", to_payload(F.col("polled_at")).alias("payload"))

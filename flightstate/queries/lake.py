@@ -37,7 +37,11 @@ def _restore(objects: DataFrame) -> Lake:
 
 
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily batch for every folder date, and list both stored reports side by side."""
+    """Run the daily batch for every folder date, and list both stored reports side by side.
+
+    Report 'airlines' has a row per day and origin country, and 'density' a row per day and hour. `run_date` is the
+    day of the folders read; a position's own day differs from it for midnight polls and late uploads.
+    """
     lake, store = _restore(_objects(spark, data_dir)), FolderStore(scratch_folder(spark, "reports"))
     daily_batch.run_daily_batch(lake, store, *lake.dates())
 
@@ -53,14 +57,22 @@ def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the hourly density from all folder dates, merging late and midnight files into their hours."""
+    """Backfill the hourly density from all folder dates, merging late and midnight files into their hours.
+
+    One row per hour with positions, whichever folders they were filed in. An aircraft found in several of these
+    counts once, and `folder_dates` tells how many contributed.
+    """
     folder = scratch_folder(spark, "density")
     summaries.run_backfill(_restore(_objects(spark, data_dir)), folder, date.min, date.max)
     return summaries.density_history(spark, folder).read()
 
 
 def lake_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact every folder date to Parquet, and describe what the new files hold."""
+    """Compact every folder date to Parquet, and describe what the new files hold.
+
+    One row per folder date: how many files went in and came out, and the states, aircraft, time span and mean
+    altitude as read back. Small files make every later scan slow, and no state is lost in merging them.
+    """
     lake, path = _restore(_objects(spark, data_dir)), scratch_folder(spark, "compacted")
     compaction.run_compaction(lake, lake.dates(), path)
     files = [F.count_distinct(name) for name in ("object_path", "_metadata.file_name")]
@@ -77,7 +89,11 @@ def lake_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_day_positions(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """The positions in one day's folders; by default of the day before the lake's latest."""
+    """The positions in one day's folders; by default of the day before the lake's latest.
+
+    One row per element with an address, short vectors included, identified by its file and its place in it. This is
+    the table from which the daily reports are made.
+    """
     if day is None:
         latest = read_table(spark, data_dir, "lake_files").where(is_poll_file()).agg(F.max(folder_date())).first()[0]
         day = latest - timedelta(days=1) if latest else daily_batch.yesterday()
@@ -94,29 +110,49 @@ def lake_day_positions(spark: SparkSession, data_dir: str, day: date | None = No
 
 
 def lake_normalize_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both lake layouts as one table of typed states, with where each state's time came from."""
+    """Both lake layouts as one table of typed states, with where each state's time came from.
+
+    One row per named state or full vector, identified by its file and its place in it. The time is the state's own,
+    else the document's, else the hour of the folder.
+    """
     return lake_states(_objects(spark, data_dir)).select(
         "object_path", "state_index", "layout", "ts_source", F.col("polled_at").alias("timestamp"), *FEED_FIELDS
     )
 
 
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the lake holds per bucket and hour, to find missing hours, strays and folders worth compacting."""
+    """What the lake holds per bucket and hour, to find missing hours, strays and folders worth compacting.
+
+    Every object counts, readable or not, with its size in bytes. Those outside the dated folders form one row per
+    bucket without date and hour.
+    """
     return lake_checks.inventory(read_table(spark, data_dir, "lake_files"))
 
 
 def lake_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every lake object: whether it loads, what is skipped in it, and whether it was uploaded twice."""
+    """For every lake object: whether it loads, what is skipped in it, and whether it was uploaded twice.
+
+    The verdict is 'stray', 'unreadable', 'empty' or 'ok', and unreadable files are copied to a quarantine. Of good
+    files with the same content, the one with the least path is the original.
+    """
     return archives.audit_lake(_objects(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layouts, fields and kinds of value of each day, so that a changed feed is noticed early."""
+    """The layouts, fields and kinds of value of each day, so that a changed feed is noticed early.
+
+    One row per folder date, layout, field and JSON kind, with its values and its files. A vector's fields are named
+    by their places, and unknown fields are listed like the others.
+    """
     return lake_checks.value_kinds(_objects(spark, data_dir))
 
 
 def lake_write_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history as poll documents, once as JSON and once as Parquet, and describe what is read back."""
+    """Write the history as poll documents, once as JSON and once as Parquet, and describe what is read back.
+
+    One row per format and poll time, with its hourly folder, its numbers of states, and its first and last address,
+    which show that the order was kept.
+    """
     documents, folder = checkpoint(pack_polls(read_table(spark, data_dir, "flight_states"))), scratch_folder(spark, "polls")
 
     def written(file_format: str) -> DataFrame:
@@ -138,7 +174,11 @@ def lake_write_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the lake's states as topic messages, and show what each message holds."""
+    """Republish the lake's states as topic messages, and show what each message holds.
+
+    This rebuilds the speed layer after the topic or the serving table was lost. The lake is read as a stream of
+    files, and each state becomes one message with its original time.
+    """
     lake, folder = _restore(_objects(spark, data_dir)), scratch_folder(spark, "republish")
     published = LakeReplay(folder, FolderTopic(f"{folder}/topic")).replay(spark, [lake.read_stream()])
     fields = ("icao24", "callsign", "longitude", "latitude", "baro_altitude", "vertical_rate")
@@ -146,19 +186,31 @@ def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake and the topic compared hour by hour, to see where they diverge."""
+    """The lake and the topic compared hour by hour, to see where they diverge.
+
+    Both layers can lose polls. An hour is a 'match' if they agree in positions and in aircraft, else 'differs',
+    'batch_only' or 'speed_only'. Repeats count on both sides.
+    """
     return layers.reconcile(_objects(spark, data_dir), _messages(spark, data_dir))
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
-    """Weekly country totals, with closed days from the lake and, by default, the topic's last day from the topic."""
+    """Weekly country totals, with closed days from the lake and, by default, the topic's last day from the topic.
+
+    The lake is complete but a day behind. Each position is taken from one side of the `cutoff` only, and an
+    aircraft that both sides saw counts once.
+    """
     if cutoff is None:
         cutoff = read_table(spark, data_dir, "flight_messages").agg(utc_date(F.max("appended_at"))).first()[0]
     return layers.weekly_country_totals(_objects(spark, data_dir), _messages(spark, data_dir), cutoff or date.max)
 
 
 def lake_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's history of signals after those that only the topic got are merged into it."""
+    """The lake's history of signals after those that only the topic got are merged into it.
+
+    One row per address and time of last contact, with the layers that had it. The values are those of the lake's
+    first record, or of the first message if the lake has none.
+    """
     path = scratch_folder(spark, "signals")
     signal_history.merge_into_history(layers.lake_signals(_objects(spark, data_dir)), path)
     signal_history.merge_into_history(layers.topic_signals(_messages(spark, data_dir)), path)

@@ -9,35 +9,61 @@ from flightstate.sources.tables import read_reports
 
 
 def landing_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the last days' descending reports, the chance of a landing as learned from the days before."""
+    """For the last days' descending reports, the chance of a landing as learned from the days before.
+
+    A landing is a report on the ground within ten minutes. Each row has the true outcome beside the probability,
+    which uses nothing that was polled later. The model is saved for scoring new reports.
+    """
     return landing.train_and_test(read_reports(spark, data_dir), f"{scratch_folder(spark, 'landing')}/model")
 
 
 def density_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's hourly traffic on the last complete day, forecast from the days before."""
+    """Each country's hourly traffic on the last complete day, forecast from the days before.
+
+    One row per country and hour, with the actual count and that of the day before as a yardstick.
+    """
     return forecast.forecast_traffic(positions_of(read_reports(spark, data_dir)))
 
 
 def flight_phase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airborne report's phase of flight, one of five learned from altitude, speed and vertical rate."""
+    """Each airborne report's phase of flight, one of five learned from altitude, speed and vertical rate.
+
+    The three values are standardized and clustered by k-means. The phases' numbers have no meaning of their own.
+    """
     return phases.flight_phases(read_reports(spark, data_dir))
 
 
 def geo_altitude_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing satellite altitudes, estimated from barometric ones by a line learned for each day."""
+    """Missing satellite altitudes, estimated from barometric ones by a line learned for each day.
+
+    One row per report that has only a barometric altitude. The line is the least-squares fit to that day's reports
+    with both; a day with fewer than two different altitudes has none.
+    """
     return altitude.fill_geo_altitudes(read_reports(spark, data_dir))
 
 
 def descent_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every whole descent, scored by how unlike the normal ones it is."""
+    """Every whole descent, scored by how unlike the normal ones it is.
+
+    This finds emergencies that send no distress code. Normal is learned from the rate, gradient, unsteadiness and
+    altitude of the descents without such a code.
+    """
     return descent_anomalies.score_descents(read_reports(spark, data_dir))
 
 
 def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights grouped into routes by the shape of their paths, with how far each strays from its route."""
+    """Flights grouped into routes by the shape of their paths, with how far each strays from its route.
+
+    One row per flight of 20 km or more. Its verdict is 'usual', 'off_route', or 'rare_route' if too few flights
+    share the route to know its usual path.
+    """
     return route_shapes.cluster_routes(read_reports(spark, data_dir))
 
 
 def shared_address_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports of shared addresses, each assigned to the track of the aircraft that sent it."""
+    """The reports of shared addresses, each assigned to the track of the aircraft that sent it.
+
+    Transponders left at a factory default mix many flights into one track. These are told apart by callsign, and by
+    course and speed where that fails.
+    """
     return shared_addresses.split_shared_addresses(read_reports(spark, data_dir))

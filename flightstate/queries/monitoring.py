@@ -10,57 +10,99 @@ from flightstate.sources.tables import read_reports, read_table
 
 
 def feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the health check over the request log, and list the feed's status in every five-minute slot."""
+    """Run the health check over the request log, and list the feed's status in every five-minute slot.
+
+    A slot is 'healthy' if any request in it got status 200, 'unhealthy' if all failed, and 'silent' without
+    requests. Each also tells how old the last good answer was at its end.
+    """
     folder = scratch_folder(spark, "health")
     run_health_check(read_table(spark, data_dir, "api_polls"), folder)
     return read_slots(spark, folder)
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collector's runs of failed requests."""
+    """Each collector's runs of failed requests.
+
+    One row per unbroken run, even of one request: how many were rate-limited or timed out, and when the collector
+    next got through.
+    """
     return health.outages(read_table(spark, data_dir, "api_polls"))
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broker's side of the health check: per five minutes, whether the topic lagged, repeated or fell silent."""
+    """The broker's side of the health check: per five minutes, whether the topic lagged, repeated or fell silent.
+
+    One row per slot with messages. It is 'lagging' if most took a minute or more from poll to broker, and 'garbled'
+    if most have no readable time.
+    """
     return health.topic_status(spread(read_table(spark, data_dir, "flight_messages")))
 
 
 def collector_yield(spark: SparkSession, data_dir: str, region: Box = SOUTHEAST_ASIA) -> DataFrame:
-    """How much of each collector's daily haul was new and in the region, to save rate-limited requests."""
+    """How much of each collector's daily haul was new and in the region, to save rate-limited requests.
+
+    One row per collector and day, with its states, the different position fixes among them, and those in the
+    region. A low `useful_share` calls for a longer poll interval or a narrower query box.
+    """
     return health.request_yield(read_table(spark, data_dir, "api_polls"), region)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str, threshold_seconds: float = health.GAP_SECONDS) -> DataFrame:
-    """The stretches in which the history has no poll at all."""
+    """The stretches in which the history has no poll at all.
+
+    One row per pair of neighbouring poll times that are more than `threshold_seconds` apart, by default four poll
+    intervals.
+    """
     return health.poll_gaps(read_reports(spark, data_dir), threshold_seconds)
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each hour did against the goal of under a minute from poll to serving."""
+    """How each hour did against the goal of under a minute from poll to serving.
+
+    One row per hour of polling, with the exact median, 95th and 99th percentile and maximum of the delay, and the
+    share of reports that beat the goal.
+    """
     return health.latency_per_hour(read_reports(spark, data_dir))
 
 
 def state_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and impossible values of every feed field per day."""
+    """Missing and impossible values of every feed field per day.
+
+    One row per day and field. Addresses, squawks, coordinates and some others have a rule for what is possible; the
+    remaining fields can only be missing.
+    """
     return quality.field_profile(read_reports(spark, data_dir))
 
 
 def callsign_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a callsign, its cleaned forms and how often it occurs."""
+    """Every spelling of a callsign, its cleaned forms and how often it occurs.
+
+    Both forms drop the outer white space. A callsign that is all blank becomes empty text in `cleaned`, as in feed
+    ingestion, and null in `cleaned_or_null`, as in page ingestion.
+    """
     return quality.callsign_spellings(read_reports(spark, data_dir))
 
 
 def distinct_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stale and resent reports collapsed into one row per position fix."""
+    """Stale and resent reports collapsed into one row per position fix.
+
+    A fix is an address, a time of fix and a place. The feed repeats it until it has a new one, which inflates
+    counts. Id and altitude are those of the fix's first report.
+    """
     return quality.position_fixes(read_reports(spark, data_dir))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports that an aircraft could not have reached: glitches, false positions and shared addresses."""
+    """Reports that an aircraft could not have reached: glitches, false positions and shared addresses.
+
+    A report is a jump if it lies more than 5 km plus 400 m per elapsed second from the aircraft's previous one.
+    """
     return tracks.jumps(read_reports(spark, data_dir))
 
 
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each receiver hears, and what would be lost without it."""
+    """What each receiver hears, and what would be lost without it.
+
+    One row per receiver: its reports, those that no other heard, its aircraft and its active days.
+    """
     return quality.receiver_coverage(read_reports(spark, data_dir))

@@ -10,84 +10,134 @@ from flightstate.streaming import alerts, live_views, messages, tracking
 
 
 def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table: every message, parsed and flagged for airspace and rapid descent."""
+    """The serving table: every message, parsed and flagged for airspace and rapid descent.
+
+    One row per message, repeats included. A bad message becomes a row of nulls instead of stopping the stream, and
+    `processed_at` is the time of its micro-batch.
+    """
     job = messages.SpeedLayer(scratch_folder(spark, "speed-layer"))
     return job.replay(spark, [stream_table(spark, data_dir, "flight_messages")])
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unusable messages of the topic, each with its reason."""
+    """The unusable messages of the topic, each with its reason.
+
+    The reason is the first that applies of 'empty', 'malformed', 'no_address', 'bad_time', 'no_position' and
+    'out_of_range'. All other messages go to the job's table 'accepted'.
+    """
     job = messages.Quarantine(scratch_folder(spark, "quarantine"))
     return job.replay(spark, [stream_table(spark, data_dir, "flight_messages")])
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's timely messages without their retries and redeliveries."""
+    """The topic's timely messages without their retries and redeliveries.
+
+    One row per distinct payload. Payloads are remembered for ten minutes, so a message that took longer to reach
+    the broker cannot be checked and goes to a side table.
+    """
     job = messages.Deduplication(scratch_folder(spark, "dedupe"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_messages"))
 
 
 def landing_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's altitude changes in the airspace, with rapid descents labelled as landing or emergency."""
+    """Each aircraft's altitude changes in the airspace, with rapid descents labelled as landing or emergency.
+
+    One row per message that is newer than all before it from its aircraft. The rate comes from consecutive
+    altitudes, not from the rate that the aircraft reports.
+    """
     job = tracking.LandingWatch(scratch_folder(spark, "landing-watch"), LANDING_CEILING)
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_messages"))
 
 
 def stream_hourly_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly density as the stream keeps it, without waiting for the daily run."""
+    """The hourly density as the stream keeps it, without waiting for the daily run.
+
+    One row per hour, the running one included, with exact counts over the timely reports.
+    """
     job = live_views.LiveDensity(scratch_folder(spark, "density"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))
 
 
 def stream_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's statistics for every minute, over the five minutes before it."""
+    """The dashboard's statistics for every minute, over the five minutes before it.
+
+    Periods go by time of arrival, so no report is too late. Reports without an address count as one aircraft.
+    """
     job = live_views.LiveStatistics(scratch_folder(spark, "statistics"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))
 
 
 def stream_live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest position of each aircraft."""
+    """The newest position of each aircraft.
+
+    Newest goes by poll time, so a late report never moves an aircraft back. Aircraft do not expire.
+    """
     job = live_views.LivePositions(scratch_folder(spark, "positions"))
     return job.replay(spark, [stream_table(spark, data_dir, "flight_states")])
 
 
 def stream_approx_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different aircraft have been seen over each one-degree cell."""
+    """About how many different aircraft have been seen over each one-degree cell.
+
+    Each cell keeps a sketch of 4 KB in place of its addresses. The number of positions is exact.
+    """
     job = live_views.LiveCoverage(scratch_folder(spark, "coverage"))
     return job.replay(spark, [stream_table(spark, data_dir, "flight_states")])
 
 
 def stream_box_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of all watched areas, each under its own limits."""
+    """The alerts of all watched areas, each under its own limits.
+
+    One row per report and area, so a report can alert in several. An area without limits has the standard ones.
+    """
     job = alerts.BoxAlerts(scratch_folder(spark, "box-alerts"), read_table(spark, data_dir, "airspace_boxes"))
     return job.replay(spark, [stream_table(spark, data_dir, "flight_states")])
 
 
 def stream_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warnings of rapid descents, at most one in five minutes per aircraft."""
+    """Warnings of rapid descents, at most one in five minutes per aircraft.
+
+    An aircraft's first alert is announced at once. The wait runs from the arrival of its last notice, and the
+    alerts that are muted do not prolong it.
+    """
     job = alerts.AlertNotices(scratch_folder(spark, "notices"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))
 
 
 def stream_emergency_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distress codes grouped into one incident per aircraft and code."""
+    """Distress codes grouped into one incident per aircraft and code.
+
+    An incident lasts until its code has been absent for more than fifteen minutes. Those that are still open are
+    listed too.
+    """
     job = alerts.DistressIncidents(scratch_folder(spark, "incidents"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))
 
 
 def stream_alert_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert with the landing that followed it within twenty minutes, if any did."""
+    """Each alert with the landing that followed it within twenty minutes, if any did.
+
+    The alerts without `landed_at` are the ones to look into. Only timely reports count.
+    """
     job = tracking.AlertLandings(scratch_folder(spark, "alert-landings"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))
 
 
 def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airborne aircraft that fell silent for more than ten minutes."""
+    """Airborne aircraft that fell silent for more than ten minutes.
+
+    One row per last report before a silence. The notice does not wait for the aircraft's return, and stays if it
+    does return.
+    """
     job = tracking.LostContact(scratch_folder(spark, "lost-contact"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))
 
 
 def stream_airspace_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries into and exits from the watched airspace, in the order in which they happened."""
+    """Entries into and exits from the watched airspace, in the order in which they happened.
+
+    A crossing is a report on the other side of the border than the aircraft's previous one. Reports may arrive up
+    to ten minutes late, and are put in order before they are compared.
+    """
     job = tracking.AirspaceCrossings(scratch_folder(spark, "crossings"))
     return job.replay(spark, stream_in_order(spark, data_dir, "flight_states"))

@@ -9,74 +9,126 @@ from flightstate.sources.tables import read_reports
 
 
 def aircraft_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per aircraft, with its latest known identity, after upserting all daily loads."""
+    """One record per aircraft, with its latest known identity, after upserting all daily loads.
+
+    Callsign, country and squawk are each the latest value that was reported, so neither a null nor a late report
+    overwrites a newer one.
+    """
     registry = AircraftRegistry(spark, scratch_folder(spark, "registry"))
     registry.merge_daily_loads(read_reports(spark, data_dir))
     return registry.read()
 
 
 def callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which callsign each aircraft used when, so that past positions can be credited to the right flight."""
+    """Which callsign each aircraft used when, so that past positions can be credited to the right flight.
+
+    One numbered version per run of reports with the same callsign, regardless of padding and case. It is valid
+    until the next begins, and the last has no end.
+    """
     history = CallsignHistory(spark, scratch_folder(spark, "callsigns"))
     history.merge(read_reports(spark, data_dir), "initial")
     return history.read()
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single flights with their duration, distance and top altitude."""
+    """Single flights with their duration, distance and top altitude.
+
+    An aircraft's reports with valid coordinates are split wherever it was silent for more than half an hour. The
+    distance is the sum of the great-circle steps.
+    """
     return tracks.legs(read_reports(spark, data_dir))
 
 
 def takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every take-off and landing, as the ground flag shows them."""
+    """Every take-off and landing, as the ground flag shows them.
+
+    A change of the flag counts if the two reports are at most two minutes apart, however briefly it lasts.
+    """
     return tracks.movements(read_reports(spark, data_dir))
 
 
 def airspace_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay of an aircraft in the watched airspace."""
+    """Each stay of an aircraft in the watched airspace.
+
+    A stay ends at a report outside, or after half an hour of silence. Flags tell whether the aircraft touched the
+    ground, and whether it was seen to enter and to leave.
+    """
     return tracks.visits(read_reports(spark, data_dir))
 
 
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights that circle, which is a sign of a congested or closed airfield."""
+    """Flights that circle, which is a sign of a congested or closed airfield.
+
+    One row per stretch in which a flight was seen to turn by half a circle or more to one side.
+    """
     return tracks.holds(read_reports(spark, data_dir))
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airborne reports within five nautical miles and 300 metres of height of another aircraft."""
+    """Airborne reports within five nautical miles and 300 metres of height of another aircraft.
+
+    Only reports of the same poll and above 500 m are compared. Each side of an encounter gets a row, with the
+    number of aircraft close to it and the nearest of them.
+    """
     return encounters.separation_losses(read_reports(spark, data_dir))
 
 
 def track_playback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track at whole minutes, so that the map can replay past traffic smoothly."""
+    """Every track at whole minutes, so that the map can replay past traffic smoothly.
+
+    Place and altitude are interpolated between reports up to five minutes apart. Nothing is extrapolated, and
+    longitude 180 is not bridged.
+    """
     return tracks.resample_to_minutes(read_reports(spark, data_dir))
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few points needed to draw each track."""
+    """The few points needed to draw each track.
+
+    A track is a day of one address and callsign. The Douglas-Peucker rule keeps the points without which the line
+    would be off by more than 1/128 degree.
+    """
     return simplify.simplify_tracks(read_reports(spark, data_dir))
 
 
 def route_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights between each origin and destination, with their median duration."""
+    """Flights between each origin and destination, with their median duration.
+
+    Origins and destinations are one-degree cells, and a flight counts if it begins and ends on the ground in two
+    different ones.
+    """
     return network.routes(read_reports(spark, data_dir))
 
 
 def hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places ranked by their importance in the network of flown routes."""
+    """Places ranked by their importance in the network of flown routes.
+
+    The score is the PageRank of a one-degree cell after twenty iterations, with each trip as a link.
+    """
     return network.hubs(read_reports(spark, data_dir))
 
 
 def traffic_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Air corridors: connected stretches of map cells with dense airborne traffic."""
+    """Air corridors: connected stretches of map cells with dense airborne traffic.
+
+    One row per cell of an eighth of a degree with at least average traffic. Cells that touch, also at a corner,
+    form a corridor, which is named after its least cell.
+    """
     return network.corridors(read_reports(spark, data_dir))
 
 
 def landing_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airfields, discovered from where aircraft report being on the ground."""
+    """Airfields, discovered from where aircraft report being on the ground.
+
+    Ground reports belong to one site if steps of up to 2 km connect them. A site needs five reports, and is named
+    after the least id among them.
+    """
     return airfields.ground_sites(read_reports(spark, data_dir))
 
 
 def airfield_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily take-offs and landings at each discovered airfield, to see which are busy and which grow."""
+    """Daily take-offs and landings at each discovered airfield, to see which are busy and which grow.
+
+    `site_id` is that of `landing_sites`. Changes of the ground flag away from any site are glitches and left out.
+    """
     return airfields.site_traffic(read_reports(spark, data_dir))

@@ -14,78 +14,130 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aircraft and positions per origin country and day."""
+    """Aircraft and positions per origin country and day.
+
+    Country names are taken as written, and reports without one form a row of their own. Late reports count on the
+    day of their poll.
+    """
     return traffic.country_summary(_positions(spark, data_dir))
 
 
 def hourly_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions, aircraft and positions per second for each hour."""
+    """Positions, aircraft and positions per second for each hour.
+
+    Hours without positions have no row, and an hour that is only partly covered is still divided by 3,600.
+    """
     return traffic.density_per_hour(_positions(spark, data_dir))
 
 
 def density_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic per week, with its busiest hour."""
+    """Traffic per week, with its busiest hour.
+
+    Means are over the hours that have traffic. The week's aircraft are counted anew, not added up from its hours.
+    """
     return traffic.density_per_week(_positions(spark, data_dir))
 
 
 def density_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average density of each country and each airline per week."""
+    """The average density of each country and each airline per week.
+
+    Averages are over the hours in which that country or airline flew, so that small ones can be compared.
+    """
     return traffic.density_per_operator(_positions(spark, data_dir))
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic heat maps at three zoom levels."""
+    """Traffic heat maps at three zoom levels.
+
+    One row per occupied cell at 1, 4 and 16 cells per degree, with its positions, aircraft, top altitude and mean
+    speed.
+    """
     return traffic.heat_maps(read_reports(spark, data_dir))
 
 
 def density_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each hour's traffic is far above or below that of the same hour in the week before."""
+    """Whether each hour's traffic is far above or below that of the same hour in the week before.
+
+    The baseline is the mean of that hour on the seven days before. More than twice of it is 'high' and less than
+    half 'low'. Hours without traffic count as zero, so outages show up.
+    """
     return traffic.unusual_hours(_positions(spark, data_dir))
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All subtotals by day, country and airline, for drilling down with exact aircraft counts."""
+    """All subtotals by day, country and airline, for drilling down with exact aircraft counts.
+
+    Distinct counts cannot be added up later. `rolled_up` tells which dimensions a row leaves out: 4 for the day, 2
+    for the country and 1 for the airline.
+    """
     return traffic.subtotals(_positions(spark, data_dir))
 
 
 def airline_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's market share by day and by week."""
+    """Each airline's market share by day and by week.
+
+    Shares are of positions and of aircraft, and each adds up to 1 per period. Reports whose callsign names no
+    airline form a row of their own.
+    """
     return market.airline_shares(_positions(spark, data_dir))
 
 
 def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each origin country's market share and rank by day and by week."""
+    """Each origin country's market share and rank by day and by week.
+
+    Shares are of positions and of aircraft. The rank goes by positions, and equal countries share it.
+    """
     return market.country_shares(_positions(spark, data_dir))
 
 
 def airline_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's ten leading airlines in the watched airspace, and how they moved."""
+    """Each week's ten leading airlines in the watched airspace, and how they moved.
+
+    Airlines are ranked by their distinct aircraft, then by name. Last week's rank is given even if it was beyond
+    ten.
+    """
     return market.leading_airlines(_positions(spark, data_dir))
 
 
 def box_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic and peak load of every watched area."""
+    """Daily traffic and peak load of every watched area.
+
+    A position counts in every area that holds it. The peak is the first poll of the day with the most aircraft.
+    """
     return areas.box_load(_positions(spark, data_dir), read_table(spark, data_dir, "airspace_boxes"))
 
 
 def region_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the reports of the batch layer's region by day, and list them."""
+    """Store the reports of the batch layer's region by day, and list them.
+
+    The region is Southeast Asia, and `in_vietnam` marks the watched airspace within it.
+    """
     return archives.store_region(read_reports(spark, data_dir), SOUTHEAST_ASIA, scratch_folder(spark, "region"))
 
 
 def late_rows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily country summary after all daily loads, each of which corrects the days of its late reports."""
+    """The daily country summary after all daily loads, each of which corrects the days of its late reports.
+
+    A load is a day of arrivals, and rewrites only the days that it has reports for. Each row also tells how many of
+    its positions came on a later day, and in how many loads.
+    """
     folder = scratch_folder(spark, "countries")
     summaries.run_country_refresh(read_reports(spark, data_dir), folder)
     return summaries.country_history(spark, folder).read()
 
 
 def approx_aircraft_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated aircraft per country for days, weeks and all time, from stored daily sketches alone."""
+    """Estimated aircraft per country for days, weeks and all time, from stored daily sketches alone.
+
+    Sketches merge without counting an aircraft twice, at a standard error below one percent. Positions are exact.
+    """
     daily = archives.store_sketches(read_reports(spark, data_dir), scratch_folder(spark, "sketches"))
     return sketches.roll_up_sketches(daily)
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that send a hundredth or more of a day's reports, such as factory defaults."""
+    """The addresses that send a hundredth or more of a day's reports, such as factory defaults.
+
+    Counts come from a sketch of fixed size. It misses no such address, and may add some that send a little less.
+    """
     return sketches.flooding_addresses(_positions(spark, data_dir))
