@@ -60,18 +60,22 @@ def slot(moment: ColumnOrName, seconds: float) -> Column:
 
 
 def slot_start(number: ColumnOrName, seconds: int) -> Column:
+    """The moment at which the `slot` of this number begins."""
     return F.timestamp_seconds(as_column(number).cast("bigint") * seconds)
 
 
 def hour_start(moment: ColumnOrName) -> Column:
+    """The start of the hour that holds a moment."""
     return slot_start(slot(moment, HOUR), HOUR)
 
 
 def utc_date(moment: ColumnOrName) -> Column:
+    """A moment's date in UTC."""
     return F.date_from_unix_date(slot(moment, DAY).cast("int"))
 
 
 def utc_hour(moment: ColumnOrName) -> Column:
+    """A moment's hour in UTC, from 0 to 23."""
     return F.pmod(slot(moment, HOUR), F.lit(24)).cast("int")
 
 
@@ -86,6 +90,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def plus_seconds(moment: ColumnOrName, seconds: int) -> Column:
+    """The moment that many seconds later."""
     return F.timestamp_micros(F.unix_micros(moment) + seconds * MICROS)
 
 

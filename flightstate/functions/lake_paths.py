@@ -19,6 +19,7 @@ def folder_date() -> Column:
 
 
 def folder_hour() -> Column:
+    """The hour in a row's `object_path`; null unless the path has a real date and hour."""
     return F.when(folder_date().isNotNull(), F.regexp_extract("object_path", DATED_PATH, 2).try_cast("int"))
 
 
@@ -28,6 +29,7 @@ def folder_time() -> Column:
 
 
 def is_poll_file() -> Column:
+    """Whether a row's `object_path` is that of a JSON file in a dated folder."""
     return F.col("object_path").endswith(".json") & folder_date().isNotNull()
 
 

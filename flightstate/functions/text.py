@@ -20,6 +20,7 @@ def strip(text: ColumnOrName) -> Column:
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
+    """The text, or null if it has no characters."""
     return F.when(as_column(text) != "", as_column(text))
 
 

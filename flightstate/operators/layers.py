@@ -79,4 +79,5 @@ def merge_signals(records: DataFrame) -> DataFrame:
     record = F.struct("object_path", "place", *SIGNAL_VALUES)
     layer = F.when(F.min("found_in") == F.max("found_in"), F.min("found_in")).otherwise("both")
     first = F.min(F.struct(F.col("found_in") == "topic", record.alias("record")))["record"]
-    return records.groupBy(*SIGNAL).agg(layer.alias("found_in"), first.alias("first")).select(*SIGNAL, "found_in", "first.*")
+    merged = records.groupBy(*SIGNAL).agg(layer.alias("found_in"), first.alias("first"))
+    return merged.select(*SIGNAL, "found_in", "first.*")

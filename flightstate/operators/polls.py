@@ -116,3 +116,16 @@ def pack_polls(reports: DataFrame, states_per_document: int = STATES_PER_DOCUMEN
     return numbered.groupBy("polled_at", floor_div(F.col("place") - 1, states_per_document).alias("part")).agg(
         F.sort_array(F.collect_list(placed))["state"].alias("states")
     )
+
+
+def describe_polls(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per poll of `pack_polls`: its states, those with coordinates, and its first and last address."""
+    # Naming the fields one by one lets a Parquet scan skip all others.
+    addresses = F.col("states.icao24")
+    both_known = F.zip_with("states.latitude", "states.longitude", lambda y, x: y.isNotNull() & x.isNotNull())
+    return documents.groupBy("polled_at", *keep).agg(
+        F.sum(F.size(addresses)).alias("states"),
+        F.sum(F.size(F.array_remove(both_known, False))).alias("positioned"),
+        F.min_by(F.element_at(addresses, 1), "part").alias("first_icao24"),
+        F.max_by(F.element_at(addresses, -1), "part").alias("last_icao24"),
+    )

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate.cluster import has_rows
@@ -43,3 +43,17 @@ def run_compaction(lake: Lake, dates: Collection[date], path: str) -> int:
         raise CompactionError(f"read {expected} states but wrote {written}")
     log.info("compacted %d states of %d dates", written, len(parsed.get["dates"]))
     return written
+
+
+def describe_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """Per date of a compacted table: the files that it was made from, what it holds, and its own files."""
+    stored = spark.read.schema(COMPACTED).parquet(path)
+    return stored.groupBy("folder_date").agg(
+        F.count_distinct("object_path").alias("source_files"),
+        F.count("*").alias("states"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.avg("baro_altitude").alias("avg_altitude"),
+        F.count_distinct("_metadata.file_name").alias("output_files"),
+    )

@@ -4,24 +4,28 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate.cluster import cached, checkpoint, job_settings
 from flightstate.functions.clock import hour_start
 from flightstate.operators.documents import flatten, lake_documents
 from flightstate.operators.traffic import country_summary, density_per_hour
-from flightstate.sinks.stores import Store
+from flightstate.sinks.stores import FolderStore, Store
 from flightstate.sources.lake import Lake
+from flightstate.sources.tables import read_stored
 
 log = logging.getLogger(__name__)
 
+# The table 'airlines' goes by country of registration, which is all that the feed says about an operator.
 AIRLINES = "run_date date, analysis_date date, origin_country string, unique_flights bigint, total_positions bigint"
 DENSITY = "run_date date, analysis_date date, hour int, flight_count bigint, unique_aircraft bigint, avg_density double"
 
 
 @dataclass(frozen=True)
 class DailyReport:
+    """What a run read and wrote."""
+
     documents: int = 0
     unreadable_documents: int = 0
     positions: int = 0
@@ -30,6 +34,7 @@ class DailyReport:
 
 
 def yesterday() -> date:
+    """The last day that is over in UTC."""
     return datetime.now(timezone.utc).date() - timedelta(days=1)
 
 
@@ -65,6 +70,20 @@ def run_daily_batch(lake: Lake, store: Store, *run_dates: date) -> DailyReport:
     return report
 
 
+def read_both_reports(spark: SparkSession, store: FolderStore) -> DataFrame:
+    """Both stored tables as one, told apart by `report`, with their counts as `aircraft` and `positions`."""
+
+    def read(name: str, schema: str, aircraft: str, positions: str) -> DataFrame:
+        stored = read_stored(spark, f"{store.root}/{name}", schema).withColumn("report", F.lit(name))
+        return stored.withColumnsRenamed({aircraft: "aircraft", positions: "positions"})
+
+    airlines = read("airlines", AIRLINES, "unique_flights", "total_positions")
+    density = read("density", DENSITY, "unique_aircraft", "flight_count")
+    return airlines.unionByName(density, allowMissingColumns=True).select(
+        "run_date", "report", "analysis_date", "origin_country", "hour", "aircraft", "positions", "avg_density"
+    )
+
+
 def _tally_files(objects: DataFrame) -> DataFrame:
     """Elements per run date, hour, country and address. Each document is counted with its first element."""
     fields = ["icao24", "origin_country"]

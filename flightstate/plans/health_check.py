@@ -20,6 +20,7 @@ OPEN_DAYS = 2
 
 
 def read_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The status of every slot that has been checked."""
     return read_stored(spark, f"{folder}/slots", SLOTS)
 
 

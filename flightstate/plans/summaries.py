@@ -37,12 +37,15 @@ class Summary:
     summarize: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
+        """The summary as it stands."""
         return read_stored(self.spark, f"{self.folder}/table", self.schema)
 
     def finished_loads(self) -> set[date]:
+        """The loads that the table holds in full."""
         return set(map(date.fromisoformat, self._ledger().steps()))
 
     def store_tallies(self, tallies: DataFrame) -> None:
+        """Keep tallies that have a `load_date`, ahead of applying their loads."""
         dated = tallies.withColumn("analysis_date", utc_date("polled_at"))
         replace_partitions(dated, f"{self.folder}/tallies", ["analysis_date", "load_date"])
 

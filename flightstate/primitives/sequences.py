@@ -49,6 +49,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.frame.drop(SLICE, ENDS_SLICE)
 
     @property

@@ -11,7 +11,7 @@ from flightstate.plans.archives import archive_messages
 from flightstate.plans.ingest import Ingestion, run_crawl_ingest
 from flightstate.schemas import FEED_FIELDS
 from flightstate.sources.replay import stream_table
-from flightstate.sources.tables import read_table
+from flightstate.sources.tables import read_reports, read_table
 from flightstate.sources.topics import FolderTopic
 from flightstate.streaming.ingest import FeedIngest
 
@@ -64,4 +64,4 @@ def state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The payload is one line of JSON with the poll time and all feed fields, nulls included.
     """
-    return read_table(spark, data_dir, "flight_states").select("state_id", to_payload(F.col("polled_at")).alias("payload"))
+    return read_reports(spark, data_dir).select("state_id", to_payload(F.col("polled_at")).alias("payload"))

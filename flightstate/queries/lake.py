@@ -14,12 +14,12 @@ from flightstate.functions.lake_paths import folder_date, is_poll_file
 from flightstate.operators import lake_checks, layers
 from flightstate.operators.documents import lake_positions, lake_states
 from flightstate.operators.messages import decode
-from flightstate.operators.polls import pack_polls
+from flightstate.operators.polls import describe_polls, pack_polls
 from flightstate.plans import archives, compaction, daily_batch, signal_history, summaries
 from flightstate.schemas import FEED_FIELDS
 from flightstate.sinks.stores import FolderStore
 from flightstate.sources.lake import Lake, restore_lake
-from flightstate.sources.tables import read_stored, read_table
+from flightstate.sources.tables import read_reports, read_table
 from flightstate.sources.topics import FolderTopic
 from flightstate.streaming.ingest import LakeReplay
 
@@ -44,16 +44,7 @@ def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, store = _restore(_objects(spark, data_dir)), FolderStore(scratch_folder(spark, "reports"))
     daily_batch.run_daily_batch(lake, store, *lake.dates())
-
-    def report(name: str, schema: str, aircraft: str, positions: str) -> DataFrame:
-        stored = read_stored(spark, f"{store.root}/{name}", schema)
-        return stored.withColumnsRenamed({aircraft: "aircraft", positions: "positions"}).withColumn("report", F.lit(name))
-
-    airlines = report("airlines", daily_batch.AIRLINES, "unique_flights", "total_positions")
-    density = report("density", daily_batch.DENSITY, "unique_aircraft", "flight_count")
-    return airlines.unionByName(density, allowMissingColumns=True).select(
-        "run_date", "report", "analysis_date", "origin_country", "hour", "aircraft", "positions", "avg_density"
-    )
+    return daily_batch.read_both_reports(spark, store)
 
 
 def batch_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +66,7 @@ def lake_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, path = _restore(_objects(spark, data_dir)), scratch_folder(spark, "compacted")
     compaction.run_compaction(lake, lake.dates(), path)
-    files = [F.count_distinct(name) for name in ("object_path", "_metadata.file_name")]
-    compacted = spark.read.schema(compaction.COMPACTED).parquet(path)
-    return compacted.groupBy("folder_date").agg(
-        files[0].alias("source_files"),
-        F.count("*").alias("states"),
-        F.count_distinct("icao24").alias("aircraft"),
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.avg("baro_altitude").alias("avg_altitude"),
-        files[1].alias("output_files"),
-    )
+    return compaction.describe_compacted(spark, path)
 
 
 def lake_day_positions(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -153,24 +134,14 @@ def lake_write_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per format and poll time, with its hourly folder, its numbers of states, and its first and last address,
     which show that the order was kept.
     """
-    documents, folder = checkpoint(pack_polls(read_table(spark, data_dir, "flight_states"))), scratch_folder(spark, "polls")
+    documents, folder = checkpoint(pack_polls(read_reports(spark, data_dir))), scratch_folder(spark, "polls")
 
-    def written(file_format: str) -> DataFrame:
+    def round_trip(file_format: str) -> DataFrame:
         archives.write_polls(documents, f"{folder}/{file_format}", file_format)
-        return archives.read_polls(spark, f"{folder}/{file_format}", file_format).withColumn("file_format", F.lit(file_format))
-
-    positioned = F.filter("states", lambda state: state["latitude"].isNotNull() & state["longitude"].isNotNull())
-    return (
-        written("json")
-        .union(written("parquet"))
-        .groupBy("file_format", "polled_at", *archives.HOUR_FOLDERS)
-        .agg(
-            F.sum(F.size("states")).alias("states"),
-            F.sum(F.size(positioned)).alias("positioned"),
-            F.min_by(F.element_at("states.icao24", 1), "part").alias("first_icao24"),
-            F.max_by(F.element_at("states.icao24", -1), "part").alias("last_icao24"),
-        )
-    )
+        stored = archives.read_polls(spark, f"{folder}/{file_format}", file_format)
+        return describe_polls(stored, *archives.HOUR_FOLDERS).select(F.lit(file_format).alias("file_format"), "*")
+
+    return round_trip("json").union(round_trip("parquet"))
 
 
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """The complete SQL for a query."""
     return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
 
 
 def expand(text: str) -> str:
+    """SQL with the shared parts that it names filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(f"parts/{part[1]}"), text)

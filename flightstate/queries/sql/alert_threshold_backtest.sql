@@ -1,5 +1,8 @@
 WITH {{reports}},
-limits AS (SELECT *, unnest([300, 500, 3000]) AS min_altitude FROM (SELECT unnest([-3, -5, -8, -15]) AS rate_threshold)),
+limits AS (
+    SELECT *, unnest([300, 500, 3000]) AS min_altitude
+    FROM (SELECT unnest([-3, -5, -8, -15]) AS rate_threshold)
+),
 followed AS (
     SELECT report.*, ground.micros - report.micros <= 1200e6 AS landed
     FROM (SELECT * FROM positions WHERE {{inside}}) AS report

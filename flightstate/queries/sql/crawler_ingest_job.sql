@@ -6,7 +6,8 @@ offers AS (
     JOIN scraped_pages USING (poll_id)
     GROUP BY ALL
     UNION ALL
-    SELECT poll_id, 2, 'api', len(states), len([state FOR state IN states IF json_array_length(state) >= 17]), {{lake_path}}
+    SELECT poll_id, 2, 'api', len(states), len([state FOR state IN states IF json_array_length(state) >= 17]),
+        {{lake_path}}
     FROM (SELECT *, json_extract(TRY_CAST(body AS JSON), '$.states[*]') AS states FROM api_polls)
     WHERE http_status = 200 AND len(states) > 0
     UNION ALL

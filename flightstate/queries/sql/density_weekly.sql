@@ -6,7 +6,8 @@ hours AS (
     GROUP BY 1, 2
 ),
 weeks AS (
-    SELECT date_trunc('week', polled_at)::DATE AS week_start, count(*) AS positions, count(DISTINCT icao24) AS unique_aircraft
+    SELECT date_trunc('week', polled_at)::DATE AS week_start, count(*) AS positions,
+        count(DISTINCT icao24) AS unique_aircraft
     FROM positions
     GROUP BY 1
 )

@@ -1,5 +1,9 @@
 WITH {{lake}}, {{messages}},
-records AS (SELECT *, 'lake' AS layer FROM lake WHERE is_state UNION ALL BY NAME SELECT *, 'topic' AS layer FROM messages)
+records AS (
+    SELECT *, 'lake' AS layer FROM lake WHERE is_state
+    UNION ALL BY NAME
+    SELECT *, 'topic' AS layer FROM messages
+)
 SELECT icao24, last_contact, if(count(DISTINCT layer) OVER signal = 2, 'both', layer) AS found_in,
     longitude, latitude, baro_altitude
 FROM records

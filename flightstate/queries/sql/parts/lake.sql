@@ -1,6 +1,7 @@
 objects AS (
     SELECT *,
-        try_strptime(regexp_extract(object_path, '^[^/]+/(\d{4}/\d\d/\d\d/\d\d)/[^/]+$', 1), '%Y/%m/%d/%H') AS folder_time,
+        try_strptime(regexp_extract(object_path, '^[^/]+/(\d{4}/\d\d/\d\d/\d\d)/[^/]+$', 1), '%Y/%m/%d/%H')
+            AS folder_time,
         folder_time::DATE AS folder_date,
         folder_time IS NOT NULL AND object_path LIKE '%.json' AS is_poll_file,
         TRY_CAST(body AS JSON) AS document

@@ -2,7 +2,8 @@
 table_rows AS (
     SELECT poll_id, fetched_at, unnest(found) AS markup, generate_subscripts(found, 1) AS place
     FROM (
-        SELECT *, regexp_extract_all(regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g'), '(?is)<tr.*?</tr>') AS found
+        SELECT *, regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g') AS visible,
+            regexp_extract_all(visible, '(?is)<tr.*?</tr>') AS found
         FROM scraped_pages
     )
 ),
@@ -10,7 +11,8 @@ row_cells AS (
     SELECT *, [
         regexp_replace(
             regexp_replace(cell, '<[^>]*>', '', 'g')
-                .replace('&deg;', '°').replace('&#176;', '°').replace('&#x27;', '''').replace('&nbsp;', chr(160)).replace('&amp;', '&'),
+                .replace('&deg;', '°').replace('&#176;', '°').replace('&#x27;', '''')
+                .replace('&nbsp;', chr(160)).replace('&amp;', '&'),
             {{outer_space}}, '', 'g'
         )
         FOR cell IN regexp_extract_all(markup, '(?is)<td[^>]*>(.*?)</td>', 1)

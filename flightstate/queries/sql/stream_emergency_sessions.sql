@@ -5,7 +5,8 @@ steps AS (
     WHERE squawk IN ('7500', '7600', '7700')
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY icao24, squawk ORDER BY micros, state_id) AS incident FROM steps
+    SELECT *,
+        count(*) FILTER (starts) OVER (PARTITION BY icao24, squawk ORDER BY micros, state_id) AS incident FROM steps
 )
 SELECT icao24, squawk, min(polled_at) AS started_at, max(polled_at) AS ended_at, count(*) AS reports,
     min(baro_altitude) AS min_altitude, min(vertical_rate) AS min_vertical_rate

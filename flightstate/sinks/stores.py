@@ -18,6 +18,7 @@ class FolderStore:
     file_format: str = "parquet"
 
     def save(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace the partitions of a table that the rows fall into."""
         replace_partitions(rows, f"{self.root}/{table}", key[:1], self.file_format)
 
 
@@ -34,10 +35,12 @@ class ConnectorStore:
     id_column: str = "row_id"
 
     def save(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Send rows to a table, each with the id that its key gives."""
         identified = rows.withColumn(self.id_column, F.sha2(F.to_json(F.struct(*key)), 256))
         identified.write.format(self.connector).options(**self._options(table)).mode("append").save()
 
     def stream_writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream to a table."""
         return rows.writeStream.format(self.connector).options(**self._options(table))
 
     def _options(self, table: str) -> dict[str, str]:

@@ -52,9 +52,11 @@ class Ledger:
         return files.exists(self.spark, f"{self.path}/{step}")
 
     def add(self, step: object) -> None:
+        """Record a step as finished."""
         files.touch(self.spark, f"{self.path}/{step}")
 
     def steps(self) -> set[str]:
+        """The names of all finished steps."""
         return set(map(posixpath.basename, files.glob(self.spark, f"{self.path}/*")))
 
 
@@ -86,6 +88,7 @@ class SnapshotTable:
         return spark.read.schema(self.schema).parquet(self._current)
 
     def replace(self, rows: DataFrame, step: object) -> None:
+        """Make the rows the table's next snapshot. They may be computed from the current one."""
         name = f"v{self._version + 1:010d}_{uuid.uuid4().hex[:8]}_{step}"
         folder = files.OwnFolder(self.spark, f"{self.path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

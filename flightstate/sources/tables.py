@@ -12,6 +12,7 @@ from flightstate.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -30,10 +30,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """New messages as a stream. Its first start skips what the topic already holds."""
         options = {"subscribe": self.name, "startingOffsets": "latest", **self._connection()}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, batch: str) -> None:
+        """Send the messages, and wait until all replicas have them."""
         options = {"topic": self.name, "kafka.acks": "all", **self._connection()}
         to_kafka_records(messages).write.format("kafka").options(**options).mode("append").save()
 
@@ -48,6 +50,7 @@ class FolderTopic:
     path: str
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """All messages as a stream, from the first."""
         files.make_folder(spark, self.path)
         return spark.readStream.schema(TABLES["flight_messages"]).parquet(self.path, recursiveFileLookup=True)
 
@@ -56,6 +59,7 @@ class FolderTopic:
         return read_stored(spark, self.path, schema)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
+        """Add the messages as a batch of this name, unless the topic has it already."""
         published = Ledger(messages.sparkSession, f"{self.path}/_published")
         if batch not in published:
             envelope = {
@@ -81,6 +85,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Rows to publish as Kafka's records. Keys differ from row to row, so no partition gets a flooding address."""
     return messages.select(F.to_json(_origin(messages)).alias("key"), F.col("payload").alias("value"))
 
 

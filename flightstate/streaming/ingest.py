@@ -37,13 +37,15 @@ class FeedIngest(_Publisher):
     schema = "poll_id bigint, state_index int, lake_path string, payload string"
 
     def outputs(self, spark: SparkSession) -> Ingestion:
+        """The topic and the lake, with the receipts of what they were given."""
         return Ingestion(spark, self.folder, self.topic, self.lake_root, "feed")
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         def ingest(answers: DataFrame, batch_id: int) -> None:
             outputs = self.outputs(answers.sparkSession)
             earlier = outputs.receipts(distinct_dates(answers, "fetched_at")).where(F.col("batch") < batch_id)
-            outputs.deliver(prepare_answers(answers.distinct().join(earlier, "poll_id", "left_anti")), earlier, batch_id)
+            new_answers = answers.distinct().join(earlier, "poll_id", "left_anti")
+            outputs.deliver(prepare_answers(new_answers), earlier, batch_id)
 
         return {"ingest": source.writeStream.foreachBatch(ingest)}
 

@@ -72,6 +72,7 @@ class StreamJob(ABC):
         return self.read(spark)
 
     def path(self, name: str) -> str:
+        """The place of one of the job's tables."""
         return f"{self.folder}/{name}"
 
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:

@@ -62,6 +62,7 @@ class Quarantine(StreamJob):
     schema = f"{TABLES['flight_messages']}, reason string"
 
     def read_accepted(self, spark: SparkSession) -> DataFrame:
+        """The good messages so far."""
         return read_stored(spark, self.path("accepted"), TABLES["flight_messages"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:

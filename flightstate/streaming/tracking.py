@@ -43,6 +43,7 @@ class HoldingJob(StreamJob):
         """From held and new rows, told apart by `is_new`: the results that are final now, and the rows to hold."""
 
     def held(self, spark: SparkSession) -> SnapshotTable:
+        """The table of the rows that are held back."""
         return SnapshotTable(spark, self.path("held"), self.held_schema)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:

@@ -174,7 +174,8 @@ def test_registry_merges_each_load_once_and_survives_a_failed_one(spark, tmp_pat
 
     registry = AircraftRegistry(spark, str(tmp_path))
     assert tuples(registry.read(), "reports", "callsign", "squawk") == [(1, "NEW", "1000")]
-    assert [registry.merge(late, "late"), registry.merge(late, "late"), registry.merge(first, "first")] == [True, False, False]
+    assert registry.merge(late, "late")
+    assert not registry.merge(late, "late") and not registry.merge(first, "first")
     assert tuples(registry.read(), "first_seen", "reports", "callsign", "squawk") == [(at(50), 3, "NEW", "")]
 
 
@@ -185,7 +186,11 @@ def test_callsign_history_with_late_loads_equals_one_run(spark, tmp_path):
         [("a", 25, "Z"), ("b", 60, "C"), ("b", 70, " ")],
         [("b", 5, None)],
     ]
-    rows = [report(second, delay=100 + DAY * n, icao24=key, callsign=sign) for n, load in enumerate(loads) for key, second, sign in load]
+    rows = [
+        report(second, delay=100 + DAY * number, icao24=address, callsign=callsign)
+        for number, load in enumerate(loads)
+        for address, second, callsign in load
+    ]
     reports, history = reports_frame(spark, rows), CallsignHistory(spark, str(tmp_path))
     assert len(history.merge_daily_loads(reports)) == 4
     assert_same_rows(history.read(), identity.callsign_versions(identity.callsign_sightings(reports)).toArrow())
@@ -199,7 +204,11 @@ def test_repair_adds_what_the_lake_lacks_in_any_order(spark, tmp_path):
     for signals in (from_topic, from_lake, from_topic):
         signal_history.merge_into_history(signals, str(tmp_path))
     history = signal_history.read_history(spark, str(tmp_path))
-    assert tuples(history, "last_contact", "found_in", "latitude") == [(1, "both", None), (2, "lake", 20.0), (DAY, "topic", 1.0)]
+    assert tuples(history, "last_contact", "found_in", "latitude") == [
+        (1, "both", None),
+        (2, "lake", 20.0),
+        (DAY, "topic", 1.0),
+    ]
 
 
 def test_archive_keeps_what_the_topic_has_dropped_and_adds_nothing_twice(spark, tmp_path):
@@ -212,7 +221,8 @@ def test_archive_keeps_what_the_topic_has_dropped_and_adds_nothing_twice(spark,
 def test_region_extract_replaces_only_the_dates_that_it_writes(spark, tmp_path):
     archives.store_region(reports_frame(spark, [report(0), report(DAY)]), SOUTHEAST_ASIA, str(tmp_path))
     again = reports_frame(spark, [report(DAY, state_id=7), report(DAY, latitude=30.0), report(0, latitude=None)])
-    assert tuples(archives.store_region(again, SOUTHEAST_ASIA, str(tmp_path)), "state_id", "analysis_date") == [(1, MONDAY), (7, TUESDAY)]
+    stored = archives.store_region(again, SOUTHEAST_ASIA, str(tmp_path))
+    assert tuples(stored, "state_id", "analysis_date") == [(1, MONDAY), (7, TUESDAY)]
 
 
 def test_audit_quarantines_unreadable_files(spark, lake, tmp_path):
@@ -237,7 +247,8 @@ def test_polls_are_written_in_parts_with_their_nulls_and_replaced_by_the_hour(sp
 
 
 def answer(seconds, status=200, body=None, **fields):
-    return {"collector_id": 7, "fetched_at": at(seconds), "http_status": status, "body": body and json.dumps(body)} | fields
+    text = body and json.dumps(body)
+    return {"collector_id": 7, "fetched_at": at(seconds), "http_status": status, "body": text} | fields
 
 
 def test_health_check_continues_from_its_table_and_notifies_once(spark, tmp_path):
@@ -245,7 +256,8 @@ def test_health_check_continues_from_its_table_and_notifies_once(spark, tmp_path
     health_check.run_health_check(frame(spark, "api_polls", log), folder)
     closed_day = files_under(tmp_path / "slots" / f"day={MONDAY}")
     for _ in range(2):
-        health_check.run_health_check(frame(spark, "api_polls", [*log, answer(2 * DAY + 300, 429)]), folder, at(2 * DAY + 600))
+        longer_log = frame(spark, "api_polls", [*log, answer(2 * DAY + 300, 429)])
+        health_check.run_health_check(longer_log, folder, at(2 * DAY + 600))
     slots = records(health_check.read_slots(spark, folder), "slot_start")
     assert [row["slot_start"] for row in slots] == [at(second) for second in range(0, 2 * DAY + 601, 300)]
     assert (slots[-1]["status"], slots[-1]["last_good_at"]) == ("silent", at(10))
@@ -283,7 +295,8 @@ class BrokenTopic(FolderTopic):
 def test_crawl_finishes_a_failed_output_later_and_repeats_nothing(spark, tmp_path):
     html = "<tr>" + "".join(f"<td>{cell}</td>" for cell in ("page", "", "", "", "1.5", "2.5", "3")) + "</tr>"
     pages = frame(spark, "scraped_pages", [answer(0, html=html), answer(15, html=None)])
-    log = [answer(1, body=poll(1, "unused")), answer(16, body={"states": [vector(icao24="api"), ["short"]]}), answer(30, 429)]
+    fallback = {"states": [vector(icao24="api"), ["short"]]}
+    log = [answer(1, body=poll(1, "unused")), answer(16, body=fallback), answer(30, 429)]
 
     def crawl(topic_type, answers):
         outputs = Ingestion(spark, f"{tmp_path}/job", topic_type(f"{tmp_path}/topic"), f"{tmp_path}/lake", "crawl")

@@ -61,7 +61,8 @@ def test_descent_quantiles(spark, data_dir, reports):
 
 
 def test_heavy_addresses(spark, data_dir, positions):
-    result = {(row["analysis_date"], row["icao24"]): row for row in records(traffic.approx_heavy_addresses(spark, data_dir))}
+    heavy = records(traffic.approx_heavy_addresses(spark, data_dir))
+    result = {(row["analysis_date"], row["icao24"]): row for row in heavy}
     for day, rows in group(positions, lambda row: row["polled_at"].date()).items():
         for icao24, own in group(rows, lambda row: row["icao24"]).items():
             if found := result.pop((day, icao24), None):

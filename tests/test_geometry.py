@@ -83,7 +83,8 @@ def test_sites_that_barely_touch_or_barely_miss(spark):
     for longitude, gap in ((10, 1999), (11, 2001)):
         along = [*range(-600, 1, 20), *range(gap + 600, gap - 1, -20)]
         places += [(30 + metres / METRES_PER_DEGREE, float(longitude)) for metres in along]
-    ground = numbered([report(0, on_ground=True, latitude=a, longitude=b, icao24=generator.choice(["a", None])) for a, b in places])
+    parked = [report(0, on_ground=True, latitude=latitude, longitude=longitude) for latitude, longitude in places]
+    ground = numbered([row | {"icao24": generator.choice(["a", None])} for row in parked])
     assert_same_rows(ground_sites(reports_frame(spark, ground), min_reports=1), expected_sites(ground, 1))
 
 
@@ -116,7 +117,8 @@ def test_hubs_of_the_sample(spark, data_dir):
 def expected_points(rows):
     rows = sorted(rows, key=lambda row: (row["polled_at"], row["state_id"]))
     kept = []
-    for track in brute_force.group(rows, lambda row: (row["icao24"], row["callsign"], row["polled_at"].date())).values():
+    by_track = brute_force.group(rows, lambda row: (row["icao24"], row["callsign"], row["polled_at"].date()))
+    for track in by_track.values():
         indexes = brute_force.douglas_peucker([(row["longitude"], row["latitude"]) for row in track], 1 / 128)
         kept += [(track[index]["state_id"], number) for number, index in enumerate(indexes, 1)]
     return sorted(kept)

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -25,7 +26,8 @@ def test_landing_predictor_beats_the_base_rate_on_later_days(spark, data_dir, tm
     test_examples = [row for row in examples if row["is_test"]]
     reports, path = read_reports(spark, data_dir), str(tmp_path / "model")
     predicted = records(landing.train_and_test(reports, path), "state_id")
-    assert [(row["state_id"], row["landed"]) for row in predicted] == [(row["state_id"], row["landed"]) for row in test_examples]
+    outcome = itemgetter("state_id", "landed")
+    assert list(map(outcome, predicted)) == list(map(outcome, test_examples))
 
     landed, probability = (np.array([row[name] for row in predicted], float) for name in ("landed", "probability"))
     base_rate = np.mean([row["landed"] for row in examples if not row["is_test"]])
@@ -67,7 +69,8 @@ def test_flight_phases_are_compact_and_stable(spark, data_dir):
     result = records(models.flight_phase_clusters(spark, data_dir), "state_id")
     assert [row["state_id"] for row in result] == [row["state_id"] for row in rows]
 
-    points, phases = np.array([[row[name] for name in FEATURES] for row in rows]), np.array([row["phase"] for row in result])
+    phases = np.array([row["phase"] for row in result])
+    points = np.array([[row[name] for name in FEATURES] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(phases) == set(range(5))
     centres = np.array([points[phases == phase].mean(axis=0) for phase in range(5)])
@@ -78,7 +81,8 @@ def test_flight_phases_are_compact_and_stable(spark, data_dir):
 
 def test_flight_phases_of_equal_reports_are_equal(spark):
     assert column(flight_phases(reports_frame(spark, [report(0), report(15)])), "phase") == [0, 0]
-    phases = column(flight_phases(reports_frame(spark, [report(0), report(15), report(30, velocity=80.0)])), "phase", "state_id")
+    reports = reports_frame(spark, [report(0), report(15), report(30, velocity=80.0)])
+    phases = column(flight_phases(reports), "phase", "state_id")
     assert phases[0] == phases[1] != phases[2]
 
 
@@ -92,7 +96,8 @@ def test_a_dive_is_unusual_but_a_lone_spike_is_not(spark):
             for n, rate in enumerate(rates)
         ]
 
-    rows = [row for n in range(80) for row in descent(f"normal{n}", [generator.gauss(4 + n % 3, 0.5) for _ in range(9)])]
+    normal = (descent(f"normal{n}", [generator.gauss(4 + n % 3, 0.5) for _ in range(9)]) for n in range(80))
+    rows = [row for reports in normal for row in reports]
     rows += descent("dive", [33.0, 35.0, 34.0, 36.0]) + descent("spike", [4.5, 5.5, 140.0, 5.0, 4.6])
     scores = score_descents(reports_frame(spark, rows))
     assert scores.count() == 82
@@ -102,16 +107,14 @@ def test_a_dive_is_unusual_but_a_lone_spike_is_not(spark):
 def test_emergency_dives_are_found_with_their_codes_hidden(spark, data_root):
     reports = read_reports(spark, str(data_root / "sf0.1"))
     dives = records(run_sql("FROM flight_states WHERE squawk = '7700' AND vertical_rate < -20", data_root / "sf0.1"))
-    dive_times = {icao24: [row["polled_at"] for row in rows] for icao24, rows in group(dives, lambda row: row["icao24"]).items()}
-    scores = records(score_descents(reports.withColumn("squawk", F.lit("1000"))))
-    emergencies, others = (
-        [
-            row["is_unusual"]
-            for row in scores
-            if (sum(row["started_at"] <= time <= row["ended_at"] for time in dive_times.get(row["icao24"], [])) >= 3) == wanted
-        ]
-        for wanted in (True, False)
-    )
+    dives_of = group(dives, itemgetter("icao24"))
+
+    def is_emergency(descent):
+        times = (row["polled_at"] for row in dives_of[descent["icao24"]])
+        return sum(descent["started_at"] <= time <= descent["ended_at"] for time in times) >= 3
+
+    scores = group(records(score_descents(reports.withColumn("squawk", F.lit("1000")))), is_emergency)
+    emergencies, others = ([row["is_unusual"] for row in scores[wanted]] for wanted in (True, False))
     assert len(emergencies) > 20
     assert np.mean(emergencies) > 0.8
     assert np.mean(others) < 0.03
@@ -135,7 +138,8 @@ def test_routes_are_told_apart_and_strays_are_flagged(spark):
         rows += flight(f"out{n}", west, (10.0 + n / 100, 107.0), steps=100 + 10 * n) + flight(f"back{n}", east, west)
     rows[260]["latitude"] = 0.0
     flights = records(cluster_routes(reports_frame(spark, rows)))
-    routes = {frozenset(row["icao24"] for row in members) for members in group(flights, lambda row: row["route_id"]).values()}
+    by_route = group(flights, itemgetter("route_id"))
+    routes = {frozenset(row["icao24"] for row in members) for members in by_route.values()}
     assert routes == {
         frozenset(["stray", *(f"out{n}" for n in range(6))]),
         frozenset(f"back{n}" for n in range(6)),

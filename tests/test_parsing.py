@@ -43,7 +43,8 @@ def test_a_wrong_value_costs_only_its_field(spark):
     values = wrong | {"icao24": 123456, "squawk": "7700"}
     objects = lake(spark, {"states": [vector(**values)]}, {"states": [named(**values)]})
     assert records(lake_states(objects).select(*FEED_FIELDS)) == [expected] * 2
-    assert records(decode(frame(spark, "flight_messages", [message(named(**values))])).select(*FEED_FIELDS)) == [expected]
+    messages = frame(spark, "flight_messages", [message(named(**values))])
+    assert records(decode(messages).select(*FEED_FIELDS)) == [expected]
 
 
 def test_time_comes_from_the_state_then_the_document_then_the_folder(spark):
@@ -65,7 +66,8 @@ def test_verdicts_on_lake_objects(spark):
     good = json.dumps({"states": [vector(), None, vector(icao24=None)]})
     unreadable = ["", good[:-1], good + " x", good + good, f"[{good}]", "null", good.replace('"', "'")]
     empty = ["{}", '{"states": null}', '{"states": []}', '{"states": {"icao24": "a"}}', '{"states": "[[1]]"}']
-    objects = lake(spark, good, good, *unreadable, *empty).union(frame(spark, "lake_files", [lake_object("z.json", good)]))
+    stray = frame(spark, "lake_files", [lake_object("z.json", good)])
+    objects = lake(spark, good, good, *unreadable, *empty).union(stray)
     audit = records(lake_checks.with_originals(lake_checks.inspect_objects(objects)), "object_path")
     assert [row["verdict"] for row in audit] == ["ok"] * 2 + ["unreadable"] * 7 + ["empty"] * 5 + ["stray"]
     assert [row["duplicate_of"] for row in audit] == [None, f"{FOLDER}/00.json", *[None] * 13]
@@ -116,10 +118,11 @@ def pages(spark, *markup):
 
 def test_flights_are_read_from_table_rows(spark):
     plain = table_row("aaa", "TST1", "Testland", "9", "105.5", "20.5", "900")
+    link = '<a title="x>y"><b>bbb</b></a>'
     html = "".join(
         [
             f"<script>'{plain}'</script><!-- {plain} --><table><tr><th>Address</th></tr>",
-            table_row('<a title="x>y"><b>bbb</b></a>', "&nbsp;", " A &amp; B\n", "", "-1.25&deg;", "<i>2</i>.5", "10,500 m"),
+            table_row(link, "&nbsp;", " A &amp; B\n", "", "-1.25&deg;", "<i>2</i>.5", "10,500 m"),
             table_row("ccc", "T<br>2", "", "", "1.5", "2.5", "-23", f"<table>{plain}</table>").replace("<td>", "<TD>"),
             table_row("ddd", "", "", "", "1.5", "2.5", "unknown"),
             table_row("six", "", "", "", "1.5", "2.5"),
@@ -129,7 +132,7 @@ def test_flights_are_read_from_table_rows(spark):
         ]
     )
     flights = page_flights(pages(spark, html, None, "<p>Nothing</p>"))
-    assert tuples(flights, "flight_index", "icao24", "callsign", "origin_country", "longitude", "latitude", "altitude") == [
+    assert tuples(flights, *flights.drop("poll_id", "time_position").columns) == [
         (0, "bbb", None, "A & B", -1.25, 2.5, 10.0),
         (1, "ccc", "T2", "", 1.5, 2.5, 23.0),
         (2, "aaa", "TST1", "Testland", 105.5, 20.5, 900.0),

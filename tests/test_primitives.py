@@ -47,7 +47,8 @@ def test_sequences_equal_a_walk_through_each_key(spark, slice_rows, skewed, leng
     expected = []
     for rows in in_sequence(skewed).values():
         for index, row in enumerate(rows):
-            before, after = ([r["value"] for r in part if r["value"] is not None] for part in (rows[:index], rows[index + 1 :]))
+            before = [other["value"] for other in rows[:index] if other["value"] is not None]
+            after = [other["value"] for other in rows[index + 1 :] if other["value"] is not None]
             so_far = before + [row["value"]] * (row["value"] is not None)
             expected.append(
                 {
@@ -94,7 +95,8 @@ def test_recurrences_carry_over_slices_and_batches(spark, slice_rows, configure,
     slice_rows(length)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     # The long tail of zeros shows that nothing is cut off, however small its weight has become.
-    rows = [{"key": key, "id": n, "keep": 0.7 * (n != 150), "add": float(n % 7) * (n < 200)} for key in "ab" for n in range(900)]
+    terms = [{"id": n, "keep": 0.7 * (n != 150), "add": float(n % 7) * (n < 200)} for n in range(900)]
+    rows = [term | {"key": key} for key in "ab" for term in terms]
     sequences = Sequences.of(rows_frame(spark, rows), ["key"], ["id"])
     solved = records(solve_recurrences(sequences, ["key", "id"], level=(F.col("keep"), F.col("add"))), "key", "id")
     expected = list(accumulate(rows[:900], lambda level, row: row["keep"] * level + row["add"], initial=0))[1:]
@@ -117,9 +119,11 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     generator = random.Random(2)
     chain = generator.sample(range(-5000, 5000), 400)
-    edges = [*zip(chain, chain[1:]), *((6000, leaf) for leaf in range(6001, 6100)), (7000, 7000), (8000, 8001), (8001, 8000)]
+    star = [(6000, leaf) for leaf in range(6001, 6100)]
+    edges = [*zip(chain, chain[1:]), *star, (7000, 7000), (8000, 8001), (8001, 8000)]
     labels = records(connected_components(rows_frame(spark, [{"a": a, "b": b} for a, b in edges])))
-    found = {frozenset(row["node"] for row in rows) for rows in brute_force.group(labels, lambda row: row["component"]).values()}
+    by_component = brute_force.group(labels, lambda row: row["component"])
+    found = {frozenset(row["node"] for row in rows) for rows in by_component.values()}
     assert found == set(map(frozenset, (chain, range(6000, 6100), [7000], [8000, 8001])))
     assert len(labels) == 503
 
@@ -133,7 +137,9 @@ def test_page_rank_with_and_without_dead_ends(spark, trips):
 def test_nearby_pairs_are_complete_and_single_in_crowded_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ROWS_PER_SHARD", 10)
     generator = random.Random(3)
-    rows = [{"id": n, "poll": n % 2, "x": generator.gauss(0, 2), "y": float(generator.randrange(-6, 6))} for n in range(300)]
+    rows = [
+        {"id": n, "poll": n % 2, "x": generator.gauss(0, 2), "y": float(generator.randrange(-6, 6))} for n in range(300)
+    ]
     points = rows_frame(spark, rows)
     pairs = neighbours.nearby_pairs(points, points, "poll", {"x": 0.5, "y": 1.0})
     assert tuples(pairs.select(F.col("own.id").alias("a"), F.col("other.id").alias("b")), "a", "b") == [

@@ -119,7 +119,8 @@ def test_restarts_and_a_repeated_batch_leave_the_batch_answer(spark, tmp_path, n
 def test_silence_and_ended_incidents_are_stored_when_other_traffic_moves_the_clock(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_job, "is_local", lambda _: False)
     feed = Feed(spark, tmp_path, "flight_states")
-    silences, incidents = tracking.LostContact(f"{tmp_path}/silences"), alerts.DistressIncidents(f"{tmp_path}/incidents")
+    silences = tracking.LostContact(f"{tmp_path}/silences")
+    incidents = alerts.DistressIncidents(f"{tmp_path}/incidents")
     for wave in ([report(0, icao24="fades", squawk="7700"), report(1600)], [report(1615, squawk="7600")]):
         feed.send(silences, wave)
         feed.drain(incidents)
@@ -235,7 +236,8 @@ def test_feed_ingest_completes_both_outputs_after_one_failed(spark, tmp_path):
         (4, "api", 0),
     ]
     stored = lake_states(Lake(spark, f"{tmp_path}/lake/*").read_everything()).select("polled_at", *FEED_FIELDS)
-    assert records(stored, "polled_at") == [{"polled_at": at(second)} | CRUISING | {"callsign": "TST100"} for second in (0.5, 45)]
+    state = CRUISING | {"callsign": "TST100"}
+    assert records(stored, "polled_at") == [state | {"polled_at": at(second)} for second in (0.5, 45)]
 
 
 def test_lake_replay_picks_up_new_files_only(spark, tmp_path):
