@@ -22,6 +22,8 @@ ARRIVAL = {"flight_states": "received_at", "flight_messages": "appended_at"}
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's own files as a stream, in no particular order and without a copy."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _batch_bytes(spark))
     # A stream cannot read a single file by its name, but it can by a pattern.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -26,12 +26,12 @@ ORDERED_STREAMS = {
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
@@ -57,3 +57,8 @@ def test_a_table_larger_than_a_micro_batch_is_replayed_in_waves(spark, odd_dir,
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     # The backtest lists its pairs of limits even if none raises an alert.
     assert QUERIES[name](spark, empty_dir).toArrow().num_rows == (12 if name == "alert_threshold_backtest" else 0)
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="flight_messages"):
+        QUERIES["speed_layer_job"](spark, str(tmp_path))
