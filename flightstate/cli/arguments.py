@@ -14,17 +14,19 @@ from flightstate.settings import DEFAULT_RULE, TRIGGER_SECONDS, AlertRule, Box
 from flightstate.sinks.stores import ConnectorStore
 from flightstate.sources.topics import FolderTopic, KafkaTopic, Topic
 from flightstate.streaming import alerts, live_views, tracking
-
-LIVE_VIEWS = {
-    "density": live_views.LiveDensity,
-    "statistics": live_views.LiveStatistics,
-    "positions": live_views.LivePositions,
-    "coverage": live_views.LiveCoverage,
-    "notices": alerts.AlertNotices,
-    "incidents": alerts.DistressIncidents,
-    "alert-landings": tracking.AlertLandings,
-    "lost-contact": tracking.LostContact,
-    "crossings": tracking.AirspaceCrossings,
+from flightstate.streaming.job import StreamJob
+
+# Each view's job, from its folder and the alert rule.
+LIVE_VIEWS: dict[str, Callable[[str, AlertRule], StreamJob]] = {
+    "density": lambda folder, _: live_views.LiveDensity(folder),
+    "statistics": lambda folder, rule: live_views.LiveStatistics(folder, rule=rule),
+    "positions": lambda folder, rule: live_views.LivePositions(folder, rule.airspace),
+    "coverage": lambda folder, _: live_views.LiveCoverage(folder),
+    "notices": lambda folder, rule: alerts.AlertNotices(folder, rule=rule),
+    "incidents": lambda folder, _: alerts.DistressIncidents(folder),
+    "alert-landings": lambda folder, rule: tracking.AlertLandings(folder, rule=rule),
+    "lost-contact": lambda folder, _: tracking.LostContact(folder),
+    "crossings": lambda folder, rule: tracking.AirspaceCrossings(folder, rule.airspace),
 }
 
 
@@ -76,11 +78,13 @@ ARGUMENTS = {
     "--messages": {"required": True, "help": "Parquet folder of topic messages"},
     "--polls": {"required": True, "help": "Parquet folder of the feed's logged answers"},
     "--pages": {"required": True, "help": "Parquet folder of scraped pages"},
+    "--archive": {"required": True, "help": "Parquet folder of archived lake objects"},
     "--boxes": {"required": True, "help": "Parquet table of watched areas"},
     "--serving": {"required": True, "help": "the speed layer's folder"},
     "--model": {"required": True, "help": "folder of the landing model"},
     "--format": {"choices": ["json", "parquet"], "default": "parquet"},
     "--date": {"type": date.fromisoformat, "nargs": "+", "help": "the days to process; by default yesterday in UTC"},
+    "--only": {"type": date.fromisoformat, "nargs": "+", "metavar": "DATE", "help": "folder dates; by default all"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first day of the range"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day of the range"},
     "--through": {"type": date.fromisoformat, "help": "last day to load; by default yesterday in UTC"},

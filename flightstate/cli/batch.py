@@ -14,7 +14,7 @@ from flightstate.plans.signal_history import merge_into_history
 from flightstate.queries import catalog
 from flightstate.settings import Box
 from flightstate.sinks.stores import FolderStore
-from flightstate.sources.lake import Lake
+from flightstate.sources.lake import Lake, restore_lake
 from flightstate.streaming.messages import SpeedLayer
 
 commands = Commands()
@@ -76,6 +76,12 @@ def audit_lake(spark: SparkSession, args: Namespace) -> None:
     _deliver(archives.audit_lake(Lake(spark, args.lake).read_everything(), args.out), args)
 
 
+@commands.add("restore-lake", "--archive", "--lake-root")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Unpack the poll files of an archived lake into their folders."""
+    restore_lake(table(spark, args.archive, "lake_files"), args.lake_root)
+
+
 @commands.add("repair-history", "--lake", "--messages", "--out", "--date")
 def repair_history(spark: SparkSession, args: Namespace) -> None:
     """Merge days of the lake and of the topic into one history, which then has the signals that either got."""

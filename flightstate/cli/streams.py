@@ -30,10 +30,10 @@ def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     _run(FeedIngest(args.out, args.topic, args.lake_root), _stream(spark, args.polls, "api_polls"), args)
 
 
-@commands.add("replay-lake", "--lake", "--topic", *STREAM)
+@commands.add("replay-lake", "--lake", "--topic", "--only", *STREAM)
 def replay_lake(spark: SparkSession, args: Namespace) -> None:
     """Republish the lake's states to the topic."""
-    _run(LakeReplay(args.out, args.topic), Lake(spark, args.lake).read_stream(), args)
+    _run(LakeReplay(args.out, args.topic), Lake(spark, args.lake).read_stream(args.only), args)
 
 
 @commands.add("speed-layer", "--topic", *STREAM, *RULE, *STORE)
@@ -66,10 +66,10 @@ def store_reports(spark: SparkSession, args: Namespace) -> None:
     _run(messages.ReportHistory(args.out), args.topic.read_stream(spark), args)
 
 
-@commands.add("live", "view", "--reports", *STREAM)
+@commands.add("live", "view", "--reports", *STREAM, *RULE)
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live views current from a stream of reports."""
-    _run(LIVE_VIEWS[args.view](args.out), _stream(spark, args.reports, "flight_states"), args)
+    _run(LIVE_VIEWS[args.view](args.out, rule(args)), _stream(spark, args.reports, "flight_states"), args)
 
 
 @commands.add("box-alerts", "--reports", "--boxes", *STREAM)

@@ -1,16 +1,18 @@
 """The five-minute health check of the feed."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.cluster import has_rows
 from flightstate.functions.clock import instant, utc_date
 from flightstate.operators.health import slot_status
 from flightstate.sinks.tables import append_rows, replace_partitions
 from flightstate.sources.tables import empty_table, read_partitions, read_stored, stored_dates
 
+log = logging.getLogger(__name__)
+
 SLOTS = (
     "slot_start timestamp, polls bigint, failed_polls bigint, status string, last_good_at timestamp, age_seconds double"
 )
@@ -29,8 +31,8 @@ def read_notices(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, f"{folder}/notices", SLOTS)
 
 
-def run_health_check(polls: DataFrame, folder: str, now: datetime | None = None) -> None:
-    """Store the status of each slot, and add a notice for each unhealthy one that has none yet.
+def run_health_check(polls: DataFrame, folder: str, now: datetime | None = None) -> int:
+    """Store the status of each slot, add a notice for each unhealthy one that has none yet, and count these.
 
     The first run covers the whole request log, and later ones only its last days. With `now`, the slots
     up to that moment are reported even if nothing was logged in them.
@@ -50,5 +52,7 @@ def run_health_check(polls: DataFrame, folder: str, now: datetime | None = None)
     checked = set(stored_dates(spark, f"{slots_path}/day=*", "day")) - set(closed)
     unhealthy = read_partitions(spark, slots_path, SLOTS, "day", checked).where(F.col("status") == "unhealthy")
     unreported = unhealthy.join(read_notices(spark, folder), "slot_start", "left_anti")
-    if has_rows(unreported):
+    if new_notices := unreported.count():
         append_rows(unreported, f"{folder}/notices")
+        log.warning("every request to the feed failed in %d newly checked slots", new_notices)
+    return new_notices

@@ -40,17 +40,18 @@ class Lake:
 
     def read(self, dates: Collection[date]) -> DataFrame:
         """The JSON files in the folders of these dates. No other folder is listed."""
-        days = ",".join(day.isoformat().replace("-", "/") for day in set(dates))
-        return self._load(self._folders(f"{{{days}}}") if days else [], JSON_FILES)
+        return self._load(self._folders(_any_of(dates)) if dates else [], JSON_FILES)
 
     def read_everything(self) -> DataFrame:
         """Every file that is not empty, strays included, for inventories and audits."""
         return self._load(self._folders(""), ALL_FILES)
 
-    def read_stream(self, files_per_batch: int = 100_000) -> DataFrame:
-        """All JSON files as a stream, however old they are, and then each new one."""
+    def read_stream(self, dates: Collection[date] | None = None, files_per_batch: int = 100_000) -> DataFrame:
+        """The JSON files of these dates, or of all, as a stream: those that are there, and then each new one."""
         reader = self.spark.readStream.format("binaryFile").schema(WHOLE_FILES).options(**JSON_FILES)
-        return self._as_objects(reader.load(self.buckets, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
+        pattern = f"{self.buckets}/{_any_of(dates)}" if dates else self.buckets
+        # By default Spark would skip files that are a week older than the newest.
+        return self._as_objects(reader.load(pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
 
     def _load(self, folders: list[str], options: dict[str, str]) -> DataFrame:
         if not folders:
@@ -75,6 +76,11 @@ class Lake:
         )
 
 
+def _any_of(dates: Collection[date]) -> str:
+    """The pattern for the folders of these dates within a bucket."""
+    return "{" + ",".join(day.isoformat().replace("-", "/") for day in sorted(set(dates))) + "}"
+
+
 def restore_lake(objects: DataFrame, root: str) -> Lake:
     """Unpack the poll files of an archived lake, a table like `lake_files`, into folders under `root`."""
     put_objects(objects.where(is_poll_file()), root)

@@ -1,14 +1,17 @@
 """Stored tables that a stream of reports keeps current: density, statistics, positions and coverage."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightstate.functions import is_true
 from flightstate.functions.descent import is_alert
-from flightstate.functions.geo import grid_index, inside, is_located
+from flightstate.functions.geo import grid_index, has_coordinates, inside, is_located
 from flightstate.operators.sketches import aircraft_sketch
 from flightstate.operators.traffic import density_columns
-from flightstate.settings import VIETNAM
+from flightstate.settings import DEFAULT_RULE, VIETNAM, AlertRule, Box
 from flightstate.streaming.job import WATERMARK_DELAY, UpsertJob, first_sightings, is_timely
 
 # 2**12 registers give a standard error of 1.6 percent in 4 KB per cell.
@@ -51,9 +54,11 @@ class LiveDensity(UpsertJob):
         return super().read(spark).select(*density_columns("hour_start"))
 
 
+@dataclass(frozen=True)
 class LiveStatistics(UpsertJob):
     """The dashboard's figures for every minute, over the five before it. Reports must come in order of arrival."""
 
+    rule: AlertRule = DEFAULT_RULE
     schema = (
         "window_end timestamp, reports bigint, aircraft bigint, velocity_sum double, velocities bigint, "
         "alerts bigint, max_altitude double"
@@ -68,7 +73,7 @@ class LiveStatistics(UpsertJob):
             reports=F.lit(1),
             velocity_sum=F.col("velocity"),
             velocities=F.col("velocity").isNotNull().cast("int"),
-            alerts=is_alert().eqNullSafe(True).cast("int"),
+            alerts=is_true(is_alert(self.rule)).cast("int"),
             max_altitude=F.col("baro_altitude"),
         )
         return increments.withColumn("window_end", F.col("window.end")).drop("window")
@@ -84,17 +89,18 @@ class LiveStatistics(UpsertJob):
         return stored.select("window_end", "reports", active_aircraft, "max_altitude", "avg_velocity", "alerts")
 
 
+@dataclass(frozen=True)
 class LivePositions(UpsertJob):
     """The newest position of every aircraft. A late report never replaces a newer one."""
 
+    airspace: Box = VIETNAM
     schema = (
         "icao24 string, state_id bigint, polled_at timestamp, callsign string, longitude double, latitude double, "
         "altitude double, velocity double, true_track double, in_vietnam boolean"
     )
 
     def changes(self, source: DataFrame) -> DataFrame:
-        placed = source.where(~F.isnull("icao24") & ~F.isnull("latitude") & ~F.isnull("longitude"))
-        return placed.select(
+        return source.where(F.col("icao24").isNotNull() & has_coordinates()).select(
             "icao24",
             "state_id",
             "polled_at",
@@ -104,7 +110,7 @@ class LivePositions(UpsertJob):
             F.col("baro_altitude").alias("altitude"),
             "velocity",
             "true_track",
-            inside(VIETNAM).alias("in_vietnam"),
+            inside(self.airspace).alias("in_vietnam"),
         )
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

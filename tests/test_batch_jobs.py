@@ -15,7 +15,7 @@ from flightstate.operators.lake_checks import inventory
 from flightstate.operators.polls import pack_polls
 from flightstate.operators.serving import flag_history
 from flightstate.plans import archives, compaction, daily_batch, health_check, signal_history, summaries
-from flightstate.plans.dashboard import refresh_dashboard
+from flightstate.plans.dashboard import read_serving, refresh_dashboard, store_serving
 from flightstate.plans.ingest import IngestError, Ingestion, run_crawl_ingest
 from flightstate.plans.registry import AircraftRegistry, CallsignHistory
 from flightstate.settings import SOUTHEAST_ASIA
@@ -211,6 +211,14 @@ def test_repair_adds_what_the_lake_lacks_in_any_order(spark, tmp_path):
     ]
 
 
+def test_garbled_contact_times_are_kept_in_few_folders(spark, tmp_path):
+    times = [sign * 10**power for sign in (-1, 1) for power in range(10, 18)]
+    messages = frame(spark, "flight_messages", [message(named(last_contact=time)) for time in times])
+    signal_history.merge_into_history(layers.topic_signals(messages), str(tmp_path))
+    assert column(signal_history.read_history(spark, str(tmp_path)), "last_contact") == sorted(times)
+    assert len(list(tmp_path.glob("epoch_day=*"))) == 2
+
+
 def test_archive_keeps_what_the_topic_has_dropped_and_adds_nothing_twice(spark, tmp_path):
     for ids in ([1, 2, 2], [2, 3], [2, 3]):
         messages = frame(spark, "flight_messages", [message(named(), message_id=number) for number in ids])
@@ -255,9 +263,8 @@ def test_health_check_continues_from_its_table_and_notifies_once(spark, tmp_path
     log, folder = [answer(10), answer(310, 503), answer(2 * DAY, None)], str(tmp_path)
     health_check.run_health_check(frame(spark, "api_polls", log), folder)
     closed_day = files_under(tmp_path / "slots" / f"day={MONDAY}")
-    for _ in range(2):
-        longer_log = frame(spark, "api_polls", [*log, answer(2 * DAY + 300, 429)])
-        health_check.run_health_check(longer_log, folder, at(2 * DAY + 600))
+    longer_log = frame(spark, "api_polls", [*log, answer(2 * DAY + 300, 429)])
+    assert [health_check.run_health_check(longer_log, folder, at(2 * DAY + 600)) for _ in range(2)] == [1, 0]
     slots = records(health_check.read_slots(spark, folder), "slot_start")
     assert [row["slot_start"] for row in slots] == [at(second) for second in range(0, 2 * DAY + 601, 300)]
     assert (slots[-1]["status"], slots[-1]["last_good_at"]) == ("silent", at(10))
@@ -286,6 +293,12 @@ def test_dashboard_shows_one_moment(spark, tmp_path):
     assert all(panel.isEmpty() for panel in refresh_dashboard(serving, at(DAY), str(tmp_path)))
 
 
+def test_dashboard_looks_back_over_midnight_but_no_further(spark, tmp_path):
+    store_serving(flag_history(reports_frame(spark, [report(0), report(DAY), report(2 * DAY)])), str(tmp_path))
+    assert column(read_serving(spark, str(tmp_path), at(2 * DAY + 299)), "state_id") == [2, 3]
+    assert column(read_serving(spark, str(tmp_path), at(2 * DAY + 300)), "state_id") == [3]
+
+
 @dataclass(frozen=True)
 class BrokenTopic(FolderTopic):
     def publish(self, messages, batch):

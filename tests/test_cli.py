@@ -9,7 +9,7 @@ from flightstate.cli import COMMANDS, main
 from flightstate.plans import health_check, registry, summaries
 from flightstate.queries import catalog
 from flightstate.streaming.live_views import LivePositions
-from tests.support import arrow_table, at, column, report, tuples, vector
+from tests.support import arrow_table, at, column, lake_object, report, tuples, vector
 
 MONDAY = "2026-01-05"
 
@@ -100,6 +100,16 @@ def test_pages_fall_back_to_the_logged_answers(site):
     assert site.read("crawled").count() == 2
 
 
+def test_a_restored_lake_can_be_replayed_by_the_day(site):
+    objects = [lake_object(f"old/2026/01/0{day}/00/x.json", {"states": [vector(icao24=day)]}) for day in "456"]
+    site.land("objects", "lake_files", objects)
+    site.run(
+        "restore-lake --archive @objects --lake-root @restored",
+        f"replay-lake --lake @restored/* --only {MONDAY} 2026-01-06 --topic @two-days --out @replay-days --drain",
+    )
+    assert [json.loads(payload)["icao24"] for payload in column(site.read("two-days"), "payload")] == ["5", "6"]
+
+
 def test_daily_commands_take_only_their_days(spark, tmp_path):
     site = Deployment(spark, tmp_path)
     site.land("flight_states.parquet", "flight_states", [report(second, vertical_rate=-9.0) for second in (0, 86_400)])
