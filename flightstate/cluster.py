@@ -83,15 +83,6 @@ def as_lookup(per_group: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(per_group))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of costly parsing.
-
-    A scan that already fills the cluster is returned as it is, so large inputs are never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for several actions. Partitions lost with an executor are computed again."""

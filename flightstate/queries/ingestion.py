@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.cluster import scratch_folder, spread
+from flightstate.cluster import scratch_folder
 from flightstate.functions.feed import to_payload
 from flightstate.operators.messages import decode
 from flightstate.operators.pages import page_flights
@@ -11,7 +11,7 @@ from flightstate.plans.archives import archive_messages
 from flightstate.plans.ingest import Ingestion, run_crawl_ingest
 from flightstate.schemas import FEED_FIELDS
 from flightstate.sources.replay import stream_table
-from flightstate.sources.tables import read_reports, read_table
+from flightstate.sources.tables import read_for_parsing, read_reports, read_table
 from flightstate.sources.topics import FolderTopic
 from flightstate.streaming.ingest import FeedIngest
 
@@ -35,8 +35,8 @@ def crawler_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "crawl")
     outputs = Ingestion(spark, folder, FolderTopic(f"{folder}/topic"), f"{folder}/lake", "crawl")
-    pages, answers = read_table(spark, data_dir, "scraped_pages"), read_table(spark, data_dir, "api_polls")
-    run_crawl_ingest(spread(pages), answers, outputs)
+    pages, answers = read_for_parsing(spark, data_dir, "scraped_pages"), read_table(spark, data_dir, "api_polls")
+    run_crawl_ingest(pages, answers, outputs)
     return outputs.receipts().select("poll_id", "source", "states_stored", "messages_sent", "lake_path")
 
 
@@ -46,7 +46,7 @@ def html_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     A flight is a table row of seven or more cells with an address and two decimal coordinates other than zero. Its
     altitude is the first run of digits in its cell, so '10,500 m' gives 10.
     """
-    return page_flights(spread(read_table(spark, data_dir, "scraped_pages")))
+    return page_flights(read_for_parsing(spark, data_dir, "scraped_pages"))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.cluster import checkpoint, scratch_folder, spread
+from flightstate.cluster import checkpoint, scratch_folder
 from flightstate.functions.clock import utc_date
 from flightstate.functions.lake_paths import folder_date, is_poll_file
 from flightstate.operators import lake_checks, layers
@@ -19,17 +19,17 @@ from flightstate.plans import archives, compaction, daily_batch, signal_history,
 from flightstate.schemas import FEED_FIELDS
 from flightstate.sinks.stores import FolderStore
 from flightstate.sources.lake import Lake, restore_lake
-from flightstate.sources.tables import read_reports, read_table
+from flightstate.sources.tables import read_for_parsing, read_reports, read_table
 from flightstate.sources.topics import FolderTopic
 from flightstate.streaming.ingest import LakeReplay
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "lake_files"))
+    return read_for_parsing(spark, data_dir, "lake_files")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "flight_messages"))
+    return read_for_parsing(spark, data_dir, "flight_messages")
 
 
 def _restore(objects: DataFrame) -> Lake:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstate.cluster import scratch_folder, spread
+from flightstate.cluster import scratch_folder
 from flightstate.operators import health, quality, tracks
 from flightstate.plans.health_check import read_slots, run_health_check
 from flightstate.settings import SOUTHEAST_ASIA, Box
-from flightstate.sources.tables import read_reports, read_table
+from flightstate.sources.tables import read_for_parsing, read_reports, read_table
 
 
 def feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per slot with messages. It is 'lagging' if most took a minute or more from poll to broker, and 'garbled'
     if most have no readable time.
     """
-    return health.topic_status(spread(read_table(spark, data_dir, "flight_messages")))
+    return health.topic_status(read_for_parsing(spark, data_dir, "flight_messages"))
 
 
 def collector_yield(spark: SparkSession, data_dir: str, region: Box = SOUTHEAST_ASIA) -> DataFrame:

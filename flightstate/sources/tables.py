@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from flightstate import files
 from flightstate.schemas import TABLES
 
+# Spark makes no split of a file smaller than this.
+LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -21,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of texts that are costly to parse, with a share for every core.
+
+    Only a table that is too small to have a split per core is shuffled for this.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, table_path(data_dir, name)) < cores * LEAST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history of reports."""
     return read_table(spark, data_dir, "flight_states")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flightstate.primitives.slices import SLICE_ROWS_SETTING
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,18 @@ def data_dir(data_root) -> str:
     return str(data_root / ("odd" if (data_root / "odd").is_dir() else "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small generated tables, full of ties, nulls and values on the limits."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
+def either_dir(request) -> str:
+    """Runs a test on the sample tables and on the generated ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

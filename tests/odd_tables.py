@@ -7,9 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from flightstate.schemas import FEED_FIELDS, TABLES
-from tests.support import arrow_table, at, lake_object, message, report, vector
-
-DAY = 86_400
+from tests.support import DAY, arrow_table, at, lake_object, message, report, vector
 
 # Each list holds the limits that the jobs apply to that quantity, and values just beside them.
 STEPS = [0, 0, 15, 15, 15, 15, 45, 60, 60.000001, 120, 120.5, 300, 301, 600, 601, 900, 1200, 1800, 1800.000001, DAY]

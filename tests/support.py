@@ -15,6 +15,7 @@ from flightstate.queries import sql
 from flightstate.schemas import FEED_FIELDS, TABLES
 
 START = datetime(2026, 1, 5, tzinfo=timezone.utc)
+DAY = 86_400
 
 CRUISING = dict.fromkeys(FEED_FIELDS) | {
     "icao24": "abc123",

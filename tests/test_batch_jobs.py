@@ -24,6 +24,7 @@ from flightstate.sinks.tables import replace_partitions
 from flightstate.sources.lake import Lake, restore_lake
 from flightstate.sources.topics import FolderTopic
 from tests.support import (
+    DAY,
     assert_same_rows,
     at,
     column,
@@ -38,7 +39,6 @@ from tests.support import (
     vector,
 )
 
-DAY = 86_400
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
 
 

@@ -1,6 +1,7 @@
 """Every command, run from its arguments to its stored output."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from flightstate.cli import COMMANDS, main
 from flightstate.plans import health_check, registry, summaries
 from flightstate.queries import catalog
 from flightstate.streaming.live_views import LivePositions
-from tests.support import arrow_table, at, column, lake_object, report, tuples, vector
+from tests.support import DAY, arrow_table, at, column, lake_object, report, tuples, vector
 
 MONDAY = "2026-01-05"
 
@@ -19,6 +20,13 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
 
 
+def test_the_documentation_names_every_command_and_query():
+    root = Path(__file__).parent.parent
+    for page, names in (("README.md", COMMANDS.keys() - {"query"}), ("docs/queries.md", catalog())):
+        text = (root / page).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}" not in text] == []
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_a_command_without_its_arguments_is_refused(name, capsys):
     with pytest.raises(SystemExit, match="2"):
@@ -112,7 +120,7 @@ def test_a_restored_lake_can_be_replayed_by_the_day(site):
 
 def test_daily_commands_take_only_their_days(spark, tmp_path):
     site = Deployment(spark, tmp_path)
-    site.land("flight_states.parquet", "flight_states", [report(second, vertical_rate=-9.0) for second in (0, 86_400)])
+    site.land("flight_states.parquet", "flight_states", [report(second, vertical_rate=-9.0) for second in (0, DAY)])
     reports = "--reports @flight_states.parquet"
     site.run(
         f"write-polls {reports} --out @polls --date {MONDAY}",

@@ -13,8 +13,8 @@ from tests.support import records, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
-def reports(data_dir):
-    return records(run_sql("FROM flight_states", data_dir))
+def reports(either_dir):
+    return records(run_sql("FROM flight_states", either_dir))
 
 
 @pytest.fixture(scope="module")
@@ -29,27 +29,27 @@ def assert_estimates(result, groups, error):
         assert result[key]["aircraft_estimate"] == pytest.approx(len({row["icao24"] for row in rows}), rel=error, abs=2)
 
 
-def test_aircraft_rollup(spark, data_dir, positions):
+def test_aircraft_rollup(spark, either_dir, positions):
     starts = {"day": lambda day: day, "week": lambda day: day - timedelta(day.weekday()), "all": lambda day: None}
     groups = {}
     for grain, start in starts.items():
         groups |= group(positions, lambda row: (grain, start(row["polled_at"].date()), row["origin_country"]))
-    result = records(traffic.approx_aircraft_rollup(spark, data_dir))
+    result = records(traffic.approx_aircraft_rollup(spark, either_dir))
     assert_estimates({(row["grain"], row["period_start"], row["origin_country"]): row for row in result}, groups, 0.05)
 
 
-def test_live_coverage(spark, data_dir):
-    located = records(run_sql("WITH {{reports}} FROM located", data_dir))
+def test_live_coverage(spark, either_dir):
+    located = records(run_sql("WITH {{reports}} FROM located", either_dir))
     cells = group(located, lambda row: (math.floor(row["latitude"]), math.floor(row["longitude"])))
-    result = {(row["cell_y"], row["cell_x"]): row for row in records(streams.stream_approx_aircraft(spark, data_dir))}
+    result = {(row["cell_y"], row["cell_x"]): row for row in records(streams.stream_approx_aircraft(spark, either_dir))}
     assert_estimates(result, cells, 0.1)
     assert all(result[cell]["last_polled_at"] == max(row["polled_at"] for row in rows) for cell, rows in cells.items())
 
 
-def test_descent_quantiles(spark, data_dir, reports):
+def test_descent_quantiles(spark, either_dir, reports):
     sinking = [row for row in reports if (row["vertical_rate"] or 0) < 0 and row["baro_altitude"] is not None]
     bands = group(sinking, lambda row: math.floor(row["baro_altitude"] / 1000))
-    result = records(descents.approx_descent_quantiles(spark, data_dir), "band_km")
+    result = records(descents.approx_descent_quantiles(spark, either_dir), "band_km")
     assert [row["band_km"] for row in result] == sorted(bands)
     for row in result:
         rates = [-report["vertical_rate"] for report in bands[row["band_km"]]]
@@ -60,8 +60,8 @@ def test_descent_quantiles(spark, data_dir, reports):
             assert sum(rate <= estimate for rate in rates) / len(rates) >= percent / 100 - 0.005
 
 
-def test_heavy_addresses(spark, data_dir, positions):
-    heavy = records(traffic.approx_heavy_addresses(spark, data_dir))
+def test_heavy_addresses(spark, either_dir, positions):
+    heavy = records(traffic.approx_heavy_addresses(spark, either_dir))
     result = {(row["analysis_date"], row["icao24"]): row for row in heavy}
     for day, rows in group(positions, lambda row: row["polled_at"].date()).items():
         for icao24, own in group(rows, lambda row: row["icao24"]).items():

@@ -41,28 +41,28 @@ def test_slicing_oversized_keys_changes_nothing(spark, data_dir, slice_rows, nam
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql.statement(name), data_dir))
 
 
-def test_speed_layer_flags_every_message(spark, data_dir):
-    served = QUERIES["speed_layer_job"](spark, data_dir)
+def test_speed_layer_flags_every_message(spark, either_dir):
+    served = QUERIES["speed_layer_job"](spark, either_dir)
     assert served.where(F.isnull("processed_at")).isEmpty()
-    assert_same_rows(served.drop("processed_at"), run_sql("{{flagged_messages}}", data_dir))
+    assert_same_rows(served.drop("processed_at"), run_sql("{{flagged_messages}}", either_dir))
 
 
-def test_deduplication_keeps_each_timely_payload_once(spark, data_dir):
-    kept = QUERIES["stream_dedupe"](spark, data_dir)
-    assert_same_rows(kept.drop("message_id"), run_sql("{{distinct_timely_payloads}}", data_dir))
+def test_deduplication_keeps_each_timely_payload_once(spark, either_dir):
+    kept = QUERIES["stream_dedupe"](spark, either_dir)
+    assert_same_rows(kept.drop("message_id"), run_sql("{{distinct_timely_payloads}}", either_dir))
 
 
-def test_lake_replay_publishes_every_state_whole(spark, data_dir):
-    published = QUERIES["lake_replay"](spark, data_dir)
-    expected = run_sql(sql.statement("lake_normalize_states"), data_dir).drop_columns(["layout", "ts_source"])
+def test_lake_replay_publishes_every_state_whole(spark, either_dir):
+    published = QUERIES["lake_replay"](spark, either_dir)
+    expected = run_sql(sql.statement("lake_normalize_states"), either_dir).drop_columns(["layout", "ts_source"])
     decoded = decode(published.select("object_path", "state_index", "payload")).drop("payload", "well_formed")
     assert_same_rows(decoded, expected)
     assert_same_rows(published.drop("payload"), expected.select(published.drop("payload").columns))
 
 
-def test_state_messages_carry_their_reports_exactly(spark, data_dir):
-    reports = records(run_sql("FROM flight_states", data_dir), "state_id")
-    messages = records(QUERIES["state_messages"](spark, data_dir), "state_id")
+def test_state_messages_carry_their_reports_exactly(spark, either_dir):
+    reports = records(run_sql("FROM flight_states", either_dir), "state_id")
+    messages = records(QUERIES["state_messages"](spark, either_dir), "state_id")
     assert [json.loads(row["payload"]) for row in messages] == [
         {"timestamp": row["polled_at"].isoformat(timespec="microseconds")} | {name: row[name] for name in FEED_FIELDS}
         for row in reports

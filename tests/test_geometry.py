@@ -51,16 +51,16 @@ def expected_sites(ground, min_reports):
     ]
 
 
-def test_landing_sites_of_the_sample(spark, data_dir):
-    ground = records(run_sql("FROM flight_states WHERE on_ground AND {{on_globe}}", data_dir))
-    assert_same_rows(tracks.landing_sites(spark, data_dir), expected_sites(ground, 5))
+def test_landing_sites_against_brute_force(spark, either_dir):
+    ground = records(run_sql("FROM flight_states WHERE on_ground AND {{on_globe}}", either_dir))
+    assert_same_rows(tracks.landing_sites(spark, either_dir), expected_sites(ground, 5))
 
 
-def test_airfield_traffic_of_the_sample(spark, data_dir):
-    ground = records(run_sql("FROM flight_states WHERE on_ground AND {{on_globe}}", data_dir))
+def test_airfield_traffic_against_brute_force(spark, either_dir):
+    ground = records(run_sql("FROM flight_states WHERE on_ground AND {{on_globe}}", either_dir))
     members = ([row["state_id"] for row in rows] for rows in linked_reports(ground, 5))
     site_of = {state_id: min(ids) for ids in members for state_id in ids}
-    flagged = run_sql("FROM flight_states WHERE icao24 IS NOT NULL AND on_ground IS NOT NULL", data_dir)
+    flagged = run_sql("FROM flight_states WHERE icao24 IS NOT NULL AND on_ground IS NOT NULL", either_dir)
     moves = defaultdict(list)
     for before, row in pairwise(records(flagged, "icao24", "polled_at", "state_id")):
         follows = row["icao24"] == before["icao24"] and (row["polled_at"] - before["polled_at"]).total_seconds() <= 120
@@ -71,7 +71,7 @@ def test_airfield_traffic_of_the_sample(spark, data_dir):
     for key, rows in moves.items():
         landings = sum(row["on_ground"] for row in rows)
         expected.append((*key, len(rows) - landings, landings, len({row["icao24"] for row in rows})))
-    result = tracks.airfield_traffic(spark, data_dir)
+    result = tracks.airfield_traffic(spark, either_dir)
     assert tuples(result, *result.columns) == sorted(expected)
 
 
@@ -88,18 +88,18 @@ def test_sites_that_barely_touch_or_barely_miss(spark):
     assert_same_rows(ground_sites(reports_frame(spark, ground), min_reports=1), expected_sites(ground, 1))
 
 
-def test_corridors_of_the_sample(spark, data_dir):
-    airborne = records(run_sql("FROM flight_states WHERE NOT on_ground AND {{on_globe}}", data_dir))
+def test_corridors_against_brute_force(spark, either_dir):
+    airborne = records(run_sql("FROM flight_states WHERE NOT on_ground AND {{on_globe}}", either_dir))
     cells = Counter((math.floor(row["latitude"] * 8), math.floor(row["longitude"] * 8)) for row in airborne)
     busy = [cell for cell, count in cells.items() if count * len(cells) >= len(airborne)]
     corridors = brute_force.components(busy, lambda cell: product(*(range(index - 1, index + 2) for index in cell)))
     expected = sorted((*cell, cells[cell], *min(members), len(members)) for members in corridors for cell in members)
-    result = tracks.traffic_corridors(spark, data_dir)
+    result = tracks.traffic_corridors(spark, either_dir)
     assert tuples(result, *result.columns) == expected
 
 
-def test_hubs_of_the_sample(spark, data_dir):
-    flown = records(run_sql("WITH {{trips}} FROM trips", data_dir))
+def test_hubs_against_brute_force(spark, either_dir):
+    flown = records(run_sql("WITH {{trips}} FROM trips", either_dir))
     trips = Counter((tuple(trip["origin"]), tuple(trip["destination"])) for trip in flown)
     expected = [
         {
@@ -111,7 +111,7 @@ def test_hubs_of_the_sample(spark, data_dir):
         }
         for cell, score in brute_force.page_rank(trips, 20).items()
     ]
-    assert_same_rows(tracks.hub_rank(spark, data_dir), expected)
+    assert_same_rows(tracks.hub_rank(spark, either_dir), expected)
 
 
 def expected_points(rows):
@@ -124,10 +124,10 @@ def expected_points(rows):
     return sorted(kept)
 
 
-def test_simplified_tracks_of_the_sample(spark, data_dir, configure):
+def test_simplified_tracks_against_brute_force(spark, either_dir, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    located = records(run_sql("WITH {{reports}} FROM located", data_dir))
-    assert tuples(tracks.track_simplify(spark, data_dir), "state_id", "point_number") == expected_points(located)
+    located = records(run_sql("WITH {{reports}} FROM located", either_dir))
+    assert tuples(tracks.track_simplify(spark, either_dir), "state_id", "point_number") == expected_points(located)
 
 
 def test_tracks_too_long_for_a_task_are_simplified_alike(spark):

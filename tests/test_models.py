@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from flightstate.models import landing
 from flightstate.models.descent_anomalies import score_descents
+from flightstate.models.forecast import forecast_traffic
 from flightstate.models.phases import FEATURES, flight_phases
 from flightstate.models.route_shapes import cluster_routes
 from flightstate.models.shared_addresses import split_shared_addresses
+from flightstate.operators.traffic import positions_of
 from flightstate.queries import models
 from flightstate.sources.tables import read_reports
 from tests.brute_force import group
-from tests.support import column, records, report, reports_frame, run_sql, tuples
+from tests.support import DAY, column, records, report, reports_frame, run_sql, tuples
 
 
 def test_landing_predictor_beats_the_base_rate_on_later_days(spark, data_dir, tmp_path):
@@ -63,6 +65,19 @@ def test_forecast_beats_the_naive_ones(spark, data_root, scale):
     assert len(polled) < 100_000 or error("forecast") < error("nothing")
 
 
+def test_forecast_learns_a_steady_timetable_and_ignores_the_day_that_it_predicts(spark):
+    rows = [report(day * DAY + 3600, origin_country=None) for day in range(8) for _ in range(3)]
+    rows += [report(day * DAY + 7200, origin_country="") for day in range(8)]
+    rows += [report(0, icao24=None, origin_country="No address"), report(8 * DAY, origin_country="Too new")]
+    rows += [report(8 * DAY + 7200, origin_country="")] * 50 + [report(9 * DAY)]
+    forecast = forecast_traffic(positions_of(reports_frame(spark, rows)))
+    assert forecast.count() == 2 * 24
+    assert tuples(forecast.where("forecast > 0"), "origin_country", "hour", "actual", "previous_day", "forecast") == [
+        (None, 1, 0, 3, pytest.approx(3)),
+        ("", 2, 50, 1, pytest.approx(1)),
+    ]
+
+
 def test_flight_phases_are_compact_and_stable(spark, data_dir):
     rows = records(run_sql("FROM flight_states WHERE NOT on_ground", data_dir), "state_id")
     rows = [row for row in rows if None not in (row[name] for name in FEATURES)]

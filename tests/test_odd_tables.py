@@ -7,7 +7,7 @@ import pytest
 from flightstate.queries import catalog, sql
 from flightstate.sources.replay import BATCH_BYTES_SETTING, stream_in_order
 from flightstate.sources.tables import table_path
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = catalog()
@@ -25,11 +25,6 @@ ORDERED_STREAMS = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
-
-
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
