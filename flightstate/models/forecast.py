@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
@@ -12,6 +12,10 @@ from flightstate.functions.clock import EPOCH, utc_date, utc_hour
 # A weekday's own traffic level is weighed against this many days of average traffic.
 WEEKDAY_PRIOR_DAYS = 2
 
+# An hour with more than this many times the traffic of a busy one, at this quantile, is a flood of repeats.
+FLOOD_FACTOR = 2
+BUSY_QUANTILE = 0.9
+
 
 def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) -> DataFrame:
     """Forecast each hour of a date from the days before it, next to the actual count and the previous day's.
@@ -23,12 +27,14 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
         positions.groupBy("origin_country", utc_date("polled_at").alias("day"), utc_hour("polled_at").alias("hour"))
         .agg(F.sum("positions").alias("load"))
     )
-    day, load = F.col("day"), F.col("load")
+    day, load, usual = F.col("day"), F.col("load"), F.col("usual_load")
     if forecast_date is None:
         forecast_date = (counts.agg(F.max(day)).first()[0] or EPOCH.date()) - timedelta(days=1)
-    days, daily_mean, weekday_factor = _traffic_level(counts.where(day < forecast_date), forecast_date)
+    is_training = day < forecast_date
+    counts = counts.withColumn("usual_load", _without_floods(counts.where(is_training)))
+    days, daily_mean, weekday_factor = _traffic_level(counts.where(is_training), forecast_date)
 
-    def total(condition, value=load):
+    def total(condition: Column, value: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, value)))
 
     every_hour = counts.select("origin_country").distinct().withColumn("hour", F.explode(F.lit(list(range(24)))))
@@ -36,10 +42,10 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
         counts.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("origin_country", "hour")
         .agg(
-            total(day == forecast_date).alias("actual"),
-            total(day == forecast_date - timedelta(days=1)).alias("previous_day"),
-            (total(day < forecast_date) / days).alias("own"),
-            (total(day < forecast_date, F.pow(load, 2)) / days).alias("mean_square"),
+            total(day == forecast_date, load).alias("actual"),
+            total(day == forecast_date - timedelta(days=1), load).alias("previous_day"),
+            (total(is_training, usual) / days).alias("own"),
+            (total(is_training, usual * usual) / days).alias("mean_square"),
         )
     )
     country, own, pooled = Window.partitionBy("origin_country"), F.col("own"), F.col("pooled")
@@ -61,10 +67,18 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
     )
 
 
+def _without_floods(training: DataFrame) -> Column:
+    """A count's `load`, scaled down if its hour was flooded, so that one such hour cannot shape the forecast."""
+    hourly = training.groupBy("day", "hour").agg(F.sum("load").alias("load"))
+    busy_load = hourly.agg(F.percentile_approx("load", BUSY_QUANTILE)).first()[0] or 0
+    hour_load = F.sum("load").over(Window.partitionBy("day", "hour"))
+    return F.col("load") * F.least(F.lit(1.0), FLOOD_FACTOR * busy_load / hour_load)
+
+
 def _traffic_level(counts: DataFrame, forecast_date: date) -> tuple[int, float, float]:
     """The number of days with traffic, their mean traffic, and how the forecast date's weekday compares to it."""
     same_weekday = F.weekday("day") == forecast_date.weekday()
-    daily = counts.groupBy("day").agg(F.sum("load").alias("load"))
+    daily = counts.groupBy("day").agg(F.sum("usual_load").alias("load"))
     days, mean, alike, alike_load = daily.agg(
         F.count("*"), F.avg("load"), F.count_if(same_weekday), F.sum(F.when(same_weekday, F.col("load")).otherwise(0))
     ).first()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 FEATURES = ("baro_altitude", "velocity", "vertical_rate")
 
-# A start that spends its centres on spikes explains little of the variance. Such a fit is tried again.
+# A start can leave a phase empty, or spend its centres on spikes and explain little variance. It is then repeated.
 GOOD_FIT = 2 / 3
 STARTS = 4
 
@@ -25,8 +25,9 @@ def flight_phases(reports: DataFrame, phases: int = 5) -> DataFrame:
     for seed in range(STARTS):
         model = KMeans(k=phases, predictionCol="phase", maxIter=50, tol=0.02, seed=seed).fit(points)
         explained = 1 - model.summary.trainingCost / (len(varying) * count)
-        fits.append((explained, model))
-        if explained >= GOOD_FIT:
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        fits.append(((filled, explained), model))
+        if filled == phases and explained >= GOOD_FIT:
             break
     _, best = max(fits, key=lambda fit: fit[0])
     return best.transform(points).select("state_id", "phase")

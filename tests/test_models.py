@@ -78,6 +78,11 @@ def test_forecast_learns_a_steady_timetable_and_ignores_the_day_that_it_predicts
     ]
 
 
+def test_a_flood_of_repeats_hardly_moves_the_forecast(spark):
+    rows = [report(hour * 3600) for hour in range(10 * 24)] + [report(DAY)] * 2000
+    assert max(column(forecast_traffic(positions_of(reports_frame(spark, rows))), "forecast")) < 1.2
+
+
 def test_flight_phases_are_compact_and_stable(spark, data_dir):
     rows = records(run_sql("FROM flight_states WHERE NOT on_ground", data_dir), "state_id")
     rows = [row for row in rows if None not in (row[name] for name in FEATURES)]
