@@ -1,6 +1,6 @@
 """Losses of separation between airborne aircraft."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
@@ -8,7 +8,9 @@ from flightstate.functions.geo import AXES, cartesian, distance_m, is_located
 from flightstate.primitives.neighbours import BLOCK, nearby_pairs
 
 FIVE_NAUTICAL_MILES_M = 9260.0
-POINT = ("polled_at", "icao24", "latitude", "longitude", "baro_altitude")
+
+# A place in the sky at one poll.
+SPOT = ("polled_at", "latitude", "longitude", "baro_altitude")
 
 
 def separation_losses(
@@ -19,29 +21,43 @@ def separation_losses(
 ) -> DataFrame:
     """Each airborne report that has other aircraft too close in the same poll: how many, and the nearest.
 
-    Copies of a report are searched as one point, and only among points in the same part of the sky.
+    The search runs once per spot, however many reports or aircraft claim to be there, and only in that part of
+    the sky. A report's own aircraft is always among those close to its spot, and is taken out afterwards.
     """
     airborne = reports.where(is_located() & ~F.col("on_ground") & (F.col("baro_altitude") > min_altitude))
-    points = checkpoint(airborne.groupBy(*POINT).agg(F.min("state_id").alias("state_id"))).withColumns(cartesian())
-    reach = dict.fromkeys(AXES, horizontal_m) | {"baro_altitude": vertical_m}
-    own, other = F.col("own"), F.col("other")
-    distance = distance_m(own["latitude"], own["longitude"], other["latitude"], other["longitude"])
-    candidate = F.struct(distance.alias("distance_m"), other["state_id"].alias("id"), other["icao24"].alias("icao24"))
-    crowded_points = (
-        nearby_pairs(points, points, "polled_at", reach)
-        .where(own["icao24"] != other["icao24"])
-        .where((F.abs(own["baro_altitude"] - other["baro_altitude"]) < vertical_m) & (distance < horizontal_m))
-        .groupBy(*BLOCK, *(own[name].alias(name) for name in POINT), other["icao24"].alias("neighbour"))
-        .agg(F.min(candidate).alias("nearest"))
-        .groupBy(*BLOCK, *POINT)
-        .agg(F.count("*").alias("close_aircraft"), F.min("nearest").alias("nearest"))
-    )
-    return airborne.join(crowded_points.drop(*BLOCK), list(POINT)).select(
+    nearest = F.when(F.col("first.icao24") == F.col("icao24"), F.col("second")).otherwise(F.col("first"))
+    return airborne.join(_crowded_spots(airborne, horizontal_m, vertical_m), list(SPOT)).select(
         "state_id",
         "icao24",
         "polled_at",
-        "close_aircraft",
-        F.col("nearest.id").alias("nearest_state_id"),
-        F.col("nearest.icao24").alias("nearest_icao24"),
-        "nearest.distance_m",
+        (F.col("aircraft") - 1).alias("close_aircraft"),
+        nearest["state_id"].alias("nearest_state_id"),
+        nearest["icao24"].alias("nearest_icao24"),
+        nearest["distance_m"].alias("distance_m"),
+    )
+
+
+def _crowded_spots(airborne: DataFrame, horizontal_m: float, vertical_m: float) -> DataFrame:
+    """The spots that two or more `aircraft` are close to, with the nearest reports of the `first` and the `second`."""
+    points = checkpoint(airborne.groupBy(*SPOT, "icao24").agg(F.min("state_id").alias("state_id")))
+    spots = checkpoint(points.select(*SPOT).distinct())
+    reach = dict.fromkeys(AXES, horizontal_m) | {"baro_altitude": vertical_m}
+    spot, point = F.col("own"), F.col("other")
+    distance = distance_m(spot["latitude"], spot["longitude"], point["latitude"], point["longitude"])
+    report = F.struct(distance.alias("distance_m"), "other.state_id", "other.icao24")
+    close_aircraft = (
+        nearby_pairs(spots.withColumns(cartesian()), points.withColumns(cartesian()), "polled_at", reach)
+        .where((F.abs(spot["baro_altitude"] - point["baro_altitude"]) < vertical_m) & (distance < horizontal_m))
+        .groupBy(*BLOCK, *(spot[name].alias(name) for name in SPOT), point["icao24"])
+        .agg(F.min(report).alias("report"))
+    )
+    same_spot = Window.partitionBy(*BLOCK, *SPOT)
+    nearest_first = same_spot.orderBy("report")
+    ranked = close_aircraft.select(
+        *SPOT,
+        F.row_number().over(nearest_first).alias("rank"),
+        F.col("report").alias("first"),
+        F.lead("report").over(nearest_first).alias("second"),
+        F.count("*").over(same_spot).alias("aircraft"),
     )
+    return ranked.where((F.col("rank") == 1) & (F.col("aircraft") > 1)).drop("rank")

@@ -163,7 +163,8 @@ def test_encounters_at_the_seams_of_the_map(spark, centre):
         )
         for _ in range(120)
     ]
-    rows = numbered(rows + rows[:20])
+    on_the_same_spots = [row | {"icao24": address} for row in rows[10:30] for address in "ayz"]
+    rows = numbered(on_the_same_spots + rows + rows[:20])
     airborne, expected = [row for row in rows if row["baro_altitude"] > 500], []
     for own in airborne:
         close = [
