@@ -26,6 +26,43 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# Two results stated independently in DuckDB's SQL, by brute force, for the tests to compare.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+),
+links AS MATERIALIZED (
+    SELECT own.vec_id, other.vec_id AS other_id
+    FROM usable own
+    JOIN usable other ON own.vec_id <> other.vec_id AND len(own.vector) = len(other.vector)
+    WHERE try(list_cosine_similarity(own.vector, other.vector)) >= 0.9
+),
+reach(vec_id, reached_id) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reach.vec_id, other_id FROM reach JOIN links ON reached_id = links.vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+    min(reached_id) AS component_id, min(reached_id) = vec_id AS kept
+FROM reach
+GROUP BY vec_id
+"""
+ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+        min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, bit, 5))::INTEGER + 1] FOR bit IN range(1, 160, 5)], ''
+    ) AS payload_digest,
+    if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to, 'ok' AS status
+FROM payloads
+"""
+
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: how many others have a cosine of 0.9 or more with it, its group, and whether it is the one kept."""

@@ -134,6 +134,9 @@ class _Writer(Random):
             lambda: first + second.title() + self.word().title() + self.choice(("", "", "2", "64", "()")),
             lambda: self.choice("_-./").join([first, second, self.choice((self.word(), "v2", "2024"))]),
             lambda: self.characters(ascii_uppercase, 1, 4) + self.choice(("", "-")) + self.characters(digits, 1, 9),
+            lambda: self.characters(ascii_lowercase, 0, 2) + first[:8].title() + self.characters(digits, 1, 4),
+            lambda: self.choice("_-").join(first[:n] + self.characters(digits, 1, 3) for n in self.choices(range(4), k=2)),
+            lambda: self.characters(ALPHANUMERIC, 2, 6),
         )
         return self.choice(makers)()
 
@@ -144,4 +147,4 @@ class _Writer(Random):
             self.choice(ASSIGNMENTS + MENTIONS).format(name, self.choice((self.look_alike, self.word))()),
             self.choice(ASSIGNMENTS).format(self.choice(SECRET_NAMES), self.choice(PLACEHOLDERS)),
         )
-        return self.choices(lines, (5, 4, 1))[0]
+        return self.choices(lines, (6, 4, 1))[0]
