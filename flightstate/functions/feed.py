@@ -15,11 +15,20 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
+STRING_MARK = "~"
+# A quote that opens what could pass for a number, a list, a truth value or a marked string. No closing one fits.
+LOOK_ALIKE = rf'"(?<!\\")(?= *+\[| *+[-+.0-9][-+.0-9eE]*+"|true"|false"|[\\{STRING_MARK}])'
+
+
+def mark_strings(json_text: Column) -> Column:
+    """JSON whose strings can be told from other values after all have been read as text, without their quotes."""
+    return F.regexp_replace(json_text, LOOK_ALIKE, f'"{STRING_MARK}')
+
 
 def typed(text: Column, kind: str) -> Column:
-    """The text of a JSON value as a value of a feed type; null if it is something else, such as a word."""
+    """A value of `mark_strings` as one of a feed type; null if it is something else, like a word or quoted digits."""
     if kind == "string":
-        return text
+        return F.substr(text, text.startswith(STRING_MARK).cast("int") + 1)
     if kind == "boolean":
         return F.when(text.isin("true", "false"), text == "true")
     if kind.startswith("array"):

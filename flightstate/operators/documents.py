@@ -3,6 +3,7 @@
 A document lists its states as *vectors*, which are arrays in feed order, or as *named* objects.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from flightstate.functions import once
 from flightstate.functions.clock import parse_iso
-from flightstate.functions.feed import STRICT_JSON, epoch_time, is_full_vector, typed, vector_value
+from flightstate.functions.feed import STRICT_JSON, epoch_time, is_full_vector, mark_strings, typed, vector_value
 from flightstate.functions.lake_paths import folder_date, folder_time, is_poll_file
 from flightstate.schemas import FEED_FIELDS, ddl
 
-END_MARK = "_end_of_text"
+# No text can know this name in advance, so none can bring its own end mark.
+END_MARK = f"_end_{uuid.uuid4().hex[:12]}"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -22,7 +25,10 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
 
     `from_json` alone cannot tell broken text from `{}`, and ignores whatever follows the first value.
     So the text is parsed as the first of two array elements, and counts only if the second is reached.
+    Of a repeated key the last value counts. For the variant type the session is set to allow that.
     """
+    if "variant" in schema:
+        rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, True)
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
     parsed = F.from_json(framed, f"array<struct<{schema}, {END_MARK} boolean>>", STRICT_JSON)
     is_whole = (F.size(name) == 2) & F.get(name, 1)[END_MARK]
@@ -32,8 +38,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> D
 def parse_documents(rows: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> DataFrame:
     """Parse each row's `body`. Adds `readable`, `document_time` and `elements`.
 
-    There is one element per entry of `states`. It holds the entry's values as text, in `vector` or in
-    `named`; both are null if the entry is neither array nor object. Of an object only `fields` are read.
+    There is one element per entry of `states`. It holds the entry's values as text for `typed`, in `vector` or
+    in `named`; both are null if the entry is neither array nor object. Of an object only `fields` are read.
 
     Nearly every document has a single layout, and is parsed in one pass with that layout's schema. Only
     those that do not fit take the slower way through the variant type, which allows any mixture.
@@ -43,7 +49,7 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> Dat
     named_list = f"array<struct<{ddl(dict.fromkeys(['timestamp', *fields], 'string'))}>>"
 
     def attempt(frame: DataFrame, name: str, applies: Column, states_type: str) -> DataFrame:
-        return with_json_object(frame, name, F.when(applies, body), f"time string, states {states_type}")
+        return with_json_object(frame, name, F.when(applies, mark_strings(body)), f"time string, states {states_type}")
 
     def states(name: str, states_type: str) -> Column:
         return F.coalesce(f"{name}.states", F.try_variant_get("_mixed.states", "$", states_type), F.array())
@@ -88,7 +94,8 @@ def flatten(documents: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> DataFr
     """
     element = F.col("element")
     exploded = documents.select("*", F.posexplode_outer("elements").alias("state_index", "element"))
-    return exploded.withColumn("own_time", once(parse_iso("element.named.timestamp"))).select(
+    own_time = parse_iso(typed(element["named"]["timestamp"], "string"))
+    return exploded.withColumn("own_time", once(own_time)).select(
         "object_path",
         "folder_date",
         "readable",

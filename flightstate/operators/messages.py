@@ -1,6 +1,6 @@
 """Decode and validate topic messages. Each function works on a batch and on a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.functions import once
@@ -22,11 +22,16 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     # A bad element makes the parser lose its place in the object, so lists are taken as text at first.
     lists = {name: "string" for name, kind in kinds.items() if kind.startswith("array")}
     state = F.col("_state")
+
+    def as_list(name: str) -> Column:
+        is_quoted = F.col("payload").rlike(rf'"{name}"\s*:\s*"')
+        return typed(F.when(state[name].isNotNull() & ~is_quoted, state[name]), kinds[name])
+
     return (
         with_json_object(messages, "_state", F.col("payload"), ddl({"timestamp": "string", **kinds, **lists}))
         .withColumn("well_formed", state.isNotNull())
         .withColumn("timestamp", once(parse_iso(state["timestamp"])))
-        .withColumns({name: typed(state[name], kinds[name]) if name in lists else state[name] for name in kinds})
+        .withColumns({name: as_list(name) if name in lists else state[name] for name in kinds})
         .drop("_state")
     )
 

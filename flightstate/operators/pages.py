@@ -1,7 +1,6 @@
 """Extract flights from the tables of scraped traffic pages."""
 
-from collections import Counter
-from html.parser import HTMLParser
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -11,55 +10,78 @@ from flightstate.functions import once
 from flightstate.functions.clock import slot
 from flightstate.functions.feed import to_vector
 from flightstate.functions.text import clean_callsign, strip
+from flightstate.primitives.markup import tags_and_text
 
 # The cells of a flight's table row, and the numbers that are read from them.
 CELLS = ("icao24", "callsign", "origin_country", "speed", "longitude", "latitude", "altitude")
-COORDINATE = r"-?\d+\.\d+"
+COORDINATE = r"-?(?<!\d)\d++\.\d+"
 ALTITUDE = r"\d+"
 
-
-class _TableRows(HTMLParser):
-    """Collects the text of the first cells of every table row. Nested tables are beyond a regular expression."""
-
-    def __init__(self):
-        super().__init__()
-        self.rows: list[list[list[str]]] = []
-        self._open: list[tuple[str, list]] = []
-        self._depth = Counter()
-
-    def handle_starttag(self, tag, attrs):
-        content = []
-        if tag == "tr":
-            self.rows.append(content)
-        elif tag == "td":
-            for row in self._enclosing("tr"):
-                if len(row) < len(CELLS):
-                    row.append(content)
-        self._open.append((tag, content))
-        self._depth[tag] += 1
-
-    def handle_endtag(self, tag):
-        remaining = self._depth[tag] - 1
-        while self._depth[tag] > max(remaining, 0):
-            self._depth[self._open.pop()[0]] -= 1
-
-    def handle_data(self, data):
-        if self._depth["td"] and not (self._depth["script"] or self._depth["style"]):
-            for cell in self._enclosing("td"):
-                cell.append(data)
-
-    def _enclosing(self, tag):
-        return [content for name, content in self._open if name == tag]
+ROW_BREAKS = ("tr", "thead", "tbody", "tfoot")
+
+
+@dataclass
+class _Cell:
+    """A stretch of a page's pieces of text. One that is never closed runs to the end."""
+
+    start: int
+    end: int | None = None
+
+
+@dataclass
+class _Table:
+    has_open_row: bool = False
+    open_cell: _Cell | None = None
+
+
+class _TableRows:
+    """Finds the first cells of every table row, those of nested tables included.
+
+    As in a browser, a cell or row without an end tag ends where the next of its own table begins.
+    """
+
+    def __init__(self, html: str):
+        self._texts: list[str] = []
+        self._rows: list[list[_Cell]] = []
+        self._open_rows: list[list[_Cell]] = []
+        self._tables = [_Table()]
+        for name, is_end, _, text in tags_and_text(html):
+            self._follow(name, is_end)
+            if text:
+                self._texts.append(text)
+
+    def full_rows(self) -> list[list[str]]:
+        """The cells' texts, for the rows that have enough cells."""
+        full = (row for row in self._rows if len(row) == len(CELLS))
+        return [["".join(self._texts[cell.start : cell.end]) for cell in row] for row in full]
+
+    def _follow(self, name: str, is_end: bool) -> None:
+        table, ends_row = self._tables[-1], name in ROW_BREAKS or (name == "table" and is_end)
+        if table.open_cell and (ends_row or name in ("td", "th")):
+            table.open_cell.end, table.open_cell = len(self._texts), None
+        if table.has_open_row and ends_row:
+            table.has_open_row = False
+            self._open_rows.pop()
+        if is_end:
+            if name == "table" and len(self._tables) > 1:
+                self._tables.pop()
+        elif name == "table":
+            self._tables.append(_Table())
+        elif name == "tr":
+            table.has_open_row = True
+            self._rows.append([])
+            self._open_rows.append(self._rows[-1])
+        elif name == "td":
+            table.open_cell = _Cell(len(self._texts))
+            # An outer row has all cells of an inner one, so the first full row ends the search.
+            for row in reversed(self._open_rows):
+                if len(row) == len(CELLS):
+                    break
+                row.append(table.open_cell)
 
 
 def _table_rows(pages: pd.Series) -> pd.Series:
-    def full_rows(html: str) -> list[list[str]]:
-        parser = _TableRows()
-        parser.feed(html)
-        parser.close()
-        return [["".join(cell) for cell in row] for row in parser.rows if len(row) == len(CELLS)]
-
-    return pages.fillna("").map(full_rows)
+    return pages.fillna("").map(lambda html: _TableRows(html).full_rows())
 
 
 def _flight(cells: Column) -> Column:

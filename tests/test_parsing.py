@@ -47,6 +47,24 @@ def test_a_wrong_value_costs_only_its_field(spark):
     assert records(decode(messages).select(*FEED_FIELDS)) == [expected]
 
 
+def test_quoted_values_are_text_in_both_layers(spark):
+    quoted = {"latitude": "20.5", "time_position": " 7", "on_ground": "true", "sensors": "[1]"}
+    texts = {"icao24": "~00a1", "callsign": 'a\\"1', "origin_country": "Đảo", "squawk": "true"}
+    values, expected = quoted | texts, CRUISING | dict.fromkeys(quoted) | texts
+    layouts = [vector(**values)], [named(**values)], [vector(**values), named(**values)]
+    objects = lake(spark, *({"states": states} for states in layouts))
+    assert records(lake_states(objects).select(*FEED_FIELDS)) == [expected] * 4
+    messages = frame(spark, "flight_messages", [message(named(**values))])
+    assert records(decode(messages).select(*FEED_FIELDS)) == [expected]
+
+
+def test_a_repeated_key_costs_no_file(spark):
+    objects = lake(spark, f'{{"states": [{json.dumps(vector())}, {{"icao24": 1, "icao24": "last"}}]}}')
+    assert column(lake_states(objects), "icao24") == ["abc123", "last"]
+    kinds = lake_checks.value_kinds(objects).where("layout = 'named'")
+    assert tuples(kinds, "field", "json_kind") == [("icao24", "string")]
+
+
 def test_time_comes_from_the_state_then_the_document_then_the_folder(spark):
     objects = lake(
         spark,
@@ -97,6 +115,7 @@ def test_each_bad_message_gets_its_first_reason(spark):
         (f"{good},{good}", "malformed"),
         (f"[{good}]", "malformed"),
         ("null", "malformed"),
+        (good + ',{"_end_of_text":true}] junk', "malformed"),
         ("{}", "no_address"),
         (named(icao24="", timestamp=None), "no_address"),
         (named(timestamp=1767571200), "bad_time"),
@@ -140,6 +159,20 @@ def test_flights_are_read_from_table_rows(spark):
     ]
 
 
+def test_a_bad_construct_costs_no_other_row(spark):
+    good = table_row("aaa", "", "", "", "1.5", "2.5", "3")
+    bad = ["<tr><td><![ x</td></tr>", "<![foo[x]]>", f"&#{'9' * 9000};", table_row("b", *["9" * 100_000] * 6)]
+    flights = page_flights(pages(spark, *(good + construct + good for construct in bad)))
+    assert tuples(flights, "poll_id", "icao24") == [(poll_id, "aaa") for poll_id in (1, 1, 2, 2, 3, 3, 4, 4)]
+
+
+def test_cells_and_rows_end_without_their_end_tags(spark):
+    html = "".join(f"<tr><td>a{n}<br><td><b>TST<td><th>no cell<td><td>1.5<td>2.5<td>{n}" for n in range(20_000))
+    flights = page_flights(pages(spark, html))
+    expected = [(n, f"a{n}", "TST", "") for n in range(20_000)]
+    assert tuples(flights, "altitude", "icao24", "callsign", "origin_country") == expected
+
+
 def test_a_page_becomes_a_feed_document(spark):
     (body,) = column(page_documents(pages(spark, table_row("aaa", "", "Đảo", "", "105.5", "20.5", "900"))), "body")
     second = int(START.timestamp())
