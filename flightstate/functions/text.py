@@ -46,6 +46,11 @@ def standard_callsign(callsign: ColumnOrName = "callsign") -> Column:
     return F.when(trimmed.rlike(r"^[A-Z0-9]+\z"), trimmed).otherwise(cleaned)
 
 
+def flight_callsign(callsign: ColumnOrName = "callsign") -> Column:
+    """The standard callsign as part of a flight's key: empty for the flights that send none."""
+    return F.coalesce(standard_callsign(callsign), F.lit(""))
+
+
 def airline(callsign: ColumnOrName = "callsign") -> Column:
     """The three letters that open a callsign, in upper case; null if it opens otherwise."""
     code = F.substring(F.ltrim(callsign), 1, 3)

@@ -10,9 +10,8 @@ from flightstate.operators.descents import DESCENT_GAP_SECONDS
 from flightstate.primitives.bursts import session_bursts
 from flightstate.settings import DISTRESS_SQUAWKS
 
-# Level flight jitters by less than this many m/s, and fewer reports than this say nothing about a descent.
+# Level flight jitters by less than this many m/s.
 MIN_RATE = 1.0
-MIN_REPORTS = 3
 
 FEATURES = ("rate", "gradient", "unsteadiness", "altitude")
 
@@ -27,7 +26,8 @@ VARIANCE_FLOOR = 0.01
 def whole_descents(reports: DataFrame) -> DataFrame:
     """One row per stretch in which a flight keeps sinking. Callsigns tell flights under one address apart.
 
-    The steepest report is left out of the mean and the spread, so that a lone spike is no emergency.
+    The steepest report is left out of the mean and the spread, so that a lone spike is no emergency. A descent of
+    one report has only that report's rate, and it takes three to have a spread.
     """
     rate, flight = -F.col("vertical_rate"), ["icao24", "callsign"]
     sinking = reports.where(F.col("icao24").isNotNull() & ~F.col("on_ground") & (F.col("vertical_rate") < -MIN_RATE))
@@ -53,16 +53,16 @@ def whole_descents(reports: DataFrame) -> DataFrame:
         *(combine(name).alias(name) for name, (combine, _) in parts.items()),
     )
     others, steepest = F.col("reports") - 1, F.col("max_rate")
-    mean = (F.col("rate_sum") - steepest) / others
+    mean = F.when(others > 0, (F.col("rate_sum") - steepest) / others).otherwise(steepest)
     variance = (F.col("rate_squares") - steepest * steepest) / others - mean * mean
-    return descents.where(F.col("reports") >= MIN_REPORTS).select(
+    return descents.select(
         "descent_id",
         *flight,
         "started_at",
         "ended_at",
         "reports",
         mean.alias("mean_rate"),
-        F.sqrt(F.greatest(variance, F.lit(0))).alias("rate_spread"),
+        F.when(others > 1, F.sqrt(F.greatest(variance, F.lit(0)))).alias("rate_spread"),
         F.try_divide("velocity_sum", "velocity_count").alias("mean_velocity"),
         F.try_divide("baro_altitude_sum", "baro_altitude_count").alias("mean_altitude"),
         "distress_code",

@@ -12,9 +12,8 @@ from flightstate.functions.clock import EPOCH, utc_date, utc_hour
 # A weekday's own traffic level is weighed against this many days of average traffic.
 WEEKDAY_PRIOR_DAYS = 2
 
-# An hour with more than this many times the traffic of a busy one, at this quantile, is a flood of repeats.
-FLOOD_FACTOR = 2
-BUSY_QUANTILE = 0.9
+# With fewer days than this, an exceptional day cannot be told from a usual one.
+LEAST_DAYS_TO_COMPARE = 3
 
 
 def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
     if forecast_date is None:
         forecast_date = (counts.agg(F.max(day)).first()[0] or EPOCH.date()) - timedelta(days=1)
     is_training = day < forecast_date
-    counts = counts.withColumn("usual_load", _without_floods(counts.where(is_training)))
+    counts = _with_usual_load(counts, is_training)
     days, daily_mean, weekday_factor = _traffic_level(counts.where(is_training), forecast_date)
 
     def total(condition: Column, value: Column) -> Column:
@@ -44,6 +43,7 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
         .agg(
             total(day == forecast_date, load).alias("actual"),
             total(day == forecast_date - timedelta(days=1), load).alias("previous_day"),
+            total(is_training, load).alias("trained_on"),
             (total(is_training, usual) / days).alias("own"),
             (total(is_training, usual * usual) / days).alias("mean_square"),
         )
@@ -53,8 +53,8 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
     trust = clamp(1 - F.try_divide(noise, F.sum(F.pow(own - pooled, 2)).over(country)), 0.0, 1.0)
     return (
         hours.withColumn("hour_share", F.sum(own).over(Window.partitionBy("hour")) / daily_mean)
-        .withColumn("level", F.sum(own).over(country))
-        .where(F.col("level") > 0)
+        .withColumns({"level": F.sum(own).over(country), "trained_on": F.sum("trained_on").over(country)})
+        .where(F.col("trained_on") > 0)
         .withColumn("pooled", F.col("level") * F.col("hour_share"))
         .select(
             "origin_country",
@@ -67,12 +67,19 @@ def forecast_traffic(positions: DataFrame, forecast_date: date | None = None) ->
     )
 
 
-def _without_floods(training: DataFrame) -> Column:
-    """A count's `load`, scaled down if its hour was flooded, so that one such hour cannot shape the forecast."""
-    hourly = training.groupBy("day", "hour").agg(F.sum("load").alias("load"))
-    busy_load = hourly.agg(F.percentile_approx("load", BUSY_QUANTILE)).first()[0] or 0
-    hour_load = F.sum("load").over(Window.partitionBy("day", "hour"))
-    return F.col("load") * F.least(F.lit(1.0), FLOOD_FACTOR * busy_load / hour_load)
+def _with_usual_load(counts: DataFrame, is_training: Column) -> DataFrame:
+    """Add each count's `usual_load`, winsorized across days: in each hour, the busiest day counts like the next.
+
+    A peak that recurs is thus kept whole, however high, whereas a flood on a single day cannot shape the forecast.
+    """
+    training = counts.where(is_training)
+    if training.select("day").distinct().count() < LEAST_DAYS_TO_COMPARE:
+        return counts.withColumn("usual_load", F.col("load").cast("double"))
+    busiest_first = Window.partitionBy("hour").orderBy(F.desc("total"), "day")
+    runner_up = F.lead("total", default=0).over(busiest_first)
+    weight = F.when(F.row_number().over(busiest_first) == 1, runner_up / F.col("total")).otherwise(1.0)
+    weights = training.groupBy("day", "hour").agg(F.sum("load").alias("total")).withColumn("weight", weight)
+    return counts.join(weights, ["day", "hour"], "left").withColumn("usual_load", F.col("load") * F.col("weight"))
 
 
 def _traffic_level(counts: DataFrame, forecast_date: date) -> tuple[int, float, float]:
@@ -82,6 +89,6 @@ def _traffic_level(counts: DataFrame, forecast_date: date) -> tuple[int, float,
     days, mean, alike, alike_load = daily.agg(
         F.count("*"), F.avg("load"), F.count_if(same_weekday), F.sum(F.when(same_weekday, F.col("load")).otherwise(0))
     ).first()
-    if not days:
+    if not mean:
         return 1, 1.0, 1.0
     return days, mean, (alike_load / mean + WEEKDAY_PRIOR_DAYS) / (alike + WEEKDAY_PRIOR_DAYS)

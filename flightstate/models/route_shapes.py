@@ -7,25 +7,25 @@ Only outlines are compared with each other, and geography bounds their number, h
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import as_lookup, checkpoint
-from flightstate.functions import clamp
-from flightstate.functions.clock import MINUTE, seconds_between
+from flightstate.functions import clamp, is_true
+from flightstate.functions.clock import seconds_between, slot
 from flightstate.functions.geo import AXES, cartesian, is_located
-from flightstate.functions.text import standard_callsign
+from flightstate.functions.text import flight_callsign
 from flightstate.operators.tracks import is_reachable
-from flightstate.primitives.bursts import bursts
 from flightstate.primitives.graphs import connected_components
 from flightstate.primitives.neighbours import BLOCK, nearby_pairs
+from flightstate.primitives.sequences import Sequences
 from flightstate.settings import LEG_GAP_SECONDS
 
 FLIGHT = ("icao24", "callsign")
+ORDER = ("polled_at", "state_id")
 
-# A path is this many points, and a shorter flight than this has no shape to speak of.
+# A path is this many points.
 WAYPOINTS = 9
-MIN_LENGTH_M = 20_000
 
 # The grid of the outlines, and how far apart two outlines of one route may be.
 OUTLINE_GRID_M = 10_000
@@ -52,52 +52,67 @@ def _between(a: Column, b: Column, share: Column) -> Column:
     return _point(lambda axis: a[axis] + (b[axis] - a[axis]) * share)
 
 
-def flight_paths(reports: DataFrame) -> DataFrame:
-    """One row per flight with its `path`: waypoints at equal distances, so that speed and gaps do not matter.
+def flight_points(reports: DataFrame) -> DataFrame:
+    """Every position fix as a `point` with its `flight_id`, and whether it `is_plausible`.
 
-    A flight is the reports of one address and callsign up to a long silence. Its line runs through the first
-    report of each minute, without those that neither neighbour could have reached.
+    A flight is the reports of one address and callsign, the empty one included, up to a long silence. A fix is
+    plausible if a neighbour in its flight could have reached it. Repeats of a fix count once, so they prove nothing.
     """
-    named = reports.where(is_located()).withColumns(cartesian() | {"callsign": standard_callsign()})
-    first = F.min(F.struct("polled_at", "state_id", *AXES)).alias("point")
-    point, in_order = F.col("point"), Window.partitionBy(*FLIGHT).orderBy("first_at")
-
-    def supports(neighbour: Column) -> Column:
-        seconds = F.abs(seconds_between(neighbour["polled_at"], point["polled_at"]))
-        return (seconds <= LEG_GAP_SECONDS) & is_reachable(_apart(neighbour, point), seconds)
-
-    previous, leg = F.col("previous"), Window.partitionBy(*FLIGHT, "leg")
-    continues = seconds_between(previous["polled_at"], point["polled_at"]) <= LEG_GAP_SECONDS
-    steps = (
-        bursts(named, FLIGHT, MINUTE, first)
-        .where(F.col("callsign").isNotNull())
-        .withColumns({"previous": F.lag(point).over(in_order), "next": F.lead(point).over(in_order)})
-        .where(supports(previous) | supports(F.col("next")))
-        .withColumn("previous", F.lag(point).over(in_order))
-        .withColumn("step", F.when(continues, _apart(previous, point)))
-        .withColumn("leg", F.count_if(F.isnull("step")).over(in_order))
-        .where(F.col("step") > 0)
-        .withColumn("flown", F.sum("step").over(leg.orderBy("first_at")))
-        .withColumn("flown_before", F.lag("flown", default=0.0).over(leg.orderBy("first_at")))
-        .withColumn("length_m", F.max("flown").over(leg))
-        .where(F.col("length_m") >= MIN_LENGTH_M)
+    fix = F.coalesce("time_position", slot("polled_at", 1)), "latitude", "longitude", slot("polled_at", LEG_GAP_SECONDS)
+    fixes = (
+        reports.where(is_located())
+        .groupBy("icao24", flight_callsign().alias("callsign"), *fix)
+        .agg(F.min(F.struct(*ORDER)).alias("first"))
+        .select(*FLIGHT, "first.*", _point(cartesian().get).alias("point"))
     )
+
+    def is_near(neighbour: str) -> Column:
+        return is_true(F.abs(seconds_between(f"{neighbour}.polled_at", "polled_at")) <= LEG_GAP_SECONDS)
+
+    def supports(neighbour: str) -> Column:
+        seconds = F.abs(seconds_between(f"{neighbour}.polled_at", "polled_at"))
+        return is_near(neighbour) & is_reachable(_apart(F.col(f"{neighbour}.point"), F.col("point")), seconds)
+
+    followed = (
+        Sequences.of(checkpoint(fixes), FLIGHT, ORDER)
+        .with_previous("polled_at", "point")
+        .with_max_before("opening", F.when(~is_near("previous"), F.struct(*ORDER)))
+        .with_min_after("next", F.struct(*ORDER, "point"))
+    )
+    flight_id = F.when(is_near("previous"), F.col("opening.state_id")).otherwise(F.col("state_id"))
+    is_plausible = supports("previous") | supports("next")
+    marked = followed.rows.withColumns({"flight_id": flight_id, "is_plausible": is_plausible})
+    return marked.select("flight_id", *FLIGHT, *ORDER, "point", "is_plausible")
+
+
+def flight_paths(points: DataFrame) -> DataFrame:
+    """One row per flight with its `path`: waypoints at equal distances, so that speed and gaps do not matter.
+
+    The line runs through all plausible points. A flight that has none, or never moves, stays at a single point.
+    """
+    point, previous, flown = F.col("point"), F.col("previous.point"), F.col("flown")
+    # Whole metres add up exactly, so each waypoint falls to exactly one step.
+    step = F.zeroifnull(F.round(_apart(previous, point)).cast("bigint"))
+    line = Sequences.of(points.where("is_plausible"), ["flight_id"], ORDER).with_previous("point")
+    steps = line.with_running_sum("flown", step).with_total("length_m", step).rows.withColumn("step", step)
     # Each waypoint belongs to the step that reaches it; the first step also holds the start.
-    before, after = (F.col(name) / F.col("length_m") * (WAYPOINTS - 1) for name in ("flown_before", "flown"))
+    before, after = (F.try_divide(metres * (WAYPOINTS - 1), "length_m") for metres in (flown - F.col("step"), flown))
     low, high = F.when(before == 0, 0).otherwise(F.floor(before) + 1), F.floor(after)
-    waypoint = _between(previous, point, F.zeroifnull(F.try_divide(F.col("index") - before, after - before)))
-    return (
-        steps.where(low <= high)
+    waypoint = _between(previous, point, (F.col("index") - before) / (after - before))
+    lines = (
+        steps.where((F.col("step") > 0) & (low <= high))
         .withColumn("index", F.explode(F.sequence(low, high)))
-        .groupBy(*FLIGHT, "leg", "length_m")
-        .agg(
-            F.min_by(previous["state_id"], "index").alias("flight_id"),
-            F.min(previous["polled_at"]).alias("started_at"),
-            F.max(point["polled_at"]).alias("ended_at"),
-            F.sort_array(F.collect_list(F.struct("index", waypoint.alias("at"))))["at"].alias("path"),
-        )
-        .select("flight_id", *FLIGHT, "started_at", "ended_at", "length_m", "path")
+        .groupBy("flight_id", "length_m")
+        .agg(F.sort_array(F.collect_list(F.struct("index", waypoint.alias("at"))))["at"].alias("path"))
+    )
+    flights = points.groupBy("flight_id", *FLIGHT).agg(
+        F.min("polled_at").alias("started_at"),
+        F.max("polled_at").alias("ended_at"),
+        F.min_by(point, F.struct(~F.col("is_plausible"), *ORDER)).alias("spot"),
     )
+    path = F.coalesce("path", F.array_repeat("spot", WAYPOINTS))
+    known = {"length_m": F.zeroifnull("length_m").cast("double"), "path": path}
+    return flights.join(lines, "flight_id", "left").withColumns(known).drop("spot")
 
 
 def cluster_routes(reports: DataFrame) -> DataFrame:
@@ -106,11 +121,12 @@ def cluster_routes(reports: DataFrame) -> DataFrame:
     The verdict is 'rare_route' if too few flights share the route to know it, else 'off_route' or 'usual'.
     """
     landmarks = (F.col("path")[index] for index in (0, WAYPOINTS // 2, WAYPOINTS - 1))
-    flights = checkpoint(flight_paths(reports)).withColumn("outline", F.array(*map(_on_grid, landmarks)))
+    points = checkpoint(flight_points(reports))
+    flights = checkpoint(flight_paths(points)).withColumn("outline", F.array(*map(_on_grid, landmarks)))
     tallies = (F.min("flight_id").alias("node"), F.count("*").alias("flights"))
     outlines = checkpoint(flights.groupBy("outline").agg(*tallies))
     routes = outlines.join(connected_components(_uphill_links(outlines)), "node").select("outline", "component")
-    measured = checkpoint(_with_deviations(checkpoint(flights.join(routes, "outline").drop("outline"))))
+    measured = checkpoint(_with_deviations(checkpoint(flights.join(routes, "outline").drop("outline")), points))
 
     deviation = F.col("deviation_m")
     spreads = measured.groupBy("route_id").agg(_median(deviation).alias("usual_deviation"))
@@ -130,8 +146,8 @@ def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
 
 
-def _with_deviations(members: DataFrame) -> DataFrame:
-    """Replace each flight's `component` and `path` by its route, and how far it got from the route's median path."""
+def _with_deviations(members: DataFrame, points: DataFrame) -> DataFrame:
+    """Replace each flight's `component` and `path` by its route, and how far any plausible point is from its median."""
 
     def median_waypoint(index: int) -> Column:
         return _point(lambda axis: _median(F.col("path")[index][axis]))
@@ -143,13 +159,17 @@ def _with_deviations(members: DataFrame) -> DataFrame:
     )
     described = members.join(as_lookup(routes), "component")
     start, end = F.col("usual")[F.col("segment")], F.col("usual")[F.col("segment") + 1]
-    off_path = (F.min(_off_segment(F.col("path")[index], F.col("start"), F.col("end"))) for index in range(WAYPOINTS))
-    return (
-        described.withColumn("segment", F.explode(F.lit(list(range(WAYPOINTS - 1)))))
+    deviations = (
+        points.where("is_plausible")
+        .join(described.select("flight_id", "usual"), "flight_id")
+        .withColumn("segment", F.explode(F.lit(list(range(WAYPOINTS - 1)))))
         .withColumns({"start": start, "end": end})
-        .groupBy(*described.drop("component", "path", "usual").columns)
-        .agg(F.greatest(*off_path).alias("deviation_m"))
+        .groupBy("flight_id", "state_id")
+        .agg(F.min(_off_segment(F.col("point"), F.col("start"), F.col("end"))).alias("off_path"))
+        .groupBy("flight_id")
+        .agg(F.max("off_path").alias("deviation_m"))
     )
+    return described.drop("component", "path", "usual").join(deviations, "flight_id", "left").fillna({"deviation_m": 0})
 
 
 def _off_segment(at: Column, start: Column, end: Column) -> Column:

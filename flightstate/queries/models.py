@@ -54,8 +54,8 @@ def descent_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights grouped into routes by the shape of their paths, with how far each strays from its route.
 
-    One row per flight of 20 km or more. Its verdict is 'usual', 'off_route', or 'rare_route' if too few flights
-    share the route to know its usual path.
+    One row per flight, with or without a callsign. Its verdict is 'usual', 'off_route', or 'rare_route' if too few
+    flights share the route to know its usual path.
     """
     return route_shapes.cluster_routes(read_reports(spark, data_dir))
 

@@ -83,6 +83,19 @@ def test_a_flood_of_repeats_hardly_moves_the_forecast(spark):
     assert max(column(forecast_traffic(positions_of(reports_frame(spark, rows))), "forecast")) < 1.2
 
 
+def test_a_peak_that_recurs_is_forecast_in_full(spark):
+    loads = np.random.default_rng(1).poisson([[[80 if hour == 8 else 10 for hour in range(24)]] * 11] * 4)
+    rows = [report(3600 * hour, origin_country=country) for country in "ABCD" for hour in range(11 * 24)]
+    tallies = reports_frame(spark, rows).withColumn("positions", F.lit(loads.ravel().tolist())[F.col("state_id") - 1])
+    forecast = records(forecast_traffic(tallies))
+
+    def error(guess):
+        return sum((row[guess] - row["actual"]) ** 2 for row in forecast)
+
+    assert error("forecast") < error("previous_day")
+    assert all(70 < row["forecast"] < 90 for row in forecast if row["hour"] == 8)
+
+
 def test_flight_phases_are_compact_and_stable(spark, data_dir):
     rows = records(run_sql("FROM flight_states WHERE NOT on_ground", data_dir), "state_id")
     rows = [row for row in rows if None not in (row[name] for name in FEATURES)]
@@ -119,8 +132,9 @@ def test_a_dive_is_unusual_but_a_lone_spike_is_not(spark):
     normal = (descent(f"normal{n}", [generator.gauss(4 + n % 3, 0.5) for _ in range(9)]) for n in range(80))
     rows = [row for reports in normal for row in reports]
     rows += descent("dive", [33.0, 35.0, 34.0, 36.0]) + descent("spike", [4.5, 5.5, 140.0, 5.0, 4.6])
+    rows += descent("glimpse", [5.0]) + [row | {"callsign": None} for row in descent("brief", [5.0, 140.0])]
     scores = score_descents(reports_frame(spark, rows))
-    assert scores.count() == 82
+    assert scores.where("anomaly_score >= 0").count() == 84
     assert column(scores.where("is_unusual"), "icao24") == ["dive"]
 
 
@@ -171,6 +185,23 @@ def test_routes_are_told_apart_and_strays_are_flagged(spark):
     }
 
 
+def test_every_flight_is_listed_and_a_detour_between_two_waypoints_is_seen(spark, slice_rows):
+    slice_rows(100)
+    west, east = (10.0, 100.0), (10.0, 109.0)
+    rows = [row for n in range(4) for row in flight(f"usual{n}", west, east, steps=400)]
+    rows += flight("nameless", west, east, steps=400, callsign=None)
+    for step, row in enumerate(rows[-380:-371]):
+        row["latitude"] += 0.05 * (4 - abs(step - 4))
+    rows += flight("hop", (0.0, 0.0), (0.0, 0.01), steps=3) + [report(0, icao24="glimpse")]
+    flights = cluster_routes(reports_frame(spark, rows))
+    assert tuples(flights, "icao24", "verdict") == [
+        ("glimpse", "rare_route"),
+        ("hop", "rare_route"),
+        ("nameless", "off_route"),
+        *((f"usual{n}", "usual") for n in range(4)),
+    ]
+
+
 def test_crossing_aircraft_without_callsigns_are_untangled(spark):
     nameless = {"callsign": None, "velocity": 222.0}
     north = flight("shared", (-1.5, 0.0), (1.5, 0.0), true_track=0.0, **nameless)
