@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import as_lookup, checkpoint
+from flightstate.functions import clamp
 from flightstate.functions.clock import slot
 from flightstate.functions.geo import AXES, cartesian, inside, is_located
 from flightstate.functions.text import standard_callsign
 from flightstate.operators.tracks import POSITION_ERROR_M, TOP_SPEED_M_PER_S, is_reachable
 from flightstate.primitives.graphs import connected_components
-from flightstate.primitives.neighbours import BLOCK, nearby_pairs
+from flightstate.primitives.neighbours import nearby_pairs
 from flightstate.primitives.sequences import Sequences
 from flightstate.settings import GLOBE, LEG_GAP_SECONDS
 
@@ -30,6 +31,8 @@ MIN_CONFLICTS = 3
 RECKONING_SECONDS = 120
 RECKONING_ERROR_M = 1000
 DRIFT_M_PER_S = 50
+# Fixes are compared within time slots of this length.
+SLOT_SECONDS = 30
 
 
 def shared_addresses(reports: DataFrame) -> DataFrame:
@@ -110,7 +113,11 @@ def _links(fixes: DataFrame) -> DataFrame:
 
 
 def _reckoned_links(loose: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Link loose fixes by dead reckoning. Links lead back in time or to a callsign, so they form no cycle."""
+    """Link loose fixes by dead reckoning. Links lead back in time or to a callsign, so they form no cycle.
+
+    A loose fix is moved along its course to the middle of each time slot in reach, and meets only that slot's fixes
+    within the allowed miss and half a slot's flight.
+    """
     own, other = F.col("own"), F.col("other")
     elapsed = own["second"] - other["second"]
     miss = _length(
@@ -120,12 +127,20 @@ def _reckoned_links(loose: DataFrame, fixes: DataFrame) -> DataFrame:
     may_follow = (own["callsign"].eqNullSafe(other["callsign"]) & (elapsed > 0)) | (
         own["callsign"].isNull() & other["callsign"].isNotNull()
     )
-    reach = dict.fromkeys(AXES, TOP_SPEED_M_PER_S * RECKONING_SECONDS) | {"second": RECKONING_SECONDS}
-    drift = DRIFT_M_PER_S * F.abs(elapsed)
+    second, drift = F.col("second"), DRIFT_M_PER_S * F.abs(elapsed)
+    slots = F.sequence(*(F.floor((second + side * RECKONING_SECONDS) / SLOT_SECONDS) for side in (-1, 1)))
+    ahead = (F.col("slot") + 0.5) * SLOT_SECONDS - second
+    speeds = {axis: clamp(F.zeroifnull(f"motion.{axis}"), -TOP_SPEED_M_PER_S, TOP_SPEED_M_PER_S) for axis in AXES}
+    moved = loose.withColumn("slot", F.explode(slots)).withColumns(
+        {f"{axis}_then": F.col(axis) + ahead * speeds[axis] for axis in AXES}
+    )
+    unmoved = {f"{axis}_then": F.col(axis) for axis in AXES}
+    slotted = fixes.withColumns({"slot": F.floor(second / SLOT_SECONDS), **unmoved})
+    metres = RECKONING_ERROR_M + DRIFT_M_PER_S * RECKONING_SECONDS + TOP_SPEED_M_PER_S * SLOT_SECONDS / 2
+    sides = (side.withColumn("address_slot", F.xxhash64("icao24", "slot")) for side in (moved, slotted))
     return (
-        nearby_pairs(loose, fixes, "icao24", reach)
-        .where(may_follow & (miss <= RECKONING_ERROR_M + drift))
-        .groupBy(*BLOCK, own["node"].alias("a"))
+        nearby_pairs(*sides, "address_slot", {f"{axis}_then": metres for axis in AXES})
+        .where((own["icao24"] == other["icao24"]) & may_follow & (miss <= RECKONING_ERROR_M + drift))
+        .groupBy(own["node"].alias("a"))
         .agg(F.min_by(other["node"], F.struct(miss + drift, other["node"])).alias("b"))
-        .select("a", "b")
     )

@@ -1,5 +1,7 @@
 """Watched areas: which reports lie in which box, and the traffic and alerts there."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from flightstate.cluster import broadcast_if_small
 from flightstate.functions import clamp
 from flightstate.functions.clock import floor_div, utc_date
 from flightstate.functions.geo import inside
-from flightstate.operators.traffic import traffic_totals
 from flightstate.settings import DEFAULT_RULE, VIETNAM, Box
 
 INDEX_CELL_DEGREES = 2
 WORD_BITS = 64
+# For each value of a byte, the places of its set bits.
+BITS_OF_BYTE = json.dumps([[place for place in range(8) if byte >> place & 1] for byte in range(256)])
 
 
 def _index_cell(degrees: str, limit: int) -> Column:
@@ -39,33 +42,38 @@ def in_boxes(reports: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def box_load(positions: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Daily traffic of every box, and the poll at which it held the most aircraft."""
-    placed, day = in_boxes(positions, boxes), utc_date("polled_at").alias("analysis_date")
-    totals = placed.groupBy("box_id", day, "box_name").agg(*traffic_totals())
-    busiest_first = F.struct(-F.col("aircraft"), "polled_at")
-    peaks = (
-        _aircraft_per_poll(placed)
-        .groupBy("box_id", day)
-        .agg(F.max("aircraft").alias("peak_aircraft"), F.min_by("polled_at", busiest_first).alias("peak_at"))
-    )
-    return totals.join(peaks, ["box_id", "analysis_date"])
-
+    """Daily traffic of every box, and the poll at which it held the most aircraft.
 
-def _aircraft_per_poll(placed: DataFrame) -> DataFrame:
-    """The distinct aircraft per box and poll.
-
-    Boxes overlap, so a plain distinct count would shuffle each report many times. Instead, the boxes that an
-    aircraft is in travel as bits, one word for every 64 box ids.
+    One pass tallies each aircraft per box and day, and per poll. Boxes overlap, so for the polls the boxes that an
+    aircraft is in travel as bits, one word for every 64 box ids. A tally without `polled_at` is a day's.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("box_id", F.lit(WORD_BITS)).cast("int"))
-    return (
-        placed.groupBy("polled_at", "icao24", floor_div(F.col("box_id"), WORD_BITS).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-        .withColumn("place", F.explode(F.lit(list(range(WORD_BITS)))))
-        .where(F.bit_get("bits", "place") == 1)
-        .groupBy((F.col("word") * WORD_BITS + F.col("place")).alias("box_id"), "polled_at")
-        .agg(F.count("*").alias("aircraft"))
+    keyed = in_boxes(positions, boxes).withColumns(
+        {"analysis_date": utc_date("polled_at"), "word": floor_div(F.col("box_id"), WORD_BITS), "bit": bit}
     )
+    aircraft = ["analysis_date", "word", "icao24"]
+    tallies = keyed.groupingSets([[*aircraft, "box_id"], [*aircraft, "polled_at"]], *aircraft, "box_id", "polled_at")
+    per_period = (
+        _per_set_bit(tallies.agg(F.bit_or("bit").alias("bits"), F.sum("positions").alias("positions")))
+        .groupBy((F.col("word") * WORD_BITS + F.col("place")).alias("box_id"), "analysis_date", "polled_at")
+        .agg(F.count("*").alias("aircraft"), F.sum("positions").alias("positions"))
+    )
+    at_poll = F.when(F.col("polled_at").isNotNull(), F.struct((-F.col("aircraft")).alias("rank"), "polled_at"))
+    # A day has at least as much of everything as any of its polls.
+    daily = per_period.groupBy("box_id", "analysis_date").agg(
+        F.max("positions").alias("positions"), F.max("aircraft").alias("aircraft"), F.min(at_poll).alias("peak")
+    )
+    peak = (-F.col("peak.rank")).alias("peak_aircraft"), F.col("peak.polled_at").alias("peak_at")
+    return daily.join(boxes, "box_id").select("box_id", "analysis_date", "box_name", "positions", "aircraft", *peak)
+
+
+def _per_set_bit(rows: DataFrame) -> DataFrame:
+    """One row for each set bit of `bits`, with its `place`. The word is looked up byte by byte."""
+    byte = F.call_function("shiftrightunsigned", F.col("bits"), F.col("shift")).bitwiseAND(0xFF).cast("int")
+    # The optimizer folds this cast into a constant.
+    places = F.get(F.parse_json(F.lit(BITS_OF_BYTE)).cast("array<array<int>>"), byte)
+    shifted = rows.withColumn("shift", F.explode(F.lit(list(range(0, WORD_BITS, 8)))))
+    return shifted.withColumn("place", F.explode(places)).withColumn("place", F.col("shift") + F.col("place"))
 
 
 def box_alerts(reports: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Thin tracks for drawing, by the Douglas-Peucker rule.
 
-The rule splits a track at its farthest point and treats the two halves separately. A track that is too long
-for one task is therefore split by that same rule, with aggregates over the cluster, until its pieces fit.
-Tasks then finish many pieces at a time, and the result is that of the rule applied to whole tracks.
+The rule splits a track at its farthest point and treats the two halves separately. Tasks apply it to many tracks at
+a time. A track that is too long for one task is worked off in passes, with the same result. In each pass, a task
+holds both ends of a piece and the convex hull of its middle, and makes all splits that provably fall into the ends.
+The next split, which falls into the middle, is then found by aggregates over the cluster.
 """
 
 from collections.abc import Iterator
@@ -13,19 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightstate.cluster import broadcast_if_small, checkpoint
+from flightstate.cluster import as_lookup, checkpoint, has_rows
 from flightstate.functions import clamp
 from flightstate.functions.clock import utc_date
 from flightstate.functions.geo import is_located
 from flightstate.primitives.sequences import Sequences
 
 POINTS_PER_PIECE = 200_000
+# The ends of a long piece travel as bare coordinates, so a task can hold this many times as many points of each.
+END_FACTOR = 2
 
 # Distances this close to the greatest tie with it, and the earliest point wins.
 TIE_DEGREES = 1e-12
 
+HEAD, MIDDLE, TAIL = range(3)
 ORDER = ("polled_at", "state_id")
-POINT = (*ORDER, "longitude", "latitude")
+POINT = ("place", "state_id", "longitude", "latitude")
 
 
 def simplify_tracks(
@@ -35,63 +39,79 @@ def simplify_tracks(
 
     A track is the reports of one address and callsign on one day.
     """
-    # `cut` is the report at which a piece was split off. It is also the last point of the piece before.
-    points = reports.where(is_located()).select("icao24", "callsign", *POINT, F.lit(None).cast("bigint").alias("cut"))
-    pieces = list(_pieces_that_fit(points, tolerance, points_per_piece))
-    ordered = (
-        reduce(DataFrame.union, pieces)
-        .withColumn("piece", _piece())
-        .withColumn("point_number", F.row_number().over(Window.partitionBy("piece").orderBy(*ORDER)))
-        .sortWithinPartitions("piece", *ORDER)
-        .drop("piece")
-    )
-    kept = ordered.mapInArrow(partial(_simplify_batches, tolerance=tolerance), ordered.schema)
-    if len(pieces) > 1:
-        distinct = checkpoint(kept.where(~F.col("state_id").eqNullSafe(F.col("cut"))))
-        tracks = Sequences.of(distinct.withColumn("track", _piece().dropFields("cut")), ["track"], ORDER)
-        kept = tracks.with_row_number("point_number").rows
+    points = reports.where(is_located()).select("icao24", "callsign", *ORDER, "longitude", "latitude")
+    tracks = points.withColumn("track", F.struct("icao24", "callsign", utc_date("polled_at").alias("day")))
+    long_tracks = as_lookup(tracks.groupBy("track").count().where(F.col("count") > points_per_piece))
+    if has_rows(long_tracks):
+        short, long = (tracks.join(long_tracks, "track", how) for how in ("left_anti", "left_semi"))
+        of_long = _simplify_long(long, tolerance, END_FACTOR * points_per_piece)
+        kept = _simplify_short(short, tolerance).unionByName(of_long)
+    else:
+        kept = _simplify_short(tracks, tolerance)
     point_number = F.col("point_number").cast("int")
     return kept.select("state_id", "icao24", "callsign", "polled_at", point_number, "longitude", "latitude")
 
 
-def _piece() -> Column:
-    return F.struct("icao24", "callsign", utc_date("polled_at").alias("day"), "cut")
-
-
-def _pieces_that_fit(points: DataFrame, tolerance: float, limit: int) -> Iterator[DataFrame]:
-    """Yield the points of the pieces that fit in a task, split the other pieces once, and repeat."""
-    point = F.struct(*POINT)
-    while True:
-        keyed = points.withColumn("piece", _piece())
-        oversized = checkpoint(keyed.groupBy("piece").count().where(F.col("count") > limit))
-        piece_count = oversized.count()
-        if not piece_count:
-            yield points
-            return
-        per_piece = partial(broadcast_if_small, row_count=piece_count)
-        yield keyed.join(per_piece(oversized), "piece", "left_anti").select(*points.columns)
-
-        large = keyed.join(per_piece(oversized), "piece", "left_semi")
-        ends = large.groupBy("piece").agg(F.min(point).alias("start"), F.max(point).alias("end"))
-        measured = large.join(per_piece(ends), "piece").withColumn("distance", _distance_from_chord())
-        greatest = measured.groupBy("piece").agg(F.max("distance").alias("greatest"))
-        pivots = (
-            measured.join(per_piece(greatest), "piece")
-            .where(F.col("distance") >= F.col("greatest") - TIE_DEGREES)
-            .groupBy("piece")
-            .agg(F.min(F.struct(point.alias("point"), "distance")).alias("pivot"))
-        )
-        pivot, old_cut, new_cut = F.col("pivot.point"), F.col("cut"), F.col("pivot.point.state_id")
-        is_end = F.col("state_id").isin(F.col("start.state_id"), F.col("end.state_id"))
-        cuts = (
-            F.when(F.col("pivot.distance") <= tolerance, F.when(is_end, F.array(old_cut)))
-            .when(point < pivot, F.array(old_cut))
-            .when(point > pivot, F.array(new_cut))
-            .otherwise(F.array(old_cut, new_cut))
-        )
-        points = checkpoint(
-            measured.join(per_piece(pivots), "piece").withColumn("cut", F.explode(cuts)).select(*points.columns)
-        )
+def _simplify_short(tracks: DataFrame, tolerance: float) -> DataFrame:
+    ordered = (
+        tracks.withColumn("point_number", F.row_number().over(Window.partitionBy("track").orderBy(*ORDER)))
+        .sortWithinPartitions("track", *ORDER)
+        .drop("track")
+    )
+    return ordered.mapInArrow(partial(_simplify_batches, tolerance=tolerance), ordered.schema)
+
+
+def _simplify_long(tracks: DataFrame, tolerance: float, end_points: int) -> DataFrame:
+    """Work off the tracks in passes. A `piece` is named after its first report; `place` numbers a track's points."""
+    placed = checkpoint(Sequences.of(tracks, ["track"], ORDER).with_row_number("place").rows)
+    names = placed.where(F.col("place") == 1).select("track", F.col("state_id").alias("piece"))
+    pieces, kept = checkpoint(placed.join(as_lookup(names), "track").select("piece", *POINT)), []
+    while has_rows(pieces):
+        kept.append(checkpoint(_split_at_ends(pieces, tolerance, end_points)))
+        pieces = checkpoint(_split_in_middle(pieces, kept[-1].where("borders_middle"), tolerance))
+    chosen = checkpoint(placed.join(reduce(DataFrame.union, kept), "state_id", "left_semi"))
+    return Sequences.of(chosen, ["track"], ORDER).with_row_number("point_number").rows.drop("track", "place")
+
+
+def _split_at_ends(pieces: DataFrame, tolerance: float, end_points: int) -> DataFrame:
+    """The points to keep near the ends of each piece. Between the two that `borders_middle`, all is still open."""
+    place = F.col("place")
+    spans = pieces.groupBy("piece").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    part = F.when(place < F.col("first") + end_points, HEAD).when(place > F.col("last") - end_points, TAIL)
+    parted = pieces.join(as_lookup(spans), "piece").select(*pieces.columns, part.otherwise(MIDDLE).alias("part"))
+    hulls = checkpoint(parted.where(F.col("part") == MIDDLE).mapInArrow(_hulls, parted.schema))
+    # A hull that is itself too large for a task is replaced by one unknown point, which proves nothing.
+    too_large = as_lookup(hulls.groupBy("piece").count().where(F.col("count") > END_FACTOR * end_points))
+    unknown = too_large.select("piece", F.lit(0), F.lit(0), F.lit(np.nan), F.lit(np.nan), F.lit(MIDDLE))
+    held = parted.where(F.col("part") != MIDDLE).union(hulls.join(too_large, "piece", "left_anti")).union(unknown)
+
+    def split(piece: pa.Table) -> pa.Table:
+        return _peel(piece.sort_by("place"), tolerance)
+
+    return held.groupBy("piece").applyInArrow(split, f"{held.schema.toDDL()}, borders_middle boolean")
+
+
+def _split_in_middle(pieces: DataFrame, borders: DataFrame, tolerance: float) -> DataFrame:
+    """Split what lies between each piece's two borders in two at its farthest point, if that is far enough."""
+    point, place = F.struct(*POINT), F.col("place")
+    chords = borders.groupBy("piece").agg(F.min(point).alias("start"), F.max(point).alias("end"))
+    measured = (
+        pieces.join(as_lookup(chords), "piece")
+        .where(place.between(F.col("start.place"), F.col("end.place")))
+        .withColumn("distance", _distance_from_chord())
+    )
+    greatest = measured.groupBy("piece").agg(F.max("distance").alias("greatest"))
+    pivots = (
+        measured.join(as_lookup(greatest), "piece")
+        .where(F.col("distance") >= F.col("greatest") - TIE_DEGREES)
+        .groupBy("piece")
+        .agg(F.min(F.struct(place, "state_id", "distance")).alias("pivot"))
+        .where(F.col("pivot.distance") > tolerance)
+    )
+    first_half = F.when(place <= F.col("pivot.place"), F.col("start.state_id"))
+    second_half = F.when(place >= F.col("pivot.place"), F.col("pivot.state_id"))
+    halves = F.explode(F.array_compact(F.array(first_half, second_half)))
+    return measured.join(as_lookup(pivots), "piece").select(halves.alias("piece"), *POINT)
 
 
 def _distance_from_chord() -> Column:
@@ -101,6 +121,66 @@ def _distance_from_chord() -> Column:
     return F.hypot(x - along * dx, y - along * dy)
 
 
+def _off_chord(x: np.ndarray, y: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
+    """The distances of points from the segments between the origin and (dx, dy)."""
+    length = dx * dx + dy * dy
+    along = np.divide(x * dx + y * dy, length, out=np.zeros_like(x), where=length > 0).clip(0, 1)
+    return np.hypot(x - along * dx, y - along * dy)
+
+
+def _hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The corners of each piece's points in a partition. No point is farther from a segment than all corners."""
+    corners: dict[int, pa.RecordBatch] = {}
+    for batch in batches:
+        pieces = batch["piece"].to_numpy()
+        for piece in np.unique(pieces):
+            points = pa.concat_batches([corners.get(piece, batch[:0]), batch.filter(pieces == piece)])
+            corners[piece] = points.take(_convex_hull(points["longitude"].to_pylist(), points["latitude"].to_pylist()))
+    yield from corners.values()
+
+
+def _convex_hull(xs: list[float], ys: list[float]) -> list[int]:
+    """The indexes of the corners, by the monotone chain."""
+    order, corners = np.lexsort((ys, xs)).tolist(), set()
+    for sweep in (order, reversed(order)):
+        chain = []
+        for c in sweep:
+            while len(chain) > 1:
+                a, b = chain[-2:]
+                if (xs[b] - xs[a]) * (ys[c] - ys[a]) > (ys[b] - ys[a]) * (xs[c] - xs[a]):
+                    break
+                chain.pop()
+            chain.append(c)
+        corners.update(chain)
+    return sorted(corners)
+
+
+def _peel(piece: pa.Table, tolerance: float) -> pa.Table:
+    """Split a piece for as long as the farthest point is surely not in its middle, and finish what is split off."""
+    in_middle = piece["part"].to_numpy() == MIDDLE
+    ends = piece.filter(~in_middle)
+    count, head = len(ends), np.count_nonzero(piece["part"].to_numpy() == HEAD)
+    ends_then_hull = pa.concat_tables([ends, piece.filter(in_middle)])
+    xs, ys = ends_then_hull["longitude"].to_numpy(), ends_then_hull["latitude"].to_numpy()
+    kept, borders = np.zeros(count, bool), np.zeros(count, bool)
+    start, end = 0, count - 1
+    kept[[start, end]] = True
+    while in_middle.any():
+        tested = np.r_[start:end, count : len(xs)]
+        distances = _off_chord(xs[tested] - xs[start], ys[tested] - ys[start], xs[end] - xs[start], ys[end] - ys[start])
+        ties = distances >= distances.max() - TIE_DEGREES
+        pivot = tested[ties.argmax()]
+        middle_comes_first = pivot >= head and ties[end - start :].any()
+        if not ties.any() or middle_comes_first or distances[ties.argmax()] <= tolerance:
+            borders[[start, end]] = True
+            break
+        kept[pivot] = True
+        start, end = (pivot, end) if pivot < head else (start, pivot)
+    split_off = np.r_[: start + 1, end:count] if borders.any() else np.arange(count)
+    chosen = split_off[_keep(xs[split_off], ys[split_off], kept[split_off], tolerance)]
+    return ends.append_column("borders_middle", pa.array(borders)).take(chosen)
+
+
 def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no piece is divided between two."""
     held: list[pa.RecordBatch] = []
@@ -117,25 +197,23 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _simplify_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     for table in _whole_pieces(batches):
         starts = table["point_number"].to_numpy() == 1
-        kept = _keep(table["longitude"].to_numpy(), table["latitude"].to_numpy(), starts, tolerance)
+        ends = starts | np.roll(starts, -1)
+        kept = _keep(table["longitude"].to_numpy(), table["latitude"].to_numpy(), ends, tolerance)
         index = np.arange(kept.sum(), dtype=np.int32)
         numbers = pa.array(index - np.maximum.accumulate(index * starts[kept]) + 1)
         position = table.schema.get_field_index("point_number")
         yield from table.filter(kept).set_column(position, table.field(position), numbers).to_batches()
 
 
-def _keep(xs: np.ndarray, ys: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
-    """Mark the points to keep. Each step splits every open stretch of every piece at once."""
-    kept = starts | np.roll(starts, -1)
+def _keep(xs: np.ndarray, ys: np.ndarray, kept: np.ndarray, tolerance: float) -> np.ndarray:
+    """Mark the further points to keep between those that are `kept`. Each step splits every open stretch at once."""
     undecided = np.flatnonzero(~kept)
     while undecided.size:
         firsts = np.flatnonzero(np.diff(undecided, prepend=-1) > 1)
         sizes = np.diff(firsts, append=undecided.size)
         start, end = np.repeat(undecided[firsts] - 1, sizes), np.repeat(undecided[firsts] + sizes, sizes)
-        x, y, dx, dy = xs[undecided] - xs[start], ys[undecided] - ys[start], xs[end] - xs[start], ys[end] - ys[start]
-        length = dx * dx + dy * dy
-        along = np.divide(x * dx + y * dy, length, out=np.zeros_like(length), where=length > 0).clip(0, 1)
-        distance = np.hypot(x - along * dx, y - along * dy)
+        x, y = xs[undecided] - xs[start], ys[undecided] - ys[start]
+        distance = _off_chord(x, y, xs[end] - xs[start], ys[end] - ys[start])
         ties = np.flatnonzero(distance >= np.repeat(np.maximum.reduceat(distance, firsts), sizes) - TIE_DEGREES)
         pivots = ties[np.searchsorted(ties, firsts)]
         splits = distance[pivots] > tolerance

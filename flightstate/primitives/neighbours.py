@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.cluster import broadcast_if_small, checkpoint
+from flightstate.cluster import as_lookup
 
-# A cell is this many times as wide as the reach. Wider cells mean fewer copies and more comparisons.
-CELL_WIDTH = 6
+# A cell is so many times as wide as the reach. Wide cells mean fewer copies, narrow ones fewer comparisons.
+WIDE, NARROW = 6, 2
 ROWS_PER_SHARD = 500
 
-BLOCK = ("_same", "_cell", "_shard")
+CELL = ("_same", "_cell")
+BLOCK = (*CELL, "_shard")
 
 
 def nearby_pairs(rows: DataFrame, others: DataFrame, same: str | None, reach: Mapping[str, float]) -> DataFrame:
@@ -21,8 +22,37 @@ def nearby_pairs(rows: DataFrame, others: DataFrame, same: str | None, reach: Ma
     crowded cell is split into shards. All pairs of a row thus arise in one task: a caller that groups by
     the `BLOCK` columns along with the row's key folds them there, and no pair is ever shuffled.
     """
+    pairs = candidate_pairs(rows, others, same, reach)
+    for axis, distance in reach.items():
+        pairs = pairs.where(F.abs(F.col("own")[axis] - F.col("other")[axis]) <= distance)
+    return pairs
+
+
+def candidate_pairs(rows: DataFrame, others: DataFrame, same: str | None, reach: Mapping[str, float]) -> DataFrame:
+    """The pairs that `nearby_pairs` has to test.
+
+    Cells are wide while a row has few companions in them. Where comparing those would cost more than the copies
+    that narrow cells need, which are two per axis, the grid is narrow.
+    """
+    for cell_width in (WIDE, NARROW):
+        residents, visitors = _on_grid(rows, others, same, reach, cell_width)
+        sizes, size = residents.groupBy(*CELL).count(), F.col("count").cast("double")
+        companions, largest = sizes.agg(F.sum(size * size) / F.sum(size), F.max(size)).fillna(0).first()
+        if companions <= 2 ** len(reach):
+            break
+    if largest > ROWS_PER_SHARD:
+        residents, visitors = _shard_crowded_cells(residents, visitors, sizes)
+    else:
+        residents, visitors = (side.withColumn("_shard", F.lit(0)) for side in (residents, visitors))
+    return residents.join(visitors.hint("merge"), list(BLOCK))
+
+
+def _on_grid(
+    rows: DataFrame, others: DataFrame, same: str | None, reach: Mapping[str, float], cell_width: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row in its own cell, and each of the others in all cells that it reaches."""
     shared = (F.col(same) if same else F.lit(0)).alias("_same")
-    widths = {axis: CELL_WIDTH * distance for axis, distance in reach.items()}
+    widths = {axis: cell_width * distance for axis, distance in reach.items()}
     home = F.xxhash64(*(F.floor(F.col(axis) / width) for axis, width in widths.items()))
     residents = rows.select(shared, home.alias("_cell"), F.struct("*").alias("own"))
 
@@ -30,26 +60,15 @@ def nearby_pairs(rows: DataFrame, others: DataFrame, same: str | None, reach: Ma
     for axis, width in widths.items():
         low, high = (F.floor((F.col("other")[axis] + side * reach[axis]) / width) for side in (-1, 1))
         visitors = visitors.withColumn(axis, F.explode(F.sequence(low, high)))
-    visitors = visitors.select("_same", F.xxhash64(*widths).alias("_cell"), "other")
-
-    residents, visitors = _shard_crowded_cells(residents, visitors)
-    pairs = residents.join(visitors.hint("merge"), list(BLOCK))
-    for axis, distance in reach.items():
-        pairs = pairs.where(F.abs(F.col("own")[axis] - F.col("other")[axis]) <= distance)
-    return pairs
+    return residents, visitors.select("_same", F.xxhash64(*widths).alias("_cell"), "other")
 
 
-def _shard_crowded_cells(residents: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _shard_crowded_cells(residents: DataFrame, visitors: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal the residents of a crowded cell into shards, and copy its visitors to each of these."""
-    cell = ["_same", "_cell"]
-    sizes = residents.groupBy(*cell).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
-    crowded = checkpoint(sizes.where(F.col("shards") > 1))
-    crowded_count = crowded.count()
-    if not crowded_count:
-        return residents.withColumn("_shard", F.lit(0)), visitors.withColumn("_shard", F.lit(0))
-    crowded, shards = broadcast_if_small(crowded, crowded_count), F.coalesce("shards", F.lit(1))
+    sharded = sizes.select(*CELL, F.ceil(F.col("count") / ROWS_PER_SHARD).alias("shards"))
+    crowded, shards = as_lookup(sharded.where(F.col("shards") > 1)), F.coalesce("shards", F.lit(1))
     one_shard, every_shard = F.pmod(F.xxhash64("own"), shards), F.explode(F.sequence(F.lit(0), shards - 1))
     return (
-        residents.join(crowded, cell, "left").withColumn("_shard", one_shard).drop("shards"),
-        visitors.join(crowded, cell, "left").withColumn("_shard", every_shard).drop("shards"),
+        residents.join(crowded, list(CELL), "left").withColumn("_shard", one_shard).drop("shards"),
+        visitors.join(crowded, list(CELL), "left").withColumn("_shard", every_shard).drop("shards"),
     )

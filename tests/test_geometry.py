@@ -4,13 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from flightstate.operators import simplify
 from flightstate.operators.airfields import ground_sites
 from flightstate.operators.encounters import separation_losses
 from flightstate.operators.simplify import simplify_tracks
+from flightstate.primitives.neighbours import candidate_pairs, nearby_pairs
 from flightstate.queries import tracks
 from tests import brute_force
 from tests.support import assert_same_rows, metres_apart, records, report, reports_frame, run_sql, tuples
@@ -145,10 +149,30 @@ def test_tracks_too_long_for_a_task_are_simplified_alike(spark):
             for index, (x, y) in enumerate(points)
         ]
     )
-    simplified = simplify_tracks(reports_frame(spark, rows), points_per_piece=50)
+    simplified = simplify_tracks(reports_frame(spark, rows), points_per_piece=10)
     assert tuples(simplified, "state_id", "point_number") == expected_points(rows)
 
 
+def test_tracks_that_split_off_one_point_at_a_time_need_few_passes(spark, monkeypatch):
+    shapes = {
+        "cycling": [(math.cos(n % 7 * 0.9), math.sin(n % 7 * 0.9)) for n in range(500)],
+        "narrowing": [(n / 1000, (-1) ** n * (1 - n / 600)) for n in range(500)],
+        "widening": [(n / 1000, (-1) ** n * n / 600) for n in range(500)],
+    }
+    points = [(n, name, x, y) for name in shapes for n, (x, y) in enumerate(shapes[name])]
+    rows = [report(n, callsign=name, longitude=x, latitude=y) for n, name, x, y in points]
+    monkeypatch.setattr(simplify, "_split_at_ends", passes := Mock(wraps=simplify._split_at_ends))
+    simplified = simplify_tracks(reports_frame(spark, rows), points_per_piece=50)
+    assert tuples(simplified, "state_id", "point_number") == expected_points(numbered(rows))
+    assert passes.call_count <= 5
+
+
+def test_dense_traffic_is_searched_with_few_more_pairs_than_are_close(spark):
+    points = spark.range(20_000).select(*((F.rand(seed) * 40).alias(axis) for seed, axis in enumerate("xy")))
+    search = points, points, None, {"x": 1.0, "y": 1.0}
+    assert candidate_pairs(*search).count() < 4.5 * nearby_pairs(*search).count()
+
+
 @pytest.mark.parametrize("centre", [(0, 180), (89.9, 0)])
 def test_encounters_at_the_seams_of_the_map(spark, centre):
     generator = random.Random(5)
