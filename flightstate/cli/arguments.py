@@ -4,9 +4,11 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import NamedTuple
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightstate.operators.health import CHECK_SECONDS
 from flightstate.plans.daily_batch import yesterday
 from flightstate.queries import catalog
 from flightstate.schemas import TABLES
@@ -51,11 +53,12 @@ class Commands(dict[str, Command]):
 
 
 def topic(text: str) -> Topic:
-    """The topic at `kafka://SERVERS/NAME`, or else in a folder."""
+    """The topic at `kafka://SERVERS/NAME`, which `?OPTION=VALUE&...` for the connector may follow, or in a folder."""
     if not text.startswith("kafka://"):
         return FolderTopic(text)
-    servers, name = text.removeprefix("kafka://").split("/")
-    return KafkaTopic(servers, name)
+    address = urlsplit(text)
+    _, name = address.path.split("/")
+    return KafkaTopic(address.netloc, name, dict(parse_qsl(address.query)))
 
 
 def setting(text: str) -> tuple[str, str]:
@@ -73,12 +76,13 @@ ARGUMENTS = {
     "--out": {"required": True, "help": "the job's own folder, for its tables and its progress"},
     "--lake": {"required": True, "help": "a bucket of the lake, or a pattern for several"},
     "--lake-root": {"required": True, "help": "folder that gets one bucket per collector"},
-    "--topic": {"required": True, "type": topic, "help": "kafka://SERVERS/NAME, or a folder"},
+    "--topic": {"required": True, "type": topic, "help": "kafka://SERVERS/NAME[?OPTION=VALUE&...], or a folder"},
     "--reports": {"required": True, "help": "Parquet folder of typed reports"},
-    "--messages": {"required": True, "help": "Parquet folder of topic messages"},
+    "--messages": {"required": True, "type": topic, "help": "a topic, or a Parquet folder of its messages"},
     "--polls": {"required": True, "help": "Parquet folder of the feed's logged answers"},
     "--pages": {"required": True, "help": "Parquet folder of scraped pages"},
     "--archive": {"required": True, "help": "Parquet folder of archived lake objects"},
+    "--raw": {"required": True, "help": "folder of the lake that gets the topic's raw messages"},
     "--boxes": {"required": True, "help": "Parquet table of watched areas"},
     "--serving": {"required": True, "help": "the speed layer's folder"},
     "--model": {"required": True, "help": "folder of the landing model"},
@@ -108,6 +112,11 @@ def table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(TABLES[kind]).parquet(path, recursiveFileLookup=True)
 
 
+def stream(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The same as a stream, which delivers each file once."""
+    return spark.readStream.schema(TABLES[kind]).parquet(path, recursiveFileLookup=True)
+
+
 def rule(args: Namespace) -> AlertRule:
     """The alert rule that the `RULE` arguments describe."""
     airspace = Box(*args.airspace) if args.airspace else DEFAULT_RULE.airspace
@@ -127,3 +136,9 @@ def days(args: Namespace) -> list[date]:
 def moment(args: Namespace) -> datetime:
     """The moment of `--as-of`, or now."""
     return args.as_of or datetime.now(timezone.utc)
+
+
+def check_moment(args: Namespace) -> datetime:
+    """The moment of `--as-of`, or the last second of the latest slot that is over, as a running one may look silent."""
+    now = datetime.now(timezone.utc).timestamp()
+    return args.as_of or datetime.fromtimestamp(now // CHECK_SECONDS * CHECK_SECONDS - 1, timezone.utc)

@@ -4,18 +4,22 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstate.cli.arguments import RULE, STORE, Commands, connector, days, moment, rule, table
-from flightstate.functions.clock import on_dates
+from flightstate.cli.arguments import RULE, STORE, Commands, check_moment, connector, days, moment, rule, stream, table
+from flightstate.functions.clock import EPOCH, on_dates
 from flightstate.models import landing
 from flightstate.operators.layers import lake_signals, topic_signals
 from flightstate.operators.polls import pack_polls
-from flightstate.plans import archives, compaction, daily_batch, dashboard, health_check, ingest, registry, summaries
+from flightstate.plans import archives, compaction, daily_batch, dashboard, health_check, registry, summaries
+from flightstate.plans.market_report import run_market_report
 from flightstate.plans.signal_history import merge_into_history
 from flightstate.queries import catalog
 from flightstate.settings import Box
 from flightstate.sinks.stores import FolderStore
 from flightstate.sources.lake import Lake, restore_lake
-from flightstate.streaming.messages import SpeedLayer
+from flightstate.streaming.health import HealthWatch, check_serving_table
+from flightstate.streaming.ingest import CrawlIngest, pages_and_answers
+from flightstate.streaming.job import UNTIL_DRAINED
+from flightstate.streaming.messages import SpeedLayer, TopicArchive
 
 commands = Commands()
 
@@ -34,8 +38,8 @@ def _reports_of_days(spark: SparkSession, args: Namespace) -> DataFrame:
 @commands.add("ingest-pages", "--pages", "--polls", "--topic", "--lake-root", "--out")
 def ingest_pages(spark: SparkSession, args: Namespace) -> None:
     """Ingest new polls from their scraped pages, or else from the feed's answers."""
-    outputs = ingest.Ingestion(spark, args.out, args.topic, args.lake_root, "crawl")
-    ingest.run_crawl_ingest(table(spark, args.pages, "scraped_pages"), table(spark, args.polls, "api_polls"), outputs)
+    logged = pages_and_answers(stream(spark, args.pages, "scraped_pages"), stream(spark, args.polls, "api_polls"))
+    CrawlIngest(args.out, args.topic, args.lake_root).run(logged, UNTIL_DRAINED)
 
 
 @commands.add("dashboard", "--serving", "--out", "--as-of")
@@ -49,7 +53,21 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
 @commands.add("health-check", "--polls", "--out", "--as-of")
 def check_health(spark: SparkSession, args: Namespace) -> None:
     """Store the feed's status per five minutes, with a notice for each unhealthy slot."""
-    health_check.run_health_check(table(spark, args.polls, "api_polls"), args.out, moment(args))
+    watch = HealthWatch(args.out, health_check.FEED, lambda session, _: table(session, args.polls, "api_polls"))
+    watch.run_once(stream(spark, args.polls, "api_polls"), check_moment(args))
+
+
+@commands.add("topic-health", "--topic", "--out", "--as-of")
+def check_topic(spark: SparkSession, args: Namespace) -> None:
+    """Store the topic's status per five minutes, with a notice for each slot that is not healthy."""
+    watch = HealthWatch(args.out, health_check.TOPIC, args.topic.read_since)
+    watch.run_once(args.topic.read_stream(spark, from_start=True), check_moment(args))
+
+
+@commands.add("serving-health", "--serving", "--out", "--as-of")
+def check_serving(spark: SparkSession, args: Namespace) -> None:
+    """Store the serving table's status per five minutes, with a notice for each slot that is not healthy."""
+    check_serving_table(spark, SpeedLayer(args.serving).path("table"), args.out, check_moment(args))
 
 
 @commands.add("daily-batch", "--lake", "--out", "--date", *STORE)
@@ -58,6 +76,19 @@ def run_daily_batch(spark: SparkSession, args: Namespace) -> None:
     daily_batch.run_daily_batch(Lake(spark, args.lake), connector(args) or FolderStore(args.out), *days(args))
 
 
+@commands.add("market-report", "--lake", "--region", "--out", "--date", *STORE)
+def market_report(spark: SparkSession, args: Namespace) -> None:
+    """Load days of the lake into the airlines' and countries' shares of a region, by day and by week."""
+    store = connector(args) or FolderStore(args.out)
+    run_market_report(Lake(spark, args.lake), days(args), Box(*args.region), store, args.out)
+
+
+@commands.add("list-lake", "--lake", "--date", "--save")
+def list_lake(spark: SparkSession, args: Namespace) -> None:
+    """List the objects of days of the lake with their sizes, without opening any."""
+    _deliver(Lake(spark, args.lake).list_objects(*days(args)), args)
+
+
 @commands.add("backfill", "--lake", "--out", "--first", "--last")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge a range of days from the lake into one density table."""
@@ -86,14 +117,20 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 def repair_history(spark: SparkSession, args: Namespace) -> None:
     """Merge days of the lake and of the topic into one history, which then has the signals that either got."""
     dates = days(args)
-    messages = table(spark, args.messages, "flight_messages").where(on_dates("appended_at", dates))
+    messages = args.messages.read_since(spark, min(dates)).where(on_dates("appended_at", dates))
     merge_into_history(lake_signals(Lake(spark, args.lake).read(dates)).union(topic_signals(messages)), args.out)
 
 
 @commands.add("archive-topic", "--messages", "--out")
 def archive_topic(spark: SparkSession, args: Namespace) -> None:
     """Add messages to the archive of typed states."""
-    archives.archive_messages(table(spark, args.messages, "flight_messages"), args.out)
+    archives.archive_messages(args.messages.read_since(spark, EPOCH.date()), args.out)
+
+
+@commands.add("copy-topic", "--topic", "--raw", "--out")
+def copy_topic(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic's new messages, unchanged, into hourly folders of the lake."""
+    TopicArchive(args.out, args.raw).catch_up(spark, args.topic)
 
 
 @commands.add("write-polls", "--reports", "--out", "--format", "--date")

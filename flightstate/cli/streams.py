@@ -1,11 +1,11 @@
 """Commands that run a streaming job until they are stopped or, with `--drain`, until their input is used up."""
 
+import time
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstate.cli.arguments import LIVE_VIEWS, RULE, STORE, Commands, connector, rule, table
-from flightstate.schemas import TABLES
+from flightstate.cli.arguments import LIVE_VIEWS, RULE, STORE, Commands, connector, rule, stream, table
 from flightstate.sources.lake import Lake
 from flightstate.streaming import alerts, messages, tracking
 from flightstate.streaming.ingest import FeedIngest, LakeReplay
@@ -16,10 +16,6 @@ STREAM = ("--out", "--every", "--drain")
 commands = Commands()
 
 
-def _stream(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return spark.readStream.schema(TABLES[kind]).parquet(path, recursiveFileLookup=True)
-
-
 def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
     job.run(source, UNTIL_DRAINED if args.drain else {"processingTime": f"{args.every} seconds"})
 
@@ -27,13 +23,17 @@ def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
 @commands.add("ingest-feed", "--polls", "--topic", "--lake-root", *STREAM)
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     """Stream the feed's logged answers to the topic and the lake."""
-    _run(FeedIngest(args.out, args.topic, args.lake_root), _stream(spark, args.polls, "api_polls"), args)
+    _run(FeedIngest(args.out, args.topic, args.lake_root), stream(spark, args.polls, "api_polls"), args)
 
 
 @commands.add("replay-lake", "--lake", "--topic", "--only", *STREAM)
 def replay_lake(spark: SparkSession, args: Namespace) -> None:
-    """Republish the lake's states to the topic."""
-    _run(LakeReplay(args.out, args.topic), Lake(spark, args.lake).read_stream(args.only), args)
+    """Republish the lake's states to the topic, date by date."""
+    while True:
+        LakeReplay(args.out, args.topic).catch_up(Lake(spark, args.lake), args.only)
+        if args.drain:
+            return
+        time.sleep(args.every)
 
 
 @commands.add("speed-layer", "--topic", *STREAM, *RULE, *STORE)
@@ -69,11 +69,11 @@ def store_reports(spark: SparkSession, args: Namespace) -> None:
 @commands.add("live", "view", "--reports", *STREAM, *RULE)
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live views current from a stream of reports."""
-    _run(LIVE_VIEWS[args.view](args.out, rule(args)), _stream(spark, args.reports, "flight_states"), args)
+    _run(LIVE_VIEWS[args.view](args.out, rule(args)), stream(spark, args.reports, "flight_states"), args)
 
 
 @commands.add("box-alerts", "--reports", "--boxes", *STREAM)
 def box_alerts(spark: SparkSession, args: Namespace) -> None:
     """Watch many areas on a stream of reports, each with its own limits."""
     job = alerts.BoxAlerts(args.out, table(spark, args.boxes, "airspace_boxes"))
-    _run(job, _stream(spark, args.reports, "flight_states"), args)
+    _run(job, stream(spark, args.reports, "flight_states"), args)

@@ -2,6 +2,7 @@
 
 import re
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +23,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """For code on executors: PyArrow's file system for a URI from `to_uri`, and the path within it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     system, location = _resolve(spark, path)

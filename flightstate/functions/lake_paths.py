@@ -7,20 +7,22 @@ from flightstate.functions.clock import HOUR, slot_start, utc_text
 
 # Groups: the date and the hour.
 DATED_PATH = r"^[^/]+/((?!0000)\d{4}/\d\d/\d\d)/([01]\d|2[0-3])/[^/]+\z"
+# The same for any object below a date's folder. The hour may be missing.
+UNDER_DATE = r"^[^/]+/((?!0000)\d{4}/\d\d/\d\d)/(?:([01]\d|2[0-3])/)?"
 
 # What cannot stand as it is in a file name that Spark reads: (character, where, replacement).
 # Spark skips names that start with a dot or an underscore, and takes a colon for a URI scheme.
 ESCAPES = (("%", "%", "%25"), (":", ":", "%3A"), (".", r"(?<![^/])\.", "%2E"), ("_", "(?<![^/])_", "%5F"))
 
 
-def folder_date() -> Column:
-    """The date in a row's `object_path`; null unless the path has a real date and hour."""
-    return F.translate(F.regexp_extract("object_path", DATED_PATH, 1), "/", "-").try_cast("date")
+def folder_date(layout: str = DATED_PATH) -> Column:
+    """The date in a row's `object_path`; null unless the path fits the layout, with a real date."""
+    return F.translate(F.regexp_extract("object_path", layout, 1), "/", "-").try_cast("date")
 
 
-def folder_hour() -> Column:
-    """The hour in a row's `object_path`; null unless the path has a real date and hour."""
-    return F.when(folder_date().isNotNull(), F.regexp_extract("object_path", DATED_PATH, 2).try_cast("int"))
+def folder_hour(layout: str = DATED_PATH) -> Column:
+    """The hour in a row's `object_path`; null unless the path fits the layout, with a real date and hour."""
+    return F.when(folder_date(layout).isNotNull(), F.regexp_extract("object_path", layout, 2).try_cast("int"))
 
 
 def folder_time() -> Column:

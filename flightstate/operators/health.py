@@ -1,13 +1,15 @@
-"""Health of the feed and the topic: whether they deliver, where they have holes, and how late reports arrive."""
+"""Health of feed, topic and serving table: whether they deliver, where they have holes, and how late reports arrive."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
 from flightstate.functions import is_true
-from flightstate.functions.clock import hour_start, seconds_between, slot, slot_start, utc_date
+from flightstate.functions.clock import hour_start, instant, plus_seconds, seconds_between, slot, slot_start, utc_date
 from flightstate.functions.geo import has_coordinates, inside
 from flightstate.operators.messages import decode
 from flightstate.operators.polls import answered_states
@@ -27,46 +29,114 @@ def _requests(polls: DataFrame) -> DataFrame:
     return requests.withColumn("failed", ~F.col("http_status").eqNullSafe(HTTPStatus.OK.value))
 
 
-def slot_status(polls: DataFrame, known_slots: DataFrame | None = None) -> DataFrame:
-    """The feed's status in every five-minute slot from the first request to the last, silent slots included.
+def _check_slot(moment: Column | str) -> Column:
+    return slot_start(slot(moment, CHECK_SECONDS), CHECK_SECONDS).alias("slot_start")
 
-    `known_slots` (`slot_start`, `last_good_at`) widens that range, and can hand over the last success
-    of a time whose requests are not read again.
-    """
-    events = _requests(polls).select(
-        slot("fetched_at", CHECK_SECONDS).alias("slot"),
-        F.when(~F.col("failed"), F.col("fetched_at")).alias("good_at"),
-        "failed",
-    )
-    if known_slots is not None:
-        events = events.union(known_slots.select(slot("slot_start", CHECK_SECONDS), "last_good_at", F.lit(None)))
-    occupied = events.groupBy("slot").agg(
-        F.count("failed").alias("polls"), F.count_if("failed").alias("failed_polls"), F.max("good_at").alias("good_at")
-    )
-    timeline = Sequences.of(checkpoint(occupied), [], ["slot"])
-    followed = timeline.with_previous("slot").with_max_before("good_before", F.col("good_at")).rows
 
-    # Each occupied slot also stands for the silent ones before it.
+def _age_at_slot_end(moment: str) -> Column:
+    return seconds_between(moment, plus_seconds("slot_start", CHECK_SECONDS)).alias("age_seconds")
+
+
+def _every_slot(tallies: DataFrame, as_of: datetime | None, counts: Sequence[str], latest: Sequence[str]) -> DataFrame:
+    """A row for each slot from the first tally to that of `as_of`, or else to the last tally.
+
+    A slot without a tally has zero `counts`. The `latest` columns become the greatest value so far.
+    """
+    if as_of is not None:
+        last = _check_slot(instant(as_of))
+        tallies = tallies.where(F.col("slot_start") <= last)
+        ends_earlier = tallies.agg(F.max("slot_start").alias("latest")).where(F.col("latest") < last)
+        tallies = tallies.unionByName(ends_earlier.select(last), allowMissingColumns=True)
+    numbered = checkpoint(tallies.withColumn("slot", slot("slot_start", CHECK_SECONDS)))
+    timeline = Sequences.of(numbered, [], ["slot"]).with_previous("slot")
+    for name in latest:
+        timeline = timeline.with_max_before(f"earlier_{name}", F.col(name))
+
+    # Each tally also stands for the silent slots before it.
     covered = F.explode(F.sequence(F.coalesce(F.col("previous.slot") + 1, "slot"), "slot"))
-    is_own = F.col("covered") == F.col("slot")
-    slots = followed.withColumn("covered", covered).withColumns(
-        {
-            "polls": F.when(is_own, F.col("polls")).otherwise(0),
-            "failed_polls": F.when(is_own, F.col("failed_polls")).otherwise(0),
-            "last_good_at": F.greatest(F.when(is_own, F.col("good_at")), "good_before"),
-        }
+    values = {name: F.when(F.col("covered") == F.col("slot"), F.col(name)) for name in tallies.columns}
+    values |= {name: F.zeroifnull(values[name]) for name in counts}
+    values |= {name: F.greatest(values[name], f"earlier_{name}") for name in latest}
+    values["slot_start"] = slot_start("covered", CHECK_SECONDS)
+    return timeline.rows.withColumn("covered", covered).select(*(value.alias(name) for name, value in values.items()))
+
+
+def feed_tallies(polls: DataFrame) -> DataFrame:
+    """The requests of each five-minute slot that has any."""
+    return (
+        _requests(polls)
+        .groupBy(_check_slot("fetched_at"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if("failed").alias("failed_polls"),
+            F.max(F.when(~F.col("failed"), F.col("fetched_at"))).alias("last_good_at"),
+        )
     )
+
+
+def feed_status(tallies: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every slot of `feed_tallies`: 'silent' without requests, 'unhealthy' if all failed, and else 'healthy'."""
     polled, failed = F.col("polls"), F.col("failed_polls")
-    return slots.select(
-        slot_start("covered", CHECK_SECONDS).alias("slot_start"),
-        "polls",
-        "failed_polls",
-        F.when(polled == 0, "silent").when(polled > failed, "healthy").otherwise("unhealthy").alias("status"),
-        "last_good_at",
-        seconds_between("last_good_at", slot_start(F.col("covered") + 1, CHECK_SECONDS)).alias("age_seconds"),
+    status = F.when(polled == 0, "silent").when(polled > failed, "healthy").otherwise("unhealthy")
+    slots = _every_slot(tallies, as_of, ["polls", "failed_polls"], ["last_good_at"])
+    age = _age_at_slot_end("last_good_at")
+    return slots.select("slot_start", polled, failed, status.alias("status"), "last_good_at", age)
+
+
+def topic_tallies(messages: DataFrame, goal_seconds: float = LATENCY_GOAL_SECONDS) -> DataFrame:
+    """The messages of each five-minute slot that has any. Copies of one count once, and otherwise as `redelivered`.
+
+    A message is `late` if it took the whole latency goal just to reach the broker.
+    """
+    lag = seconds_between("timestamp", "appended_at")
+    return (
+        decode(messages, "icao24")
+        .groupBy("message_id", "appended_at", "timestamp")
+        .count()
+        .groupBy(_check_slot("appended_at"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum(F.col("count") - 1).alias("redelivered"),
+            F.count_if(lag.isNull()).alias("undated"),
+            F.count_if(lag >= goal_seconds).alias("late"),
+            F.max(lag).alias("max_lag_seconds"),
+            F.max("appended_at").alias("last_message_at"),
+        )
     )
 
 
+def topic_status(tallies: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every slot of `topic_tallies`, with how long the topic had been silent at its end.
+
+    A slot is 'silent' without messages. It is 'garbled', 'lagging' or 'repeating' if its undated messages, its late
+    ones or its redeliveries number more than half its messages.
+    """
+    total, faults = F.col("messages"), {"undated": "garbled", "late": "lagging", "redelivered": "repeating"}
+    status = F.when(total == 0, "silent")
+    for count, fault in faults.items():
+        status = status.when(2 * F.col(count) > total, fault)
+    slots = _every_slot(tallies, as_of, ["messages", *faults], ["last_message_at"])
+    return slots.select("*", _age_at_slot_end("last_message_at"), status.otherwise("healthy").alias("status"))
+
+
+def serving_tallies(rows: DataFrame) -> DataFrame:
+    """The rows (`polled_at`, `received_at`) that a serving table stored in each five-minute slot that has any."""
+    return rows.groupBy(_check_slot("received_at")).agg(
+        F.count("*").alias("rows_stored"),
+        F.max("received_at").alias("last_stored_at"),
+        F.max("polled_at").alias("newest_polled_at"),
+    )
+
+
+def serving_status(
+    tallies: DataFrame, as_of: datetime | None = None, goal_seconds: float = LATENCY_GOAL_SECONDS
+) -> DataFrame:
+    """Every slot of `serving_tallies`: 'silent' without rows, and 'stale' if at its end the newest was too old."""
+    status = F.when(F.col("rows_stored") == 0, "silent").when(F.col("age_seconds") >= goal_seconds, "stale")
+    slots = _every_slot(tallies, as_of, ["rows_stored"], ["last_stored_at", "newest_polled_at"])
+    return slots.select("*", _age_at_slot_end("newest_polled_at")).withColumn("status", status.otherwise("healthy"))
+
+
 def outages(polls: DataFrame) -> DataFrame:
     """Each collector's unbroken runs of failed requests, with their causes and the time of recovery."""
     requests = Sequences.of(checkpoint(_requests(polls)), ["collector_id"], ["fetched_at", "poll_id"])
@@ -113,41 +183,6 @@ def latency_per_hour(reports: DataFrame, goal_seconds: float = LATENCY_GOAL_SECO
     )
 
 
-def topic_status(messages: DataFrame, goal_seconds: float = LATENCY_GOAL_SECONDS) -> DataFrame:
-    """How the topic did in each five-minute slot with messages, and how long it had been silent before.
-
-    A slot is 'garbled' if most of its messages have no readable time, and 'lagging' if most took the whole
-    latency goal just to reach the broker. Copies of a message count once, and otherwise as `redelivered`.
-    """
-    lag, total = seconds_between("timestamp", "appended_at"), F.col("messages")
-    measures = {
-        "messages": F.count("*"),
-        "redelivered": F.sum(F.col("count") - 1),
-        "undated": F.count_if(lag.isNull()),
-        "late": F.count_if(lag >= goal_seconds),
-        "max_lag_seconds": F.max(lag),
-    }
-    slots = (
-        decode(messages, "icao24")
-        .groupBy("message_id", "appended_at", "timestamp")
-        .count()
-        .groupBy(slot("appended_at", CHECK_SECONDS).alias("slot"))
-        .agg(
-            F.min("appended_at").alias("first_at"),
-            F.max("appended_at").alias("last_at"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
-    status = F.when(2 * F.col("undated") > total, "garbled").when(2 * F.col("late") > total, "lagging")
-    timeline = Sequences.of(checkpoint(slots), [], ["slot"]).with_previous("last_at")
-    return timeline.rows.select(
-        slot_start("slot", CHECK_SECONDS).alias("slot_start"),
-        *measures,
-        seconds_between("previous.last_at", "first_at").alias("silence_before_seconds"),
-        status.otherwise("healthy").alias("status"),
-    )
-
-
 def request_yield(answers: DataFrame, region: Box) -> DataFrame:
     """What each collector got for its requests per day. The feed limits requests, so wasted ones are costly.
 
@@ -158,7 +193,7 @@ def request_yield(answers: DataFrame, region: Box) -> DataFrame:
     fix = ("icao24", "time_position", "latitude", "longitude")
     is_fix = F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & has_coordinates()
     return (
-        answered_states(answers.distinct(), *fix)
+        answered_states(answers.dropDuplicates(["poll_id"]), *fix)
         .groupBy("collector_id", utc_date("fetched_at").alias("analysis_date"), *fix)
         .count()
         .groupBy("collector_id", "analysis_date")

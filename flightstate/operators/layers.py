@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstate.functions.clock import hour_start, instant, utc_date, week_start
+from flightstate.functions.clock import HOUR, hour_start, instant, slot_start, utc_date, week_start
 from flightstate.operators.documents import lake_positions, lake_states
 from flightstate.operators.messages import decode, message_positions
 
@@ -39,6 +39,25 @@ def reconcile(objects: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def compare_outputs(density: DataFrame, served: DataFrame) -> DataFrame:
+    """The batch layer's density table and the speed layer's serving table, side by side for each hour in either."""
+    batch = density.select(
+        slot_start(F.unix_date("analysis_date") * 24 + F.col("hour"), HOUR).alias("hour_start"),
+        "flight_count",
+        "unique_aircraft",
+    )
+    speed = (
+        served.where(F.col("icao24").isNotNull())
+        .groupBy(hour_start("timestamp").alias("hour_start"))
+        .agg(
+            F.count("*").alias("served_positions"),
+            F.count_if("in_vietnam").alias("airspace_positions"),
+            F.count_if("descent_alert").alias("alerts"),
+        )
+    )
+    return batch.join(speed, "hour_start", "full").fillna(0)
+
+
 def weekly_country_totals(objects: DataFrame, messages: DataFrame, cutoff: datetime | date) -> DataFrame:
     """Weekly totals per country, from the lake before the cutoff and from the topic since."""
     columns = ("polled_at", "origin_country", "icao24")

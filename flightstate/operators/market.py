@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightstate.functions.clock import utc_date, week_start
+from flightstate.functions.clock import DAY, utc_date, week_start
 from flightstate.functions.geo import inside
 from flightstate.functions.text import airline
 from flightstate.operators.traffic import tally, traffic_totals
@@ -12,13 +12,13 @@ from flightstate.settings import VIETNAM, Box
 PERIOD = ("grain", "period_start")
 
 
-def _shares(daily: DataFrame, operator: str) -> DataFrame:
+def _shares(daily: DataFrame, operator: str, *within: str) -> DataFrame:
     """Shares per day and per week. A week's aircraft are counted anew, as days cannot be added up."""
-    period = Window.partitionBy(*PERIOD)
+    period = Window.partitionBy(*PERIOD, *within)
     return (
         daily.withColumn("week", week_start("day"))
-        .unpivot([operator, "icao24", "positions"], ["day", "week"], *PERIOD)
-        .groupBy(*PERIOD, operator)
+        .unpivot([*within, operator, "icao24", "positions"], ["day", "week"], *PERIOD)
+        .groupBy(*PERIOD, *within, operator)
         .agg(*traffic_totals())
         .withColumns(
             {
@@ -42,6 +42,13 @@ def country_shares(positions: DataFrame) -> DataFrame:
     return _shares(daily, "origin_country").withColumn("share_rank", F.rank().over(busiest_first))
 
 
+def operator_shares(daily: DataFrame) -> DataFrame:
+    """Shares and positions per second of each `country` and each `airline` in tallies by `day`, by day and by week."""
+    by_operator = daily.unpivot(["day", "icao24", "positions"], ["country", "airline"], "dimension", "operator")
+    seconds = F.when(F.col("grain") == "day", DAY).otherwise(7 * DAY)
+    return _shares(by_operator, "operator", "dimension").withColumn("avg_density", F.col("positions") / seconds)
+
+
 def leading_airlines(positions: DataFrame, airspace: Box = VIETNAM, top: int = 10) -> DataFrame:
     """Each week's airlines with the most aircraft in an airspace, and their standing a week before."""
     weekly = tally(positions.where(inside(airspace)), week_start(utc_date("polled_at")).alias("week_start"), "callsign")

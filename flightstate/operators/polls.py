@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.functions import once
-from flightstate.functions.clock import floor_div
 from flightstate.functions.feed import is_full_vector, named_state, to_payload, vector_fields
 from flightstate.functions.lake_paths import poll_path
 from flightstate.functions.text import clean_callsign
 from flightstate.operators.documents import parse_documents
 from flightstate.operators.pages import page_documents
-from flightstate.primitives.sequences import Sequences
 
 RECEIPT = {
     "poll_id": "bigint",
@@ -27,7 +25,6 @@ RECEIPT = {
     "skipped_vectors": "bigint",
     "lake_path": "string",
 }
-STATES_PER_DOCUMENT = 50_000
 
 
 def prepare_answers(answers: DataFrame) -> DataFrame:
@@ -101,21 +98,20 @@ def _prepared(polls: DataFrame, source: Column, states_stored: Column, document:
 
 
 def poll_messages(prepared: DataFrame) -> DataFrame:
-    """One row per message of the prepared polls, with its place in the poll."""
-    exploded = prepared.select("poll_id", "lake_path", F.posexplode("messages").alias("state_index", "payload"))
+    """One row per message of the prepared polls, with its poll's time and its place in the poll."""
+    messages = F.posexplode("messages").alias("state_index", "payload")
+    exploded = prepared.select("fetched_at", "poll_id", "lake_path", messages)
     return exploded.where(F.col("payload").isNotNull())
 
 
-def pack_polls(reports: DataFrame, states_per_document: int = STATES_PER_DOCUMENT) -> DataFrame:
-    """One document per poll time, listing its reports as named `states` in order of `state_id`.
+def pack_polls(reports: DataFrame) -> DataFrame:
+    """One document per poll time, listing all its reports as named `states` in order of `state_id`.
 
-    A document has to fit in memory, so a larger poll goes on in further documents, numbered by `part`.
+    Tasks get ranges of time, so the documents can be written to hourly folders without another shuffle.
     """
-    numbered = Sequences.of(reports, ["polled_at"], ["state_id"]).with_row_number("place").rows
-    placed = F.struct("place", named_state(F.col("polled_at")).alias("state"))
-    return numbered.groupBy("polled_at", floor_div(F.col("place") - 1, states_per_document).alias("part")).agg(
-        F.sort_array(F.collect_list(placed))["state"].alias("states")
-    )
+    placed = F.struct("state_id", named_state(F.col("polled_at")).alias("state"))
+    states = F.sort_array(F.collect_list(placed))["state"].alias("states")
+    return reports.repartitionByRange("polled_at").groupBy("polled_at").agg(states)
 
 
 def describe_polls(documents: DataFrame, *keep: str) -> DataFrame:
@@ -123,9 +119,11 @@ def describe_polls(documents: DataFrame, *keep: str) -> DataFrame:
     # Naming the fields one by one lets a Parquet scan skip all others.
     addresses = F.col("states.icao24")
     both_known = F.zip_with("states.latitude", "states.longitude", lambda y, x: y.isNotNull() & x.isNotNull())
-    return documents.groupBy("polled_at", *keep).agg(
-        F.sum(F.size(addresses)).alias("states"),
-        F.sum(F.size(F.array_remove(both_known, False))).alias("positioned"),
-        F.min_by(F.element_at(addresses, 1), "part").alias("first_icao24"),
-        F.max_by(F.element_at(addresses, -1), "part").alias("last_icao24"),
+    return documents.select(
+        "polled_at",
+        *keep,
+        F.size(addresses).cast("bigint").alias("states"),
+        F.size(F.array_remove(both_known, False)).cast("bigint").alias("positioned"),
+        F.element_at(addresses, 1).alias("first_icao24"),
+        F.element_at(addresses, -1).alias("last_icao24"),
     )

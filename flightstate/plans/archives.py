@@ -1,10 +1,11 @@
 """Jobs that keep dated tables: the topic's archive, the regional extract, alerts, sketches and packed polls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstate import files
 from flightstate.cluster import checkpoint
-from flightstate.functions.clock import distinct_dates, format_iso, parse_iso, utc_date, utc_hour
+from flightstate.functions.clock import distinct_dates, format_iso, hour_start, parse_iso, utc_date, utc_hour
 from flightstate.functions.feed import KEEP_NULLS
 from flightstate.functions.lake_paths import folder_date
 from flightstate.operators.areas import region_reports
@@ -13,14 +14,14 @@ from flightstate.operators.lake_checks import inspect_objects, with_originals
 from flightstate.operators.messages import decode
 from flightstate.operators.sketches import daily_sketches
 from flightstate.operators.traffic import positions_of
-from flightstate.schemas import FEED_FIELDS, ddl
+from flightstate.schemas import FEED_FIELDS, TABLES, ddl
 from flightstate.settings import DEFAULT_RULE, AlertRule, Box
 from flightstate.sinks.tables import append_rows, replace_partitions
 from flightstate.sources.tables import read_partitions, read_stored
 
 HOUR_FOLDERS = ("year", "month", "day", "hour")
 POLL_DOCUMENTS = (
-    f"polled_at string, part bigint, states array<struct<timestamp string, {ddl(FEED_FIELDS)}>>, "
+    f"polled_at string, states array<struct<timestamp string, {ddl(FEED_FIELDS)}>>, "
     "year int, month int, day int, hour int"
 )
 
@@ -55,12 +56,41 @@ def archive_messages(messages: DataFrame, path: str) -> DataFrame:
     """
     spark, dates = messages.sparkSession, distinct_dates(messages, "appended_at")
     archived = read_partitions(spark, path, "message_id bigint, appended_on date", "appended_on", dates)
-    new = decode(messages.distinct().join(archived, "message_id", "left_anti")).drop("payload")
+    new = decode(messages.dropDuplicates(["message_id"]).join(archived, "message_id", "left_anti")).drop("payload")
     dated = new.withColumn("appended_on", utc_date("appended_at"))
     append_rows(dated, path, ["appended_on"])
     return read_stored(spark, path, dated.schema)
 
 
+def archive_raw_messages(messages: DataFrame, path: str) -> None:
+    """Add the messages that a raw archive lacks, unchanged, to the folders of the hours in which they were appended."""
+    spark, new = messages.sparkSession, messages.dropDuplicates(["message_id"])
+    dates = distinct_dates(messages, "appended_at")
+    days = (f"{path}/year={day.year}/month={day.month}/day={day.day}" for day in dates)
+    if begun := [files.escape_pattern(folder) for folder in days if files.exists(spark, folder)]:
+        archived = spark.read.schema("message_id bigint").parquet(*begun, recursiveFileLookup=True)
+        new = new.join(archived, "message_id", "left_anti")
+    append_rows(new.withColumns(_hour_folders("appended_at")), path, HOUR_FOLDERS)
+
+
+def describe_raw_archive(spark: SparkSession, path: str) -> DataFrame:
+    """What a raw archive holds per hour and partition of the topic."""
+    stored = read_stored(spark, path, TABLES["flight_messages"])
+    return stored.groupBy(hour_start("appended_at").alias("hour_start"), "topic_partition").agg(
+        F.count("*").alias("messages"),
+        F.min("message_id").alias("first_message_id"),
+        F.max("message_id").alias("last_message_id"),
+        F.count_if(F.isnull("payload")).alias("null_payloads"),
+        F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes"),
+        F.max("appended_at").alias("last_appended_at"),
+    )
+
+
+def _hour_folders(moment: str) -> dict[str, Column]:
+    day = utc_date(moment)
+    return dict(zip(HOUR_FOLDERS, (F.year(day), F.month(day), F.dayofmonth(day), utc_hour(moment))))
+
+
 def audit_lake(objects: DataFrame, quarantine_path: str) -> DataFrame:
     """Give every lake object a verdict, and copy the unreadable ones to a quarantine. Pass whole days."""
     is_unreadable = F.col("verdict") == "unreadable"
@@ -74,10 +104,8 @@ def write_polls(documents: DataFrame, path: str, file_format: str) -> None:
     """Write the documents of `pack_polls` to hourly folders, as 'json' or 'parquet'. Pass whole hours."""
     if file_format not in ("json", "parquet"):
         raise ValueError(f"polls are stored as json or parquet, not as {file_format}")
-    day = utc_date("polled_at")
-    folders = dict(zip(HOUR_FOLDERS, (F.year(day), F.month(day), F.dayofmonth(day), utc_hour("polled_at"))))
-    filed = documents.withColumns({**folders, "polled_at": format_iso("polled_at")})
-    replace_partitions(filed, path, HOUR_FOLDERS, file_format, KEEP_NULLS)
+    filed = documents.withColumns({**_hour_folders("polled_at"), "polled_at": format_iso("polled_at")})
+    replace_partitions(filed, path, HOUR_FOLDERS, file_format, KEEP_NULLS, rebalance=False)
 
 
 def read_polls(spark: SparkSession, path: str, file_format: str) -> DataFrame:

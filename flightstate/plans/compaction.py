@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightstate.cluster import has_rows
 from flightstate.operators.documents import lake_states
 from flightstate.schemas import FEED_FIELDS, ddl
-from flightstate.sinks.tables import replace_partitions
+from flightstate.sinks.tables import empty_partitions, replace_partitions
 from flightstate.sources.lake import Lake
 from flightstate.sources.tables import read_partitions
 
@@ -26,23 +26,31 @@ class CompactionError(RuntimeError):
 def run_compaction(lake: Lake, dates: Collection[date], path: str) -> int:
     """Replace these dates of the compacted table at `path`, check them, and return their number of states.
 
-    The source files stay as they are, and every row names the file that it came from.
+    The source files stay as they are, and every row names the file that it came from. A date whose files hold
+    no states is emptied, whereas one without files is left alone.
     """
     states = lake_states(lake.read(dates)).select(
         "folder_date", "object_path", "state_index", F.col("polled_at").alias("timestamp"), *FEED_FIELDS
     )
-    if not has_rows(states):
-        log.warning("the lake has no states for these dates")
-        return 0
+    written, filled = _write_checked(states, path) if has_rows(states) else (0, [])
+    for day in sorted(set(dates) - set(filled)):
+        log.warning("the lake has no states for %s", day)
+        if has_rows(lake.read([day])):
+            empty_partitions(states.drop("folder_date"), [f"{path}/folder_date={day}"])
+    log.info("compacted %d states of %d dates", written, len(filled))
+    return written
+
+
+def _write_checked(states: DataFrame, path: str) -> tuple[int, list[date]]:
+    """Write states, of which there must be some, and return how many there are and their dates."""
     parsed = Observation()
     observed = states.observe(parsed, F.count("*").alias("states"), F.collect_set("folder_date").alias("dates"))
     replace_partitions(observed, path, ["folder_date"])
-    written = read_partitions(lake.spark, path, COMPACTED, "folder_date", parsed.get["dates"]).count()
+    written = read_partitions(states.sparkSession, path, COMPACTED, "folder_date", parsed.get["dates"]).count()
     # The count taken on the way is free, but too high if tasks were repeated. Only then is the lake read again.
     if written != parsed.get["states"] and written != (expected := states.count()):
         raise CompactionError(f"read {expected} states but wrote {written}")
-    log.info("compacted %d states of %d dates", written, len(parsed.get["dates"]))
-    return written
+    return written, parsed.get["dates"]
 
 
 def describe_compacted(spark: SparkSession, path: str) -> DataFrame:

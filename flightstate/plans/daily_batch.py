@@ -60,11 +60,16 @@ def run_daily_batch(lake: Lake, store: Store, *run_dates: date) -> DailyReport:
     if not found_dates:
         return DailyReport()
 
+    def save(table: str, rows: DataFrame, last_key: str) -> int:
+        with cached(rows):
+            store.save(table, rows, ["run_date", "analysis_date", last_key], covering=found_dates)
+            return rows.count()
+
     positions = tallies.where(has_address)
     report = DailyReport(
         *counts,
-        airline_rows=_save(store, "airlines", country_summary(positions, by=["run_date"]), "origin_country"),
-        density_rows=_save(store, "density", density_per_hour(positions, by=["run_date"]), "hour"),
+        airline_rows=save("airlines", country_summary(positions, by=["run_date"]), "origin_country"),
+        density_rows=save("density", density_per_hour(positions, by=["run_date"]), "hour"),
     )
     log.info("daily batch finished: %s", report)
     return report
@@ -96,9 +101,3 @@ def _tally_files(objects: DataFrame) -> DataFrame:
             F.count_if(~F.col("readable")).alias("unreadable"),
         )
     )
-
-
-def _save(store: Store, table: str, rows: DataFrame, last_key: str) -> int:
-    with cached(rows):
-        store.save(table, rows, ["run_date", "analysis_date", last_key])
-        return rows.count()

@@ -1,58 +1,102 @@
-"""The five-minute health check of the feed."""
+"""The five-minute health checks of the feed, the topic and the serving table.
+
+A check keeps one tally per slot with events. Whenever a day gets new events, however late, it is tallied again.
+The statuses follow from the tallies alone, and only the days in which they changed are rewritten.
+"""
 
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstate.functions.clock import instant, utc_date
-from flightstate.operators.health import slot_status
+from flightstate.cluster import checkpoint
+from flightstate.functions.clock import distinct_dates, utc_date
+from flightstate.operators import health
 from flightstate.sinks.tables import append_rows, replace_partitions
-from flightstate.sources.tables import empty_table, read_partitions, read_stored, stored_dates
+from flightstate.sources.tables import read_stored
 
 log = logging.getLogger(__name__)
 
-SLOTS = (
-    "slot_start timestamp, polls bigint, failed_polls bigint, status string, last_good_at timestamp, age_seconds double"
-)
 
-# The newest stored days are checked again in every run, for requests that were logged late.
-OPEN_DAYS = 2
-
-
-def read_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """The status of every slot that has been checked."""
-    return read_stored(spark, f"{folder}/slots", SLOTS)
-
-
-def read_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per slot that was found unhealthy. The table only grows, so it can be followed as a stream."""
-    return read_stored(spark, f"{folder}/notices", SLOTS)
-
-
-def run_health_check(polls: DataFrame, folder: str, now: datetime | None = None) -> int:
-    """Store the status of each slot, add a notice for each unhealthy one that has none yet, and count these.
-
-    The first run covers the whole request log, and later ones only its last days. With `now`, the slots
-    up to that moment are reported even if nothing was logged in them.
-    """
-    spark, slots_path = polls.sparkSession, f"{folder}/slots"
-    stored = stored_dates(spark, f"{slots_path}/day=*", "day")
-    closed, known_slots = stored[:-OPEN_DAYS], empty_table(spark, "slot_start timestamp, last_good_at timestamp")
-    if closed:
-        since = instant(stored[-OPEN_DAYS])
-        polls = polls.where(F.col("fetched_at") >= since)
-        last_closed = read_partitions(spark, slots_path, SLOTS, "day", closed[-1:])
-        known_slots = known_slots.union(last_closed.agg(since, F.max("last_good_at")))
-    if now is not None:
-        known_slots = known_slots.union(spark.range(1).select(instant(now), F.lit(None)))
-    replace_partitions(slot_status(polls, known_slots).withColumn("day", utc_date("slot_start")), slots_path, ["day"])
-
-    checked = set(stored_dates(spark, f"{slots_path}/day=*", "day")) - set(closed)
-    unhealthy = read_partitions(spark, slots_path, SLOTS, "day", checked).where(F.col("status") == "unhealthy")
-    unreported = unhealthy.join(read_notices(spark, folder), "slot_start", "left_anti")
-    if new_notices := unreported.count():
-        append_rows(unreported, f"{folder}/notices")
-        log.warning("every request to the feed failed in %d newly checked slots", new_notices)
-    return new_notices
+@dataclass(frozen=True)
+class HealthCheck:
+    """How one part of the system is judged. Each method takes the `folder` that holds the check's tables."""
+
+    name: str
+    event_time: str
+    tally: Callable[[DataFrame], DataFrame]
+    judge: Callable[[DataFrame, datetime | None], DataFrame]
+    schema: str
+    alarming: Sequence[str]
+
+    def slots(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The status of every slot that has been checked."""
+        return read_stored(spark, f"{folder}/slots", self.schema)
+
+    def notices(self, spark: SparkSession, folder: str) -> DataFrame:
+        """One row per slot that was found alarming. The table only grows, so it can be followed as a stream."""
+        return read_stored(spark, f"{folder}/notices", self.schema)
+
+    def run(self, events: DataFrame, folder: str, as_of: datetime | None = None) -> int:
+        """Take in whole days of events, report, and return the number of new notices."""
+        self.take_in(events, folder)
+        return self.report(events.sparkSession, folder, as_of)
+
+    def take_in(self, events: DataFrame, folder: str) -> None:
+        """Tally the days of these events anew. Pass whole days."""
+        _replace_days(self.tally(events), f"{folder}/tallies")
+
+    def report(self, spark: SparkSession, folder: str, as_of: datetime | None = None) -> int:
+        """Store each slot's status, add a notice for each alarming one that has none yet, and count these.
+
+        Slots run up to that of `as_of`, even if nothing happened in them, or else up to the last event.
+        """
+        tallies = read_stored(spark, f"{folder}/tallies", self.schema).drop("status", "age_seconds")
+        slots, stored = checkpoint(self.judge(tallies, as_of)), self.slots(spark, folder)
+        if changed := distinct_dates(slots.subtract(stored), "slot_start"):
+            # What a run with a later moment has stored beyond this one stays.
+            whole_days = slots.union(stored.join(slots, "slot_start", "left_anti"))
+            _replace_days(checkpoint(whole_days.where(utc_date("slot_start").isin(changed))), f"{folder}/slots")
+
+        alarming = slots.where(F.col("status").isin(*self.alarming))
+        unreported = alarming.join(self.notices(spark, folder), "slot_start", "left_anti")
+        if new_notices := unreported.count():
+            append_rows(unreported, f"{folder}/notices")
+            log.warning("the %s was not healthy in %d newly checked slots", self.name, new_notices)
+        return new_notices
+
+
+def _replace_days(slots: DataFrame, path: str) -> None:
+    replace_partitions(slots.withColumn("day", utc_date("slot_start")), path, ["day"])
+
+
+FEED = HealthCheck(
+    "feed",
+    "fetched_at",
+    health.feed_tallies,
+    health.feed_status,
+    "slot_start timestamp, polls bigint, failed_polls bigint, status string, last_good_at timestamp, "
+    "age_seconds double",
+    alarming=["unhealthy"],
+)
+TOPIC = HealthCheck(
+    "topic",
+    "appended_at",
+    health.topic_tallies,
+    health.topic_status,
+    "slot_start timestamp, messages bigint, redelivered bigint, undated bigint, late bigint, max_lag_seconds double, "
+    "last_message_at timestamp, age_seconds double, status string",
+    alarming=["silent", "garbled", "lagging", "repeating"],
+)
+SERVING = HealthCheck(
+    "serving table",
+    "received_at",
+    health.serving_tallies,
+    health.serving_status,
+    "slot_start timestamp, rows_stored bigint, last_stored_at timestamp, newest_polled_at timestamp, "
+    "age_seconds double, status string",
+    alarming=["silent", "stale"],
+)

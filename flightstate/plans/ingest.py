@@ -4,17 +4,17 @@ import logging
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate.cluster import as_lookup, cached
-from flightstate.functions.clock import utc_date
+from flightstate.functions.clock import distinct_dates, utc_date
 from flightstate.operators.polls import RECEIPT, poll_messages, prepare_crawl
 from flightstate.schemas import ddl
 from flightstate.sinks.objects import put_objects
-from flightstate.sinks.tables import Ledger, replace_partitions
+from flightstate.sinks.tables import Ledger, job_id, replace_partitions
 from flightstate.sources.tables import read_partitions, read_stored
 from flightstate.sources.topics import Topic
 
@@ -47,6 +47,11 @@ class Ingestion:
             return read_stored(self.spark, f"{self.folder}/receipts", RECEIPTS)
         return read_partitions(self.spark, f"{self.folder}/receipts", RECEIPTS, "fetched_on", dates)
 
+    def outcomes(self) -> DataFrame:
+        """The last receipt of each poll. One that had nothing at first gets another when its flights turn up."""
+        last = F.max_by(F.struct(*RECEIPT), "batch").alias("last")
+        return self.receipts().groupBy("poll_id").agg(last).select("last.*")
+
     def progress(self, step: str) -> Ledger:
         """The batches that are through a step: 'receipts', 'topic', 'lake' or 'finished'."""
         return Ledger(self.spark, f"{self.folder}/progress/{step}")
@@ -56,14 +61,14 @@ class Ingestion:
 
         `earlier` are the receipts of former batches. One output's failure does not keep the other back.
         """
-        failures = {}
+        failures, batch_name = {}, f"{self.name}-{job_id(self.spark, self.folder)}-{batch}"
         with cached(prepared) as polls:
             receipts = polls.select(*RECEIPT, utc_date("fetched_at").alias("fetched_on"), F.lit(batch).alias("batch"))
             if batch not in self.progress("receipts"):
                 replace_partitions(receipts, f"{self.folder}/receipts", ["fetched_on", "batch"])
                 self.progress("receipts").add(batch)
             outputs = {
-                "topic": lambda: self.topic.publish(poll_messages(polls), f"{self.name}-{batch}"),
+                "topic": lambda: self.topic.publish(poll_messages(polls), batch_name),
                 "lake": lambda: put_objects(_lake_objects(polls, receipts.unionByName(earlier)), self.lake_root),
             }
             for output, write in outputs.items():
@@ -109,21 +114,31 @@ def _lake_objects(polls: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def run_crawl_ingest(pages: DataFrame, answers: DataFrame, outputs: Ingestion) -> Counter:
-    """Ingest the polls that have no receipt yet, each from its page or else from the feed's answer.
+    """Ingest the polls that are not delivered yet, each from its page or else from the feed's answer.
 
-    A batch that an earlier run left unfinished comes first, with exactly the polls that it had then.
-    Returns counts of polls, messages, skips and errors.
+    A poll that had nothing to deliver stays open for a page or an answer that is logged later. A batch that an
+    earlier run left unfinished comes first, exactly as it was then. Only the receipts of the inputs' dates and
+    of the days next to them are read. Returns counts of polls, messages, skips and errors.
     """
     counts, batch = Counter(), len(outputs.progress("finished").steps())
-
-    def deliver(receipts_test, join_type: str) -> None:
-        receipts = outputs.receipts()
-        listed = receipts.where(receipts_test).select("poll_id")
-        prepared = prepare_crawl(pages.join(listed, "poll_id", join_type), answers.join(listed, "poll_id", join_type))
-        counts.update(outputs.deliver(prepared, receipts.where(F.col("batch") < batch), batch))
+    fetched = distinct_dates(pages.select("fetched_at").union(answers.select("fetched_at")), "fetched_at")
+    dates = sorted({day + timedelta(days=shift) for day in fetched for shift in (-1, 0, 1)})
+    has_nothing = F.col("source") == "none"
 
     if batch in outputs.progress("receipts"):
-        deliver(F.col("batch") == batch, "left_semi")
+        receipts = outputs.receipts(dates)
+        listed = receipts.where(F.col("batch") == batch).select("poll_id", "source")
+
+        def as_then(rows: DataFrame, content: str, source: str) -> DataFrame:
+            return rows.join(listed, "poll_id").withColumn(content, F.when(F.col("source") == source, F.col(content)))
+
+        unfinished = prepare_crawl(as_then(pages, "html", "page"), as_then(answers, "body", "api"))
+        counts.update(outputs.deliver(unfinished, receipts.where(F.col("batch") < batch), batch))
         batch += 1
-    deliver(F.col("batch") < batch, "left_anti")
+
+    earlier = outputs.receipts(dates).where(F.col("batch") < batch)
+    delivered = earlier.where(~has_nothing).select("poll_id")
+    prepared = prepare_crawl(*(rows.join(delivered, "poll_id", "left_anti") for rows in (pages, answers)))
+    changed = prepared.join(earlier.where(has_nothing), ["poll_id", "source"], "left_anti")
+    counts.update(outputs.deliver(changed, earlier, batch))
     return counts

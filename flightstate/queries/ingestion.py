@@ -4,16 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate.cluster import scratch_folder
+from flightstate.functions.clock import instant, latest_time
 from flightstate.functions.feed import to_payload
+from flightstate.operators.layers import compare_outputs
 from flightstate.operators.messages import decode
 from flightstate.operators.pages import page_flights
-from flightstate.plans.archives import archive_messages
+from flightstate.plans.archives import archive_messages, describe_raw_archive
+from flightstate.plans.daily_batch import DENSITY, run_daily_batch
 from flightstate.plans.ingest import Ingestion, run_crawl_ingest
 from flightstate.schemas import FEED_FIELDS
+from flightstate.sinks.stores import FolderStore
+from flightstate.sources.lake import Lake
 from flightstate.sources.replay import stream_table
 from flightstate.sources.tables import read_for_parsing, read_reports, read_table
 from flightstate.sources.topics import FolderTopic
 from flightstate.streaming.ingest import FeedIngest
+from flightstate.streaming.job import UNTIL_DRAINED
+from flightstate.streaming.messages import SpeedLayer, TopicArchive
+
+
+def feed_to_serving_job(spark: SparkSession, data_dir: str, ingest_jobs: int = 2) -> DataFrame:
+    """Run the whole system on the feed's answers, and set what the two layers stored side by side for each hour.
+
+    Several ingestion jobs share out the collectors and fill one topic and one lake. The speed layer reads only the
+    topic and the daily batch only the lake, so `served_positions` equals `flight_count` only if nothing was lost.
+    """
+    folder, lake_root = scratch_folder(spark, "system"), scratch_folder(spark, "lake")
+    topic, lake, store = FolderTopic(f"{folder}/topic"), Lake(spark, f"{lake_root}/*"), FolderStore(f"{folder}/reports")
+    for number in range(ingest_jobs):
+        answers = stream_table(spark, data_dir, "api_polls").where(F.pmod("collector_id", F.lit(ingest_jobs)) == number)
+        FeedIngest(f"{folder}/ingest-{number}", topic, lake_root).run(answers, UNTIL_DRAINED)
+    served = SpeedLayer(f"{folder}/speed").replay(spark, [topic.read_stream(spark)])
+    run_daily_batch(lake, store, *lake.dates())
+    return compare_outputs(store.read(spark, "density", DENSITY), served)
 
 
 def producer_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +60,7 @@ def crawler_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Ingestion(spark, folder, FolderTopic(f"{folder}/topic"), f"{folder}/lake", "crawl")
     pages, answers = read_for_parsing(spark, data_dir, "scraped_pages"), read_table(spark, data_dir, "api_polls")
     run_crawl_ingest(pages, answers, outputs)
-    return outputs.receipts().select("poll_id", "source", "states_stored", "messages_sent", "lake_path")
+    return outputs.outcomes().select("poll_id", "source", "states_stored", "messages_sent", "lake_path")
 
 
 def html_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +82,19 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.select("message_id", "well_formed", "timestamp", *FEED_FIELDS)
 
 
+def topic_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the topic's raw messages into the lake in two runs, and account for what is kept.
+
+    The first run sees the topic as it stood before its last day, and the second sees all of it again. One row per
+    hour and partition, with the range of ids and the size of the payloads. Each id is kept once, whatever its payload.
+    """
+    folder, messages = scratch_folder(spark, "raw-archive"), stream_table(spark, data_dir, "flight_messages")
+    last_day = latest_time(read_table(spark, data_dir, "flight_messages"), "appended_at").date()
+    for run, seen in enumerate((messages.where(F.col("appended_at") < instant(last_day)), messages)):
+        TopicArchive(f"{folder}/run-{run}", f"{folder}/lake").run(seen, UNTIL_DRAINED)
+    return describe_raw_archive(spark, f"{folder}/lake")
+
+
 def state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored report as the topic message that would carry it, ready to publish.
 

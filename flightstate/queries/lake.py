@@ -15,8 +15,9 @@ from flightstate.operators import lake_checks, layers
 from flightstate.operators.documents import lake_positions, lake_states
 from flightstate.operators.messages import decode
 from flightstate.operators.polls import describe_polls, pack_polls
-from flightstate.plans import archives, compaction, daily_batch, signal_history, summaries
+from flightstate.plans import archives, compaction, daily_batch, market_report, signal_history, summaries
 from flightstate.schemas import FEED_FIELDS
+from flightstate.settings import SOUTHEAST_ASIA, Box
 from flightstate.sinks.stores import FolderStore
 from flightstate.sources.lake import Lake, restore_lake
 from flightstate.sources.tables import read_for_parsing, read_reports, read_table
@@ -58,6 +59,16 @@ def batch_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.density_history(spark, folder).read()
 
 
+def regional_market_job(spark: SparkSession, data_dir: str, region: Box = SOUTHEAST_ASIA) -> DataFrame:
+    """Store each airline's and each country's share and density in the wide region, by day and by week.
+
+    One row per period, dimension ('airline' or 'country') and operator, from all folder dates of the lake. A position
+    counts in the period of its own time, whichever folder it was filed in.
+    """
+    lake, folder = _restore(_objects(spark, data_dir)), scratch_folder(spark, "market")
+    return market_report.run_market_report(lake, lake.dates(), region, FolderStore(folder), folder)
+
+
 def lake_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every folder date to Parquet, and describe what the new files hold.
 
@@ -110,6 +121,16 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_checks.inventory(read_table(spark, data_dir, "lake_files"))
 
 
+def lake_date_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects in the lake's folders of each date, with their sizes, listed without opening any.
+
+    Whatever lies below a date's folder counts, also empty, temporary and deeply nested files. `hour` is null for
+    those outside an hour's folder.
+    """
+    lake = restore_lake(_objects(spark, data_dir), scratch_folder(spark, "lake"), only_polls=False)
+    return lake.list_objects(*lake.dates())
+
+
 def lake_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lake object: whether it loads, what is skipped in it, and whether it was uploaded twice.
 
@@ -147,13 +168,14 @@ def lake_write_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the lake's states as topic messages, and show what each message holds.
 
-    This rebuilds the speed layer after the topic or the serving table was lost. The lake is read as a stream of
-    files, and each state becomes one message with its original time.
+    This rebuilds the speed layer after the topic or the serving table was lost. The lake is read week by week as a
+    stream of files, and each state becomes one message with its original time.
     """
     lake, folder = _restore(_objects(spark, data_dir)), scratch_folder(spark, "republish")
-    published = LakeReplay(folder, FolderTopic(f"{folder}/topic")).replay(spark, [lake.read_stream()])
+    job = LakeReplay(folder, FolderTopic(f"{folder}/topic"), days_per_period=7)
+    job.catch_up(lake)
     fields = ("icao24", "callsign", "longitude", "latitude", "baro_altitude", "vertical_rate")
-    return decode(published, *fields).drop("well_formed")
+    return decode(job.read(spark), *fields).drop("well_formed")
 
 
 def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

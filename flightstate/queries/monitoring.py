@@ -1,12 +1,28 @@
-"""Queries on the health of the feed and the quality of its reports."""
+"""Queries on the health of feed, topic and serving table, and on the quality of the reports."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightstate.cluster import scratch_folder
+from flightstate.functions.clock import latest_time
 from flightstate.operators import health, quality, tracks
-from flightstate.plans.health_check import read_slots, run_health_check
+from flightstate.plans import health_check
 from flightstate.settings import SOUTHEAST_ASIA, Box
-from flightstate.sources.tables import read_for_parsing, read_reports, read_table
+from flightstate.sources.replay import stream_table
+from flightstate.sources.tables import read_reports, read_table
+from flightstate.streaming.health import HealthWatch
+
+# Unless it is given a moment, a check looks this far beyond a table's last row, as if the table had fallen silent.
+LOOK_BEYOND = timedelta(minutes=15)
+
+
+def _checked(
+    spark: SparkSession, data_dir: str, table: str, check: health_check.HealthCheck, as_of: datetime | None
+) -> DataFrame:
+    watch = HealthWatch(scratch_folder(spark, "health"), check, lambda session, _: read_table(session, data_dir, table))
+    watch.run_once(stream_table(spark, data_dir, table), as_of)
+    return watch.read(spark)
 
 
 def feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +31,7 @@ def feed_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A slot is 'healthy' if any request in it got status 200, 'unhealthy' if all failed, and 'silent' without
     requests. Each also tells how old the last good answer was at its end.
     """
-    folder = scratch_folder(spark, "health")
-    run_health_check(read_table(spark, data_dir, "api_polls"), folder)
-    return read_slots(spark, folder)
+    return _checked(spark, data_dir, "api_polls", health_check.FEED, None)
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +43,25 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.outages(read_table(spark, data_dir, "api_polls"))
 
 
-def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The broker's side of the health check: per five minutes, whether the topic lagged, repeated or fell silent.
 
-    One row per slot with messages. It is 'lagging' if most took a minute or more from poll to broker, and 'garbled'
-    if most have no readable time.
+    One row per slot up to `as_of`. It is 'silent' without messages, 'garbled' if most have no readable time,
+    'lagging' if most took a minute or more from poll to broker, and 'repeating' if it has over half as many
+    redeliveries as messages. Each of these gets a notice.
+    """
+    as_of = as_of or latest_time(read_table(spark, data_dir, "flight_messages"), "appended_at") + LOOK_BEYOND
+    return _checked(spark, data_dir, "flight_messages", health_check.TOPIC, as_of)
+
+
+def serving_health_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The serving table's side of the health check: per five minutes, whether rows arrive and how old the newest is.
+
+    The history stands in for the serving table. One row per slot up to `as_of`. It is 'silent' if nothing was stored,
+    and 'stale' if at its end the newest poll was a minute old or more. Each of these gets a notice.
     """
-    return health.topic_status(read_for_parsing(spark, data_dir, "flight_messages"))
+    as_of = as_of or latest_time(read_reports(spark, data_dir), "received_at") + LOOK_BEYOND
+    return _checked(spark, data_dir, "flight_states", health_check.SERVING, as_of)
 
 
 def collector_yield(spark: SparkSession, data_dir: str, region: Box = SOUTHEAST_ASIA) -> DataFrame:

@@ -1,22 +1,29 @@
-WITH {{sightings}},
+WITH airborne AS (
+    SELECT * REPLACE (polled_at AT TIME ZONE 'UTC' AS polled_at), epoch_us(polled_at) AS micros, {{flight_sign}} AS sign
+    FROM (SELECT *, 'history' AS origin FROM flight_states UNION ALL SELECT *, 'arrivals' FROM approach_states)
+    WHERE icao24 IS NOT NULL AND {{on_globe}} AND NOT on_ground AND true_track BETWEEN 0 AND 360
+),
 steps AS (
     SELECT *, (micros - lag(micros) OVER flight) / 1e6 AS seconds,
-        (true_track - lag(true_track) OVER flight + 540) % 360 - 180 AS turn,
+        (true_track - lag(true_track) OVER flight + 180) % 360 AS shifted,
+        if(shifted < 0, shifted + 360, shifted) - 180 AS turn,
         lag(latitude) OVER flight AS other_latitude, lag(longitude) OVER flight AS other_longitude
-    FROM sightings
-    WHERE {{on_globe}} AND NOT on_ground AND true_track BETWEEN 0 AND 360
-    WINDOW flight AS (PARTITION BY icao24, sign ORDER BY polled_at, state_id)
+    FROM airborne
+    WINDOW flight AS (PARTITION BY origin, icao24, sign ORDER BY polled_at, state_id)
 ),
 turning AS (
-    SELECT *, micros - lag(micros) OVER (PARTITION BY icao24, sign ORDER BY micros) > 300e6 AS starts
+    SELECT *, micros - lag(micros) OVER flight > 300e6 OR (turn > 0) <> (lag(turn) OVER flight > 0) AS starts
     FROM steps
-    WHERE seconds > 0 AND seconds <= 60 AND abs(turn) >= seconds AND {{metres}} <= 5000 + 400 * seconds
+    WHERE seconds > 0 AND seconds <= 60 AND abs(turn) >= seconds / 2 AND {{metres}} <= 5000 + 400 * seconds
+    WINDOW flight AS (PARTITION BY origin, icao24, sign ORDER BY micros)
 ),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY icao24, sign ORDER BY micros) AS hold FROM turning)
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY origin, icao24, sign ORDER BY micros) AS hold FROM turning
+)
 SELECT icao24, sign AS callsign, min(polled_at) AS started_at, max(polled_at) AS ended_at,
     first(latitude ORDER BY micros) AS latitude, first(longitude ORDER BY micros) AS longitude,
     first(baro_altitude ORDER BY micros) AS altitude, if(sum(turn) > 0, 'right', 'left') AS direction,
-    abs(sum(turn)) AS turned_degrees
+    round(abs(sum(turn)), 6) AS turned_degrees
 FROM numbered
-GROUP BY icao24, sign, hold
-HAVING turned_degrees >= 180
+GROUP BY origin, icao24, sign, hold
+HAVING turned_degrees >= 345

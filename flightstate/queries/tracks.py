@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightstate.cluster import scratch_folder
-from flightstate.operators import airfields, encounters, network, simplify, tracks
+from flightstate.operators import airfields, approaches, encounters, network, simplify, tracks
 from flightstate.plans.registry import AircraftRegistry, CallsignHistory
-from flightstate.sources.tables import read_reports
+from flightstate.sources.tables import read_reports, read_table
 
 
 def aircraft_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,24 @@ def airspace_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that circle, which is a sign of a congested or closed airfield.
 
-    One row per stretch in which a flight was seen to turn by half a circle or more to one side.
+    One row per stretch in which a flight was seen to turn a full circle or more to one side, in the history or in
+    the reports of arrivals. Turning back once, or weaving, is no hold.
     """
-    return tracks.holds(read_reports(spark, data_dir))
+    return approaches.holds(read_reports(spark, data_dir)).union(approaches.holds(_arrivals(spark, data_dir)))
+
+
+def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approaches that end in a climb instead of a landing, so that their alerts are not taken for emergencies.
+
+    One row per lowest point under 1000 metres that a flight sank to and climbed from within three minutes either
+    way, without touching the ground. It tells the alerts of the ten minutes before, and the landing if one follows
+    within half an hour.
+    """
+    return approaches.broken_off(_arrivals(spark, data_dir))
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "approach_states")
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

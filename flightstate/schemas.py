@@ -29,8 +29,10 @@ def ddl(fields: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
 
+REPORTS = f"state_id bigint, polled_at timestamp, {ddl(FEED_FIELDS)}, received_at timestamp"
 TABLES = {
-    "flight_states": f"state_id bigint, polled_at timestamp, {ddl(FEED_FIELDS)}, received_at timestamp",
+    "flight_states": REPORTS,
+    "approach_states": REPORTS,
     "flight_messages": "message_id bigint, topic_partition int, appended_at timestamp, payload string",
     "lake_files": "object_path string, modified_at timestamp, body string",
     "api_polls": "poll_id bigint, collector_id bigint, fetched_at timestamp, http_status int, body string",

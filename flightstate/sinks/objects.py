@@ -1,13 +1,11 @@
 """Write files whose names are part of the data, which Spark's own writers cannot do."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +19,13 @@ def put_objects(objects: DataFrame, root: str) -> None:
     A file appears whole or not at all, and a retried task writes the same content again.
     """
     files.make_folder(objects.sparkSession, root)
-    uri = re.sub("^s3a:", "s3:", files.to_uri(objects.sparkSession, root))
+    uri = files.to_uri(objects.sparkSession, root)
     contents = objects.select(to_file_path(F.col("object_path")).alias("path"), F.col("body").cast("binary"))
     contents.mapInArrow(partial(_put, uri=uri), "path string").write.format("noop").mode("append").save()
 
 
 def _put(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(uri)
+    system, root = files.locate(uri)
     draft_name = f".{uuid.uuid4().hex}.draft"
     for batch in batches:
         paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]

@@ -1,13 +1,15 @@
 """Stores for finished reports: folders of files, or any system that has a Spark connector."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightstate.sinks.tables import replace_partitions
+from flightstate import files
+from flightstate.sinks.tables import empty_partitions, replace_partitions
+from flightstate.sources.tables import read_stored
 
 
 @dataclass(frozen=True)
@@ -17,9 +19,18 @@ class FolderStore:
     root: str
     file_format: str = "parquet"
 
-    def save(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the partitions of a table that the rows fall into."""
-        replace_partitions(rows, f"{self.root}/{table}", key[:1], self.file_format)
+    def save(self, table: str, rows: DataFrame, key: Sequence[str], covering: Collection = ()) -> None:
+        """Replace the partitions that the rows fall into. Those that they are `covering` but lack are emptied."""
+        path, column = f"{self.root}/{table}", key[0]
+        filled = {value for value in covering if files.exists(rows.sparkSession, f"{path}/{column}={value}")}
+        if filled:
+            lacking = filled - set(rows.agg(F.collect_set(column)).first()[0])
+            empty_partitions(rows.drop(column), (f"{path}/{column}={value}" for value in lacking), self.file_format)
+        replace_partitions(rows, path, [column], self.file_format)
+
+    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        """A table as it stands."""
+        return read_stored(spark, f"{self.root}/{table}", schema, self.file_format)
 
 
 @dataclass(frozen=True)
@@ -34,11 +45,15 @@ class ConnectorStore:
     options: Mapping[str, str]
     id_column: str = "row_id"
 
-    def save(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Send rows to a table, each with the id that its key gives."""
+    def save(self, table: str, rows: DataFrame, key: Sequence[str], covering: Collection = ()) -> None:
+        """Send rows to a table, each with the id that its key gives. A connector cannot delete rows that are gone."""
         identified = rows.withColumn(self.id_column, F.sha2(F.to_json(F.struct(*key)), 256))
         identified.write.format(self.connector).options(**self._options(table)).mode("append").save()
 
+    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        """A table as it stands."""
+        return spark.read.schema(schema).format(self.connector).options(**self._options(table)).load()
+
     def stream_writer(self, table: str, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to a table."""
         return rows.writeStream.format(self.connector).options(**self._options(table))

@@ -3,13 +3,14 @@
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
-from flightstate.cluster import job_settings
+from flightstate.cluster import broadcast_if_small, job_settings
+from flightstate.functions import ColumnOrName
 from flightstate.sources.tables import empty_table
 
 
@@ -31,6 +32,14 @@ def replace_partitions(
         writer.options(partitionOverwriteMode="dynamic", **(options or {})).save(path, file_format, "overwrite")
 
 
+def empty_partitions(like: DataFrame, folders: Iterable[str], file_format: str = "parquet") -> None:
+    """Replace partitions by no rows, which `replace_partitions` cannot. Those that do not exist are not created."""
+    spark = like.sparkSession
+    for folder in folders:
+        if files.exists(spark, folder):
+            empty_table(spark, like.schema).write.save(folder, file_format, "overwrite")
+
+
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet table, in files of even size. To be repeatable, pass only rows that it lacks."""
     with job_settings(rows.sparkSession):
@@ -57,43 +66,107 @@ class Ledger:
 
     def steps(self) -> set[str]:
         """The names of all finished steps."""
-        return set(map(posixpath.basename, files.glob(self.spark, f"{self.path}/*")))
+        return set(map(posixpath.basename, files.glob(self.spark, f"{files.escape_pattern(self.path)}/*")))
+
+
+def job_id(spark: SparkSession, folder: str) -> str:
+    """A name that tells a job from all others for as long as its folder lasts."""
+    identity = Ledger(spark, f"{folder}/_identity")
+    if not identity.steps():
+        identity.add(uuid.uuid4().hex)
+    return min(identity.steps())
 
 
 class SnapshotTable:
-    """A table with one writer that is replaced as a whole, each time in a new folder.
+    """A table with one writer that is replaced as a whole or added to, each time in a new folder.
 
-    The newest folder with a success marker is the table, so a stop in the middle of a write leaves the
-    last complete snapshot readable. Each snapshot is named after the step that wrote it, which lets a
-    restarted job see whether that step took effect.
+    The table is the newest snapshot with a success marker and the marked additions after it, so a stop in the
+    middle of a write leaves the last complete state readable. Each folder is named after the step that wrote it,
+    which lets a restarted job see whether that step took effect.
     """
 
     # Older snapshots of the same run are removed; these stay for readers that are still at work.
     KEPT = 3
+    ADDITION = "plus"
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self.last_step: str | None = None
-        self._version, self._current, self._written = 0, None, deque()
-        if markers := files.glob(spark, f"{path}/v*_*_*/_SUCCESS"):
-            self._current = posixpath.dirname(markers[-1])
-            version, _, self.last_step = posixpath.basename(self._current).split("_", 2)
-            self._version = int(version.removeprefix("v"))
+        self.folders: list[str] = []
+        self._version, self._written = 0, deque([[]])
+        for marker in files.glob(spark, f"{path}/v*_*_*/_SUCCESS"):
+            self._take_in(posixpath.dirname(marker))
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
-        """The current snapshot, in the table's session or in another, such as that of a micro-batch."""
+        """The current rows, in the table's session or in another, such as that of a micro-batch."""
         spark = spark or self.spark
-        if self._current is None:
+        if not self.folders:
             return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self._current)
+        return spark.read.schema(self.schema).parquet(*self.folders)
 
     def replace(self, rows: DataFrame, step: object) -> None:
         """Make the rows the table's next snapshot. They may be computed from the current one."""
-        name = f"v{self._version + 1:010d}_{uuid.uuid4().hex[:8]}_{step}"
+        self._written.append([self._write(rows, step, "")])
+        if len(self._written) > self.KEPT:
+            for folder in self._written.popleft():
+                folder.remove()
+
+    def add(self, rows: DataFrame, step: object) -> None:
+        """Add rows to the current snapshot, which stays as it is."""
+        self._written[-1].append(self._write(rows, step, self.ADDITION))
+
+    def _write(self, rows: DataFrame, step: object, kind: str) -> files.OwnFolder:
+        name = f"v{self._version + 1:010d}_{kind}{uuid.uuid4().hex[:8]}_{step}"
         folder = files.OwnFolder(self.spark, f"{self.path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(folder.path)
-        self._version, self._current, self.last_step = self._version + 1, folder.path, str(step)
-        self._written.append(folder)
-        if len(self._written) > self.KEPT:
-            self._written.popleft().remove()
+        self._take_in(folder.path)
+        return folder
+
+    def _take_in(self, folder: str) -> None:
+        version, kind, self.last_step = posixpath.basename(folder).split("_", 2)
+        self._version = int(version.removeprefix("v"))
+        self.folders = [*self.folders, folder] if kind.startswith(self.ADDITION) else [folder]
+
+
+class LatestPerAircraft:
+    """A table of each aircraft's greatest row by the `order` columns, whose upserts cost what they change.
+
+    A step adds just its own aircraft, and reading picks the latest. Every `FOLD_STEPS`-th step folds the additions
+    into a new snapshot.
+    """
+
+    FOLD_STEPS = 30
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[ColumnOrName]):
+        self.table, self.order = SnapshotTable(spark, path, schema), order
+        self.columns = empty_table(spark, schema).columns
+
+    def has_step(self, step: object) -> bool:
+        """Whether this is the step that was stored last."""
+        return self.table.last_step == str(step)
+
+    def read(self) -> DataFrame:
+        """One row per aircraft."""
+        return self._latest(self.table.read())
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the aircraft among some rows. The others are filtered out where they are read."""
+        stored = self.table.read(rows.sparkSession)
+        if not self.table.folders:
+            return stored
+        return self._latest(stored.join(broadcast_if_small(rows.select("icao24").distinct()), "icao24", "left_semi"))
+
+    def upsert(self, rows: DataFrame, step: object) -> None:
+        """Store each aircraft's latest among the rows, unless this step has done so already."""
+        if self.has_step(step):
+            return
+        changes = rows.select(*self.columns)
+        if len(self.table.folders) < self.FOLD_STEPS:
+            self.table.add(self._latest(changes), step)
+        else:
+            self.table.replace(self._latest(self.table.read(rows.sparkSession).union(changes)), step)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self.columns), F.struct(*self.order))
+        return rows.groupBy("icao24").agg(latest.alias("row")).select("row.*")

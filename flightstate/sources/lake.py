@@ -1,16 +1,18 @@
 """The lake: one JSON file per poll, in hourly folders under one bucket per collector."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
 from flightstate.cluster import job_settings
-from flightstate.functions.lake_paths import is_poll_file, to_object_path
+from flightstate.functions.lake_paths import UNDER_DATE, folder_date, folder_hour, is_poll_file, to_object_path
 from flightstate.schemas import TABLES
 from flightstate.sinks.objects import put_objects
 from flightstate.sources.tables import empty_table
@@ -46,6 +48,25 @@ class Lake:
         """Every file that is not empty, strays included, for inventories and audits."""
         return self._load(self._folders(""), ALL_FILES)
 
+    def list_objects(self, *dates: date) -> DataFrame:
+        """Every object below the folders of these dates, with its size and time. None is opened.
+
+        Executors list a share of the folders each. Unlike Spark's readers, they also see empty and hidden files.
+        """
+        folders = self._folders(_any_of(dates)) if dates else []
+        places = [(files.to_uri(self.spark, folder), "/".join(folder.split("/")[-4:])) for folder in folders]
+        listed = self.spark.createDataFrame(places, "uri string, prefix string").mapInArrow(
+            _list_folders, "path string, size_bytes bigint, modified_micros bigint"
+        )
+        return listed.withColumn("object_path", to_object_path(F.col("path"))).select(
+            "object_path",
+            F.substring_index("object_path", "/", 1).alias("bucket"),
+            folder_date(UNDER_DATE).alias("folder_date"),
+            folder_hour(UNDER_DATE).alias("hour"),
+            "size_bytes",
+            F.timestamp_micros("modified_micros").alias("modified_at"),
+        )
+
     def read_stream(self, dates: Collection[date] | None = None, files_per_batch: int = 100_000) -> DataFrame:
         """The JSON files of these dates, or of all, as a stream: those that are there, and then each new one."""
         reader = self.spark.readStream.format("binaryFile").schema(WHOLE_FILES).options(**JSON_FILES)
@@ -81,7 +102,22 @@ def _any_of(dates: Collection[date]) -> str:
     return "{" + ",".join(day.isoformat().replace("-", "/") for day in sorted(set(dates))) + "}"
 
 
-def restore_lake(objects: DataFrame, root: str) -> Lake:
-    """Unpack the poll files of an archived lake, a table like `lake_files`, into folders under `root`."""
-    put_objects(objects.where(is_poll_file()), root)
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for place in (place for batch in batches for place in batch.to_pylist()):
+        system, folder = files.locate(place["uri"])
+        is_folder = not system.get_file_info(folder).is_file
+        entries = system.get_file_info(FileSelector(folder, recursive=True)) if is_folder else []
+        if found := [entry for entry in entries if entry.is_file]:
+            yield pa.record_batch(
+                {
+                    "path": [place["prefix"] + entry.path.removeprefix(folder) for entry in found],
+                    "size_bytes": [entry.size for entry in found],
+                    "modified_micros": [entry.mtime_ns // 1000 for entry in found],
+                }
+            )
+
+
+def restore_lake(objects: DataFrame, root: str, only_polls: bool = True) -> Lake:
+    """Unpack an archived lake, a table like `lake_files`, under `root`: its poll files, or all below a date."""
+    put_objects(objects.where(is_poll_file() if only_polls else folder_date(UNDER_DATE).isNotNull()), root)
     return Lake(objects.sparkSession, f"{root}/*")

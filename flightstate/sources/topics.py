@@ -1,22 +1,33 @@
 """The message topic between ingestion and the speed layer, on Kafka or in a folder.
 
 Both kinds are read as rows of the `flight_messages` table, and publish rows that have a `payload`.
-The other columns of a published row say where the message came from and serve as its key.
+The other columns of a published row say where the message came from. They serve as its key and give its order.
 """
 
+import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
+from flightstate.cluster import job_settings
+from flightstate.functions.clock import as_utc, instant
 from flightstate.schemas import TABLES
-from flightstate.sinks.tables import Ledger, write_batch
+from flightstate.sinks.tables import Ledger
 from flightstate.sources.tables import read_stored
 
 PARTITION_BITS = 16
 
+# A folder topic's message id is the batch's place, then the task that wrote it, then the row within that task.
+PLACE_BITS, TASK_BITS, ROW_BITS = 24, 14, 25
+# Spark's own increasing ids keep the row in this many low bits.
+SPARK_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -29,10 +40,17 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """New messages as a stream. Its first start skips what the topic already holds."""
-        options = {"subscribe": self.name, "startingOffsets": "latest", **self._connection()}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    def read_stream(self, spark: SparkSession, from_start: bool = False) -> DataFrame:
+        """New messages as a stream. Unless `from_start`, its first start skips what the topic already holds."""
+        options = {"subscribe": self.name, "startingOffsets": "earliest" if from_start else "latest"}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options | self._connection()).load())
+
+    def read_since(self, spark: SparkSession, day: date) -> DataFrame:
+        """The messages that were appended on this UTC date or later, as far as the broker still has them."""
+        millis = int(as_utc(day).timestamp()) * 1000
+        start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+        options = {"subscribe": self.name, **start, **self._connection()}
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send the messages, and wait until all replicas have them."""
@@ -45,12 +63,15 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for deployments without a broker. Each batch is published once."""
+    """A topic kept as Parquet files, for deployments without a broker. Many jobs may publish to it.
+
+    A batch appears by the renaming of its folder, so the file system must rename atomically.
+    """
 
     path: str
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """All messages as a stream, from the first."""
+    def read_stream(self, spark: SparkSession, from_start: bool = True) -> DataFrame:
+        """All messages as a stream. A folder is always read from its start."""
         files.make_folder(spark, self.path)
         return spark.readStream.schema(TABLES["flight_messages"]).parquet(self.path, recursiveFileLookup=True)
 
@@ -58,17 +79,40 @@ class FolderTopic:
         """All messages so far. The schema may also name the columns that they were published with."""
         return read_stored(spark, self.path, schema)
 
+    def read_since(self, spark: SparkSession, day: date) -> DataFrame:
+        """The messages that were appended on this UTC date or later."""
+        return self.read(spark).where(F.col("appended_at") >= instant(day))
+
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Add the messages as a batch of this name, unless the topic has it already."""
-        published = Ledger(messages.sparkSession, f"{self.path}/_published")
-        if batch not in published:
-            envelope = {
-                "message_id": F.xxhash64(_origin(messages)),
-                "topic_partition": F.lit(0),
-                "appended_at": F.current_timestamp(),
-            }
-            write_batch(messages.withColumns(envelope), self.path, batch)
-            published.add(batch)
+        """Add the messages as a batch of this name, unless the topic has it already.
+
+        Ids rise from batch to batch, and within a batch in the order of the columns other than `payload`.
+        """
+        spark, target = messages.sparkSession, f"{self.path}/batch={batch}"
+        if files.exists(spark, target):
+            return
+        task, row = F.spark_partition_id().cast("bigint"), F.monotonically_increasing_id() % 2**SPARK_ROW_BITS
+        number = F.shiftleft(task + (self._claim_place(spark, batch) << TASK_BITS), ROW_BITS) + row
+        fits = (task < 2**TASK_BITS) & (row < 2**ROW_BITS)
+        envelope = {
+            "message_id": F.when(fits, number).otherwise(F.raise_error("too many messages for one batch")),
+            "topic_partition": F.lit(0),
+            "appended_at": F.current_timestamp(),
+        }
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        with job_settings(spark):
+            messages.orderBy(*messages.drop("payload").columns).withColumns(envelope).write.parquet(draft)
+        files.move(spark, draft, target)
+
+    def _claim_place(self, spark: SparkSession, batch: str) -> int:
+        """The next free place in the topic. A publisher that finds a rival's claim beside its own moves on."""
+        places = f"{self.path}/_places"
+        first_free = bisect_left(range(2**PLACE_BITS), True, key=lambda n: not files.exists(spark, f"{places}/{n}"))
+        for place in count(first_free):
+            claims = Ledger(spark, f"{places}/{place}")
+            claims.add(batch)
+            if len(claims.steps()) == 1:
+                return place
 
 
 Topic = KafkaTopic | FolderTopic

@@ -1,22 +1,21 @@
 """Alerts on a stream of reports: per watched area, throttled per aircraft, and grouped into incidents."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flightstate import files
+from flightstate.cluster import checkpoint
+from flightstate.functions import is_true
 from flightstate.functions.clock import MICROS, plus_seconds
 from flightstate.functions.descent import descent_rate, is_alert
 from flightstate.operators.areas import box_alerts
+from flightstate.primitives.throttle import throttle
 from flightstate.settings import DEFAULT_RULE, DISTRESS_SQUAWKS, AlertRule
-from flightstate.streaming.job import WATERMARK_DELAY, StreamJob, is_timely
+from flightstate.sinks.tables import LatestPerAircraft
+from flightstate.streaming.job import WATERMARK_DELAY, StreamJob, follow_aircraft, is_timely
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class BoxAlerts(StreamJob):
 class AlertNotices(StreamJob):
     """Announce an aircraft's alert at once, then mute it for `wait_seconds`. Reports must come in order of arrival.
 
-    Each notice depends on the one before, so an aircraft is handled by one task. Its alerts are first thinned to
-    one per arrival time where they are read. Reports arrive in micro-batches, so few are left of a flooding address.
+    Alerts are thinned to one per aircraft and arrival time where they are read, and then throttled by joins, so a
+    flooding address is spread over many tasks. Each aircraft's last notice is remembered.
     """
 
     wait_seconds: int = 300
@@ -50,43 +49,33 @@ class AlertNotices(StreamJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         alerts = source.where(is_alert(self.rule) & F.col("icao24").isNotNull()).select(
-            "state_id",
             "icao24",
-            F.lit(0).cast("bigint").alias("notice_number"),
-            F.unix_micros("received_at").alias("notified_at"),
-            "callsign",
-            F.col("baro_altitude").alias("altitude"),
-            descent_rate().alias("descent_rate"),
+            F.unix_micros("received_at").alias("moment"),
+            F.struct("state_id", "callsign", "baro_altitude", descent_rate().alias("descent_rate")).alias("alert"),
         )
-        thinned = alerts.mapInPandas(lambda chunks: map(_first_per_arrival, chunks), alerts.schema)
-        notices = thinned.groupBy("icao24").applyInPandasWithState(
-            partial(_throttle, wait_micros=self.wait_seconds * MICROS),
-            alerts.schema,
-            "notices bigint, muted_until bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
+        memory = LatestPerAircraft(source.sparkSession, self.path("memory"), self.schema, ["notice_number"])
+        return {"table": alerts.writeStream.foreachBatch(follow_aircraft(memory, self._step, self.path("table")))}
+
+    def _step(self, alerts: DataFrame, last_notices: DataFrame) -> tuple[DataFrame, DataFrame]:
+        wait = max(self.wait_seconds * MICROS, 1)
+        mutes = last_notices.select("icao24", "notice_number", (F.unix_micros("notified_at") + wait).alias("until"))
+        first_per_arrival = alerts.groupBy("icao24", "moment").agg(F.min("alert").alias("alert"))
+        is_muted = is_true(F.col("moment") < F.col("until"))
+        due = checkpoint(first_per_arrival.join(mutes, "icao24", "left").where(~is_muted))
+        # The calendar bounds an aircraft's notices, so a plain window can number them.
+        number = F.zeroifnull("notice_number") + F.row_number().over(Window.partitionBy("icao24").orderBy("moment"))
+        notices = checkpoint(
+            due.join(throttle(due, "icao24", wait), ["icao24", "moment"], "left_semi").select(
+                "alert.state_id",
+                "icao24",
+                number.alias("notice_number"),
+                F.timestamp_micros("moment").alias("notified_at"),
+                "alert.callsign",
+                F.col("alert.baro_altitude").alias("altitude"),
+                "alert.descent_rate",
+            )
         )
-        return {"table": self.append_to("table", notices.withColumn("notified_at", F.timestamp_micros("notified_at")))}
-
-
-def _first_per_arrival(alerts: pd.DataFrame) -> pd.DataFrame:
-    """Of an aircraft's alerts that arrive together, only the first can give a notice."""
-    return alerts.sort_values("state_id").drop_duplicates(["icao24", "notified_at"])
-
-
-def _throttle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, wait_micros: int) -> Iterator[pd.DataFrame]:
-    """Jump from notice to notice through one aircraft's alerts of a micro-batch."""
-    alerts = pd.concat(chunks, ignore_index=True)
-    order = np.lexsort((alerts["state_id"].to_numpy(), alerts["notified_at"].to_numpy()))
-    arrivals = alerts["notified_at"].to_numpy()[order]
-    notices, muted_until = state.get if state.exists else (0, arrivals[0])
-    chosen = []
-    while (place := arrivals.searchsorted(muted_until)) < len(arrivals):
-        chosen.append(order[place])
-        muted_until = int(arrivals[place]) + max(wait_micros, 1)
-    if chosen:
-        state.update((notices + len(chosen), muted_until))
-        yield alerts.take(chosen).assign(notice_number=notices + 1 + np.arange(len(chosen)))
+        return notices, notices
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,24 @@
-"""Jobs that fill the topic: from the feed's answers as they land, or from the lake after a loss."""
+"""Jobs that fill the topic: from the feed's answers and scraped pages as they land, or from the lake after a loss."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightstate.cluster import cached
 from flightstate.functions.clock import distinct_dates
 from flightstate.functions.feed import to_payload
 from flightstate.operators.documents import lake_states
 from flightstate.operators.polls import prepare_answers
-from flightstate.plans.ingest import Ingestion
+from flightstate.plans.ingest import Ingestion, run_crawl_ingest
+from flightstate.sinks.tables import job_id
+from flightstate.sources.lake import Lake
 from flightstate.sources.topics import FolderTopic, Topic
-from flightstate.streaming.job import StreamJob
+from flightstate.streaming.job import UNTIL_DRAINED, StreamJob
 
 
 @dataclass(frozen=True)
@@ -44,22 +50,61 @@ class FeedIngest(_Publisher):
         def ingest(answers: DataFrame, batch_id: int) -> None:
             outputs = self.outputs(answers.sparkSession)
             earlier = outputs.receipts(distinct_dates(answers, "fetched_at")).where(F.col("batch") < batch_id)
-            new_answers = answers.distinct().join(earlier, "poll_id", "left_anti")
+            new_answers = answers.dropDuplicates(["poll_id"]).join(earlier, "poll_id", "left_anti")
             outputs.deliver(prepare_answers(new_answers), earlier, batch_id)
 
         return {"ingest": source.writeStream.foreachBatch(ingest)}
 
 
+@dataclass(frozen=True)
+class CrawlIngest(_Publisher):
+    """Ingest polls from their scraped pages, or else from the feed's answers, reading each logged file once.
+
+    Its source is the stream that `pages_and_answers` makes of the two logs.
+    """
+
+    lake_root: str
+    schema = FeedIngest.schema
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        def ingest(logged: DataFrame, _: int) -> None:
+            outputs = Ingestion(logged.sparkSession, self.folder, self.topic, self.lake_root, "crawl")
+            pages, answers = logged.where("is_page").drop("body"), logged.where(F.isnull("is_page"))
+            run_crawl_ingest(pages, answers, outputs)
+
+        return {"ingest": source.writeStream.foreachBatch(ingest)}
+
+
+def pages_and_answers(pages: DataFrame, answers: DataFrame) -> DataFrame:
+    """Both logs as one stream, for `CrawlIngest`."""
+    return pages.withColumn("is_page", F.lit(True)).unionByName(answers, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
 class LakeReplay(_Publisher):
-    """Publish every state in a stream of lake files as a message, to rebuild the speed layer."""
+    """Publish every state in a stream of lake files as a message, to rebuild the speed layer.
 
+    A stream remembers the name of every file that it has read. So a lake is replayed in periods of
+    `days_per_period` folder dates, each with a stream and a progress of its own. Keep that number for a job's life.
+    """
+
+    days_per_period: int = 1
     schema = "object_path string, state_index int, payload string"
 
+    def catch_up(self, lake: Lake, only: Collection[date] | None = None) -> None:
+        """Publish the files of all or some dates that are not published yet, oldest date first."""
+        dates = (day for day in lake.dates() if only is None or day in only)
+        for period, days in groupby(dates, lambda day: (day - date.min).days // self.days_per_period):
+            first_day = date.fromordinal(1 + period * self.days_per_period)
+            replace(self, folder=self.path(f"from-{first_day}")).run(lake.read_stream(list(days)), UNTIL_DRAINED)
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        name = f"replay-{job_id(source.sparkSession, self.folder)}"
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self.topic.publish(batch, f"{name}-{batch_id}")
+
         payload = to_payload(F.col("polled_at")).alias("payload")
-        messages = lake_states(source).select("object_path", "state_index", payload)
-        return {
-            "replay": messages.writeStream.foreachBatch(
-                lambda batch, batch_id: self.topic.publish(batch, f"replay-{batch_id}")
-            )
-        }
+        messages = lake_states(source).select("polled_at", "object_path", "state_index", payload)
+        return {"replay": messages.writeStream.foreachBatch(publish)}

@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, stopping, and the ways in which they keep their results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightstate import files
-from flightstate.cluster import is_local, job_settings
+from flightstate.cluster import cached, is_local, job_settings
 from flightstate.functions import ColumnOrName
 from flightstate.functions.clock import seconds_between
 from flightstate.settings import MAX_DELAY_SECONDS, TRIGGER_SECONDS
-from flightstate.sinks.tables import SnapshotTable
+from flightstate.sinks.tables import LatestPerAircraft, SnapshotTable, write_batch
 from flightstate.sources.tables import read_stored
 
 LIVE = {"processingTime": f"{TRIGGER_SECONDS} seconds"}
@@ -125,6 +125,25 @@ class UpsertJob(StreamJob):
         return {"table": self.changes(source).writeStream.outputMode("update").foreachBatch(upsert)}
 
 
+def follow_aircraft(
+    memory: LatestPerAircraft, step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], path: str
+) -> Callable[[DataFrame, int], None]:
+    """A function for `foreachBatch` that appends results to a table and remembers one row per aircraft.
+
+    `step` takes the new rows and what is remembered of their aircraft, and gives the results and the rows to
+    remember. These are stored last, so until then a repeated batch gives and replaces the same results.
+    """
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        if not memory.has_step(batch_id):
+            with cached(batch):
+                results, to_remember = step(batch, memory.of(batch))
+                write_batch(results, path, batch_id)
+                memory.upsert(to_remember, batch_id)
+
+    return advance
+
+
 def is_timely(sent: str = "polled_at", arrived: str = "received_at") -> Column:
     """Whether a row arrived within the allowed delay. Unlike a watermark, this does not depend on batches."""
     return seconds_between(sent, arrived).between(0, MAX_DELAY_SECONDS).eqNullSafe(True)

@@ -12,7 +12,8 @@ from flightstate.functions.geo import grid_index, has_coordinates, inside, is_lo
 from flightstate.operators.sketches import aircraft_sketch
 from flightstate.operators.traffic import density_columns
 from flightstate.settings import DEFAULT_RULE, VIETNAM, AlertRule, Box
-from flightstate.streaming.job import WATERMARK_DELAY, UpsertJob, first_sightings, is_timely
+from flightstate.sinks.tables import LatestPerAircraft
+from flightstate.streaming.job import WATERMARK_DELAY, StreamJob, UpsertJob, first_sightings, is_timely
 
 # 2**12 registers give a standard error of 1.6 percent in 4 KB per cell.
 CELL_SKETCH_BITS = 12
@@ -90,7 +91,7 @@ class LiveStatistics(UpsertJob):
 
 
 @dataclass(frozen=True)
-class LivePositions(UpsertJob):
+class LivePositions(StreamJob):
     """The newest position of every aircraft. A late report never replaces a newer one."""
 
     airspace: Box = VIETNAM
@@ -99,8 +100,11 @@ class LivePositions(UpsertJob):
         "altitude double, velocity double, true_track double, in_vietnam boolean"
     )
 
-    def changes(self, source: DataFrame) -> DataFrame:
-        return source.where(F.col("icao24").isNotNull() & has_coordinates()).select(
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._table(spark).read()
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        positions = source.where(F.col("icao24").isNotNull() & has_coordinates()).select(
             "icao24",
             "state_id",
             "polled_at",
@@ -112,9 +116,10 @@ class LivePositions(UpsertJob):
             "true_track",
             inside(self.airspace).alias("in_vietnam"),
         )
+        return {"table": positions.writeStream.foreachBatch(self._table(source.sparkSession).upsert)}
 
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _newest(stored.unionByName(changes), ["icao24"], F.struct("polled_at", "state_id"))
+    def _table(self, spark: SparkSession) -> LatestPerAircraft:
+        return LatestPerAircraft(spark, self.path("table"), self.schema, ["polled_at", "state_id"])
 
 
 class LiveCoverage(UpsertJob):
@@ -137,8 +142,5 @@ class LiveCoverage(UpsertJob):
         )
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _newest(stored.unionByName(changes), ["cell_y", "cell_x"], F.col("positions"))
-
-
-def _newest(rows: DataFrame, key: list[str], recency: Column) -> DataFrame:
-    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), recency).alias("row")).select("row.*")
+        newest = F.max_by(F.struct(*stored.columns), "positions").alias("cell")
+        return stored.unionByName(changes).groupBy("cell_y", "cell_x").agg(newest).select("cell.*")

@@ -1,4 +1,4 @@
-"""Jobs on the live topic: the speed layer, the history of reports, and the filters for bad and repeated messages."""
+"""Jobs on the live topic: the speed layer, its two archives, and the filters for bad and repeated messages."""
 
 from dataclasses import dataclass
 
@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightstate.cluster import cached
 from flightstate.operators.messages import decode, validate
 from flightstate.operators.serving import PROCESSING_DATE, SERVING_FIELDS, flag_flights, with_processing_date
+from flightstate.plans.archives import archive_raw_messages
 from flightstate.schemas import FEED_FIELDS, TABLES
 from flightstate.settings import DEFAULT_RULE, AlertRule
 from flightstate.sinks.stores import ConnectorStore
 from flightstate.sinks.tables import write_batch
 from flightstate.sources.tables import read_stored
-from flightstate.streaming.job import WATERMARK_DELAY, StreamJob, first_sightings, is_timely
+from flightstate.sources.topics import Topic
+from flightstate.streaming.job import UNTIL_DRAINED, WATERMARK_DELAY, StreamJob, first_sightings, is_timely
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,27 @@ class ReportHistory(StreamJob):
         return {"table": self.append_to("table", reports)}
 
 
+@dataclass(frozen=True)
+class TopicArchive(StreamJob):
+    """Copy the topic's raw messages into hourly folders under `archive`, each id once, before retention deletes them.
+
+    The job's progress spares it reading old messages. Even without that, it would add nothing twice.
+    """
+
+    archive: str
+    schema = TABLES["flight_messages"]
+
+    def catch_up(self, spark: SparkSession, topic: Topic) -> None:
+        """Archive what earlier runs have not, and return."""
+        self.run(topic.read_stream(spark, from_start=True), UNTIL_DRAINED)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_stored(spark, self.archive, self.schema)
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"archive": source.writeStream.foreachBatch(lambda batch, _: archive_raw_messages(batch, self.archive))}
+
+
 class Quarantine(StreamJob):
     """Divert unusable messages, each with its reason, from the good ones. The result is the quarantine."""
 

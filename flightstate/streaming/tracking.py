@@ -2,10 +2,12 @@
 
 Keyed state would hold all recent reports of a shared address in one value and one task. These jobs keep the
 rows that they still need in a table instead, and run the batch operators on those rows together with each
-micro-batch, so the work is spread like that of any batch job.
+micro-batch, so the work is spread like that of any batch job. What is rewritten for each micro-batch is bounded by
+time. What is remembered for good, one row per aircraft, is only touched for the micro-batch's own aircraft.
 """
 
 from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -23,50 +25,18 @@ from flightstate.operators.messages import message_positions
 from flightstate.operators.tracks import crossings, silences
 from flightstate.primitives.sequences import Sequences
 from flightstate.settings import DEFAULT_RULE, MAX_DELAY_SECONDS, VIETNAM, AlertRule, Box
-from flightstate.sinks.tables import SnapshotTable, write_batch
-from flightstate.streaming.job import StreamJob, is_timely
+from flightstate.sinks.tables import LatestPerAircraft, SnapshotTable, write_batch
+from flightstate.streaming.job import StreamJob, follow_aircraft, is_timely
 
 REPORT = "state_id bigint, icao24 string, polled_at timestamp, received_at timestamp"
 
 
-class HoldingJob(StreamJob):
-    """A job that appends what is decided after each micro-batch, and holds back the rows that it needs later."""
-
-    held_schema: ClassVar[str]
-
-    @abstractmethod
-    def relevant(self, source: DataFrame) -> DataFrame:
-        """The stream of rows that matter, with at least the columns of `held_schema`."""
-
-    @abstractmethod
-    def step(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From held and new rows, told apart by `is_new`: the results that are final now, and the rows to hold."""
-
-    def held(self, spark: SparkSession) -> SnapshotTable:
-        """The table of the rows that are held back."""
-        return SnapshotTable(spark, self.path("held"), self.held_schema)
-
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        held = self.held(source.sparkSession)
-
-        def advance(batch: DataFrame, batch_id: int) -> None:
-            # The held rows are stored last. Until then, a repeated batch gives and replaces the same results.
-            if held.last_step != str(batch_id):
-                earlier = held.read(batch.sparkSession).withColumn("is_new", F.lit(False))
-                with cached(earlier.unionByName(batch.withColumn("is_new", F.lit(True)))) as rows:
-                    final, to_hold = self.step(rows)
-                    write_batch(final, self.path("table"), batch_id)
-                    held.replace(to_hold.select(*batch.columns), batch_id)
-
-        return {"table": self.relevant(source).select(*held.read().columns).writeStream.foreachBatch(advance)}
-
-
 @dataclass(frozen=True)
-class LandingWatch(HoldingJob):
+class LandingWatch(StreamJob):
     """Follow the altitude of each aircraft in the airspace on the topic, and label its rapid descents.
 
     The rate is derived from consecutive altitudes. A message is accepted only if it is newer than all of its
-    aircraft before it, so one message per aircraft is held.
+    aircraft before it, so one message per aircraft is remembered.
     """
 
     landing_ceiling: float
@@ -75,21 +45,25 @@ class LandingWatch(HoldingJob):
         "message_id bigint, icao24 string, timestamp timestamp, altitude double, delta_altitude double, "
         "derived_rate double, status string"
     )
-    held_schema = (
+    memory_schema = (
         "appended_at timestamp, message_id bigint, icao24 string, polled_at timestamp, baro_altitude double, "
         "squawk string"
     )
 
-    def relevant(self, source: DataFrame) -> DataFrame:
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        # Of two messages with the same time, the one that arrived first was accepted.
+        order = ["polled_at", -F.unix_micros("appended_at"), F.bitwise_not("message_id")]
+        memory = LatestPerAircraft(source.sparkSession, self.path("memory"), self.memory_schema, order)
         positions = message_positions(source, "latitude", "longitude", "baro_altitude", "squawk")
-        return positions.where(inside(self.rule.airspace))
+        watched = positions.where(inside(self.rule.airspace)).select(*memory.columns)
+        return {"table": watched.writeStream.foreachBatch(follow_aircraft(memory, self._step, self.path("table")))}
 
-    def step(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _step(self, new: DataFrame, remembered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = remembered.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
         arrival = ["is_new", "appended_at", "message_id"]
         first_to_arrive = F.min(F.struct(*arrival, "baro_altitude", "squawk")).alias("message")
-        messages = rows.groupBy("icao24", "polled_at").agg(first_to_arrive)
-        newest = messages.groupBy("icao24").agg(F.max(F.struct("polled_at", "message")).alias("newest"))
-        followed = Sequences.of(messages.select("icao24", "polled_at", "message.*"), ["icao24"], arrival)
+        messages = rows.groupBy("icao24", "polled_at").agg(first_to_arrive).select("icao24", "polled_at", "message.*")
+        followed = Sequences.of(messages, ["icao24"], arrival)
 
         altitude, elapsed = F.col("baro_altitude"), seconds_between("previous.polled_at", "polled_at")
         climb = altitude - F.col("previous.baro_altitude")
@@ -107,16 +81,22 @@ class LandingWatch(HoldingJob):
                 F.when(is_rapid, descent_class(altitude, self.landing_ceiling)).alias("status"),
             )
         )
-        return accepted, newest.select("icao24", "newest.polled_at", "newest.message.*")
+        return accepted, messages.where("is_new")
 
 
-class ReorderingJob(HoldingJob):
+class ReorderingJob(StreamJob):
     """A job that judges reports in the order of their polls, although they arrive up to ten minutes late.
 
     Reports that are later still go to the table 'untimely'. So nothing can arrive any more that was polled
     before the *horizon*, ten minutes before the latest arrival, and what is known up to there is final.
     """
 
+    held_schema: ClassVar[str]
+
+    @abstractmethod
+    def relevant(self, source: DataFrame) -> DataFrame:
+        """The stream of reports that matter, with at least the columns of `held_schema`."""
+
     @abstractmethod
     def settle(self, reports: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
         """The results that are final at the horizon, and the reports that can still change others."""
@@ -125,12 +105,31 @@ class ReorderingJob(HoldingJob):
     def provisional(self, held: DataFrame) -> DataFrame:
         """The results that the held reports give if nothing more arrives."""
 
-    def step(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return self.settle(rows, plus_seconds(instant(latest_time(rows, "received_at")), -MAX_DELAY_SECONDS))
+    def sink(self, spark: SparkSession) -> Callable[[DataFrame, int], None]:
+        """What stores the settled rows of a micro-batch."""
+        return lambda final, batch_id: write_batch(final, self.path("table"), batch_id)
+
+    def held(self, spark: SparkSession) -> SnapshotTable:
+        """The table of the reports that are held back."""
+        return SnapshotTable(spark, self.path("held"), self.held_schema)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        untimely = self.append_to("untimely", source.where(~is_timely()))
-        return super().writers(source.where(is_timely() & F.col("icao24").isNotNull())) | {"untimely": untimely}
+        held, store = self.held(source.sparkSession), self.sink(source.sparkSession)
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            # The held reports are stored last. Until then, a repeated batch gives and replaces the same results.
+            if held.last_step != str(batch_id):
+                with cached(held.read(batch.sparkSession).union(batch)) as reports:
+                    horizon = plus_seconds(instant(latest_time(reports, "received_at")), -MAX_DELAY_SECONDS)
+                    final, to_hold = self.settle(reports, horizon)
+                    store(final, batch_id)
+                    held.replace(to_hold, batch_id)
+
+        timely = self.relevant(source.where(is_timely() & F.col("icao24").isNotNull()))
+        return {
+            "table": timely.select(*held.read().columns).writeStream.foreachBatch(advance),
+            "untimely": self.append_to("untimely", source.where(~is_timely())),
+        }
 
     def read_final(self, spark: SparkSession) -> DataFrame:
         """The results that no further report can change."""
@@ -143,7 +142,7 @@ class ReorderingJob(HoldingJob):
 
 @dataclass(frozen=True)
 class AirspaceCrossings(ReorderingJob):
-    """Announce aircraft that enter or leave an airspace. Each aircraft's last settled report stays held."""
+    """Announce aircraft that enter or leave an airspace. Each aircraft's last settled report is remembered."""
 
     airspace: Box = VIETNAM
     schema = (
@@ -157,12 +156,19 @@ class AirspaceCrossings(ReorderingJob):
 
     def settle(self, reports: DataFrame, horizon: Column) -> tuple[DataFrame, DataFrame]:
         is_settled = F.col("polled_at") < horizon
-        last = F.max_by(F.struct(*reports.columns), F.struct("polled_at", "state_id")).alias("last")
-        last_settled = reports.where(is_settled).groupBy("icao24").agg(last).select("last.*")
-        return crossings(reports.where(is_settled), self.airspace), reports.where(~is_settled).union(last_settled)
+        return reports.where(is_settled), reports.where(~is_settled)
+
+    def sink(self, spark: SparkSession) -> Callable[[DataFrame, int], None]:
+        def step(settled: DataFrame, remembered: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return crossings(remembered.union(settled), self.airspace), settled
+
+        return follow_aircraft(self._memory(spark), step, self.path("table"))
 
     def provisional(self, held: DataFrame) -> DataFrame:
-        return crossings(held, self.airspace)
+        return crossings(self._memory(held.sparkSession).of(held).union(held), self.airspace)
+
+    def _memory(self, spark: SparkSession) -> LatestPerAircraft:
+        return LatestPerAircraft(spark, self.path("memory"), self.held_schema, ["polled_at", "state_id"])
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ def odd_tables(seed: int = 0, poll_count: int = 300) -> dict[str, list[dict]]:
         tables["scraped_pages"] += [request | {"html": _page(generator, states)}] * generator.randrange(2)
 
     # One flight circles, the last arrivals lie on the edges of the dashboard's windows, and a new day has begun.
-    circle = [report(15 * step, true_track=float(-45 * step % 360), icao24="circle") for step in range(5)]
+    circle = [report(15 * step, true_track=float(-45 * step % 360), icao24="circle") for step in range(9)]
     last = [report(second, 3 * DAY - age, vertical_rate=-9.0) for age in (0, 0, 60, 60.000001, 300, 300.000001)]
     tables["flight_states"] += circle + last
     for day in (3, 4):
@@ -63,10 +63,30 @@ def odd_tables(seed: int = 0, poll_count: int = 300) -> dict[str, list[dict]]:
 
     # Ids follow no order.
     generator.shuffle(tables["flight_states"])
+    tables["approach_states"] = tables["flight_states"][::2] + _approaches(random.Random(seed))
     messages = [row | {"message_id": -number} for number, row in enumerate(tables["flight_messages"])]
     return tables | {"flight_messages": messages + generator.sample(messages, 50)}
 
 
+def _approaches(generator: random.Random) -> list[dict]:
+    """Flights around a low point, with times, heights and rates on the limits of a broken-off approach."""
+    rows = []
+    for number in range(300):
+        low = generator.choice([0.0, 0.0, 999.5, 1000.0])
+        callsign = generator.choice([None, " "] if number % 2 else ["\tarr1 "])
+        flight = {"icao24": f"arrival{number // 2}", "callsign": callsign}
+        rows += [report(3600 + number, baro_altitude=low, **flight)] * generator.randint(1, 2)
+        for side in (-1, 1):
+            second = 3600 + number + side * generator.choice([0, 15, 90, 180, 180.000001])
+            height = generator.choice([0, 149.5, 150, 600, 3000, 3000.5])
+            rate = side * generator.choice([2.0, 2.5, 9.0])
+            rows.append(report(second, baro_altitude=low + height, vertical_rate=rate, **flight))
+        rows.append(report(3600 + number - generator.choice([0, 600, 600.5]), vertical_rate=-9.0, **flight))
+        touch = generator.choice([-181, 180, 180.5, 1800, 1800.5])
+        rows.append(report(3600 + number + touch, on_ground=True, **flight))
+    return rows
+
+
 def _state(generator: random.Random, second: float) -> dict:
     heard = [int(at(second).timestamp()) // 100 * 100] * 4 + [0, -1, 10**15, None]
     return {name: generator.choice(VALUES.get(name, heard)) for name in FEED_FIELDS}

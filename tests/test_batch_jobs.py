@@ -1,6 +1,7 @@
 """What the batch jobs do on reruns, stops and failures. Broken files in here are made up for the tests."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,7 @@ from flightstate.operators.serving import flag_history
 from flightstate.plans import archives, compaction, daily_batch, health_check, signal_history, summaries
 from flightstate.plans.dashboard import read_serving, refresh_dashboard, store_serving
 from flightstate.plans.ingest import IngestError, Ingestion, run_crawl_ingest
+from flightstate.plans.market_report import run_market_report
 from flightstate.plans.registry import AircraftRegistry, CallsignHistory
 from flightstate.settings import SOUTHEAST_ASIA
 from flightstate.sinks.stores import ConnectorStore, FolderStore
@@ -87,6 +89,42 @@ def test_daily_batch_of_a_day_without_files_warns_and_writes_nothing(lake, tmp_p
     assert not (tmp_path / "out").exists()
 
 
+def test_a_rerun_of_a_day_whose_files_lost_their_states_clears_that_day_alone(spark, lake, tmp_path):
+    store, compacted = FolderStore(str(tmp_path / "out")), str(tmp_path / "compacted")
+    for dates in ([MONDAY, TUESDAY], [MONDAY]):
+        daily_batch.run_daily_batch(lake, store, *dates)
+        compaction.run_compaction(lake, dates, compacted)
+        put(tmp_path / "lake", "a/2026/01/05/23/flights_5900.json", poll(DAY - 60))
+    assert set(column(daily_batch.read_both_reports(spark, store), "run_date")) == {TUESDAY}
+    compaction.run_compaction(Lake(spark, f"{tmp_path}/lake/a"), [TUESDAY], compacted)
+    assert tuples(compaction.describe_compacted(spark, compacted), "folder_date", "states") == [(TUESDAY, 3)]
+
+
+def test_market_report_merges_loads_in_any_order_and_follows_a_corrected_one(lake, tmp_path):
+    def load(*dates):
+        stored = run_market_report(lake, dates, SOUTHEAST_ASIA, FolderStore(f"{tmp_path}/out"), f"{tmp_path}/job")
+        return tuples(stored.where("operator = 'TST'"), "grain", "period_start", "positions", "aircraft")
+
+    assert load(TUESDAY, WEDNESDAY) == [("day", MONDAY, 1, 1), ("day", TUESDAY, 1, 1), ("week", MONDAY, 2, 1)]
+    assert load(MONDAY) == load(TUESDAY) == [("day", MONDAY, 3, 2), ("day", TUESDAY, 1, 1), ("week", MONDAY, 4, 2)]
+    for name in ("flights_0000.json", "flights_0015.json"):
+        put(tmp_path / "lake", f"b/2026/01/06/00/{name}", poll(DAY))
+    assert load(TUESDAY) == [("day", MONDAY, 2, 2), ("week", MONDAY, 2, 2)]
+
+
+def test_a_date_is_listed_whole_without_opening_its_objects(lake, tmp_path):
+    for path in ("b/2026/01/06/.hidden", "b/2026/01/06/24/deep/empty"):
+        put(tmp_path / "lake", path, "")
+    # A sparse file that no reader could load.
+    os.truncate(tmp_path / "lake/b/2026/01/06/00/flights_0000.json", 2**31)
+    assert tuples(lake.list_objects(TUESDAY).where("size_bytes % 1024 = 0"), "object_path", "hour", "size_bytes") == [
+        ("b/2026/01/06/.hidden", None, 0),
+        ("b/2026/01/06/00/flights_0000.json", 0, 2**31),
+        ("b/2026/01/06/24/deep/empty", None, 0),
+    ]
+    assert lake.list_objects(WEDNESDAY).isEmpty()
+
+
 def test_daily_batch_fails_on_other_errors(spark, lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         daily_batch.run_daily_batch(Lake(spark, f"{tmp_path}/typo/*"), FolderStore(str(tmp_path / "out")), MONDAY)
@@ -239,17 +277,18 @@ def test_audit_quarantines_unreadable_files(spark, lake, tmp_path):
     assert tuples(kept, "object_path", "body") == [("a/2026/01/05/23/flights_5915.json", '{"time": 17')]
 
 
-def test_polls_are_written_in_parts_with_their_nulls_and_replaced_by_the_hour(spark, tmp_path):
-    archives.write_polls(pack_polls(reports_frame(spark, [report(0.5), report(3600)])), str(tmp_path), "json")
-    crowded = reports_frame(spark, [report(3700, icao24=name, state_id=-n) for n, name in enumerate("edcba")])
-    archives.write_polls(pack_polls(crowded, states_per_document=2), str(tmp_path), "json")
-    stored = archives.read_polls(spark, str(tmp_path), "json").withColumn("addresses", F.col("states.icao24"))
-    assert tuples(stored, "polled_at", "part", "addresses") == [
-        (at(0.5), 0, ["abc123"]),
-        (at(3700), 0, ["a", "b"]),
-        (at(3700), 1, ["c", "d"]),
-        (at(3700), 2, ["e"]),
-    ]
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_a_large_poll_is_one_document_in_order(spark, tmp_path, file_format):
+    crowded = reports_frame(spark, [report(0, time_position=-n, state_id=-n) for n in range(60_000)])
+    archives.write_polls(pack_polls(crowded), str(tmp_path), file_format)
+    stored = archives.read_polls(spark, str(tmp_path), file_format).select("states.time_position")
+    assert column(stored, "time_position") == [list(range(-59_999, 1))]
+
+
+def test_polls_are_written_with_their_nulls_and_replaced_by_the_hour(spark, tmp_path):
+    for seconds in ([0.5, 3600], [3700]):
+        archives.write_polls(pack_polls(reports_frame(spark, list(map(report, seconds)))), str(tmp_path), "json")
+    assert column(archives.read_polls(spark, str(tmp_path), "json"), "polled_at") == [at(0.5), at(3700)]
     (first_hour,) = tmp_path.glob("year=2026/month=1/day=5/hour=0/*.json")
     assert json.loads(first_hour.read_text())["states"] == [named(0.5)]
 
@@ -261,14 +300,14 @@ def answer(seconds, status=200, body=None, **fields):
 
 def test_health_check_continues_from_its_table_and_notifies_once(spark, tmp_path):
     log, folder = [answer(10), answer(310, 503), answer(2 * DAY, None)], str(tmp_path)
-    health_check.run_health_check(frame(spark, "api_polls", log), folder)
+    health_check.FEED.run(frame(spark, "api_polls", log), folder)
     closed_day = files_under(tmp_path / "slots" / f"day={MONDAY}")
     longer_log = frame(spark, "api_polls", [*log, answer(2 * DAY + 300, 429)])
-    assert [health_check.run_health_check(longer_log, folder, at(2 * DAY + 600)) for _ in range(2)] == [1, 0]
-    slots = records(health_check.read_slots(spark, folder), "slot_start")
+    assert [health_check.FEED.run(longer_log, folder, at(2 * DAY + 600)) for _ in range(2)] == [1, 0]
+    slots = records(health_check.FEED.slots(spark, folder), "slot_start")
     assert [row["slot_start"] for row in slots] == [at(second) for second in range(0, 2 * DAY + 601, 300)]
     assert (slots[-1]["status"], slots[-1]["last_good_at"]) == ("silent", at(10))
-    assert column(health_check.read_notices(spark, folder), "slot_start") == [at(300), at(2 * DAY), at(2 * DAY + 300)]
+    assert column(health_check.FEED.notices(spark, folder), "slot_start") == [at(300), at(2 * DAY), at(2 * DAY + 300)]
     assert files_under(tmp_path / "slots" / f"day={MONDAY}") == closed_day
 
 
@@ -330,3 +369,12 @@ def test_crawl_finishes_a_failed_output_later_and_repeats_nothing(spark, tmp_pat
         ("page", "feed-7/2026/01/05/00/flights_0000.json"),
         ("same second", "feed-7/2026/01/05/00/flights_0016_4.json"),
     ]
+
+
+def test_a_late_answer_turns_an_empty_poll_into_a_delivered_one_once(spark, tmp_path):
+    topic, pages = FolderTopic(f"{tmp_path}/topic"), frame(spark, "scraped_pages", [answer(DAY - 1, html="<p>")])
+    outputs = Ingestion(spark, f"{tmp_path}/job", topic, f"{tmp_path}/lake", "crawl")
+    late = [answer(DAY, body=poll(DAY, "a"))]
+    runs = [run_crawl_ingest(pages, frame(spark, "api_polls", log), outputs) for log in ([], late, late)]
+    assert [(counts["polls"], counts["messages"]) for counts in runs] == [(1, 0), (1, 1), (0, 0)]
+    assert (tuples(outputs.outcomes(), "poll_id", "source"), topic.read(spark).count()) == ([(1, "api")], 1)

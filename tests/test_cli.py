@@ -1,14 +1,17 @@
 """Every command, run from its arguments to its stored output."""
 
 import json
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from flightstate.cli import COMMANDS, main
+from flightstate.cli.arguments import topic
 from flightstate.plans import health_check, registry, summaries
 from flightstate.queries import catalog
+from flightstate.sources.topics import KafkaTopic
 from flightstate.streaming.live_views import LivePositions
 from tests.support import DAY, arrow_table, at, column, lake_object, report, tuples, vector
 
@@ -34,6 +37,13 @@ def test_a_command_without_its_arguments_is_refused(name, capsys):
     assert "required" in capsys.readouterr().err
 
 
+def test_a_kafka_address_carries_options_for_the_connector():
+    options = {"kafka.security.protocol": "SSL", "failOnDataLoss": "false"}
+    assert topic("kafka://a:1,b:2/states?kafka.security.protocol=SSL&failOnDataLoss=false") == (
+        KafkaTopic("a:1,b:2", "states", options)
+    )
+
+
 class Deployment:
     """A folder in which commands run. `@` stands for its path."""
 
@@ -70,6 +80,15 @@ def test_a_poll_flows_through_both_layers(site):
     assert column(site.read("panels/markers"), "color") == ["blue", "red"]
     assert tuples(site.read("reports/airlines"), "origin_country", "unique_flights") == [("Testland", 2)]
 
+    later = (datetime.now(timezone.utc) + timedelta(minutes=5)).isoformat()
+    for _ in range(2):
+        site.run(f"topic-health --topic @topic --out @topic-health --as-of {later}")
+    site.run(f"serving-health --serving @speed --out @serving-health --as-of {later}")
+    for check, first in (("topic-health", "lagging"), ("serving-health", "stale")):
+        statuses = column(site.read(f"{check}/slots"), "status", "slot_start")
+        assert (statuses[0], set(statuses[1:])) == (first, {"silent"})
+        assert column(site.read(f"{check}/notices"), "status", "slot_start") == statuses
+
 
 def test_the_topic_feeds_the_history_and_the_history_the_live_views(spark, site):
     box = {"box_name": "all", "lat_min": 0, "lat_max": 90, "lon_min": 0, "lon_max": 180, "descent_threshold": -1}
@@ -91,6 +110,9 @@ def test_the_topic_feeds_the_history_and_the_history_the_live_views(spark, site)
         ("dedupe --topic @topic --out @distinct --drain", "distinct/untimely", 2),
         ("replay-lake --lake @lake/* --topic @new-topic --out @replay --drain", "new-topic", 2),
         ("archive-topic --messages @topic --out @archive", "archive", 2),
+        ("copy-topic --topic @topic --raw @raw --out @copy", "raw", 2),
+        (f"list-lake --lake @lake/* --date {MONDAY} --save @listing", "listing", 1),
+        (f"market-report --lake @lake/* --region -11 29 92 141 --out @shares --date {MONDAY}", "shares/market", 4),
         (f"compact --lake @lake/* --out @compacted --date {MONDAY}", "compacted", 2),
         (f"backfill --lake @lake/* --out @density --first {MONDAY} --last {MONDAY}", "density/table", 1),
         (f"repair-history --lake @lake/* --messages @topic --out @signals --date {MONDAY}", "signals", 1),
@@ -138,7 +160,13 @@ def test_daily_commands_take_only_their_days(spark, tmp_path):
     assert column(registry.AircraftRegistry(spark, f"{tmp_path}/loads/aircraft").read(), "reports") == [1]
 
 
-def test_health_check_reports_the_silence_up_to_its_moment(spark, site):
-    site.run(f"health-check --polls @polls --out @health --as-of {MONDAY}T00:05")
-    slots = health_check.read_slots(spark, f"{site.folder}/health")
-    assert column(slots, "status", "slot_start") == ["healthy", "silent"]
+def test_health_check_reports_silence_up_to_its_moment_and_takes_in_a_request_logged_days_late(spark, tmp_path):
+    site, request = Deployment(spark, tmp_path), {"collector_id": 1, "http_status": 200}
+    on_time = [request | {"fetched_at": at(day * DAY)} for day in range(4)]
+    late = [request | {"poll_id": 9, "fetched_at": at(300), "http_status": 503}]
+    for logged, status in ((on_time, "silent"), (late, "unhealthy")):
+        site.land("polls", "api_polls", logged)
+        site.run("health-check --polls @polls --out @health --as-of 2026-01-08T00:05")
+        statuses = column(health_check.FEED.slots(spark, f"{tmp_path}/health"), "status", "slot_start")
+        assert (statuses[:2], statuses[-2:], len(statuses)) == (["healthy", status], ["healthy", "silent"], 3 * 288 + 2)
+    assert column(site.read("health/notices"), "slot_start") == [at(300)]

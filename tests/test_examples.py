@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from flightstate.operators import descents, health, market, tracks, traffic
+from flightstate.operators import approaches, descents, health, market, tracks, traffic
 from flightstate.settings import SOUTHEAST_ASIA
 from tests.support import DAY, at, frame, message, named, report, reports_frame, tuples, vector
 
@@ -39,10 +39,17 @@ def test_legs_split_after_more_than_half_an_hour(spark):
 def test_a_circle_is_a_hold_but_a_zigzag_is_not(spark):
     circle = [report(15 * step, true_track=float((300 + 45 * step) % 360)) for step in range(9)]
     zigzag = [report(15 * step, true_track=45.0 * (step % 2), callsign="ZIG") for step in range(20)]
-    holds = tracks.holds(reports_frame(spark, circle + zigzag))
+    holds = approaches.holds(reports_frame(spark, circle + zigzag))
     assert tuples(holds, "callsign", "ended_at", "direction", "turned_degrees") == [("TST100", at(120), "right", 360.0)]
 
 
+def test_turning_back_is_no_hold_and_opposite_circles_without_a_callsign_are_two(spark):
+    back = [report(15 * step, true_track=45.0 * step) for step in range(5)]
+    both_ways = [report(15 * step, true_track=45.0 * (16 - abs(step - 16)) % 360, callsign=None) for step in range(33)]
+    holds = approaches.holds(reports_frame(spark, back + both_ways))
+    assert tuples(holds, "callsign", "direction", "turned_degrees") == [("", "left", 720.0), ("", "right", 720.0)]
+
+
 def test_an_aircraft_counts_once_per_week_and_for_each_airline_that_it_flew_for(spark):
     rows = [report(0), report(DAY), report(DAY, icao24="other"), report(DAY, callsign=" oth1"), report(0, icao24=None)]
     weekly = market.airline_shares(traffic.positions_of(reports_frame(spark, rows))).where("grain = 'week'")
@@ -52,11 +59,15 @@ def test_an_aircraft_counts_once_per_week_and_for_each_airline_that_it_flew_for(
 def test_topic_status_goes_by_most_of_a_slots_messages(spark):
     prompt = message(named(0), 1, message_id=0)
     rows = [prompt, prompt, message(named(0), 60), message(named(0), 300), message(None, 1000)]
-    slots = health.topic_status(frame(spark, "flight_messages", rows))
-    assert tuples(slots, "slot_start", "messages", "redelivered", "silence_before_seconds", "status") == [
-        (at(0), 2, 1, None, "healthy"),
-        (at(300), 1, 0, 240.0, "lagging"),
-        (at(900), 1, 0, 700.0, "garbled"),
+    rows += [message(named(1200), 1200, message_id=-1)] * 2
+    slots = health.topic_status(health.topic_tallies(frame(spark, "flight_messages", rows)), as_of=at(1500))
+    assert tuples(slots, "slot_start", "messages", "redelivered", "age_seconds", "status") == [
+        (at(0), 2, 1, 240.0, "healthy"),
+        (at(300), 1, 0, 300.0, "lagging"),
+        (at(600), 0, 0, 600.0, "silent"),
+        (at(900), 1, 0, 200.0, "garbled"),
+        (at(1200), 1, 1, 300.0, "repeating"),
+        (at(1500), 0, 0, 600.0, "silent"),
     ]
 
 

@@ -50,6 +50,15 @@ def test_speed_layer_flags_every_message(spark, either_dir):
 def test_deduplication_keeps_each_timely_payload_once(spark, either_dir):
     kept = QUERIES["stream_dedupe"](spark, either_dir)
     assert_same_rows(kept.drop("message_id"), run_sql("{{distinct_timely_payloads}}", either_dir))
+    sent = run_sql(f"WITH {{{{messages}}}} SELECT {', '.join(kept.columns)} FROM messages", either_dir)
+    by_id = {row["message_id"]: row for row in records(sent)}
+    assert all(row == by_id.pop(row["message_id"]) for row in records(kept))
+
+
+def test_the_date_listing_has_every_object_below_a_date(spark, either_dir):
+    listed = QUERIES["lake_date_listing"](spark, either_dir)
+    assert listed.where(F.isnull("modified_at")).isEmpty()
+    assert_same_rows(listed.drop("modified_at"), run_sql("{{dated_objects}}", either_dir))
 
 
 def test_lake_replay_publishes_every_state_whole(spark, either_dir):

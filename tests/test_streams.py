@@ -8,10 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from flightstate.functions.feed import to_payload
 from flightstate.operators.documents import lake_states
+from flightstate.operators.messages import decode
 from flightstate.queries import sql
 from flightstate.schemas import FEED_FIELDS, TABLES
 from flightstate.sinks.stores import ConnectorStore
+from flightstate.sinks.tables import LatestPerAircraft
 from flightstate.sources.lake import Lake
 from flightstate.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from flightstate.streaming import alerts, live_views, messages, tracking
@@ -240,14 +243,77 @@ def test_feed_ingest_completes_both_outputs_after_one_failed(spark, tmp_path):
     assert records(stored, "polled_at") == [state | {"polled_at": at(second)} for second in (0.5, 45)]
 
 
-def test_lake_replay_picks_up_new_files_only(spark, tmp_path):
-    hour = tmp_path / "lake/feed-1/2026/01/05/00"
-    hour.mkdir(parents=True)
+def test_lake_replay_picks_up_new_files_only_also_in_a_date_that_it_has_replayed(spark, tmp_path):
     job = LakeReplay(f"{tmp_path}/job", FolderTopic(f"{tmp_path}/topic"))
-    for name in ("first", "second"):
-        (hour / f"{name}.json").write_text(json.dumps({"states": [vector(icao24=name)]}))
-        job.run(Lake(spark, f"{tmp_path}/lake/*").read_stream(), UNTIL_DRAINED)
-    assert [json.loads(payload)["icao24"] for payload in column(job.read(spark), "payload")] == ["first", "second"]
+    for arrivals in ({"first": 5, "second": 6}, {"late": 5}):
+        for name, day in arrivals.items():
+            (hour := tmp_path / f"lake/feed-1/2026/01/0{day}/00").mkdir(parents=True, exist_ok=True)
+            (hour / f"{name}.json").write_text(json.dumps({"states": [vector(icao24=name)]}))
+        job.catch_up(Lake(spark, f"{tmp_path}/lake/*"))
+    published = column(job.topic.read(spark), "payload", "message_id")
+    assert [json.loads(payload)["icao24"] for payload in published] == ["first", "second", "late"]
+    assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["from-2026-01-05", "from-2026-01-06"]
+
+
+def test_jobs_that_share_a_topic_deliver_every_message_once_and_in_order(spark, tmp_path):
+    topic, feed = FolderTopic(f"{tmp_path}/topic"), Feed(spark, tmp_path, "api_polls")
+    body = json.dumps({"states": [vector(icao24="b"), vector(icao24="a")]})
+    polls = [{"collector_id": 1, "fetched_at": at(-15 * n), "http_status": 200, "body": body} for n in range(40)]
+    feed.send(first := FeedIngest(f"{tmp_path}/first", topic, f"{tmp_path}/lake"), polls)
+    feed.repeat_last_batch(first)
+    feed.drain(FeedIngest(f"{tmp_path}/second", topic, f"{tmp_path}/other-lake"))
+    for name in ("replay", "other-replay"):
+        LakeReplay(f"{tmp_path}/{name}", topic).catch_up(Lake(spark, f"{tmp_path}/lake/*"))
+    published = records(decode(topic.read(spark)), "message_id")
+    in_order = [(at(second), address) for second in range(-585, 1, 15) for address in "ba"]
+    assert [(row["timestamp"], row["icao24"]) for row in published] == in_order * 4
+    assert len({row["message_id"] for row in published}) == 320
+    assert tracking.LandingWatch(f"{tmp_path}/watch", 3000).replay(spark, [topic.read_stream(spark)]).count() == 80
+
+
+def many_reports(spark, count, **columns):
+    """That many copies of a diving report, with some columns computed from their `state_id`."""
+    template = frame(spark, "flight_states", [report(0, **DIVING)]).drop("state_id")
+    return spark.range(count).toDF("state_id").crossJoin(F.broadcast(template)).withColumns(columns)
+
+
+def test_a_million_arrival_times_of_one_address_are_throttled(spark, tmp_path):
+    job, feed = alerts.AlertNotices(f"{tmp_path}/job"), Feed(spark, tmp_path, "flight_states")
+    flood = many_reports(spark, 1_000_000, received_at=F.timestamp_millis(F.col("state_id") * 7))
+    flood.write.parquet(str(feed.path), "append")
+    feed.drain(job)
+    assert tuples(job.read(spark), "notice_number", "state_id") == list(enumerate(range(0, 1_000_000, 42_858), 1))
+
+
+@pytest.mark.parametrize("name", ["stream_live_positions", "stream_airspace_crossings", "landing_watch_job"])
+def test_a_small_batch_does_not_rewrite_all_aircraft_ever_seen(spark, tmp_path, name):
+    crowd = many_reports(spark, 100_000, icao24=F.hex("state_id"))
+    waves = [[report(second, state_id=-second)] for second in (3600, 3615)]
+    if name in REPORT_JOBS:
+        job, feed = REPORT_JOBS[name](f"{tmp_path}/job"), Feed(spark, tmp_path, "flight_states")
+    else:
+        job, feed = tracking.LandingWatch(f"{tmp_path}/job", 3000), Feed(spark, tmp_path, "flight_messages")
+        crowd = crowd.select("state_id", "received_at", to_payload(F.col("polled_at")))
+        crowd, waves = crowd.toDF("message_id", "appended_at", "payload"), [[message(named(n))] for n in (1, 2)]
+    crowd.write.parquet(str(feed.path), "append")
+    written = []
+    for wave in waves:
+        feed.send(job, wave)
+        written.append(sum(pq.read_metadata(path).num_rows for path in (tmp_path / "job").rglob("*.parquet")))
+    assert written[0] >= 100_000 and written[1] - written[0] <= 3
+
+
+def test_additions_are_folded_now_and_then_and_survive_a_restart(spark, tmp_path, monkeypatch):
+    def open_table():
+        return LatestPerAircraft(spark, str(tmp_path), "icao24 string, version int", ["version"])
+
+    monkeypatch.setattr(LatestPerAircraft, "FOLD_STEPS", 2)
+    latest = open_table()
+    for step, (address, version) in enumerate(zip("abacabca", (5, 1, 3, 1, 7, 2, 0, 6))):
+        for _ in range(2):
+            latest.upsert(spark.sql(f"SELECT '{address}' AS icao24, {version} AS version"), step)
+    assert tuples(open_table().read(), "icao24", "version") == [("a", 7), ("b", 2), ("c", 1)]
+    assert (len(open_table().table.folders), len(list(tmp_path.iterdir()))) == (2, 6)
 
 
 def test_kafka_records_and_messages_convert_both_ways(spark):
