@@ -45,7 +45,8 @@ def smallest_reachable(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD)
     def rebuild(touching: pa.Table) -> pa.Table:
         stars = _stars(touching, shards)
         # A link that stays as it is needs passing on by one of its ends only.
-        return stars.filter(stars["moved"].to_numpy() | (stars["node_shard"].to_numpy() == touching["shard"][0].as_py()))
+        is_own = stars["node_shard"].to_numpy() == touching["shard"][0].as_py()
+        return stars.filter(is_own | stars["moved"].to_numpy())
 
     stars = links.coalesce(shards).mapInArrow(spread_hubs, STARS)
     while True:

@@ -98,7 +98,9 @@ def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int, shard_v
     return pair_shards(shards, CELL).applyInArrow(join, "node bigint, partners bigint, leader bigint")
 
 
-def _with_places(rows: pa.RecordBatch, turn: np.ndarray, blocks: list[subspaces.Block], halvings: int) -> pa.RecordBatch:
+def _with_places(
+    rows: pa.RecordBatch, turn: np.ndarray, blocks: list[subspaces.Block], halvings: int
+) -> pa.RecordBatch:
     """Add each vector's rotated `point` and the `places` that it has in the grids of all blocks."""
     points = subspaces.coordinates(_matrix(rows["vector"]), turn)
     per_block = [subspaces.grid_places(points, block, halvings) for block in blocks]

@@ -59,12 +59,12 @@ def _length(line: Line) -> int:
 
 
 def _within_marked_content(lines: list[Line]) -> list[Line]:
-    """Narrow a page to its main part and articles, if it marks any that hold the headline or a good part of the text."""
+    """Narrow a page to its main part and articles, if it marks any with the headline or a good part of the text."""
     for is_marked in (lambda block: block.is_main, lambda block: block.article):
         marked = [line for line in lines if is_marked(line.block)]
         has_headline = len(marked) > 1 and any(line.block.tag == "h1" for line in marked)
         if has_headline or 4 * sum(map(_length, marked)) > sum(map(_length, lines)):
-            lines = marked if has_headline else [line for line in lines if is_marked(line.block) or line.block.tag == "h1"]
+            lines = [line for line in lines if is_marked(line.block) or (line.block.tag == "h1" and not has_headline)]
     return lines
 
 

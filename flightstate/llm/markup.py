@@ -3,23 +3,15 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html import unescape
-
-# Every alternative also ends at the end of the page, so none is tried again after a long search.
-MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
-    |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
-    |(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
-    |[!?/][^>]*>?)""",
-    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
+
+from flightstate.primitives.markup import tags_and_text
+
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Eight digits are already beyond Unicode. Python refuses to convert some thousands.
-LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by the part that they play.
+UNSHOWN = ("script", "style", "title", "textarea", "noscript", "iframe")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section td".split())
@@ -79,13 +71,11 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """The blocks of text in page order, without scripts, styles and all that is marked as furniture or hidden."""
     reader = _Reader()
-    first, *rest = MARKUP.split(html)
-    reader.add_text(first)
-    for _, closing, tag, attributes, text in zip(*[iter(rest)] * 5):
-        if closing:
-            reader.close(tag.lower())
+    for tag, is_end, attributes, text in tags_and_text(html, UNSHOWN):
+        if is_end:
+            reader.close(tag)
         elif tag:
-            reader.open(tag.lower(), attributes)
+            reader.open(tag, attributes)
         if text:
             reader.add_text(text)
     return reader.finish()
@@ -103,7 +93,6 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self.current.muted:
-            text = unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self.parts.append(text)
             self.link_chars += len(text.strip()) if self.current.in_link else 0
 
@@ -172,7 +161,8 @@ class _Reader:
             words = [word.lower() for word in NAME_PART.findall(name)]
             if words and words[0] not in DESCRIBING_WORDS:
                 heads_the_text = element.article or element.tag in HEADINGS or words[0] in ("article", "entry", "post")
-                element.furniture |= bool(FURNITURE_WORDS.intersection(words) - ({"header"} if heads_the_text else set()))
+                marks = FURNITURE_WORDS.intersection(words)
+                element.furniture |= bool(marks - {"header"} if heads_the_text else marks)
 
 
 def _is_wrapper(element: Element, root: Element) -> bool:

@@ -102,8 +102,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
             pieces = []
             for row, text_ids in enumerate(encode(batch["text"], *encoders.value)):
                 ids = np.concatenate([text_ids, end], dtype=ID_TYPE)
-                cuts = pairwise([0, *reversed(range(len(ids), 0, -capacity))])
-                pieces += [(row, n, start, stop - start, ids[start:stop].tobytes()) for n, (start, stop) in enumerate(cuts)]
+                for number, (start, stop) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -capacity))])):
+                    pieces.append((row, number, start, stop - start, ids[start:stop].tobytes()))
             rows, numbers, *others = zip(*pieces)
             columns = [batch["doc_id"].take(pa.array(rows)), pa.array(numbers, pa.int32()), *map(pa.array, others)]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])

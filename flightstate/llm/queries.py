@@ -57,7 +57,7 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(
-        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, bit, 5))::INTEGER + 1] FOR bit IN range(1, 160, 5)], ''
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, i, 5))::INTEGER + 1] FOR i IN range(1, 160, 5)], ''
     ) AS payload_digest,
     if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to, 'ok' AS status
 FROM payloads
@@ -95,7 +95,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds four fifths of the five-word shingles of a benchmark item, and of which."""
-    marked = mark_contaminated(tables.read_texts(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"))
+    docs = tables.read_texts(spark, data_dir, "documents")
+    marked = mark_contaminated(docs, tables.read(spark, data_dir, "benchmark"))
     return marked.select("doc_id", "contaminated", "n_items", "containment", "item_id")
 
 
@@ -142,7 +143,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Shards are balanced by rows, so no row has a place that is promised to it once a shard is added.
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(described, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+    sharded = assign_shards(described, SHARDS)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ class _Writer(Random):
         cases = self.choice(((str.lower,) * 5 + (str.title,),) * 4 + ((str.upper,),))
         clutter = self.choice((0, 0, 0, 1, 2, 3))
         endings = ("", "", "", "", "", "", ".", ",", ":", " |")
-        return " ".join(self.choice(cases)(w) + self.choice(endings) + self.choice(punctuation) * clutter for w in words)
+        written = [self.choice(cases)(word) + self.choice(endings) for word in words]
+        return " ".join(word + self.choice(punctuation) * clutter for word in written)
 
     def prefixed_key(self) -> str:
         prefix, alphabet, least, most = self.choice(KEY_FORMATS)
@@ -106,7 +107,8 @@ class _Writer(Random):
         )
 
     def secret_line(self) -> str:
-        secret, name = f"{MARK}{self.bare_secret()}{MARK}", self.choice((str.lower, str.upper))(self.choice(SECRET_NAMES))
+        secret = f"{MARK}{self.bare_secret()}{MARK}"
+        name = self.choice((str.lower, str.upper))(self.choice(SECRET_NAMES))
         key_lines = "\n".join(f"{MARK}{self.characters(BASE64, 64)}{MARK}" for _ in range(self.randint(1, 3)))
         login = f"{self.word()}:{MARK}{self.characters(ALPHANUMERIC, 8, 20)}{MARK}"
         lines = {
@@ -130,12 +132,12 @@ class _Writer(Random):
             lambda: self.choice(".-/:").join(numbers(*self.choices((1, 2, 3, 4), k=self.randint(2, 4)))),
             lambda: "+{} ({}) {}-{}".format(*numbers(1, 3, 3, 4)),
             lambda: f"{first}{self.choice('._')}{self.randrange(99)}@{second}{self.randrange(9)}.example.com",
-            lambda: f"https://www.{first}.org/{second}/{self.randrange(9999)}?id={self.randrange(999)}&{first}={second}",
+            lambda: "https://www.{}.org/{}/{}?id={}&{}={}".format(first, second, *numbers(4, 3), first, second),
             lambda: first + second.title() + self.word().title() + self.choice(("", "", "2", "64", "()")),
             lambda: self.choice("_-./").join([first, second, self.choice((self.word(), "v2", "2024"))]),
             lambda: self.characters(ascii_uppercase, 1, 4) + self.choice(("", "-")) + self.characters(digits, 1, 9),
             lambda: self.characters(ascii_lowercase, 0, 2) + first[:8].title() + self.characters(digits, 1, 4),
-            lambda: self.choice("_-").join(first[:n] + self.characters(digits, 1, 3) for n in self.choices(range(4), k=2)),
+            lambda: self.choice("_-").join(first[: self.randrange(4)] + number for number in numbers(2, 2)),
             lambda: self.characters(ALPHANUMERIC, 2, 6),
         )
         return self.choice(makers)()

@@ -93,5 +93,6 @@ def _file_kinds(tokens: Tokens, names: np.ndarray) -> np.ndarray:
     sizes = np.maximum(np.diff(tokens.bounds), 1)
     marks = tokens.kinds == SYMBOL, (tokens.kinds & DIGIT) > 0, names < len(SECRET_WORDS.split())
     symbols, digits, cues = (np.bincount(tokens.text[marked], minlength=len(sizes)) / sizes for marked in marks)
-    classes = np.searchsorted(SHARE_CLASSES, symbols) * (len(SHARE_CLASSES) + 1) + np.searchsorted(SHARE_CLASSES, digits)
+    by_symbols, by_digits = np.searchsorted(SHARE_CLASSES, [symbols, digits])
+    classes = by_symbols * (len(SHARE_CLASSES) + 1) + by_digits
     return 2 * classes + (cues > 0)

@@ -64,7 +64,8 @@ def near_duplicate_groups(
         .agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
     )
     distinct = checkpoint(members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    classes = distinct.join(smallest_reachable(_links(distinct, max_distance, shard_rows)).hint("merge"), "node", "left")
+    components = smallest_reachable(_links(distinct, max_distance, shard_rows))
+    classes = distinct.join(components.hint("merge"), "node", "left")
     return members.join(classes.hint("merge"), "fingerprint").select(
         "doc_id", "fingerprint", F.coalesce("component", "node").alias("component_id"), "n_rows"
     )

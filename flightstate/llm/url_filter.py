@@ -63,7 +63,8 @@ def judge_urls(
     labelled = examples.select(outline.alias("outline"), F.coalesce("bad", rule["verdict"] == BLOCK).alias("bad"))
     ruled = pages.withColumns(parts).withColumn("rule", rule["name"])
     learned = F.when(F.col("purity") >= tree.block_purity, BLOCK).otherwise(ALLOW)
-    return attach(ruled, outline, _templates(labelled, tree)).withColumn("verdict", F.coalesce(rule["verdict"], learned))
+    verdict = F.coalesce(rule["verdict"], learned)
+    return attach(ruled, outline, _templates(labelled, tree)).withColumn("verdict", verdict)
 
 
 def _best_rule(rules: Iterable[Rule]) -> Column:

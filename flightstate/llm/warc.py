@@ -11,7 +11,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +123,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
         .when(F.length("block") != F.col("total_length"), "wrong_length")
         .otherwise(OK)
     )
-    described = grouped.withColumns({"block": block, "first": F.col("first").withField("record_id", F.col("origin_id"))})
+    first = F.col("first").withField("record_id", F.col("origin_id"))
+    described = grouped.withColumns({"block": block, "first": first})
     return described.select("first.*", status.alias("status"), "block")
 
 
@@ -174,13 +174,9 @@ def _target(url: str | None) -> str:
     return UNSAFE_IN_FIELD.sub(lambda match: quote(match[0]), url or "about:blank")
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _write_file(folder_uri: str, name: str, records: Iterable[bytes]) -> None:
     """Each record is a gzip member of its own, so that readers can start at any of them."""
-    system, folder = _locate(folder_uri)
+    system, folder = files.locate(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         for record in records:
@@ -191,7 +187,7 @@ def _write_file(folder_uri: str, name: str, records: Iterable[bytes]) -> None:
 def _scan(uri_batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Stream the records of archives as rows of `SEGMENT`. Only segments have an `origin_id`."""
     for uri in chain.from_iterable(batch[0].to_pylist() for batch in uri_batches):
-        system, path = _locate(uri)
+        system, path = files.locate(uri)
         with io.BufferedReader(system.open_input_stream(path, compression=None), 2**20) as stream:
             try:
                 for fields, block in warc_format.read_records(gzip.open(stream) if path.endswith(".gz") else stream):

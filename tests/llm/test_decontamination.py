@@ -60,7 +60,8 @@ def test_odd_texts_and_items(spark):
     docs = [(0, None), (1, ""), (2, "yes sir"), (3, "Yes, sir, she said"), (4, f"{first} {second}")]
     docs += [(5, f"{prose(150_000)} {first}"), (6, first), (6, first)]
     names = "digest shingles hash item item_id size rank contaminated"
-    marked = mark_contaminated(with_clashes(documents(spark, docs), names), with_clashes(benchmark(spark, items), "item"))
+    odd_docs = with_clashes(documents(spark, docs), names)
+    marked = mark_contaminated(odd_docs, with_clashes(benchmark(spark, items), "item"))
     assert tuples(marked, *MARKS) == expected_marks(docs, items)
     assert set(column(marked, "digest")) == {"mine"}
 

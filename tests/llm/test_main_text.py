@@ -9,7 +9,7 @@ import pytest
 from flightstate.llm import queries
 from flightstate.llm.main_text import extract_main_text, main_text
 from tests.llm.support import prose, run_sql, table, with_clashes
-from tests.support import records, tuples
+from tests.support import column, records, tuples
 
 FIRST, SECOND, REMARK = prose(70, 1), prose(90, 2), prose(18, 3)
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}"
@@ -23,7 +23,7 @@ LAYOUTS = {
     "nameless boxes": f"""<div>{REMARK}</div><div>{MENU}</div><div>{BODY}</div>
         <div><h3>Two answers</h3><div><b>Ann</b><p>{REMARK}</p></div><div><b>Bo</b><p>{REMARK}</p></div></div>""",
     "table": f"<table><tr><td>{MENU}<p>{REMARK}<td>{BODY}<tr><td>{REMARK}</table>",
-    "advert inside": f"""<div><h1>Title</h1><p>{FIRST}<span class="ad">Buy</span></p><div class="ad-slot"><p>Buy</p></div>
+    "advert inside": f"""<div><h1>Title</h1><p>{FIRST}<span class="ad">Buy</span></p><div class="ad-slot"><p>Buy</div>
         <p hidden>Gone</p><p>Short.</p>{MENU}<p>{SECOND}</p></div>""",
     "headline apart": f"{MENU}<h1>Title</h1><div><p>{FIRST}<p>Short.<p>{SECOND}</div><p>{REMARK}</p>",
     "unclosed menu": f"<nav>{MENU}<article><header><h1>Title</h1></header>{FIRST}<br>Short.<br><br>{SECOND}",
@@ -47,7 +47,7 @@ def test_stretches_that_tie_are_all_kept():
     assert main_text(f"<div><p>{FIRST}<p>a</div>{MENU}<div><p>{FIRST}<p>b</div>") == f"{FIRST}\na\n{FIRST}\nb"
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "</i>", "<a b='", "<!--", "<", "<script ", "<![ x", "9", "<li><p>x"])
+@pytest.mark.parametrize("unit", "<div>x|<b>x|</i>|<a b='|<!--|<|<script |<![ x|9|<li><p>x".split("|"))
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     main_text("<p>&#" + unit * 50_000)
@@ -68,4 +68,4 @@ def test_odd_rows_each_get_a_text(spark):
     long = prose(200_000)
     rows = [(None, "Bare"), (1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, "<p>x"), (4, "<p>x"), (5, f"<p>{long}")]
     extracted = extract_main_text(with_clashes(table(spark, "page_id bigint, html string", rows), "text"))
-    assert tuples(extracted, "page_id", "text") == [(None, "Bare"), (1, ""), (2, ""), (3, ""), (4, "x"), (4, "x"), (5, long)]
+    assert column(extracted, "text", "page_id") == ["Bare", "", "", "", "x", "x", long]

@@ -31,7 +31,8 @@ def expected_groups(texts: dict) -> list[tuple]:
 
 def test_components_of_a_chain_a_hub_and_pairs(spark):
     chain = random.Random(1).sample(range(-300, 300), 120)
-    links = [*pairwise(chain), *((5000, spoke) for spoke in range(1000, 1400)), (2**62, 9000), (9000, 2**62), (777, 777)]
+    hub = [(5000, spoke) for spoke in range(1000, 1400)]
+    links = [*pairwise(chain), *hub, (2**62, 9000), (9000, 2**62), (777, 777)]
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys([5000, *range(1000, 1400)], 1000) | {2**62: 9000}
     found = smallest_reachable(table(spark, "a bigint, b bigint", links).repartition(5), links_per_shard=50)
     assert tuples(found, "node", "component") == sorted(pair for pair in expected.items() if pair[0] != pair[1])

@@ -80,7 +80,8 @@ def test_odd_rows_survive_the_round_trip_through_few_bins_and_many_lanes(spark,
     packed = packing.pack_documents(docs, tables.tokenizer_file(), end_id=2, capacity=16, open_bins=8)
     pieces = records(packed, "doc_id", "piece")
     assert_gapless(pieces, 16)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in records(packing.join_sequences(packed))}
+    joined = records(packing.join_sequences(packed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in joined}
     restored = {
         doc_id: [token for p in own for token in sequences[p["sequence_id"]][p["offset"] : p["offset"] + p["length"]]]
         for doc_id, own in group(pieces, itemgetter("doc_id")).items()

@@ -39,7 +39,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     planted = {200: clean[1], 201: clean[2].replace(" ", "\n"), 202: f"{prose(80, 202)} {item}"}
     planted[203] = f"{prose(90, 203)} password=made-up-1"
     labels = [(n, int(n in clean)) for n in [*clean, *junk] if n % 4]
-    folder = write_corpus(spark, tmp_path, documents=(clean | junk | planted).items(), labels=labels, benchmark=[(0, item)])
+    docs = (clean | junk | planted).items()
+    folder = write_corpus(spark, tmp_path, documents=docs, labels=labels, benchmark=[(0, item)])
 
     pieces = records(corpus_pipeline.run(spark, folder), "doc_id", "piece")
     tokenizer = Tokenizer.from_file(tables.tokenizer_file())

@@ -22,7 +22,8 @@ def test_held_out_documents_of_the_sample_are_classified(spark, data_dir):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
     known = records(run_sql("FROM labels JOIN documents USING (doc_id) WHERE text IS NOT NULL", data_dir))
     for label in (0, 1):
-        unseen = [scored[row["doc_id"]] for row in known if row["quality"] == label and scored[row["doc_id"]]["held_out"]]
+        labelled = (scored[row["doc_id"]] for row in known if row["quality"] == label)
+        unseen = [row for row in labelled if row["held_out"]]
         assert len(unseen) > 10
         assert np.mean([row["predicted"] == label for row in unseen]) > 0.9
 

@@ -11,7 +11,7 @@ from flightstate.llm import crf, queries, secret_scan
 from flightstate.llm.secret_examples import made_up_examples
 from flightstate.llm.tokens import Tokens
 from tests.llm.support import documents, prose, run_sql, with_clashes
-from tests.support import column, records, tuples
+from tests.support import column, records
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "EXAMPLE1" * 2
@@ -97,8 +97,8 @@ def test_the_report_on_the_sample_equals_plain_matching(spark, data_dir):
 
 
 def test_odd_rows_are_scanned_whole(spark, tagger):
-    texts = [None, "", f"😀 ToKeN' : '{HEX}", f"apikey={ACCESS} {ACCESS[:-1]}", "token=token: abcdefgh", "ſecret=abcdefgh"]
-    texts += [HEX[:23], f"{prose(200_000)} passwd=abcdef", f"apikey={ACCESS} {ACCESS[:-1]}"]
+    texts = [None, "", f"😀 ToKeN' : '{HEX}", "token=token: abcdefgh", "ſecret=abcdefgh", HEX[:23]]
+    texts += [f"{prose(200_000)} passwd=abcdef", *[f"apikey={ACCESS} {ACCESS[:-1]}"] * 2]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "secrets")
     found = records(secret_scan.find_secrets(docs, tagger))
     assert len(found) == len(texts)
@@ -110,5 +110,5 @@ def test_odd_rows_are_scanned_whole(spark, tagger):
 def test_redaction_replaces_overlapping_spans_once_and_leaves_nothing_to_find(spark, tagger):
     docs = documents(spark, enumerate([f'é token = "{HEX}" and {PREFIXED}', None, "Nothing here."]))
     redacted = secret_scan.redact_secrets(docs, tagger)
-    assert tuples(redacted, "doc_id", "text") == [(0, 'é token = "[SECRET]" and [SECRET]'), (1, ""), (2, "Nothing here.")]
+    assert column(redacted, "text", "doc_id") == ['é token = "[SECRET]" and [SECRET]', "", "Nothing here."]
     assert column(secret_scan.find_secrets(redacted, tagger), "secrets") == [[]] * 3

@@ -45,7 +45,8 @@ def test_only_the_seed_decides_the_order(spark):
 
 
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
-    rows = [(None, None, None), (None, "", "x" * 2_000_000), (1, "null", ""), *[(2, "a", "again")] * 9, (2, "a", "other")]
+    rows = [(None, None, None), (None, "", "x" * 2_000_000), (1, "null", ""), (2, "a", "other")]
+    rows += [(2, "a", "again")] * 9
     docs = with_clashes(sourced(spark, rows), "row rank range total stratum shard")
     sharded = assign_shards(docs, 3)
     assert_balanced(records(sharded), 3)
