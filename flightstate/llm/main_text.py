@@ -52,8 +52,8 @@ def main_text(html: str, window_lines: int = 3, surge_share: float = 0.4) -> str
 
 
 def _length(line: Line) -> int:
-    """What a line adds to its windows: nothing if it is mostly links, unless it is the headline."""
-    if line.block.tag == "h1":
+    """What a line adds to its windows: nothing if it is mostly links, except in a headline or an article's prose."""
+    if line.block.tag == "h1" or (line.block.tag == "p" and line.block.article):
         return len(line.text)
     return line.plain_chars if 2 * line.plain_chars >= len(line.text) else 0
 

@@ -35,6 +35,10 @@ FURNITURE_WORDS = frozenset(
     popup promo related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+# Headings that give away a box of furniture which has no telling name.
+FURNITURE_HEADING = re.compile(
+    r"(?i)[0-9 ]{0,9}(?:reader )?(?:comments?|replies|responses|leave a \w+|related \w+s|advertisement)[0-9 ():]{0,9}"
+)
 # A class that starts with one of these describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # Furniture that holds most of a page's text, and at least this much, is taken for a wrapper around the article.
@@ -53,6 +57,7 @@ class Element:
     muted: bool = False  # within inline furniture, whose text is dropped without ending the line
     block: "Element | None" = None
     article: "Element | None" = None
+    first_line: int = 0
     chars: int = 0
     lines: int = 0
     holds_title: bool = False
@@ -105,6 +110,7 @@ class _Reader:
             self.close(last)
         parent = self.current
         element = Element(tag, parent, tag in FURNITURE_TAGS, tag == "main", parent.in_link)
+        element.first_line = len(self.lines)
         element.block = element if tag in BLOCKS else parent.block
         element.article = element if tag == "article" else parent.article
         if tag == "header" and parent.article:
@@ -145,6 +151,9 @@ class _Reader:
             line = Line(text, max(len(text) - self.link_chars, 0), self.current.block)
             line.block.chars += line.plain_chars
             line.block.lines += 1
+            if line.block.tag in HEADINGS - {"h1"} and FURNITURE_HEADING.fullmatch(text):
+                box = line.block.parent
+                box.furniture |= box.parent is not None and box.first_line == len(self.lines)
             self.lines.append(line)
         self.parts, self.link_chars = [], 0
 

@@ -22,6 +22,7 @@ LAYOUTS = {
         <div id="side-bar">{SECOND}</div></div><form><p>{REMARK}</p></form><div role="contentinfo">{REMARK}</div>""",
     "nameless boxes": f"""<div>{REMARK}</div><div>{MENU}</div><div>{BODY}</div>
         <div><h3>Two answers</h3><div><b>Ann</b><p>{REMARK}</p></div><div><b>Bo</b><p>{REMARK}</p></div></div>""",
+    "long comments": f"<div>{BODY}</div><div><h3>2 Comments</h3><p>{SECOND}<p>{prose(300)}</div>",
     "table": f"<table><tr><td>{MENU}<p>{REMARK}<td>{BODY}<tr><td>{REMARK}</table>",
     "advert inside": f"""<div><h1>Title</h1><p>{FIRST}<span class="ad">Buy</span></p><div class="ad-slot"><p>Buy</div>
         <p hidden>Gone</p><p>Short.</p>{MENU}<p>{SECOND}</p></div>""",
@@ -43,6 +44,10 @@ def test_markup_goes_and_references_are_decoded_once():
     assert main_text(page) == "1 < 2 & 3 > 2, bold link &lt; 😀"
 
 
+def test_an_article_keeps_a_paragraph_that_is_all_link():
+    assert main_text(f'<article>{BODY}<p><a href="/x">The source</a></article>') == f"{ARTICLE}\nThe source"
+
+
 def test_stretches_that_tie_are_all_kept():
     assert main_text(f"<div><p>{FIRST}<p>a</div>{MENU}<div><p>{FIRST}<p>b</div>") == f"{FIRST}\na\n{FIRST}\nb"
 
