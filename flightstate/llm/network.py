@@ -35,9 +35,10 @@ class Network:
         return _sigmoid(self.logits(features) / self.temperature)
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
+def fit_network(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0) -> Network:
     """Train on rows in random order. The temperature comes from a fifth of them that a first network has not seen.
 
+    `emphasis` is the spread to which each feature is standardised. The network leans on the emphasised ones first.
     Without rows of both labels there is nothing to tell apart: every input then gets the smoothed share of label 1,
     which is one half if there are no rows at all.
     """
@@ -46,9 +47,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
         odds = np.log([(positives + 1) / (len(labels) - positives + 1)])
         return Network(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1), odds)
     unseen = np.arange(len(labels)) % CALIBRATION_FOLD == 0
-    trial = _train(features[~unseen], labels[~unseen], seed)
+    trial = _train(features[~unseen], labels[~unseen], emphasis, seed)
     temperature = fit_temperature(trial.logits(features[unseen]), labels[unseen])
-    return replace(_train(features, labels, seed), temperature=temperature)
+    return replace(_train(features, labels, emphasis, seed), temperature=temperature)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -63,10 +64,10 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
+def _train(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float, seed: int) -> Network:
     """Minimise the log loss with Adam, at a rate that falls to zero."""
     random, width = np.random.default_rng(seed), features.shape[1]
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
     inputs = (features - centre) / scale
     hidden_weights = random.normal(0, width**-0.5, (width, HIDDEN_UNITS))
     output_weights = random.normal(0, HIDDEN_UNITS**-0.5, HIDDEN_UNITS)

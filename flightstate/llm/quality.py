@@ -27,7 +27,10 @@ LENGTH_CLASSES = (3, 6, 10)
 CASE_CLASSES = 4
 HASH_BITS = 11
 SLOTS = CASE_CLASSES * (len(LENGTH_CLASSES) + 1) << HASH_BITS
-FEATURES = 2 * DIMS + 1
+# Each pooled vector counts as much as one of the single numbers, which keeps the network from memorising words.
+EMPHASIS = np.array([DIMS**-0.5] * (2 * DIMS) + [1.0] * 5)
+FEATURES = len(EMPHASIS)
+PRIOR_TOKENS = 16
 TRAINING_ROWS = 20_000
 
 
@@ -55,7 +58,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     described = examples.select("doc_id", "quality", pooled.alias("features")).distinct()
     sample = described.orderBy(*order, "features").limit(training_rows).toArrow()
     features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
-    return QualityModel(word_vectors, fit_network(features.astype(np.float64), sample["quality"].to_numpy(), seed))
+    network = fit_network(features.astype(np.float64), sample["quality"].to_numpy(), EMPHASIS, seed)
+    return QualityModel(word_vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
@@ -101,17 +105,25 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(texts: list[str], word_vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and the standard deviation of its word vectors, and the logarithm of their number."""
+    """Per text: the mean and the standard deviation of its word vectors, and five numbers that need no direction.
+
+    These are how alike the vectors are, how unevenly they are used, the share of the most frequent, the share that
+    repeat the one before, and how many there are. A few words say little, so every text is pooled as if it had
+    `PRIOR_TOKENS` more in random directions.
+    """
     tokens = Tokens.of(texts)
     slots = _slots(tokens)
     features = np.zeros((len(texts), FEATURES), np.float32)
     for row, (first, last) in zip(features, pairwise(tokens.bounds)):
         if last > first:
-            used, counts = np.unique(slots[first:last], return_counts=True)
-            shares, vectors = (counts / (last - first)).astype(np.float32), word_vectors.take(used, axis=0)
+            own, total = slots[first:last], last - first + PRIOR_TOKENS
+            used, counts = np.unique(own, return_counts=True)
+            shares, vectors = (counts / total).astype(np.float32), word_vectors.take(used, axis=0)
             row[:DIMS] = mean = shares @ vectors
-            row[DIMS:-1] = np.sqrt(np.maximum(shares @ np.square(vectors) - mean**2, 0))
-            row[-1] = np.log1p(last - first)
+            squares = shares @ np.square(vectors) + (1 - shares.sum()) / DIMS
+            row[DIMS : 2 * DIMS] = np.sqrt(np.maximum(squares - mean**2, 0))
+            stutter = np.count_nonzero(own[1:] == own[:-1]) / total
+            row[2 * DIMS :] = mean @ mean, shares @ shares, shares.max(), stutter, np.log(total)
     return features
 
 

@@ -28,6 +28,17 @@ def test_held_out_documents_of_the_sample_are_classified(spark, data_dir):
         assert np.mean([row["predicted"] == label for row in unseen]) > 0.9
 
 
+def test_junk_made_of_unseen_words_is_rejected_and_short_clean_texts_are_kept(spark):
+    def stuttering(seed):
+        return " ".join(word for word in prose(30, seed).split() for _ in range(4))
+
+    texts = [prose(30 + n, n) if n % 8 else stuttering(n) for n in range(80)]
+    known = labels(spark, [(n, min(n % 8, 1)) for n in range(80)])
+    model = quality.fit_quality(documents(spark, enumerate(texts)), known)
+    unseen = [prose(2, 500), prose(8, 501), "Quux " * 200, stuttering(502)]
+    assert column(quality.drop_low_quality(documents(spark, enumerate(unseen)), model), "doc_id") == [0, 1]
+
+
 def test_the_temperature_undoes_overconfidence():
     generator = np.random.default_rng(1)
     logits = generator.normal(0, 2, 20_000)
@@ -46,7 +57,8 @@ def test_words_that_are_used_alike_get_alike_vectors_however_the_corpus_is_split
     texts = [f"we feed {animal} every day" for animal in ("cats", "dogs")] + ["rain falls on wet roofs"]
     docs = documents(spark, enumerate(texts * 5))
     vectors = quality.learn_word_vectors(docs)
-    cats, dogs, on = quality.pool(["cats", "dogs", "on"], vectors)[:, : quality.DIMS]
+    means = quality.pool(["cats", "dogs", "on"], vectors)[:, : quality.DIMS]
+    cats, dogs, on = means / np.linalg.norm(means, axis=1, keepdims=True)
     assert cats @ dogs == pytest.approx(1, abs=1e-5) and cats @ on < 0.5
     assert np.array_equal(quality.learn_word_vectors(docs.repartition(4)), vectors)
 
