@@ -87,9 +87,9 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
 
     texts = docs.select(_digest().alias("digest"), "text")
     candidates = checkpoint(_candidates(texts.select("digest", shingles), sets, rule))
-    suspects = texts.join(lookup(candidates.select("digest")), "digest", "left_semi")
     shared = (
-        suspects.select("digest", F.explode_outer(shingles).alias("hash"))
+        possibly_among(texts, candidates, "digest")
+        .select("digest", F.explode_outer(shingles).alias("hash"))
         .join(lookup(sets.select("item", "item_id", "size", F.explode("shingles").alias("hash"))), "hash")
         .join(lookup(candidates), ["digest", "item"], "left_semi")
         .groupBy("digest", "item", "item_id", "size")

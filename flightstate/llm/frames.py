@@ -17,6 +17,8 @@ ARROW_BATCH_BYTES = 4 * 2**20
 # Texts are handed to NumPy in bundles of about this many characters, whose arrays stay in the processor's cache.
 BUNDLE_CHARS = 2**18
 BROADCAST_BYTES = 16 * 2**20
+# A bitmap of this many 64-bit words stays within that size as a table.
+BITMAP_WORDS = 2**19
 
 
 def text_or_empty(column: str) -> Column:
@@ -86,6 +88,19 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*values).join(lookup(table.toDF(name, *values)), name, "left").drop(name)
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in a column is among the keys, and by chance some others. The rows are never shuffled.
+
+    However many keys there are, they are hashed into a bitmap of fixed size, and only that is broadcast.
+    """
+    word, bit = F.pmod(F.xxhash64(column), F.lit(BITMAP_WORDS)), F.pmod(F.hash(column), F.lit(64))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = keys.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    entries = bitmap.select(F.struct("word", "bits").alias(name := spare_name(rows)))
+    is_set = (F.col(name)["word"] == word) & (F.bit_get(F.col(name)["bits"], bit) == 1)
+    return rows.join(F.broadcast(entries), is_set, "left_semi")
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows as Parquet into the shared folder and read them back. They last until the application ends."""
     spark = rows.sparkSession

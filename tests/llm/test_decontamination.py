@@ -3,7 +3,7 @@
 import random
 import re
 
-from flightstate.llm import queries
+from flightstate.llm import frames, queries
 from flightstate.llm.decontamination import LeakRule, drop_contaminated, mark_contaminated
 from tests.llm.support import documents, prose, run_sql, table, with_clashes
 from tests.support import column, tuples
@@ -41,7 +41,10 @@ def test_leaks_of_the_sample_equal_brute_force(spark, data_dir):
     assert tuples(queries.benchmark_leaks(spark, data_dir), *MARKS) == expected
 
 
-def test_parts_of_items_of_all_sizes_are_measured_in_texts_of_all_sizes(spark):
+def test_parts_of_items_of_all_sizes_are_measured_in_texts_of_all_sizes(spark, monkeypatch):
+    """Run as a huge corpus would be: nothing is small enough to broadcast, and the bitmap is nearly full."""
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "BITMAP_WORDS", 1)
     generator = random.Random(1)
     items = [(n, prose(words, n)) for n, words in enumerate([5, 9, 14, 24, 60, 300] * 2)]
     docs = []
