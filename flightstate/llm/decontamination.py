@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
-from flightstate.llm.frames import attach, lookup, spare_name, text_or_empty
+from flightstate.llm.frames import attach, lookup, possibly_among, spare_name, text_or_empty
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
 
