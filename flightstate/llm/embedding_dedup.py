@@ -18,11 +18,14 @@ from flightstate.llm.frames import limit_arrow_batches
 
 SHARD_VALUES = 2**21
 LEAF_ROWS = 256
-PROBE_ROWS = 2048
+PROBE_ROWS = 1024
 # From this share of candidates on, one matrix product is cheaper than a dot product for each.
 DENSE_SHARE = 1 / 32
 CELL = ("dims", "block", "cell")
-PLACES = "array<struct<block: bigint, cell: bigint, home: boolean>>"
+PLACED = (
+    "node bigint, copies bigint, dims int, vector binary, point binary, "
+    "places array<struct<block: bigint, cell: bigint, home: boolean>>"
+)
 
 
 def near_duplicate_vectors(
@@ -49,15 +52,19 @@ def near_duplicate_vectors(
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.min(_if_usable(F.col("embedding"))).alias("vector"))
+        .withColumn("digest", _digest(F.col("vector"), F.col("vec_id")))
+    )
+    distinct = checkpoint(
+        members.where(F.col("vector").isNotNull())
+        .groupBy("digest")
+        .agg(F.any_value("vector").alias("vector"), F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    usable = members.where(F.col("vector").isNotNull())
-    distinct = checkpoint(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     found = checkpoint(_join_blocks(distinct, threshold, block_dims, shard_values))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     components = smallest_reachable(found.where(F.col("node") != F.col("leader")).select("node", "leader"))
     classes = distinct.join(partners.hint("merge"), "node", "left").join(components.hint("merge"), "node", "left")
     component = F.coalesce("component", "node", "vec_id")
-    return members.join(classes.fillna({"partners": 0}).hint("merge"), "vector", "left").select(
+    return members.join(classes.fillna({"partners": 0}).hint("merge"), "digest", "left").select(
         "vec_id",
         F.coalesce(F.col("partners") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -70,8 +77,15 @@ def _if_usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+def _digest(vector: Column, vec_id: Column) -> Column:
+    """128 bits that stand for a vector in joins. Rows without one each get their own, and so spread evenly."""
+    return F.struct(*(F.xxhash64(F.lit(half), vector, F.when(vector.isNull(), vec_id)) for half in (0, 1)))
+
+
+def _matrix(column: pa.ChunkedArray, kind: str, dims: int) -> np.ndarray:
+    """Rows of packed numbers as a matrix. Their width in bytes follows from the rows' length."""
+    _, _, packed = pa.concat_arrays(column.chunks).buffers()
+    return np.frombuffer(packed, f"{kind}{len(column[0].as_py()) // dims}", len(column) * dims).reshape(-1, dims)
 
 
 def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int, shard_values: int) -> DataFrame:
@@ -91,8 +105,8 @@ def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int, shard_v
         blocks = subspaces.blocks(rows["dims"][0].as_py(), block_dims, threshold)
         return _join_cell(rows, blocks[: rows["block"][0].as_py() + 1], threshold)
 
-    sized = distinct.withColumn("dims", F.size("vector"))
-    placed = checkpoint(sized.mapInArrow(place, f"{sized.schema.toDDL()}, point array<smallint>, places {PLACES}"))
+    sized = distinct.select("node", "copies", F.size("vector").alias("dims"), "vector")
+    placed = checkpoint(sized.mapInArrow(place, PLACED))
     spread = placed.select("*", F.inline("places")).drop("places")
     shards = split_cells(spread, CELL, F.ceil(shard_values / F.col("dims")))
     return pair_shards(shards, CELL).applyInArrow(join, "node bigint, partners bigint, leader bigint")
@@ -101,38 +115,57 @@ def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int, shard_v
 def _with_places(
     rows: pa.RecordBatch, turn: np.ndarray, blocks: list[subspaces.Block], halvings: int
 ) -> pa.RecordBatch:
-    """Add each vector's rotated `point` and the `places` that it has in the grids of all blocks."""
-    points = subspaces.coordinates(_matrix(rows["vector"]), turn)
+    """Rows of `PLACED`: each vector and its rotated `point`, packed, with its `places` in the grids of all blocks."""
+    vectors = rows["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+    vectors = vectors if vectors.dtype == np.float32 else vectors.astype(np.float64)
+    points = subspaces.coordinates(vectors, turn)
     per_block = [subspaces.grid_places(points, block, halvings) for block in blocks]
     row, cell, home = map(np.concatenate, zip(*per_block))
     block = np.repeat(np.arange(len(blocks)), [len(places[0]) for places in per_block])
     order = np.argsort(row, kind="stable")
     places = pa.StructArray.from_arrays([block[order], cell[order], home[order]], ["block", "cell", "home"])
     offsets = np.searchsorted(row[order], np.arange(len(points) + 1))
-    rows = rows.append_column("point", pa.array(list(points)))
+    rows = rows.drop_columns("vector").append_column("vector", pa.array(map(bytes, vectors)))
+    rows = rows.append_column("point", pa.array(map(bytes, points)))
     return rows.append_column("places", pa.ListArray.from_arrays(offsets, places))
 
 
 def _join_cell(rows: pa.Table, blocks: list[subspaces.Block], threshold: float) -> pa.Table:
     """Join one or two shards of a cell in the last of the blocks, leaving out what an earlier block finds."""
     nodes, copies, home, shard = (rows[name].to_numpy() for name in ("node", "copies", "home", "shard"))
-    points = _matrix(rows["point"]).astype(np.float32)
-    check = _CosineCheck.of(_matrix(rows["vector"]), threshold)
+    dims = rows["dims"][0].as_py()
+    points = _matrix(rows["point"], "i", dims).astype(np.float32)
+    check = _CosineCheck.of(_matrix(rows["vector"], "f", dims), threshold)
     partners, leader = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     sides = {rows["low"][0].as_py(), rows["high"][0].as_py()}
     for probes, leaf, close in _range_join(points, home, shard, sides, blocks[-1]):
-        linked = check.confirm(probes, leaf, close)
-        probes, linked = probes[any_link := linked.any(axis=1)], linked[any_link]
-        for earlier in blocks[:-1]:
-            if linked.any():
-                linked &= ~earlier.close(points[probes, earlier.axes], points[leaf, earlier.axes])
-        left, right = np.nonzero(linked)
-        np.add.at(partners, probes[left], copies[leaf][right])
-        np.add.at(partners, leaf[right], copies[probes][left])
-        unite(leader, probes[left], leaf[right])
+        left, right = _first_found(probes, leaf, check.confirm(probes, leaf, close), points, blocks[:-1])
+        np.add.at(partners, left, copies[right])
+        np.add.at(partners, right, copies[left])
+        unite(leader, left, right)
     return pa.table({"node": nodes, "partners": partners, "leader": nodes[leader]}).filter(partners > 0)
 
 
+def _first_found(
+    left: np.ndarray, right: np.ndarray, linked: np.ndarray, points: np.ndarray, earlier: list[subspaces.Block]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in a matrix of links between two lists of rows, without those that an earlier block finds too."""
+    for block in earlier:
+        if linked.any():
+            left, linked = left[has_link := linked.any(axis=1)], linked[has_link]
+            linked &= ~block.close(points[left, block.axes], points[right, block.axes])
+    row, column = _true_cells(linked)
+    return left[row], right[column]
+
+
+def _true_cells(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `np.nonzero`, but several times as fast for a sparse matrix, as it skips eight cells at a time."""
+    packed = np.packbits(matrix)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return np.divmod(filled[bits >> 3] * 8 + (bits & 7), matrix.shape[1])
+
+
 def _range_join(
     points: np.ndarray, home: np.ndarray, shard: np.ndarray, sides: set[int], block: subspaces.Block
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -141,7 +174,7 @@ def _range_join(
     With two shards as `sides`, only pairs across them count. A leaf meets just the rows in reach of its box.
     """
     points = np.ascontiguousarray(points[:, block.axes])
-    waiting = np.ones(len(points), bool)
+    by_axis, waiting = points.T.copy(), np.ones(len(points), bool)
     for side in sides:
         opposite = (shard != side) | (len(sides) == 1)
         for leaf in subspaces.leaves(points, np.flatnonzero(home & (shard == side)), LEAF_ROWS):
@@ -149,8 +182,7 @@ def _range_join(
             waiting[leaf] = False
             if len(sides) == 1:
                 yield leaf, leaf, np.triu(block.close(inside, inside), 1)
-            gaps = points - np.clip(points, inside.min(axis=0), inside.max(axis=0))
-            near = np.flatnonzero(waiting & opposite & (np.einsum("ij,ij->i", gaps, gaps) <= block.budget))
+            near = np.flatnonzero(waiting & opposite & block.reaches(by_axis, inside))
             for start in range(0, len(near), PROBE_ROWS):
                 probes = near[start : start + PROBE_ROWS]
                 yield probes, leaf, block.close(points[probes], inside)
@@ -174,8 +206,8 @@ class _CosineCheck:
         if np.count_nonzero(candidates) > DENSE_SHARE * candidates.size:
             dots = self.vectors[left] @ self.vectors[right].T
             return candidates & self._passes(dots, left[:, None], right)
-        row, column = np.divmod(np.flatnonzero(candidates), len(right))
-        dots = np.einsum("ij,ij->i", self.vectors[left[row]], self.vectors[right[column]])
+        row, column = _true_cells(candidates)
+        dots = np.einsum("ij,ij->i", self.vectors.take(left[row], 0), self.vectors.take(right[column], 0))
         candidates[row, column] = self._passes(dots, left[row], right[column])
         return candidates
 

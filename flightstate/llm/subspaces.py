@@ -28,10 +28,15 @@ class Block:
 
     def close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The matrix that tells which rows of two arrays of this block's coordinates keep to the budget."""
-        left_squares, right_squares = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-        partial_distances = left @ (-2 * right.T)
-        partial_distances += right_squares
-        return partial_distances <= (self.budget - left_squares)[:, None]
+        # With the squares as two more columns, one product gives each squared distance less the budget.
+        left = np.column_stack([left, np.einsum("ij,ij->i", left, left) - self.budget, np.ones_like(left[:, 0])])
+        right = np.column_stack([-2 * right, np.ones_like(right[:, 0]), np.einsum("ij,ij->i", right, right)])
+        return left @ right.T <= 0
+
+    def reaches(self, by_axis: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which points, given as one row per axis, have the box around some others within the budget."""
+        gaps = (values - values.clip(low, high) for values, low, high in zip(by_axis, others.min(0), others.max(0)))
+        return sum(gap * gap for gap in gaps) <= self.budget
 
 
 def blocks(dims: int, block_dims: int, threshold: float) -> list[Block]:
