@@ -81,9 +81,10 @@ def pack_documents(
     alone = {"sequence_id": F.col("number"), "offset": F.lit(0).cast("bigint")}
     full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
     lanes = max(1, math.ceil(short.count() / (PIECES_PER_BIN * open_bins)))
+    tasks = min(lanes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     queued = (
-        short.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)))
-        .repartition("lane")
+        short.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).cast("int"))
+        .repartitionById(tasks, "lane")
         .sortWithinPartitions("lane", F.desc("length"), "doc_id", "number")
     )
     placed = queued.mapInArrow(lambda batches: _fit(batches, capacity, open_bins), queued.withColumns(alone).schema)
