@@ -58,10 +58,10 @@ def box_load(positions: DataFrame, boxes: DataFrame) -> DataFrame:
         .groupBy((F.col("word") * WORD_BITS + F.col("place")).alias("box_id"), "analysis_date", "polled_at")
         .agg(F.count("*").alias("aircraft"), F.sum("positions").alias("positions"))
     )
-    at_poll = F.when(F.col("polled_at").isNotNull(), F.struct((-F.col("aircraft")).alias("rank"), "polled_at"))
-    # A day has at least as much of everything as any of its polls.
+    is_day = F.isnull("polled_at")
     daily = per_period.groupBy("box_id", "analysis_date").agg(
-        F.max("positions").alias("positions"), F.max("aircraft").alias("aircraft"), F.min(at_poll).alias("peak")
+        *(F.max(F.when(is_day, F.col(name))).alias(name) for name in ("positions", "aircraft")),
+        F.min(F.when(~is_day, F.struct((-F.col("aircraft")).alias("rank"), "polled_at"))).alias("peak"),
     )
     peak = (-F.col("peak.rank")).alias("peak_aircraft"), F.col("peak.polled_at").alias("peak_at")
     return daily.join(boxes, "box_id").select("box_id", "analysis_date", "box_name", "positions", "aircraft", *peak)
