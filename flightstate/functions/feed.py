@@ -1,5 +1,6 @@
 """Conversions between the feed's JSON values and typed fields."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -15,9 +16,10 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 # Epoch seconds of the first and the last second of the years 1 to 9999.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
-STRING_MARK = "~"
-# A quote that opens what could pass for a number, a list, a truth value or a marked string. No closing one fits.
-LOOK_ALIKE = rf'"(?<!\\")(?= *+\[| *+[-+.0-9][-+.0-9eE]*+"|true"|false"|[\\{STRING_MARK}])'
+# No text can know this mark in advance, so none has it of its own.
+STRING_MARK = f"~{uuid.uuid4().hex[:10]}"
+# A quote that opens what could pass for a number, a list or a truth value. No closing or escaped quote fits.
+LOOK_ALIKE = r'"(?=[-+.0-9 \[\\tf])(?<!\\")(?=[-+.0-9eE ]*+["\[\\]|true"|false")'
 
 
 def mark_strings(json_text: Column) -> Column:
@@ -26,9 +28,9 @@ def mark_strings(json_text: Column) -> Column:
 
 
 def typed(text: Column, kind: str) -> Column:
-    """A value of `mark_strings` as one of a feed type; null if it is something else, like a word or quoted digits."""
+    """The text of a JSON value as one of a feed type; null if it is something else, like a word or a marked string."""
     if kind == "string":
-        return F.substr(text, text.startswith(STRING_MARK).cast("int") + 1)
+        return F.replace(text, F.lit(STRING_MARK))
     if kind == "boolean":
         return F.when(text.isin("true", "false"), text == "true")
     if kind.startswith("array"):

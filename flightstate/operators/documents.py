@@ -44,12 +44,14 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> Dat
     Nearly every document has a single layout, and is parsed in one pass with that layout's schema. Only
     those that do not fit take the slower way through the variant type, which allows any mixture.
     """
-    body = F.col("body")
+    body, fields = F.col("body"), list(fields)
+    # Marking takes a pass of its own, which jobs that read nothing but text fields are spared.
+    source = body if {FEED_FIELDS[name] for name in fields} == {"string"} else mark_strings(body)
     vector_list = "array<array<string>>"
     named_list = f"array<struct<{ddl(dict.fromkeys(['timestamp', *fields], 'string'))}>>"
 
     def attempt(frame: DataFrame, name: str, applies: Column, states_type: str) -> DataFrame:
-        return with_json_object(frame, name, F.when(applies, mark_strings(body)), f"time string, states {states_type}")
+        return with_json_object(frame, name, F.when(applies, source), f"time string, states {states_type}")
 
     def states(name: str, states_type: str) -> Column:
         return F.coalesce(f"{name}.states", F.try_variant_get("_mixed.states", "$", states_type), F.array())
@@ -61,7 +63,7 @@ def parse_documents(rows: DataFrame, fields: Iterable[str] = FEED_FIELDS) -> Dat
     return parsed.select(
         *rows.columns,
         (~F.isnull("_vectors.states") | ~F.isnull("_named.states") | ~F.isnull("_mixed")).alias("readable"),
-        epoch_time(F.coalesce("_mixed.time", "_vectors.time", "_named.time")).alias("document_time"),
+        epoch_time(typed(F.coalesce("_mixed.time", "_vectors.time", "_named.time"), "string")).alias("document_time"),
         F.arrays_zip(
             states("_vectors", vector_list).alias("vector"), states("_named", named_list).alias("named")
         ).alias("elements"),
