@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightstate.cluster import checkpoint
 from flightstate.llm.frames import attach, lookup, possibly_among, spare_name, text_or_empty
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
+BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,12 @@ def shingle_hashes(text: Column, shingle_words: int) -> Column:
     """The distinct hashes of a text's word shingles in ascending order, or null if it has no words."""
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words))))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+        shingles = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(shingle_words))))
+        return F.when(F.size(words) > 0, shingles)
 
-    words = F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+    parts = F.transform(F.split(F.lower(text), BETWEEN_WORDS), lambda part: F.xxhash64(part))
+    words = F.array_remove(parts, F.xxhash64(F.lit("")))
     # As the argument of a function, the words are found once per text and not once per shingle.
     return F.sort_array(F.array_distinct(F.transform(F.array(words), hashes)[0]))
 
