@@ -7,9 +7,10 @@ All but the last return the columns that they were given, whatever those are cal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstate import files
+from flightstate.cluster import scratch_folder
 from flightstate.llm import tables
 from flightstate.llm.decontamination import drop_contaminated
-from flightstate.llm.frames import stored
 from flightstate.llm.packing import pack_documents
 from flightstate.llm.quality import drop_low_quality, fit_quality
 from flightstate.llm.secret_scan import redact_secrets, train_tagger
@@ -53,8 +54,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's `documents`. Each result is stored in the shared folder and read back."""
-    docs = tables.read_texts(spark, sf_dir, "documents")
+    """Apply all stages to a folder's `documents`.
+
+    Each result is written as Parquet into the shared folder and read back. It is removed once the next is complete.
+    """
+    docs, root, previous = tables.read_texts(spark, sf_dir, "documents"), scratch_folder(spark, "corpus"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), files.OwnFolder(spark, f"{root}/{name}")
+        result.write.parquet(folder.path, mode="append")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(files.escape_pattern(folder.path)), folder
     return docs
