@@ -32,10 +32,10 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
-def bundles(texts: pa.Array) -> Iterator[list[str]]:
+def bundles(texts: Iterable[str]) -> Iterator[list[str]]:
     """Whole texts in order, in lists that end as soon as they reach `BUNDLE_CHARS` characters."""
     bundle, chars = [], 0
-    for text in texts.to_pylist():
+    for text in texts:
         bundle.append(text)
         chars += len(text)
         if chars >= BUNDLE_CHARS:
@@ -52,7 +52,7 @@ def per_text(rows: DataFrame, column: str, function: Callable[[list[str]], Itera
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([value for bundle in bundles(texts) for value in function(bundle)], arrow_type)
+        return pa.array([value for bundle in bundles(texts.to_pylist()) for value in function(bundle)], arrow_type)
 
     # The mark keeps the optimizer from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()(text_or_empty(column))

@@ -90,7 +90,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     names = ["uses", *(f"context_{axis}" for axis in range(DIMS))]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses, contexts = _sum_contexts(texts for batch in batches for texts in bundles(batch[0]))
+        uses, contexts = _sum_contexts(texts for batch in batches for texts in bundles(batch[0].to_pylist()))
         seen = np.flatnonzero(uses)
         yield pa.record_batch([seen, uses[seen], *contexts[seen].T], ["slot", *names])
 

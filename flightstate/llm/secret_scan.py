@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from flightstate.llm import crf
-from flightstate.llm.frames import per_text
+from flightstate.llm.frames import bundles, per_text
 from flightstate.llm.secret_examples import Example, made_up_examples
 from flightstate.llm.secret_features import token_features
 from flightstate.llm.tokens import Tokens
@@ -24,6 +24,9 @@ PATTERNS = {
 }
 TAGGED = "crf"
 PLACEHOLDER = "[SECRET]"
+# The tagger takes a text this many characters at a time, and sees a margin on both sides.
+WINDOW_CHARS = 2**20
+MARGIN_CHARS = 2**14
 
 
 class Span(NamedTuple):
@@ -80,14 +83,29 @@ def scan(texts: list[str], tagger: crf.Crf) -> list[list[Span]]:
 
 
 def tagged_spans(texts: list[str], tagger: crf.Crf) -> list[list[Span]]:
-    """What the tagger alone finds in each text."""
+    """What the tagger alone finds in each text. Windows bound its memory, and a span across two is joined again."""
+    windows = [(number, start) for number, text in enumerate(texts) for start in range(0, len(text), WINDOW_CHARS)]
+    seen = (texts[n][max(start - MARGIN_CHARS, 0) : start + WINDOW_CHARS + MARGIN_CHARS] for n, start in windows)
+    tagged = (places for bundle in bundles(seen) for places in _tag(bundle, tagger))
+    spans = [[] for _ in texts]
+    for (number, start), places in zip(windows, tagged):
+        found, origin = spans[number], max(start - MARGIN_CHARS, 0)
+        for first, last in places:
+            first, last = origin + first, min(origin + last, start + WINDOW_CHARS)
+            if max(first, start) < last:
+                goes_on = first < start and found and found[-1].end == start
+                found.append(Span(TAGGED, found.pop().start if goes_on else first, last))
+    return spans
+
+
+def _tag(texts: list[str], tagger: crf.Crf) -> list[list[tuple[int, int]]]:
     tokens = Tokens.of(texts)
     tags = tagger.decode(token_features(tokens)[0], tokens.bounds)
     closes = (tags != crf.OUTSIDE) & (np.roll(tags, -1) != crf.INSIDE)
     spans = [[] for _ in texts]
     for first, last in zip(np.flatnonzero(tags == crf.BEGIN), np.flatnonzero(closes)):
         origin = tokens.origins[number := tokens.text[first]]
-        spans[number].append(Span(TAGGED, int(tokens.start[first] - origin), int(tokens.end[last] - origin)))
+        spans[number].append((int(tokens.start[first] - origin), int(tokens.end[last] - origin)))
     return spans
 
 

@@ -88,6 +88,14 @@ def test_the_tagger_adds_what_the_patterns_miss(tagger, text, secrets):
     ]
 
 
+def test_no_secret_is_lost_or_split_at_the_seams_of_a_long_text(tagger, monkeypatch):
+    text = " ".join(f"{prose(n % 9 + 3, n)} {PREFIXED}" for n in range(200))
+    monkeypatch.setattr(secret_scan, "WINDOW_CHARS", 333)
+    monkeypatch.setattr(secret_scan, "MARGIN_CHARS", 150)
+    (spans,) = secret_scan.tagged_spans([text], tagger)
+    assert [span[1:] for span in spans] == [match.span() for match in re.finditer(PREFIXED, text)]
+
+
 def test_the_report_on_the_sample_equals_plain_matching(spark, data_dir):
     texts = [row["text"] for row in records(run_sql("FROM documents", data_dir), "doc_id")]
     for row, text in zip(records(queries.secret_report(spark, data_dir), "doc_id"), texts, strict=True):
