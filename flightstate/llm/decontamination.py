@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
-from flightstate.llm.frames import attach, lookup, possibly_among, spare_name, text_or_empty
+from flightstate.llm.frames import attach, join_few, lookup, possibly_among, text_or_empty
 
 BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 
@@ -57,9 +57,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Keep the rows that `mark_contaminated` finds clean, with the columns that they have."""
-    name = spare_name(docs)
-    leaked = lookup(_leaks(docs, items, rule).select(F.col("digest").alias(name)).distinct())
-    return docs.join(leaked, _digest() == F.col(name), "left_anti")
+    return join_few(docs, _digest(), _leaks(docs, items, rule).select("digest").distinct(), "left_anti")
 
 
 def shingle_hashes(text: Column, shingle_words: int) -> Column:

@@ -77,9 +77,12 @@ def lookup(rows: DataFrame) -> DataFrame:
     A larger one is joined by a shuffle. As it is stored, Spark is then free to split the other side's hot keys.
     """
     rows = checkpoint(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    size = rows.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
+    return (rows.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
@@ -88,17 +91,39 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*values).join(lookup(table.toDF(name, *values)), name, "left").drop(name)
 
 
+def join_few(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
+    """Join wide rows, `left` or `left_anti`, with a table that few of them match. Its first column is its key.
+
+    A small table is broadcast. Of a larger one only a bitmap of fixed size is, and the rows that it rules out are
+    never shuffled, at the price of a second scan. A table that would fill the bitmap is joined by a plain shuffle.
+    """
+    name = spare_name(rows)
+    table = checkpoint(table.toDF(name, *table.columns[1:]))
+    keyed = rows.withColumn(name, key.cast(table.schema[name].dataType))
+    if _fits_broadcast(table):
+        return keyed.join(F.broadcast(table), name, how).drop(name)
+    if table.count() > 64 * BITMAP_WORDS:
+        return keyed.join(table.hint("merge"), name, how).drop(name)
+    possible = _by_bitmap(keyed, table, name, "left_semi").join(table.hint("merge"), name, how)
+    ruled_out = _by_bitmap(keyed, table, name, "left_anti").join(table.limit(0), name, how)
+    return ruled_out.union(possible).drop(name)
+
+
 def possibly_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose value in a column is among the keys, and by chance some others. The rows are never shuffled.
 
     However many keys there are, they are hashed into a bitmap of fixed size, and only that is broadcast.
     """
+    return _by_bitmap(rows, keys, column, "left_semi")
+
+
+def _by_bitmap(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
     word, bit = F.pmod(F.xxhash64(column), F.lit(BITMAP_WORDS)), F.pmod(F.hash(column), F.lit(64))
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     bitmap = keys.groupBy(word.alias("word")).agg(bits.alias("bits"))
     entries = bitmap.select(F.struct("word", "bits").alias(name := spare_name(rows)))
     is_set = (F.col(name)["word"] == word) & (F.bit_get(F.col(name)["bits"], bit) == 1)
-    return rows.join(F.broadcast(entries), is_set, "left_semi")
+    return rows.join(F.broadcast(entries), is_set, how)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

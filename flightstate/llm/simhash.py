@@ -13,7 +13,7 @@ from flightstate.cluster import checkpoint, has_rows
 from flightstate.llm import bk_tree
 from flightstate.llm.cells import pair_shards, split_cells
 from flightstate.llm.components import smallest_reachable, unite
-from flightstate.llm.frames import lookup, per_text, spare_name
+from flightstate.llm.frames import join_few, per_text, spare_name
 
 BITS = 64
 HASH_SEED = 42
@@ -79,11 +79,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     is_copy = F.col("doc_id") != F.col("component_id")
     surplus = checkpoint(groups.where(is_copy | (F.col("n_rows") > 1)))
-    copies = lookup(surplus.where(is_copy).select(F.col("doc_id").alias(name := spare_name(docs))))
-    kept = docs.join(copies, F.col("doc_id") == F.col(name), "left_anti")
+    kept = join_few(docs, F.col("doc_id"), surplus.where(is_copy).select("doc_id"), "left_anti")
     if not has_rows(surplus.where(~is_copy)):
         return kept
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    name, place = spare_name(docs), F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     once = kept.where(F.col("doc_id").isNotNull()).withColumn(name, place).where(F.col(name) == 1).drop(name)
     return once.union(kept.where(F.col("doc_id").isNull()))
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flightstate import files
 from flightstate.llm import warc_format
-from flightstate.llm.frames import ARROW_BATCH_BYTES, attach, limit_arrow_batches, text_or_empty
+from flightstate.llm.frames import ARROW_BATCH_BYTES, attach, join_few, limit_arrow_batches, text_or_empty
 from flightstate.llm.warc_format import FramingError, whole_number
 
 SEGMENT_BYTES = 16 * 1024
@@ -147,7 +147,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .groupBy("content")
         .agg(first["name"].alias("original_name"), first["url"].alias("original_url"), F.count("*").alias("copies"))
     )
-    return attach(named, F.col("content"), originals.where(F.col("copies") > 1)).drop("content", "copies")
+    return join_few(named, F.col("content"), originals.where(F.col("copies") > 1), "left").drop("content", "copies")
 
 
 def _page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:

@@ -32,7 +32,9 @@ def empty_dir(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"))
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_each_stage_takes_effect(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     clean = {n: prose(60 + n, n) for n in range(40)}
     junk = {n: prose(n - 40, n).upper().replace(" ", "!! ") for n in range(100, 140)}
     item = prose(20, 999)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from flightstate.llm import queries, warc, warc_format
+from flightstate.llm import frames, queries, warc, warc_format
 from tests.llm.support import prose, run_sql, table, with_clashes
 from tests.support import START, assert_same_rows, tuples
 
@@ -33,7 +33,9 @@ def test_the_round_trip_of_the_sample_equals_its_sql(spark, data_dir):
     assert_same_rows(queries.archive_round_trip(spark, data_dir), run_sql(queries.ARCHIVE_ROUND_TRIP_SQL, data_dir))
 
 
-def test_odd_pages_come_back_whole(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_odd_pages_come_back_whole(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     long, tricky = prose(100_000), "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n0\r\n"
     rows = [(3, "http://a/", long), (-2, "http://b/ x\r\nEvil: 1", long), (None, "http://c/", long), (4, None, None)]
     rows += [(5, "", ""), (6, "http://é/", tricky), (6, "http://é/", tricky)]
