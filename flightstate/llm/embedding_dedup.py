@@ -29,7 +29,7 @@ PLACED = (
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.9, block_dims: int = 8, shard_values: int = SHARD_VALUES
+    embeddings: DataFrame, threshold: float = 0.9, block_dims: int | None = None, shard_values: int = SHARD_VALUES
 ) -> DataFrame:
     """Link all vectors (`vec_id`, `embedding`) whose cosine, in double precision, is at least `threshold`.
 
@@ -40,12 +40,13 @@ def near_duplicate_vectors(
     the squared distance, which loses no link, and the candidates are verified exactly. Equal vectors are joined
     once. A crowded cell is split into shards of about `shard_values` numbers, and a task returns counts and a
     spanning forest instead of pairs. The lower the threshold, the larger the share of all pairs that are candidates.
+    The block size never changes the result. By default it is the one that copies the vectors least often.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor do vectors
     of different lengths link. Rows that share an id are one vector, the least usable one of theirs. Rows without
     an id are not listed. Other columns are ignored.
     """
-    if not -1 <= threshold <= 1 or block_dims < 1:
+    if not -1 <= threshold <= 1 or (block_dims is not None and block_dims < 1):
         raise ValueError("threshold must be from -1 to 1, and block_dims at least 1")
     limit_arrow_batches(embeddings.sparkSession)
     members = checkpoint(
@@ -88,10 +89,11 @@ def _matrix(column: pa.ChunkedArray, kind: str, dims: int) -> np.ndarray:
     return np.frombuffer(packed, f"{kind}{len(column[0].as_py()) // dims}", len(column) * dims).reshape(-1, dims)
 
 
-def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int, shard_values: int) -> DataFrame:
+def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int | None, shard_values: int) -> DataFrame:
     """Rows of `node`, `partners` and `leader`: per task, how many vectors a node links with and one that it reaches."""
-    values = distinct.agg(F.sum(F.size("vector"))).first()[0] or 1
+    values, usual_dims = distinct.agg(F.sum(F.size("vector")), F.mode(F.size("vector"))).fillna(1).first()
     halvings = max(2, math.ceil(math.log2(2 * values / shard_values)))
+    block_dims = block_dims or subspaces.cheapest_block_dims(usual_dims, threshold, halvings)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = np.empty(0)

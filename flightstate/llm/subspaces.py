@@ -17,6 +17,8 @@ import numpy as np
 # The length of a unit vector in whole coordinates. Squared distances stay below 2**24 and so are exact in float32.
 SCALE = 1024
 ROTATION_SEED = 20_240_101
+BLOCK_SIZES = (4, 8, 16)
+TRIAL_VECTORS = 64
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,20 @@ def grid_places(points: np.ndarray, block: Block, halvings: int) -> tuple[np.nda
     return row[goes], cell[goes], (cell == home)[goes]
 
 
+def cheapest_block_dims(dims: int, threshold: float, halvings: int) -> int:
+    """The block size that sends random directions to the fewest cells. Every size finds the same links.
+
+    Large blocks are few, which pays on a coarse grid. Small ones have a short reach, which pays on a fine one.
+    """
+    directions = np.random.default_rng(ROTATION_SEED).standard_normal((TRIAL_VECTORS, dims))
+    points = directions * (SCALE / np.linalg.norm(directions, axis=1, keepdims=True))
+
+    def copies(block_dims: int) -> int:
+        return sum(len(grid_places(points, block, halvings)[0]) for block in blocks(dims, block_dims, threshold))
+
+    return min(BLOCK_SIZES, key=copies)
+
+
 def leaves(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
     """Halve some rows along their widest axis until each part has at most `leaf_rows` and so a tight box."""
     if len(rows) > leaf_rows:

@@ -86,8 +86,8 @@ def vectors(spark, rows):
     return table(spark, "vec_id bigint, embedding array<double>", rows)
 
 
-@pytest.mark.parametrize(("dims", "shard_values"), [(20, 1500), (64, 2**21)])
-def test_vector_links_equal_brute_force_around_the_threshold(spark, dims, shard_values):
+@pytest.mark.parametrize(("dims", "block_dims", "shard_values"), [(20, 8, 1500), (64, 8, 2**21), (64, None, 2**13)])
+def test_vector_links_equal_brute_force_around_the_threshold(spark, dims, block_dims, shard_values):
     generator = np.random.default_rng(4)
     centres = generator.standard_normal((40, dims))[np.minimum(generator.integers(60, size=900), 39)]
     points = centres + 0.34 * generator.standard_normal(centres.shape)
@@ -95,7 +95,7 @@ def test_vector_links_equal_brute_force_around_the_threshold(spark, dims, shard_
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
     groups = smallest_of_groups(range(len(points)), lambda a, b: linked[a, b])
-    found = near_duplicate_vectors(vectors(spark, enumerate(points.tolist())), shard_values=shard_values)
+    found = near_duplicate_vectors(vectors(spark, enumerate(points.tolist())), 0.9, block_dims, shard_values)
     assert tuples(found, *found.columns) == [(n, linked[n].sum() - 1, groups[n], groups[n] == n) for n in range(900)]
 
 
@@ -110,6 +110,11 @@ def test_a_finer_grid_brings_a_smaller_share_of_all_pairs_together():
     assert share_compared(16) < 0.05 < share_compared(8) < 0.3 < share_compared(2) < 1
 
 
+def test_blocks_get_smaller_as_the_grid_gets_finer():
+    sizes = [subspaces.cheapest_block_dims(64, 0.9, halvings) for halvings in (2, 12, 16)]
+    assert sizes[0] == 16 > sizes[1] >= sizes[2]
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_counts(spark):
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf, 1.0, 0.0]]
     rows = [*enumerate(unusable * 2), (20, [3.0, 1.0, 0.0]), (20, [3.0, 1.0, 0.0]), (20, None), (21, [3.0, 0.0, 1.0])]
