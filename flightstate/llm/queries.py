@@ -14,7 +14,7 @@ from flightstate.llm.main_text import extract_main_text
 from flightstate.llm.packing import pack_documents
 from flightstate.llm.sharding import assign_shards
 from flightstate.llm.simhash import near_duplicate_groups
-from flightstate.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from flightstate.llm.url_filter import ALLOW, BLOCK, SPAM_WORDS, Rule, judge_urls
 
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
@@ -154,6 +154,6 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: whether its URL is allowed, by a rule or else by the template that the ruled pages speak for."""
-    judged = judge_urls(tables.read(spark, data_dir, "pages"), URL_RULES)
+    """Per page: whether its URL is allowed, by a rule or else by its template, which rules and spam words label."""
+    judged = judge_urls(tables.read(spark, data_dir, "pages"), URL_RULES, bad_words=SPAM_WORDS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")

@@ -14,6 +14,11 @@ ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 IDENTIFIER = r"(?<=/)[0-9a-fA-F-]{16,}+(?![^/.])"
 COUNTS = ("pages", "labelled", "bad")
+# Words that are typical of the addresses of advertising, gambling, adult, drug-selling and pirate sites.
+SPAM_WORDS = tuple(
+    """ads adserver adult bet bets betting casino casinos cialis escort escorts gambling jackpot keygen payday pills
+    poker porn slots spam viagra warez xxx""".split()
+)
 
 
 @dataclass(frozen=True)
@@ -42,13 +47,19 @@ class TreeSettings:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[Rule] = (), is_bad: Column | None = None, tree: TreeSettings = TreeSettings()
+    pages: DataFrame,
+    rules: Iterable[Rule] = (),
+    is_bad: Column | None = None,
+    bad_words: Iterable[str] = (),
+    tree: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `template`, `purity` and `verdict` for each row's `url`.
 
     The longest rule that fits decides, and `block` wins a tie. Without one, the URL is blocked if the `purity` of
     its template, the smoothed share of bad pages, is high enough. Templates are learned from all rows. A row is
-    labelled by `is_bad` where that is given and not null, else by its rule, else not at all.
+    labelled by `is_bad` where that is given and not null, else by its rule, else, if there are `bad_words`, by
+    whether its host or path has one. Words only label: a news site's one article on casinos stays, and a harmless
+    looking address goes if most of its template has them.
 
     A null URL, or one without `://`, has an empty host and path. A template without labels has the purity one half.
     Every row is judged and counts as evidence, also a repeated one. Ids play no part.
@@ -60,7 +71,8 @@ def judge_urls(
 
     label = F.lit(None) if is_bad is None else is_bad
     examples = pages.select(*(part.alias(name) for name, part in parts.items()), label.cast("boolean").alias("bad"))
-    labelled = examples.select(outline.alias("outline"), F.coalesce("bad", rule["verdict"] == BLOCK).alias("bad"))
+    bad = F.coalesce("bad", rule["verdict"] == BLOCK, _has_any(bad_words))
+    labelled = examples.select(outline.alias("outline"), bad.alias("bad"))
     ruled = pages.withColumns(parts).withColumn("rule", rule["name"])
     learned = F.when(F.col("purity") >= tree.block_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(rule["verdict"], learned)
@@ -79,6 +91,13 @@ def _best_rule(rules: Iterable[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _has_any(words: Iterable[str]) -> Column:
+    """Whether a whole run of letters in `host` or `path` is one of the words, in any case. Null without words."""
+    if not (wanted := [word.lower() for word in words]):
+        return F.lit(None).cast("boolean")
+    return F.arrays_overlap(F.split(F.lower(F.concat("host", "path")), r"\P{L}+"), F.lit(wanted))
+
+
 def _outline(depth: int) -> Column:
     """`host` and `path` with wildcards for what is variable by its looks: identifiers, numbers and very deep tails."""
     path = F.regexp_replace("path", rf"(?s)^((?:/[^/]*+){{{depth}}})/.*", "$1/**")

@@ -61,6 +61,18 @@ def test_rules_teach_the_templates_and_overrule_them(spark):
     assert tuples(judged, "path", "rule", "verdict")[-2:] == [("/p/2", "a.example/p/2", ALLOW), ("/p/3", None, BLOCK)]
 
 
+def test_words_label_pages_but_only_templates_block(spark):
+    expected = {f"big-CASINO7.example/en/{n}": BLOCK for n in range(4)}
+    expected |= {f"big-casino.org/en/{n}": ALLOW for n in range(4)}
+    expected |= {f"occasinos.example/en/{n}": ALLOW for n in range(4)}
+    expected |= {f"news.example/town/{title}": ALLOW for title in ("casino-closes", "rain", "mayor", "bridge")}
+    expected |= {f"news.example/guest/{letter}-casino": BLOCK for letter in "abcdefghijkl"}
+    expected["news.example/guest/lucky-night"] = BLOCK
+    pages = table(spark, "url string", [(f"http://{url}",) for url in expected])
+    judged = records(judge_urls(pages, [Rule(ALLOW, "org")], bad_words=["Casino"]))
+    assert {row["url"].removeprefix("http://"): row["verdict"] for row in judged} == expected
+
+
 def test_every_page_of_the_sample_is_judged_once(spark, data_dir):
     judged = records(queries.url_verdicts(spark, data_dir), "page_id")
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
