@@ -42,13 +42,19 @@ def holds(reports: DataFrame, min_degrees: float = FULL_TURN_DEGREES, gap_second
 
     A stretch goes on over straight legs and gaps of up to `gap_seconds`, and ends when the flight turns the other
     way. Reception is patchy, and only the turns that were seen are added up.
+
+    The `kind` is `circuit` if the flight climbed away from low down within `gap_seconds` before the first turn: it is
+    then on its way back to the runway after a go-around. Otherwise it is waiting, in a `hold`.
     """
     turn, seconds = F.col("turn"), since_previous()
     airborne = reports.where(is_located() & ~F.col("on_ground") & F.col("true_track").between(0, 360))
-    report = F.struct("polled_at", "latitude", "longitude", F.col("baro_altitude").alias("altitude"))
+    climbs_away = (F.col("vertical_rate") > MANOEUVRE_RATE) & (F.col("baro_altitude") < LOW_POINT_CEILING_M)
+    kind = F.when(seconds_between("climbed_at", "polled_at") <= gap_seconds, "circuit").otherwise("hold").alias("kind")
+    report = F.struct("polled_at", "latitude", "longitude", F.col("baro_altitude").alias("altitude"), kind)
     turning = (
         Sequences.of(airborne.withColumn("callsign", once(flight_callsign())), FLIGHT, ORDER)
         .with_previous("polled_at", "true_track", "latitude", "longitude")
+        .with_max_before("climbed_at", F.when(climbs_away, F.col("polled_at")))
         .rows.withColumn("turn", F.pmod(F.col("true_track") - F.col("previous.true_track") + 180, F.lit(360)) - 180)
         .where((seconds > 0) & (seconds <= TURN_STEP_SECONDS) & (F.abs(turn) >= TURN_RATE * seconds))
         .where(is_reachable(metres_from("previous"), seconds))
@@ -68,6 +74,7 @@ def holds(reports: DataFrame, min_degrees: float = FULL_TURN_DEGREES, gap_second
         "first.altitude",
         F.when(turn > 0, "right").otherwise("left").alias("direction"),
         turned.alias("turned_degrees"),
+        "first.kind",
     )
 
 

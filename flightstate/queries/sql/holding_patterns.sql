@@ -7,7 +7,9 @@ steps AS (
     SELECT *, (micros - lag(micros) OVER flight) / 1e6 AS seconds,
         (true_track - lag(true_track) OVER flight + 180) % 360 AS shifted,
         if(shifted < 0, shifted + 360, shifted) - 180 AS turn,
-        lag(latitude) OVER flight AS other_latitude, lag(longitude) OVER flight AS other_longitude
+        lag(latitude) OVER flight AS other_latitude, lag(longitude) OVER flight AS other_longitude,
+        max(if(vertical_rate > 2 AND baro_altitude < 1000, micros, NULL))
+            OVER (flight ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS climbed_micros
     FROM airborne
     WINDOW flight AS (PARTITION BY origin, icao24, sign ORDER BY polled_at, state_id)
 ),
@@ -23,7 +25,8 @@ numbered AS (
 SELECT icao24, sign AS callsign, min(polled_at) AS started_at, max(polled_at) AS ended_at,
     first(latitude ORDER BY micros) AS latitude, first(longitude ORDER BY micros) AS longitude,
     first(baro_altitude ORDER BY micros) AS altitude, if(sum(turn) > 0, 'right', 'left') AS direction,
-    round(abs(sum(turn)), 6) AS turned_degrees
+    round(abs(sum(turn)), 6) AS turned_degrees,
+    first(if(micros - climbed_micros <= 300e6, 'circuit', 'hold') ORDER BY micros) AS kind
 FROM numbered
 GROUP BY origin, icao24, sign, hold
 HAVING turned_degrees >= 345

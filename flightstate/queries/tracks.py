@@ -60,7 +60,8 @@ def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that circle, which is a sign of a congested or closed airfield.
 
     One row per stretch in which a flight was seen to turn a full circle or more to one side, in the history or in
-    the reports of arrivals. Turning back once, or weaving, is no hold.
+    the reports of arrivals. Turning back once, or weaving, is no hold. The `kind` tells a waiting flight's `hold`
+    from the `circuit` that leads back to the runway after a go-around.
     """
     return approaches.holds(read_reports(spark, data_dir)).union(approaches.holds(_arrivals(spark, data_dir)))
 

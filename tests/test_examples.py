@@ -50,6 +50,16 @@ def test_turning_back_is_no_hold_and_opposite_circles_without_a_callsign_are_two
     assert tuples(holds, "callsign", "direction", "turned_degrees") == [("", "left", 720.0), ("", "right", 720.0)]
 
 
+def test_a_circle_soon_after_climbing_away_is_a_circuit(spark):
+    climbs = {"BACK": (300, 200.0), "EARLY": (299, 200.0), "HIGH": (300, 2000.0)}
+    rows = []
+    for sign, (second, height) in climbs.items():
+        rows += [report(second, callsign=sign, true_track=0.0, baro_altitude=height, vertical_rate=8.0)]
+        rows += [report(585 + 15 * n, callsign=sign, true_track=45.0 * n % 360, vertical_rate=0.0) for n in range(9)]
+    holds = approaches.holds(reports_frame(spark, rows))
+    assert tuples(holds, "callsign", "kind") == [("BACK", "circuit"), ("EARLY", "hold"), ("HIGH", "hold")]
+
+
 def test_an_aircraft_counts_once_per_week_and_for_each_airline_that_it_flew_for(spark):
     rows = [report(0), report(DAY), report(DAY, icao24="other"), report(DAY, callsign=" oth1"), report(0, icao24=None)]
     weekly = market.airline_shares(traffic.positions_of(reports_frame(spark, rows))).where("grain = 'week'")
