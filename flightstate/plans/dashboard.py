@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstate import files
 from flightstate.cluster import cached
 from flightstate.functions.clock import as_utc
 from flightstate.operators import serving
 from flightstate.sinks.tables import replace_partitions, write_batch
-from flightstate.sources.tables import read_stored
+from flightstate.sources.tables import read_partitions, read_stored
 
 
 class Panels(NamedTuple):
@@ -27,10 +28,15 @@ def store_serving(flights: DataFrame, path: str) -> None:
 
 
 def read_serving(spark: SparkSession, path: str, as_of: datetime, id_column: str = "state_id") -> DataFrame:
-    """The one or two days of a serving table that the dashboard needs at a moment."""
-    stored = read_stored(spark, path, f"{id_column} bigint, {serving.SERVING_FIELDS}, {serving.PROCESSING_DATE} date")
-    first, last = (as_utc(moment).date() for moment in (as_of - serving.FLIGHTS_WINDOW, as_of))
-    return stored.where(F.col(serving.PROCESSING_DATE).between(first, last))
+    """The one or two days of a serving table that the dashboard needs at a moment. No other day's folder is listed.
+
+    A table that a stream writes is read through that stream's log, which alone tells which files are complete.
+    """
+    schema = f"{id_column} bigint, {serving.SERVING_FIELDS}, {serving.PROCESSING_DATE} date"
+    days = sorted({as_utc(moment).date() for moment in (as_of - serving.FLIGHTS_WINDOW, as_of)})
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        return read_stored(spark, path, schema).where(F.col(serving.PROCESSING_DATE).isin(days))
+    return read_partitions(spark, path, schema, serving.PROCESSING_DATE, days)
 
 
 def refresh_dashboard(flights: DataFrame, as_of: datetime, folder: str, id_column: str = "state_id") -> Panels:

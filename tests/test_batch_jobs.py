@@ -336,6 +336,7 @@ def test_dashboard_looks_back_over_midnight_but_no_further(spark, tmp_path):
     store_serving(flag_history(reports_frame(spark, [report(0), report(DAY), report(2 * DAY)])), str(tmp_path))
     assert column(read_serving(spark, str(tmp_path), at(2 * DAY + 299)), "state_id") == [2, 3]
     assert column(read_serving(spark, str(tmp_path), at(2 * DAY + 300)), "state_id") == [3]
+    assert len(read_serving(spark, str(tmp_path), at(2 * DAY + 300)).inputFiles()) == 1
 
 
 @dataclass(frozen=True)
