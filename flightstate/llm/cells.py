@@ -18,8 +18,28 @@ def split_cells(rows: DataFrame, cell: Sequence[str], shard_rows: Column | int)
     )
 
 
+def split_homes_and_guests(rows: DataFrame, cell: Sequence[str], shard_rows: Column | int) -> DataFrame:
+    """As `split_cells`, for cells whose guests need to meet only the rows that are at `home` there.
+
+    Homes and guests get separate shards, the homes' first, and a guest's `shards` counts just those. So a crowd of
+    guests is never paired with itself. A cell of up to two shards fits into one task and stays whole.
+    """
+    home, homes, guests, draw = F.col("home"), F.col("homes"), F.col("guests"), F.xxhash64("node")
+    sizes = rows.groupBy(*cell).agg(
+        F.ceil(F.count_if(home) / shard_rows).alias("homes"), F.ceil(F.count_if(~home) / shard_rows).alias("guests")
+    )
+    shard = F.when(home, F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
+    shards = F.when(home, homes + guests).otherwise(homes)
+    return (
+        rows.join(lookup(sizes.where(homes + guests > 2)), list(cell), "left")
+        .withColumns({"shard": F.coalesce(shard, F.lit(0)), "shards": F.coalesce(shards, F.lit(1))})
+        .where(F.col("shards") > 0)
+        .drop("homes", "guests")
+    )
+
+
 def pair_shards(rows: DataFrame, cell: Sequence[str]) -> GroupedData:
-    """One group for each shard by itself, and one for each two shards of the same cell."""
+    """Group each row's `shard` with each of its cell's first `shards`, which may include that shard by itself."""
     paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     ordered = paired.withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
     return ordered.drop("partner", "shards").groupBy(*cell, "low", "high")

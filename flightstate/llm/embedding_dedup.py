@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightstate.cluster import checkpoint
 from flightstate.llm import subspaces
-from flightstate.llm.cells import pair_shards, split_cells
+from flightstate.llm.cells import pair_shards, split_homes_and_guests
 from flightstate.llm.components import smallest_reachable, unite
 from flightstate.llm.frames import limit_arrow_batches
 
@@ -110,7 +110,7 @@ def _join_blocks(distinct: DataFrame, threshold: float, block_dims: int | None,
     sized = distinct.select("node", "copies", F.size("vector").alias("dims"), "vector")
     placed = checkpoint(sized.mapInArrow(place, PLACED))
     spread = placed.select("*", F.inline("places")).drop("places")
-    shards = split_cells(spread, CELL, F.ceil(shard_values / F.col("dims")))
+    shards = split_homes_and_guests(spread, CELL, F.ceil(shard_values / F.col("dims")))
     return pair_shards(shards, CELL).applyInArrow(join, "node bigint, partners bigint, leader bigint")
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from flightstate.llm import bk_tree, queries, simhash, subspaces
+from flightstate.llm import bk_tree, cells, queries, simhash, subspaces
 from flightstate.llm.components import smallest_reachable
 from flightstate.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.support import documents, prose, run_sql, smallest_of_groups, table, with_clashes
@@ -115,6 +115,13 @@ def test_blocks_get_smaller_as_the_grid_gets_finer():
     assert sizes[0] == 16 > sizes[1] >= sizes[2]
 
 
+def test_a_crowd_of_guests_is_sent_once_and_only_its_few_homes_are_copied(spark):
+    rows = spark.range(1010).selectExpr("id AS node", "0 AS cell", "id < 10 AS home")
+    tasks = cells.pair_shards(cells.split_homes_and_guests(rows, ["cell"], 50), ["cell"]).count()
+    sizes = [size for (size,) in tuples(tasks, "count")]
+    assert sum(sizes) == 1000 + 10 * 21 and max(sizes) < 100
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_counts(spark):
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf, 1.0, 0.0]]
     rows = [*enumerate(unusable * 2), (20, [3.0, 1.0, 0.0]), (20, [3.0, 1.0, 0.0]), (20, None), (21, [3.0, 0.0, 1.0])]
