@@ -13,7 +13,7 @@ from flightstate.cluster import checkpoint, has_rows
 from flightstate.llm import bk_tree
 from flightstate.llm.cells import pair_shards, split_cells
 from flightstate.llm.components import smallest_reachable, unite
-from flightstate.llm.frames import join_few, per_text, spare_name
+from flightstate.llm.frames import join_few, lookup, per_text, possibly_among, spare_name
 
 BITS = 64
 HASH_SEED = 42
@@ -74,17 +74,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that share a kept id, the one with the least text stays. Rows without an id all stay.
+    Of rows that share a kept id, the one with the least text stays, and only they are shuffled to find it. Rows
+    without an id all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     is_copy = F.col("doc_id") != F.col("component_id")
     surplus = checkpoint(groups.where(is_copy | (F.col("n_rows") > 1)))
-    kept = join_few(docs, F.col("doc_id"), surplus.where(is_copy).select("doc_id"), "left_anti")
-    if not has_rows(surplus.where(~is_copy)):
-        return kept
+    kept = join_few(docs, F.col("doc_id"), surplus.select("doc_id"), "left_anti")
+    repeated = surplus.where(~is_copy).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return kept.union(_one_row_each(docs, repeated)) if has_rows(repeated) else kept
+
+
+def _one_row_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The row with the least text for each of some ids. Each task sends on just its own first, however hot an id is."""
     name, place = spare_name(docs), F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    once = kept.where(F.col("doc_id").isNotNull()).withColumn(name, place).where(F.col(name) == 1).drop(name)
-    return once.union(kept.where(F.col("doc_id").isNull()))
+    firsts = possibly_among(docs, ids, "doc_id").withColumn(name, place).where(F.col(name) == 1).drop(name)
+    return firsts.join(lookup(ids.toDF(name)), F.col("doc_id") == F.col(name), "left_semi")
 
 
 def search_masks(max_distance: int, fingerprints: int) -> list[int]:

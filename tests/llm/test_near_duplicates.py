@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from flightstate.llm import bk_tree, cells, queries, simhash, subspaces
 from flightstate.llm.components import smallest_reachable
@@ -74,6 +75,15 @@ def test_a_crowd_of_near_copies_is_split_into_shards_and_loses_no_link(spark):
     assert 10 < len({group for *_, group in found}) < 200
 
 
+def test_a_repeated_id_moves_no_other_text(spark):
+    doc_id = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).cast("int").alias("doc_id")
+    docs = spark.range(0, 600, 1, 4).select(F.format_string("word%03d", "id").alias("text"), doc_id)
+    kept = simhash.drop_near_duplicates(docs).withColumn("task", F.spark_partition_id())
+    (hot, *others) = tuples(kept, "doc_id", "text", "task")
+    assert hot[:2] == (-1, "word000")
+    assert others == [(n, f"word{n:03}", n // 150) for n in range(600) if n % 3]
+
+
 def test_dropping_keeps_one_row_of_each_group_and_those_without_an_id(spark):
     rows = [(2, "a b"), (1, "A  b"), (1, "A  b"), (4, None), (5, ""), (None, "a b"), (None, "c"), (6, "d")]
     docs = with_clashes(documents(spark, rows), "component_id n_rows")
