@@ -67,8 +67,8 @@ def pack_documents(
     unsigned 32-bit numbers), `sequence_id` (arbitrary) and `offset` (in the sequence, gapless from 0).
 
     Only a document longer than a sequence is cut, so that all pieces but its first fill one. Those are never
-    shuffled. The others are dealt by id into lanes, whose number grows with the corpus, and each lane streams its
-    pieces through `open_bins` bins, longest first and equal lengths by id.
+    shuffled. The others are dealt by id and content into lanes, whose number grows with the corpus, and each lane
+    streams its pieces through `open_bins` bins, longest first and equal lengths by id.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one without an id. Other
     columns are ignored.
@@ -82,8 +82,10 @@ def pack_documents(
     full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
     lanes = max(1, math.ceil(short.count() / (PIECES_PER_BIN * open_bins)))
     tasks = min(lanes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # By the id alone, all rows that lack one or share one would queue in a single lane.
+    draw = F.xxhash64("doc_id", "ids", F.when(F.col("doc_id").isNull(), F.col("number")))
     queued = (
-        short.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).cast("int"))
+        short.withColumn("lane", F.pmod(draw, F.lit(lanes)).cast("int"))
         .repartitionById(tasks, "lane")
         .sortWithinPartitions("lane", F.desc("length"), "doc_id", "number")
     )

@@ -10,6 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightstate.llm import encoding, packing, queries, tables
@@ -88,3 +89,11 @@ def test_odd_rows_survive_the_round_trip_through_few_bins_and_many_lanes(spark,
     }
     assert restored == {doc_id: ids_of(text) for doc_id, text in rows} | {203: ids_of("twice") * 2}
     assert [piece["length"] for piece in pieces if piece["doc_id"] in (200, 201, 202)] == [1, 16, 16, 16]
+
+
+@pytest.mark.parametrize("rows", [[(None, "same")] * 800, [(7, f"text {n}") for n in range(800)]])
+def test_rows_of_a_hot_id_are_packed_by_all_tasks(spark, rows):
+    packed = packing.pack_documents(documents(spark, rows), tables.tokenizer_file(), end_id=2, capacity=16, open_bins=8)
+    pieces = records(packed.withColumn("task", F.spark_partition_id()))
+    assert_gapless(pieces, 16)
+    assert len(pieces) == 800 and max(map(len, group(pieces, itemgetter("task")).values())) < 200
