@@ -17,13 +17,13 @@ ROWS_PER_RANGE = 250_000
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source") -> DataFrame:
     """Add a `shard` from 0 and a gapless `slot` in it to each row. Row counts of shards differ by one at most.
 
-    Each source's rows are shuffled by a seeded hash of `doc_id`, and the k-th of n gets the fraction (k + phase) / n.
+    A seeded hash of their values shuffles each source's rows, and the k-th of n gets the fraction (k + phase) / n.
     All rows are then ordered by fraction and cut into equal runs, so every shard, and every stretch of its slots,
     holds each source in proportion. The phase is drawn per source, which scatters the sources that have few rows.
     No source passes through one task, and the result does not depend on how the input is partitioned.
 
     A null source is a source of its own. Every row gets its own slot, also repeated rows and equal texts; rows with
-    the same or a null id are ordered by their other values. With fewer rows than shards, some shards stay empty.
+    the same or a null id are scattered by their other values. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -34,10 +34,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     drawn = docs.select(
         F.struct(*(F.col(f"`{field.name.replace('`', '``')}`") for field in kept)).alias("row"),
         F.to_json(F.array(stratum)).alias("stratum"),
-        _uniform(F.col("doc_id"), seed).alias("draw"),
-    )
+    ).withColumn("draw", _uniform(seed, *ties))
     in_stratum = _rank(drawn, ["stratum"], "draw", ties, ranges)
-    fraction = (F.col("rank") + _uniform(F.col("stratum"), seed)) / F.col("total")
+    fraction = (F.col("rank") + _uniform(seed, F.col("stratum"))) / F.col("total")
     interleaved = checkpoint(in_stratum.select("row", "stratum", fraction.alias("fraction")))
     overall = _rank(interleaved, [], "fraction", [F.col("stratum")], ranges)
     cut = overall.withColumn("shard", F.expr(f"rank * {shards} div {total}"))
@@ -55,9 +54,9 @@ def _is_sortable(kind: object) -> bool:
     return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
 
 
-def _uniform(value: Column, seed: int) -> Column:
-    """A number from 0 to below 1 that the value and the seed decide."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 11) / float(2**53)
+def _uniform(seed: int, *values: Column) -> Column:
+    """A number from 0 to below 1 that the seed and the values decide."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
 def _rank(rows: DataFrame, group: list[str], by: str, ties: Sequence[Column], ranges: int) -> DataFrame:

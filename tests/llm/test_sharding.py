@@ -5,6 +5,7 @@ from collections import Counter
 from operator import itemgetter
 
 import pyarrow.parquet as pq
+import pytest
 
 from flightstate.llm import queries
 from flightstate.llm.sharding import assign_shards, write_shards
@@ -55,3 +56,12 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
     parts = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
     assert [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()] == list(range(5))
     assert_balanced(records(assign_shards(docs, 24)), 24)
+
+
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_rows_of_a_hot_id_are_scattered_over_all_shards(spark, hot_id):
+    docs = sourced(spark, [(hot_id if n % 3 == 0 else 100 + n, "web", f"text {n}") for n in range(1800)])
+    rows = records(assign_shards(docs, 6))
+    assert_balanced(rows, 6)
+    hot = Counter(row["shard"] for row in rows if row["doc_id"] == hot_id)
+    assert len(hot) == 6 and max(hot.values()) < 150
