@@ -25,6 +25,10 @@ TURN_RATE = 0.5
 TURN_STEP_SECONDS = 60
 # A full circle, less what can hide below that rate in the two polls in which the turn begins and ends.
 FULL_TURN_DEGREES = 345.0
+# A gap can hold a straight leg too, so its course need only change by as much as that rate gives in one poll.
+GAP_TURN_DEGREES = 7.5
+# Holds are flown at up to 3 degrees per second, and the rest allows for the jitter of the polls.
+TOP_TURN_RATE = 4
 
 # A broken-off approach has its lowest point under this height, and the lowest for this long on either side.
 LOW_POINT_CEILING_M = 1000
@@ -41,7 +45,7 @@ def holds(reports: DataFrame, min_degrees: float = FULL_TURN_DEGREES, gap_second
     """One row per stretch in which a flight was seen to turn a full circle or more to one side.
 
     A stretch goes on over straight legs and gaps of up to `gap_seconds`, and ends when the flight turns the other
-    way. Reception is patchy, and only the turns that were seen are added up.
+    way. Reception is patchy, so the change of course over a gap counts too, if it fits the turns seen around it.
 
     The `kind` is `circuit` if the flight climbed away from low down within `gap_seconds` before the first turn: it is
     then on its way back to the runway after a go-around. Otherwise it is waiting, in a `hold`.
@@ -51,17 +55,21 @@ def holds(reports: DataFrame, min_degrees: float = FULL_TURN_DEGREES, gap_second
     climbs_away = (F.col("vertical_rate") > MANOEUVRE_RATE) & (F.col("baro_altitude") < LOW_POINT_CEILING_M)
     kind = F.when(seconds_between("climbed_at", "polled_at") <= gap_seconds, "circuit").otherwise("hold").alias("kind")
     report = F.struct("polled_at", "latitude", "longitude", F.col("baro_altitude").alias("altitude"), kind)
-    turning = (
+    is_seen = (seconds <= TURN_STEP_SECONDS) & (F.abs(turn) >= TURN_RATE * seconds)
+    since = F.col("previous.polled_at").alias("since")
+    changes = (
         Sequences.of(airborne.withColumn("callsign", once(flight_callsign())), FLIGHT, ORDER)
         .with_previous("polled_at", "true_track", "latitude", "longitude")
         .with_max_before("climbed_at", F.when(climbs_away, F.col("polled_at")))
         .rows.withColumn("turn", F.pmod(F.col("true_track") - F.col("previous.true_track") + 180, F.lit(360)) - 180)
-        .where((seconds > 0) & (seconds <= TURN_STEP_SECONDS) & (F.abs(turn) >= TURN_RATE * seconds))
+        .where((seconds > 0) & (is_seen | ((seconds <= gap_seconds) & (F.abs(turn) >= GAP_TURN_DEGREES))))
         .where(is_reachable(metres_from("previous"), seconds))
-        .select(*FLIGHT, *ORDER, turn, report.alias("report"))
+        .select(*FLIGHT, *ORDER, since, turn, is_seen.alias("is_seen"), report.alias("report"))
     )
+    turning = _turns_among(checkpoint(changes), gap_seconds)
     turns = Sequences.of(checkpoint(turning), FLIGHT, ORDER).with_previous("polled_at", "turn")
-    continues = is_true((seconds <= gap_seconds) & (turn * F.col("previous.turn") > 0))
+    pause = F.when(F.col("is_seen"), seconds).otherwise(seconds_between("previous.polled_at", "since"))
+    continues = is_true((pause <= gap_seconds) & (turn * F.col("previous.turn") > 0))
     stretches = turns.runs(~continues, first=(F.min, "report"), ended_at=(F.max, "polled_at"), turn=(F.sum, turn))
     # Rounding keeps the order of the additions from deciding a case on the limit.
     turned = F.round(F.abs(turn), 6)
@@ -78,6 +86,26 @@ def holds(reports: DataFrame, min_degrees: float = FULL_TURN_DEGREES, gap_second
     )
 
 
+def _turns_among(changes: DataFrame, gap_seconds: int) -> DataFrame:
+    """The turns that were seen, and the changes over gaps that go to the side of the seen turn before or after.
+
+    A change can also have gone the long way round. It is read so if the time allows it, and either it is about half
+    a circle, whose side only the other turns can tell, or the flight was turning that way at both ends of the gap.
+    """
+    turn, side = F.col("turn"), F.signum("turn")
+    seen = F.when(F.col("is_seen"), F.struct("polled_at", "since", side.alias("side")))
+    around = Sequences.of(changes, FLIGHT, ORDER).with_max_before("before", seen).with_min_after("after", seen).rows
+    before = F.when(seconds_between("before.polled_at", "since") <= gap_seconds, F.col("before.side"))
+    after = F.when(seconds_between("polled_at", "after.polled_at") <= gap_seconds, F.col("after.side"))
+    at_both_ends = (F.col("before.polled_at") == F.col("since")) & (F.col("after.since") == F.col("polled_at"))
+    is_half = F.abs(turn) >= FULL_TURN_DEGREES - 180
+    long_way = turn - 360 * side
+    in_time = F.abs(long_way) <= TOP_TURN_RATE * seconds_between("since", "polled_at")
+    went_round = (-side).isin(before, after) & in_time & (is_half | (at_both_ends & (before == after)))
+    counted = F.when(F.col("is_seen") | side.isin(before, after), turn).when(went_round, long_way)
+    return around.withColumn("turn", counted).where(turn.isNotNull()).drop("before", "after")
+
+
 def broken_off(reports: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """The lowest point of each approach that ends in a climb without touching the ground, with its alerts and landing.
 

@@ -50,6 +50,34 @@ def test_turning_back_is_no_hold_and_opposite_circles_without_a_callsign_are_two
     assert tuples(holds, "callsign", "direction", "turned_degrees") == [("", "left", 720.0), ("", "right", 720.0)]
 
 
+def flown(callsign, legs, gap):
+    """Reports along legs of seconds and degrees per second, every 15 seconds and at the ends of a gap."""
+    rates = [rate for seconds, rate in legs for _ in range(seconds)]
+    heard = sorted({second for second in range(0, len(rates) + 1, 15) if not gap[0] < second < gap[1]} | set(gap))
+    return [report(second, callsign=callsign, true_track=sum(rates[:second]) % 360.0) for second in heard]
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_a_single_lap_is_a_hold_despite_a_gap_inside_a_turn(spark, slice_rows, sliced):
+    if sliced:
+        slice_rows(5)
+    oval = [(30, 0), (90, 2), (60, 0), (90, 2), (300, 0)]
+    gaps = {"GAP61": (45, 106), "GAP75": (90, 165), "ENTRY": (0, 75), "EXIT": (255, 555), "HALF": (165, 285)}
+    rows = [row for sign, gap in gaps.items() for row in flown(sign, oval, gap)]
+    rows += flown("ROUND", [(120, 3)], (15, 105)) + flown("LEFT", [(time, -rate) for time, rate in oval], (45, 106))
+    holds = approaches.holds(reports_frame(spark, rows))
+    expected = [("LEFT", "left", 360.0), *((sign, "right", 360.0) for sign in [*gaps, "ROUND"])]
+    assert tuples(holds, "callsign", "direction", "turned_degrees") == sorted(expected)
+
+
+def test_a_gap_makes_no_hold_of_other_turns(spark):
+    rows = flown("WEAVE", [(60, 2), (30, 0), (45, -2), (30, 0), (60, 2)], (75, 150))
+    rows += flown("QUICK", [(60, 2), (75, -0.4), (60, 2)], (60, 135))
+    rows += flown("STRAIGHT", [(45, 2), (120, 0), (45, 2)], (45, 165))
+    rows += flown("LOST", [(135, 2), (300, 0), (45, 2)], (135, 480))
+    assert approaches.holds(reports_frame(spark, rows)).isEmpty()
+
+
 def test_a_circle_soon_after_climbing_away_is_a_circuit(spark):
     climbs = {"BACK": (300, 200.0), "EARLY": (299, 200.0), "HIGH": (300, 2000.0)}
     rows = []
