@@ -1,10 +1,12 @@
 """A quality classifier: random-indexing word vectors, pooled per document and scored by a small network.
 
 Every word has a sparse random *index vector*. Its *word vector* is the sum of the index vectors of its neighbours
-over the whole corpus, so words that are used alike get similar vectors. Words are hashed into a fixed number of
-slots, shared only by words of the same case and similar length. The model's size is thus fixed, at 8 MB.
+over the whole corpus, so words that are used alike get similar vectors. Each word has a slot of its own for its
+vector. Only in a vocabulary of more than `own_words` are the rarest hashed into shared slots, among rare words of the
+same case and similar length. That keeps the model small enough to broadcast: at most 43 MB by default.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,12 +23,18 @@ from flightstate.llm.tokens import DIGIT, LOWER, UPPER, Tokens
 
 DIMS = 64
 INDEX_SIGNS = (1, -1, 1, -1)
-INDEX_SEED = 7
+INDEX_MIX = np.uint64(0x9E3779B97F4A7C15)
 NEIGHBOURS = (-2, -1, 1, 2)
 LENGTH_CLASSES = (3, 6, 10)
 CASE_CLASSES = 4
 HASH_BITS = 11
-SLOTS = CASE_CLASSES * (len(LENGTH_CLASSES) + 1) << HASH_BITS
+SHARED_SLOTS = CASE_CLASSES * (len(LENGTH_CLASSES) + 1) << HASH_BITS
+OWN_WORDS = 2**17
+# A word is known by its class of case and length, followed by its 32-bit hash.
+WORD_BITS = 36
+# The shared slots come first and name no word. The others follow in the order of their words.
+SLOT = np.dtype([("word", np.int64), ("vector", np.float32, DIMS)])
+BLOCK_SLOTS = 256
 # Each pooled vector counts as much as one of the single numbers, which keeps the network from memorising words.
 EMPHASIS = np.array([DIMS**-0.5] * (2 * DIMS) + [1.0] * 5)
 FEATURES = len(EMPHASIS)
@@ -36,20 +44,22 @@ TRAINING_ROWS = 20_000
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The broadcast matrix of word vectors, one row per slot, and the network that scores their pooled values."""
+    """The broadcast word vectors, one `SLOT` record each, and the network that scores their pooled values."""
 
     word_vectors: Broadcast
     network: Network
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0, own_words: int = OWN_WORDS
+) -> QualityModel:
     """Learn word vectors from all documents (`doc_id`, `text`), and the network from `labels` (`doc_id`, `quality`).
 
     The network sees at most `training_rows` labelled documents, chosen by a seeded hash of their ids. Labels that
     are neither 0 nor 1 or name no document are ignored, a repeated label counts once, and contradictory ones both
     count. Without labels of both kinds, all texts get the same score: one half if there are none.
     """
-    word_vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
+    word_vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, own_words))
     known = labels.select("doc_id", F.col("quality").cast("double")).where(F.col("quality").isin(0, 1)).distinct()
     order = F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality"
     chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(training_rows)
@@ -81,27 +91,35 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return score_quality(docs, model, name).where(F.col(name) >= threshold).drop(name)
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """Per slot, the direction in which its words' contexts differ from the average one. Unseen slots get zeros.
+def learn_word_vectors(docs: DataFrame, own_words: int = OWN_WORDS) -> np.ndarray:
+    """Per slot, its word and the direction in which its contexts differ from the average one. Unseen slots get zeros.
 
     The sums are whole numbers, so the result does not depend on how the corpus is partitioned.
     """
     limit_arrow_batches(docs.sparkSession)
-    names = ["uses", *(f"context_{axis}" for axis in range(DIMS))]
+    corpus = docs.select(text_or_empty("text"))
+    vocabulary = _most_used_words(corpus, own_words)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses, contexts = _sum_contexts(texts for batch in batches for texts in bundles(batch[0].to_pylist()))
-        seen = np.flatnonzero(uses)
-        yield pa.record_batch([seen, uses[seen], *contexts[seen].T], ["slot", *names])
-
-    schema = ", ".join(f"{name} bigint" for name in ["slot", *names])
-    totals = docs.select(text_or_empty("text")).mapInArrow(sum_partition, schema).groupBy("slot").sum(*names).toArrow()
-    seen, uses, *axes = (column.to_numpy() for column in totals.columns)
-    contexts = np.column_stack(axes)
-    deviations = contexts / uses[:, None] - contexts.sum(axis=0) / max(uses.sum(), 1)
-    vectors = np.zeros((SLOTS, DIMS), np.float32)
-    vectors[seen] = deviations / np.maximum(np.linalg.norm(deviations, axis=1, keepdims=True), 1e-12)
-    return vectors
+        sums = _sum_contexts((texts for batch in batches for texts in bundles(batch[0].to_pylist())), vocabulary)
+        for first in range(0, len(sums), BLOCK_SLOTS):
+            if (block := sums[first : first + BLOCK_SLOTS]).any():
+                yield pa.record_batch({"first": [first], "sums": [_packed(block)]})
+
+    def sum_block(parts: pa.Table) -> pa.Table:
+        return pa.table({"first": parts["first"][:1], "sums": [_packed(sum(map(_unpacked, parts["sums"])))]})
+
+    schema = "first bigint, sums binary"
+    totals = corpus.mapInArrow(sum_partition, schema).groupBy("first").applyInArrow(sum_block, schema).toArrow()
+    overall = sum((_unpacked(block).sum(axis=0) for block in totals["sums"]), np.zeros(DIMS + 1, np.int64))
+    slots = np.zeros(SHARED_SLOTS + len(vocabulary), SLOT)
+    slots["word"][SHARED_SLOTS:] = vocabulary
+    for first, sums in zip(totals["first"].to_pylist(), map(_unpacked, totals["sums"])):
+        seen = np.flatnonzero(sums[:, DIMS])
+        deviations = sums[seen, :DIMS] / sums[seen, DIMS:] - overall[:DIMS] / overall[DIMS]
+        lengths = np.linalg.norm(deviations, axis=1, keepdims=True)
+        slots["vector"][first + seen] = deviations / np.maximum(lengths, 1e-12)
+    return slots
 
 
 def pool(texts: list[str], word_vectors: np.ndarray) -> np.ndarray:
@@ -112,13 +130,14 @@ def pool(texts: list[str], word_vectors: np.ndarray) -> np.ndarray:
     `PRIOR_TOKENS` more in random directions.
     """
     tokens = Tokens.of(texts)
-    slots = _slots(tokens)
+    words = _words(tokens)
+    slotted = _slots(words, word_vectors["word"][SHARED_SLOTS:]) << WORD_BITS | words
     features = np.zeros((len(texts), FEATURES), np.float32)
     for row, (first, last) in zip(features, pairwise(tokens.bounds)):
         if last > first:
-            own, total = slots[first:last], last - first + PRIOR_TOKENS
+            own, total = slotted[first:last], last - first + PRIOR_TOKENS
             used, counts = np.unique(own, return_counts=True)
-            shares, vectors = (counts / total).astype(np.float32), word_vectors.take(used, axis=0)
+            shares, vectors = (counts / total).astype(np.float32), word_vectors["vector"][used >> WORD_BITS]
             row[:DIMS] = mean = shares @ vectors
             squares = shares @ np.square(vectors) + (1 - shares.sum()) / DIMS
             row[DIMS : 2 * DIMS] = np.sqrt(np.maximum(squares - mean**2, 0))
@@ -127,26 +146,55 @@ def pool(texts: list[str], word_vectors: np.ndarray) -> np.ndarray:
     return features
 
 
-def _slots(tokens: Tokens) -> np.ndarray:
+def _words(tokens: Tokens) -> np.ndarray:
     case = np.where(tokens.kinds & DIGIT, 0, tokens.kinds & (LOWER | UPPER))
     shape = np.searchsorted(LENGTH_CLASSES, tokens.end - tokens.start) * CASE_CLASSES + case
-    return (shape << HASH_BITS | tokens.hashes >> (32 - HASH_BITS)).astype(np.int32)
+    return shape << 32 | tokens.hashes
+
+
+def _slots(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Each word's own slot if the sorted vocabulary has it, and else a shared one."""
+    distinct, inverse = np.unique(words, return_inverse=True)
+    places = np.searchsorted(vocabulary, distinct)
+    is_known = places < len(vocabulary)
+    is_known[is_known] = vocabulary[places[is_known]] == distinct[is_known]
+    return np.where(is_known, SHARED_SLOTS + places, distinct >> (32 - HASH_BITS))[inverse]
+
+
+def _most_used_words(corpus: DataFrame, count: int) -> np.ndarray:
+    """That many words of a column of texts, in ascending order. The smaller word wins a tie."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            words = np.concatenate([_words(Tokens.of(texts)) for texts in bundles(batch[0].to_pylist())])
+            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "uses"])
 
+    used = corpus.mapInArrow(count_words, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
+    return np.sort(used.orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].to_numpy())
 
-def _sum_contexts(text_bundles: Iterator[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """Per slot, how often it is used and the sum of its neighbours' index vectors, rotated by their offsets."""
-    index_axes = np.random.default_rng(INDEX_SEED).integers(DIMS, size=(len(INDEX_SIGNS), SLOTS), dtype=np.int32)
-    uses, contexts = np.zeros(SLOTS, np.int64), np.zeros(SLOTS * DIMS, np.int64)
-    rotated = {offset: (index_axes + offset) % DIMS for offset in NEIGHBOURS}
+
+def _sum_contexts(text_bundles: Iterator[list[str]], vocabulary: np.ndarray) -> np.ndarray:
+    """Per slot, the sum of its neighbours' index vectors, rotated by their offsets, and last how often it is used."""
+    sums = np.zeros((SHARED_SLOTS + len(vocabulary)) * (DIMS + 1), np.int64)
     for texts in text_bundles:
         tokens = Tokens.of(texts)
-        slots = _slots(tokens)
-        uses += np.bincount(slots, minlength=SLOTS)
+        words = _words(tokens)
+        rows, mixed = _slots(words, vocabulary) * (DIMS + 1), words.astype(np.uint64) * INDEX_MIX
+        index_axes = [(mixed >> (56 - 8 * n)).astype(np.uint8) for n in range(len(INDEX_SIGNS))]
+        np.add.at(sums, rows + DIMS, 1)
         for offset in NEIGHBOURS:
             step = abs(offset)
-            together = tokens.text[:-step] == tokens.text[step:]
-            earlier, later = slots[:-step][together], slots[step:][together]
-            word, neighbour = (earlier, later) if offset > 0 else (later, earlier)
-            for sign, axes in zip(INDEX_SIGNS, rotated[offset]):
-                np.add.at(contexts, word * DIMS + axes.take(neighbour), sign)
-    return uses, contexts.reshape(SLOTS, DIMS)
+            earlier = np.flatnonzero(tokens.text[:-step] == tokens.text[step:])
+            row, neighbour = (rows[earlier], earlier + step) if offset > 0 else (rows[earlier + step], earlier)
+            for sign, axes in zip(INDEX_SIGNS, index_axes):
+                np.add.at(sums, row + (axes.take(neighbour) + offset % DIMS) % DIMS, sign)
+    return sums.reshape(-1, DIMS + 1)
+
+
+def _packed(sums: np.ndarray) -> bytes:
+    """A block of sums as it is shuffled. Most are near zero, so they compress well."""
+    return zlib.compress(sums.tobytes(), 1)
+
+
+def _unpacked(block: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(block.as_py()), np.int64).reshape(-1, DIMS + 1)

@@ -1,6 +1,7 @@
 """The quality classifier, judged on labels that it has not seen. The junk in here is made up for the tests."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -63,6 +64,23 @@ def test_words_that_are_used_alike_get_alike_vectors_however_the_corpus_is_split
     assert np.array_equal(quality.learn_word_vectors(docs.repartition(4)), vectors)
 
 
+def test_words_do_not_take_the_vectors_of_unrelated_ones(spark):
+    words = ["".join(letters) for letters in product("abcd", repeat=7)]
+    used, unseen = words[:5000], words[5000:]
+    vectors = quality.learn_word_vectors(documents(spark, ((n, f"a{n} {word} b{n}") for n, word in enumerate(used))))
+    assert len(np.unique(quality.pool(used, vectors)[:, : quality.DIMS], axis=0)) == len(used)
+    assert not quality.pool(unseen, vectors)[:, : quality.DIMS].any()
+
+
+def test_rare_words_of_a_large_vocabulary_have_vectors_and_leave_those_of_frequent_ones_alone(spark):
+    rare = ["".join(letters) for letters in product("abcdefg", repeat=5)]
+    texts = ["we feed cats", "we feed dogs"] * 2 + [f"no {word}" for word in rare]
+    vectors = quality.learn_word_vectors(documents(spark, enumerate(texts)), own_words=5)
+    cats, dogs, *others = quality.pool(["cats", "dogs", *rare], vectors)[:, : quality.DIMS]
+    assert np.array_equal(cats, dogs)
+    assert all(other.any() and not np.array_equal(other, cats) for other in others)
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
     def junk(words, seed):
         return prose(words, seed).upper().replace(" ", "!! ")
