@@ -6,19 +6,24 @@ between two boxes of the layout. The result therefore does not depend on where t
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from flightstate.llm.frames import per_text
 from flightstate.llm.markup import CONTAINERS, HEADINGS, Element, Line, page_lines
 
+# A window with this much text counts as full, so that a very long paragraph does not outshine the rest.
+FULL_WINDOW_CHARS = 1000
+
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_share: float = 0.4) -> DataFrame:
     """Add the article of each row's whole `html` as `text`, without menus, adverts, comments and other furniture.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
-    breaks. A window surges if it holds `surge_share` of the text of the page's fullest one, so that short articles
-    are found as well as long ones.
+    breaks. A window surges if it holds `surge_share` of the text of the page's fullest one, or of
+    `FULL_WINDOW_CHARS` if that is less, so that short articles are found as well as long ones. A marked main part,
+    and sections that stand side by side, are kept together however unequal their lengths.
 
     A null or empty page, or one with nothing but furniture, gives an empty text. Broken markup is read as far as it
     makes sense and never fails. Stretches that tie are all kept. Rows are independent, so they may repeat and have
@@ -41,7 +46,7 @@ def main_text(html: str, window_lines: int = 3, surge_share: float = 0.4) -> str
     sums = [sum(lengths[max(end - window_lines, 0) : end]) for end in range(1, len(lines) + 1)]
     if not (peak := max(sums)):
         return ""
-    surges = [at for at, chars in enumerate(sums) if chars >= surge_share * peak]
+    surges = [at for at, chars in enumerate(sums) if chars >= surge_share * min(peak, FULL_WINDOW_CHARS)]
     start = next(at for at in range(surges[0], 0, -1) if not sums[at - 1])
     dive = sums.index(0, surges[-1])
     kept = [lines[at] for at in range(start, dive) if lines[at] and all(sums[at : at + window_lines])]
@@ -71,12 +76,8 @@ def _within_marked_content(lines: list[Line]) -> list[Line]:
 def _with_blanks(lines: list[Line], window_lines: int) -> list[Line | None]:
     """The lines with a window of blanks at both ends and between boxes, except within the box with the most text."""
     known: dict[Element, Element] = {}
-    boxes = [line.block.article or _box(line.block, known) for line in lines]
-    chars = Counter()
-    for line, box in zip(lines, boxes):
-        chars[box] += _length(line)
-    fullest = max(chars, key=chars.get, default=None)
-    in_fullest = [at for at, box in enumerate(boxes) if box is fullest]
+    boxes = _join_sections(lines, [line.block.article or _nearest(line.block, _is_box, known) for line in lines])
+    in_fullest = _in_fullest(lines, boxes)
     blanks = [None] * window_lines
     spaced = list(blanks)
     for at, line in enumerate(lines):
@@ -86,12 +87,58 @@ def _with_blanks(lines: list[Line], window_lines: int) -> list[Line | None]:
     return spaced + blanks
 
 
-def _box(element: Element, known: dict[Element, Element]) -> Element:
-    """The nearest container around an element that holds more than one line."""
+def _in_fullest(lines: list[Line], boxes: list[Element]) -> list[int]:
+    """The places of the lines of the box with the most text."""
+    chars = Counter()
+    for line, box in zip(lines, boxes):
+        chars[box] += _length(line)
+    fullest = max(chars, key=chars.get, default=None)
+    return [at for at, box in enumerate(boxes) if box is fullest]
+
+
+def _join_sections(lines: list[Line], boxes: list[Element]) -> list[Element]:
+    """Give one box to sibling sections, their subsections, and the headline and introduction right before them.
+
+    A section is marked as one, or is a `div` that opens with a heading and has prose. None ends before the headline.
+    """
+    if not (counted := [at for at, line in enumerate(lines) if _length(line)]):
+        return boxes
+    end = _in_fullest(lines, boxes)[-1]
+    headline = max((at for at in counted if at <= end and lines[at].block.tag == "h1"), default=0)
+    openings = {boxes[at]: lines[at].block.tag for at in reversed(counted)}
+    headed = {box for box, tag in openings.items() if box.tag == "div" and tag in HEADINGS}
+
+    def is_part(element: Element) -> bool:
+        if (parent := element.parent) is None or element.article:
+            return False
+        wraps_prose = parent in headed and parent.lines == element.lines + 1
+        return "section" in (element.tag, parent.tag) or element in headed or wraps_prose
+
+    known: dict[Element, Element] = {}
+    wholes = {box: _nearest(box, lambda element: not is_part(element), known) for box in openings if is_part(box)}
+    with_prose = {boxes[at] for at in counted if at >= headline and lines[at].block.tag not in HEADINGS}
+    sections = with_prose & wholes.keys()
+    sections |= {box.parent for box in sections} & wholes.keys()
+    firsts: dict[Element, Element] = {}
+    joined = [firsts.setdefault(wholes[box], box) if box in sections else box for box in boxes]
+    start = _in_fullest(lines, joined)[0]
+    leading = {joined[at] for at in counted if headline <= at < start}
+    if joined[start] in sections and lines[headline].block.tag == "h1" and len(leading) == 1:
+        joined[headline] = joined[start]
+    return joined
+
+
+def _is_box(element: Element) -> bool:
+    """Whether an element is a container that holds more than one line. The main part is one box as a whole."""
+    return element.tag in CONTAINERS and element.lines > 1 and not element.parent.is_main
+
+
+def _nearest(element: Element, is_wanted: Callable[[Element], bool], known: dict[Element, Element]) -> Element:
+    """The first wanted element on the way from this one up to the root, or else the root."""
     passed = []
-    while element not in known and element.parent and not (element.tag in CONTAINERS and element.lines > 1):
+    while element not in known and element.parent and not is_wanted(element):
         passed.append(element)
         element = element.parent
-    box = known.get(element, element)
-    known.update(dict.fromkeys(passed, box))
-    return box
+    found = known.get(element, element)
+    known.update(dict.fromkeys(passed, found))
+    return found

@@ -38,6 +38,25 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout].replace("><", ">\n\n  <")) == ARTICLE
 
 
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("section", ["<section>{}{}</section>", "<div>{}{}</div>", "<div>{}<div>{}</div></div>"])
+def test_an_article_of_unequal_sections_is_kept_whole(around, section):
+    parts = [("h1", "Title", prose(40, 4)), ("h2", "Middle", prose(150, 5), prose(900, 6)), ("h2", "End", "So.", "Bye")]
+    marked_up = (section.format(f"<{tag}>{head}</{tag}>", "<p>" + "<p>".join(texts)) for tag, head, *texts in parts)
+    page = f"{MENU}{around.format(''.join(marked_up))}<div><p>{REMARK}<p>Imprint</div>"
+    assert main_text(page) == "\n".join(text for _, *texts in parts for text in texts)
+
+
+def test_the_headline_and_introduction_before_sections_are_kept():
+    page = f"<h1>Title</h1><p>Intro.<section><h2>A</h2><p>{SECOND}</section><section><p>x<p>y</section><p>{REMARK}"
+    assert main_text(page) == f"Title\nIntro.\nA\n{SECOND}\nx\ny"
+
+
+def test_a_very_long_paragraph_does_not_push_out_the_prose_of_other_boxes():
+    long = prose(5000)
+    assert main_text(f"<div><p>{long}<p>a</div><div><p>{SECOND}<p>b</div>") == f"{long}\na\n{SECOND}\nb"
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = """<title>No</title><style>p{}</style><script>s="</p>"</script><!-- <p>No</p> -->
         <p title="a>b">1 < 2 &amp;&#32;3&nbsp;&gt;\n 2, <b>bo</b>ld <a href=x>link</a> &amp;lt; &#x1F600;"""
