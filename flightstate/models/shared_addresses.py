@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightstate.cluster import as_lookup, checkpoint
-from flightstate.functions import clamp
 from flightstate.functions.clock import slot
 from flightstate.functions.geo import AXES, cartesian, inside, is_located
 from flightstate.functions.text import standard_callsign
@@ -113,11 +112,7 @@ def _links(fixes: DataFrame) -> DataFrame:
 
 
 def _reckoned_links(loose: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Link loose fixes by dead reckoning. Links lead back in time or to a callsign, so they form no cycle.
-
-    A loose fix is moved along its course to the middle of each time slot in reach, and meets only that slot's fixes
-    within the allowed miss and half a slot's flight.
-    """
+    """Link loose fixes by dead reckoning. Links lead back in time or to a callsign, so they form no cycle."""
     own, other = F.col("own"), F.col("other")
     elapsed = own["second"] - other["second"]
     miss = _length(
@@ -127,20 +122,44 @@ def _reckoned_links(loose: DataFrame, fixes: DataFrame) -> DataFrame:
     may_follow = (own["callsign"].eqNullSafe(other["callsign"]) & (elapsed > 0)) | (
         own["callsign"].isNull() & other["callsign"].isNotNull()
     )
-    second, drift = F.col("second"), DRIFT_M_PER_S * F.abs(elapsed)
-    slots = F.sequence(*(F.floor((second + side * RECKONING_SECONDS) / SLOT_SECONDS) for side in (-1, 1)))
-    ahead = (F.col("slot") + 0.5) * SLOT_SECONDS - second
-    speeds = {axis: clamp(F.zeroifnull(f"motion.{axis}"), -TOP_SPEED_M_PER_S, TOP_SPEED_M_PER_S) for axis in AXES}
-    moved = loose.withColumn("slot", F.explode(slots)).withColumns(
-        {f"{axis}_then": F.col(axis) + ahead * speeds[axis] for axis in AXES}
-    )
-    unmoved = {f"{axis}_then": F.col(axis) for axis in AXES}
-    slotted = fixes.withColumns({"slot": F.floor(second / SLOT_SECONDS), **unmoved})
-    metres = RECKONING_ERROR_M + DRIFT_M_PER_S * RECKONING_SECONDS + TOP_SPEED_M_PER_S * SLOT_SECONDS / 2
-    sides = (side.withColumn("address_slot", F.xxhash64("icao24", "slot")) for side in (moved, slotted))
+    drift = DRIFT_M_PER_S * F.abs(elapsed)
     return (
-        nearby_pairs(*sides, "address_slot", {f"{axis}_then": metres for axis in AXES})
+        _candidates(loose, fixes)
         .where((own["icao24"] == other["icao24"]) & may_follow & (miss <= RECKONING_ERROR_M + drift))
         .groupBy(own["node"].alias("a"))
         .agg(F.min_by(other["node"], F.struct(miss + drift, other["node"])).alias("b"))
     )
+
+
+def _candidates(loose: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Pair each loose fix (`own`) with every `other` in the time slots in reach that can pass the link test.
+
+    The fix whose motion the test uses is moved: the other one if it has a motion, and else the loose one. It goes to
+    the middle of each slot, and meets that slot's fixes within the allowed miss and half a slot's flight. One that
+    claims more than the top speed meets all of them.
+    """
+    has_motion, other_moves, second = F.col("motion.x").isNotNull(), F.col("other_moves"), F.col("fix.second")
+
+    def side(if_other_moves: DataFrame, otherwise: DataFrame, slots: Column) -> DataFrame:
+        rows = if_other_moves.select(F.struct("*").alias("fix"), F.lit(True).alias("other_moves"))
+        rows = rows.union(otherwise.select(F.struct("*"), F.lit(False))).withColumn("slot", slots)
+        return rows.withColumn("meeting", F.xxhash64("fix.icao24", "slot", other_moves))
+
+    in_reach = F.sequence(*(F.floor((second + sign * RECKONING_SECONDS) / SLOT_SECONDS) for sign in (-1, 1)))
+    moving = side(fixes.where(has_motion), loose, F.explode(in_reach))
+    standing = side(loose, fixes.where(~has_motion), F.floor(second / SLOT_SECONDS))
+    moving = moving.join(as_lookup(standing.select("meeting").distinct()), "meeting", "left_semi")
+
+    speeds = {axis: F.zeroifnull(f"fix.motion.{axis}") for axis in AXES}
+    is_too_fast = F.greatest(*map(F.abs, speeds.values())) > TOP_SPEED_M_PER_S
+    ahead = (F.col("slot") + 0.5) * SLOT_SECONDS - second
+    moved = moving.where(~is_too_fast).withColumns({axis: F.col("fix")[axis] + ahead * speeds[axis] for axis in AXES})
+    unmoved = standing.withColumns({axis: F.col("fix")[axis] for axis in AXES})
+    # The outermost slots end up to a slot's length beyond the reckoning time.
+    widest_miss = RECKONING_ERROR_M + DRIFT_M_PER_S * (RECKONING_SECONDS + SLOT_SECONDS)
+    reach = dict.fromkeys(AXES, widest_miss + TOP_SPEED_M_PER_S * SLOT_SECONDS / 2)
+    mover, met = F.col("own.fix"), F.col("other.fix")
+    swapped = F.col("own.other_moves")
+    pair = F.when(swapped, met).otherwise(mover).alias("own"), F.when(swapped, mover).otherwise(met).alias("other")
+    anywhere = moving.where(is_too_fast).alias("own").join(standing.alias("other"), "meeting")
+    return nearby_pairs(moved, unmoved, "meeting", reach).select(*pair).union(anywhere.select(*pair))

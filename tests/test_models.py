@@ -210,6 +210,21 @@ def test_crossing_aircraft_without_callsigns_are_untangled(spark):
     assert column(split_shared_addresses(reports_frame(spark, rows)), "track_id", "state_id") == [1] * 101 + [102] * 101
 
 
+def test_a_fix_is_linked_whichever_of_two_has_the_usable_motion(spark):
+    """Each pair flies north on its own meridian. The missing and wrong motions are made up for the test."""
+    north, fast = {"velocity": 250.0, "true_track": 0.0}, {"velocity": 1500.0, "true_track": 0.0}
+    unknown, wrong = {"velocity": None}, {"velocity": 250.0, "true_track": 180.0}
+    pairs = [(250, north, unknown), (250, north, wrong), (250, unknown, north), (1500, fast, unknown)]
+    rows = []
+    for meridian, (speed, earlier, later) in enumerate(pairs):
+        nameless = {"callsign": None, "longitude": 10.0 * meridian}
+        rows += [report(0, latitude=0.0, **nameless, **earlier)]
+        rows += [report(90, latitude=90 * speed / 111_195, **nameless, **later)]
+    rows += [report(900, callsign=sign, latitude=latitude) for sign, latitude in (("ONE1", 20.0), ("TWO2", 30.0))]
+    track_ids = column(split_shared_addresses(reports_frame(spark, rows)), "track_id", "state_id")
+    assert track_ids == [1, 1, 3, 3, 5, 5, 7, 7, 9, 10]
+
+
 def test_aircraft_are_recovered_after_their_addresses_are_merged(spark, data_dir):
     """All aircraft with an address of their own get the same one, and the true ones are the answer key."""
     known = read_reports(spark, data_dir).where(F.col("icao24").rlike("^[0-9a-f]{6}$") & (F.col("icao24") != "000001"))
