@@ -8,6 +8,7 @@ contains. So documents and items are partitioned by size, in powers of two, and
 signature length that its worst case needs, which is its shortest item in its longest document.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +39,9 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     Adds `contaminated`, `n_items`, and the `containment` and `item_id` of the best contained item (0 and null for
     a clean text; the smaller id wins a tie).
 
-    Case and punctuation are ignored. An item with fewer words than a shingle matches only texts of exactly its
-    words, and texts and items without words match nothing. Items with the same shingles are one item, under their
-    least id. Only the text decides, so repeated rows are marked alike and ids may be null.
+    Case and punctuation are ignored. An item with fewer words than a shingle matches every text that has all
+    its words in a row, and texts and items without words match nothing. Items with the same shingles are one item,
+    under their least id. Only the text decides, so repeated rows are marked alike and ids may be null.
     """
     best = F.min(F.struct((-F.col("containment")).alias("shortfall"), "item_id"))
     per_digest = _leaks(docs, items, rule).groupBy("digest").agg(
@@ -60,18 +61,26 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return join_few(docs, _digest(), _leaks(docs, items, rule).select("digest").distinct(), "left_anti")
 
 
-def shingle_hashes(text: Column, shingle_words: int) -> Column:
-    """The distinct hashes of a text's word shingles in ascending order, or null if it has no words."""
+def shingle_hashes(text: Column, shingle_words: int, shorter: Sequence[int] = ()) -> Column:
+    """The distinct hashes of a text's word shingles in ascending order, or null if it has no words.
+
+    Shingles of the `shorter` lengths are added. A text with fewer words than a shingle is one shingle as a whole.
+    """
+
+    def of_length(words: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
+        return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(length))))
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        shingles = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(shingle_words))))
-        return F.when(F.size(words) > 0, shingles)
+        return F.when(F.size(words) > 0, F.concat(*(of_length(words, length) for length in (shingle_words, *shorter))))
 
-    parts = F.transform(F.split(F.lower(text), BETWEEN_WORDS), lambda part: F.xxhash64(part))
-    words = F.array_remove(parts, F.xxhash64(F.lit("")))
     # As the argument of a function, the words are found once per text and not once per shingle.
-    return F.sort_array(F.array_distinct(F.transform(F.array(words), hashes)[0]))
+    return F.sort_array(F.array_distinct(F.transform(F.array(_word_hashes(text)), hashes)[0]))
+
+
+def _word_hashes(text: Column) -> Column:
+    parts = F.transform(F.split(F.lower(text), BETWEEN_WORDS), lambda part: F.xxhash64(part))
+    return F.array_remove(parts, F.xxhash64(F.lit("")))
 
 
 def _digest() -> Column:
@@ -80,11 +89,16 @@ def _digest() -> Column:
 
 def _leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The `digest` of each contaminated text, with the `item_id` and exact `containment` of each item in it."""
-    shingles = shingle_hashes(F.col("text"), rule.shingle_words).alias("shingles")
-    distinct_items = items.groupBy(shingles).agg(F.min("item_id").alias("item_id"))
+    text = F.col("text")
+    distinct_items = items.groupBy(shingle_hashes(text, rule.shingle_words).alias("shingles")).agg(
+        F.min("item_id").alias("item_id"), F.min(F.size(_word_hashes(text))).alias("words")
+    )
     numbered = checkpoint(distinct_items.withColumn("item", F.monotonically_increasing_id()))
     sets = numbered.where(F.col("shingles").isNotNull()).withColumn("size", F.size("shingles"))
 
+    # An item shorter than a shingle can only equal a shingle of its own length, so the texts yield those too.
+    short = sets.where(F.col("words") < rule.shingle_words).agg(F.collect_set("words")).first()[0]
+    shingles = shingle_hashes(text, rule.shingle_words, sorted(short)).alias("shingles")
     texts = docs.select(_digest().alias("digest"), "text")
     candidates = checkpoint(_candidates(texts.select("digest", shingles), sets, rule))
     shared = (

@@ -11,16 +11,16 @@ from tests.support import column, tuples
 MARKS = ("doc_id", "contaminated", "n_items", "containment", "item_id")
 
 
-def shingles(text):
+def shingles(text, length=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+    return frozenset(tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words))))
 
 
 def expected_marks(docs, items, least=0.8):
     sets = {shingles(text): item_id for item_id, text in sorted(items, key=lambda item: -item[0]) if shingles(text)}
     marks = []
     for doc_id, text in docs:
-        own = shingles(text)
+        own = frozenset().union(*(shingles(text, length) for length in range(1, 6)))
         shares = sorted((-len(item & own) / len(item), item_id) for item, item_id in sets.items())
         found = [(-share, item_id) for share, item_id in shares if -share >= least]
         marks.append((doc_id, bool(found), len(found), *(found[0] if found else (0.0, None))))
@@ -69,6 +69,17 @@ def test_odd_texts_and_items(spark):
     assert set(column(marked, "digest")) == {"mine"}
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    short = ["Zebra", "red fox", "old grey owl", "one two three four"]
+    items = benchmark(spark, enumerate([*short, prose(30, 1)]))
+    texts = [f"zebra {prose(9)}", f"{prose(5000)} Red, fox! {prose(9)}", "an old grey owl", "zero one two three four"]
+    texts += [f"{prose(400)} {prose(30, 1)}", "zebras, fox red, old owl, one two three and four"]
+    docs = documents(spark, enumerate(texts))
+    expected = [*((n, True, 1, 1.0, n) for n in range(5)), (5, False, 0, 0.0, None)]
+    assert tuples(mark_contaminated(docs, items), *MARKS) == expected
+    assert column(drop_contaminated(docs, items), "doc_id") == [5]
+
+
 def test_dropping_goes_by_the_text_alone(spark):
     item = prose(24)
     half = " ".join(item.split()[:14])
