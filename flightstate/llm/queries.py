@@ -70,7 +70,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each pattern found, a digest of their places, and all spans with the tagger's."""
+    """Per document: how many secrets each pattern found, a digest of their places, and all spans with the tagger's.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -78,7 +81,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    scanned = secret_scan.find_secrets(tables.read_texts(spark, data_dir, "documents"), secret_scan.train_tagger())
+    docs = tables.read_texts(spark, data_dir, "documents")
+    scanned = secret_scan.find_secrets(docs, secret_scan.train_tagger(), whole_matches=True)
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),

@@ -50,16 +50,18 @@ def train_tagger(examples: Sequence[Example] | None = None) -> crf.Crf:
     return crf.train(features, tags, tokens.bounds, feature_count)
 
 
-def find_secrets(docs: DataFrame, tagger: crf.Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: crf.Crf, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`, the spans (`kind`, `start`, `end`) found in each row's whole `text`.
 
     Each of the `PATTERNS` gives its leftmost matches that do not overlap. The tagger adds, as kind `crf`, every span
     that none of these covers. Spans are ordered by start, and ties by kind in that same order.
 
+    An assignment's span is its value. With `whole_matches` it starts at the name, as in `token = "abcdef`.
+
     A null or empty text has no spans. Rows are independent, so they may repeat and have nulls anywhere.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return docs.withColumn("secrets", per_text(docs, "text", lambda texts: scan(texts, tagger), spans))
+    return docs.withColumn("secrets", per_text(docs, "text", lambda texts: scan(texts, tagger, whole_matches), spans))
 
 
 def redact_secrets(docs: DataFrame, tagger: crf.Crf, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -71,11 +73,11 @@ def redact_secrets(docs: DataFrame, tagger: crf.Crf, placeholder: str = PLACEHOL
     return docs.withColumn("text", per_text(docs, "text", redact, "string"))
 
 
-def scan(texts: list[str], tagger: crf.Crf) -> list[list[Span]]:
+def scan(texts: list[str], tagger: crf.Crf, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of `find_secrets` for each text."""
     found = []
     for text, tagged in zip(texts, tagged_spans(texts, tagger)):
-        spans = sorted(_matches(text), key=lambda span: span.start)
+        spans = sorted(_matches(text, whole_matches), key=lambda span: span.start)
         starts, reach = [span.start for span in spans], [0, *accumulate((span.end for span in spans), max)]
         added = [span for span in tagged if reach[bisect_right(starts, span.start)] < span.end]
         found.append(sorted(spans + added, key=lambda span: span.start))
@@ -109,9 +111,10 @@ def _tag(texts: list[str], tagger: crf.Crf) -> list[list[tuple[int, int]]]:
     return spans
 
 
-def _matches(text: str) -> Iterator[Span]:
+def _matches(text: str, whole: bool) -> Iterator[Span]:
+    group = 0 if whole else 1
     for kind, (pattern, least) in PATTERNS.items():
-        yield from (Span(kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= least)
+        yield from (Span(kind, *match.span(group)) for match in pattern.finditer(text) if len(match[1]) >= least)
 
 
 def _outside(text: str, spans: list[Span]) -> Iterator[str]:

@@ -23,11 +23,11 @@ def tagger():
     return secret_scan.train_tagger()
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start := match.start(0 if whole_matches else group), order, f"{kind}:{start}:{match.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -99,11 +99,26 @@ def test_no_secret_is_lost_or_split_at_the_seams_of_a_long_text(tagger, monkeypa
 def test_the_report_on_the_sample_equals_plain_matching(spark, data_dir):
     texts = [row["text"] for row in records(run_sql("FROM documents", data_dir), "doc_id")]
     for row, text in zip(records(queries.secret_report(spark, data_dir), "doc_id"), texts, strict=True):
-        listed = ",".join(plain_spans(text))
+        listed = ",".join(plain_spans(text, whole_matches=True))
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_the_report_places_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    expected = {
+        f"😀 ToKeN' : '{HEX}'": (1, 0, 1, "assign:2:44,hex:12:44"),
+        f"{HEX} api_key={ACCESS}": (1, 1, 1, "hex:0:32,assign:33:61,access:41:61"),
+        "passwd=abcde passwd=abcdef": (1, 0, 0, "assign:13:26"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = records(queries.secret_report(spark, str(tmp_path)), "doc_id")
+    for row, (*counts, listed) in zip(report, expected.values(), strict=True):
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == counts
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("crf")) == listed
+
+
 def test_odd_rows_are_scanned_whole(spark, tagger):
     texts = [None, "", f"😀 ToKeN' : '{HEX}", "token=token: abcdefgh", "ſecret=abcdefgh", HEX[:23]]
     texts += [f"{prose(200_000)} passwd=abcdef", *[f"apikey={ACCESS} {ACCESS[:-1]}"] * 2]
