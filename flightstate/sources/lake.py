@@ -1,25 +1,24 @@
 """The lake: one JSON file per poll, in hourly folders under one bucket per collector."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstate import files
-from flightstate.cluster import job_settings
 from flightstate.functions.lake_paths import UNDER_DATE, folder_date, folder_hour, is_poll_file, to_object_path
 from flightstate.schemas import TABLES
 from flightstate.sinks.objects import put_objects
+from flightstate.sources.objects import list_files, read_files, stream_files
 from flightstate.sources.tables import empty_table
 
 WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-ALL_FILES = {"recursiveFileLookup": "true"}
-JSON_FILES = {**ALL_FILES, "pathGlobFilter": "*.json"}
+JSON_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+# The files and folders that Spark's readers skip too: drafts, markers and unfinished copies.
+HIDDEN = r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|\z)"
 
 
 @dataclass(frozen=True)
@@ -27,6 +26,7 @@ class Lake:
     """`buckets` is the path of one bucket, like `s3a://flights`, or a pattern for many, like `/lake/*`.
 
     Files are read whole, as rows of the `lake_files` table, so line breaks in a document do not matter.
+    Executors list a share of the folders each, and open the files.
     """
 
     spark: SparkSession
@@ -42,22 +42,18 @@ class Lake:
 
     def read(self, dates: Collection[date]) -> DataFrame:
         """The JSON files in the folders of these dates. No other folder is listed."""
-        return self._load(self._folders(_any_of(dates)) if dates else [], JSON_FILES)
+        return self._load(self._folders(_any_of(dates)) if dates else [], ".json")
 
     def read_everything(self) -> DataFrame:
         """Every file that is not empty, strays included, for inventories and audits."""
-        return self._load(self._folders(""), ALL_FILES)
+        return self._load(self._folders(""), "")
 
     def list_objects(self, *dates: date) -> DataFrame:
         """Every object below the folders of these dates, with its size and time. None is opened.
 
         Executors list a share of the folders each. Unlike Spark's readers, they also see empty and hidden files.
         """
-        folders = self._folders(_any_of(dates)) if dates else []
-        places = [(files.to_uri(self.spark, folder), "/".join(folder.split("/")[-4:])) for folder in folders]
-        listed = self.spark.createDataFrame(places, "uri string, prefix string").mapInArrow(
-            _list_folders, "path string, size_bytes bigint, modified_micros bigint"
-        )
+        listed = self._list(self._folders(_any_of(dates)) if dates else []).where(F.col("below") != "")
         return listed.withColumn("object_path", to_object_path(F.col("path"))).select(
             "object_path",
             F.substring_index("object_path", "/", 1).alias("bucket"),
@@ -67,19 +63,39 @@ class Lake:
             F.timestamp_micros("modified_micros").alias("modified_at"),
         )
 
-    def read_stream(self, dates: Collection[date] | None = None, files_per_batch: int = 100_000) -> DataFrame:
-        """The JSON files of these dates, or of all, as a stream: those that are there, and then each new one."""
+    def read_stream(
+        self, dates: Collection[date] | None = None, files_per_batch: int = 100_000, index: str | None = None
+    ) -> DataFrame:
+        """The JSON files of these dates, or of all, as a stream: those that are there, and then each new one.
+
+        Spark looks for new files at every trigger, and holds all their names in memory. For a large lake give an
+        `index`, a folder that lasts as long as the stream's checkpoint. Then the executors look for new files at
+        every call, and keep their names there.
+        """
+        if index:
+            listed = self._readable(self._folders(_any_of(dates) if dates else ""), ".json")
+            return _as_lake_files(stream_files(listed, index, files_per_batch))
         reader = self.spark.readStream.format("binaryFile").schema(WHOLE_FILES).options(**JSON_FILES)
         pattern = f"{self.buckets}/{_any_of(dates)}" if dates else self.buckets
         # By default Spark would skip files that are a week older than the newest.
         return self._as_objects(reader.load(pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"))
 
-    def _load(self, folders: list[str], options: dict[str, str]) -> DataFrame:
+    def _load(self, folders: list[str], suffix: str) -> DataFrame:
         if not folders:
             return empty_table(self.spark, TABLES["lake_files"])
-        with job_settings(self.spark):
-            whole_files = self.spark.read.load(list(map(files.escape_pattern, folders)), "binaryFile", **options)
-        return self._as_objects(whole_files)
+        return _as_lake_files(read_files(self._readable(folders, suffix)))
+
+    def _readable(self, folders: list[str], suffix: str) -> DataFrame:
+        # A stray file beside the buckets has nothing below it, and goes by its own name.
+        below = F.coalesce(F.nullif("below", F.lit("")), F.concat(F.lit("/"), "path"))
+        return self._list(folders).where(below.endswith(suffix) & ~below.rlike(HIDDEN) & (F.col("size_bytes") > 0))
+
+    def _list(self, folders: list[str]) -> DataFrame:
+        above_bucket = self._above_bucket()
+        parts = [folder.split("/") for folder in folders]
+        places = [("/".join(names[: above_bucket + 1]), "/".join(names[above_bucket:])) for names in parts]
+        uris = {bucket: files.to_uri(self.spark, bucket) for bucket in dict(places)}
+        return list_files(self.spark, ((uris[bucket], path) for bucket, path in places))
 
     def _folders(self, pattern: str) -> list[str]:
         """A day may be missing, but a location that does not exist at all is a mistake."""
@@ -88,8 +104,12 @@ class Lake:
             raise FileNotFoundError(f"no lake at {self.buckets}")
         return files.glob(self.spark, f"{self.buckets}/{pattern}")
 
+    def _above_bucket(self) -> int:
+        """How many slashes come before the bucket's name in a full path."""
+        return files.qualify(self.spark, f"{self.buckets}/name").count("/") - 1
+
     def _as_objects(self, whole_files: DataFrame) -> DataFrame:
-        above_bucket = files.qualify(self.spark, f"{self.buckets}/name").count("/") - 1
+        above_bucket = self._above_bucket()
         return whole_files.select(
             to_object_path(F.regexp_replace("path", f"^([^/]*/){{{above_bucket}}}", "")).alias("object_path"),
             F.col("modificationTime").alias("modified_at"),
@@ -102,19 +122,12 @@ def _any_of(dates: Collection[date]) -> str:
     return "{" + ",".join(day.isoformat().replace("-", "/") for day in sorted(set(dates))) + "}"
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for place in (place for batch in batches for place in batch.to_pylist()):
-        system, folder = files.locate(place["uri"])
-        is_folder = not system.get_file_info(folder).is_file
-        entries = system.get_file_info(FileSelector(folder, recursive=True)) if is_folder else []
-        if found := [entry for entry in entries if entry.is_file]:
-            yield pa.record_batch(
-                {
-                    "path": [place["prefix"] + entry.path.removeprefix(folder) for entry in found],
-                    "size_bytes": [entry.size for entry in found],
-                    "modified_micros": [entry.mtime_ns // 1000 for entry in found],
-                }
-            )
+def _as_lake_files(opened: DataFrame) -> DataFrame:
+    return opened.select(
+        to_object_path(F.col("path")).alias("object_path"),
+        F.date_trunc("millisecond", F.timestamp_micros("modified_micros")).alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+    )
 
 
 def restore_lake(objects: DataFrame, root: str, only_polls: bool = True) -> Lake:

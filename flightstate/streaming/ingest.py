@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightstate import files
 from flightstate.cluster import cached
 from flightstate.functions.clock import distinct_dates
 from flightstate.functions.feed import to_payload
@@ -84,8 +85,8 @@ def pages_and_answers(pages: DataFrame, answers: DataFrame) -> DataFrame:
 class LakeReplay(_Publisher):
     """Publish every state in a stream of lake files as a message, to rebuild the speed layer.
 
-    A stream remembers the name of every file that it has read. So a lake is replayed in periods of
-    `days_per_period` folder dates, each with a stream and a progress of its own. Keep that number for a job's life.
+    A lake is replayed in periods of `days_per_period` folder dates, each with a stream, an index of its files and a
+    progress of its own. Keep that number for a job's life.
     """
 
     days_per_period: int = 1
@@ -96,7 +97,8 @@ class LakeReplay(_Publisher):
         dates = (day for day in lake.dates() if only is None or day in only)
         for period, days in groupby(dates, lambda day: (day - date.min).days // self.days_per_period):
             first_day = date.fromordinal(1 + period * self.days_per_period)
-            replace(self, folder=self.path(f"from-{first_day}")).run(lake.read_stream(list(days)), UNTIL_DRAINED)
+            job = replace(self, folder=self.path(f"from-{first_day}"))
+            job.run(lake.read_stream(list(days), index=job._index(lake.spark)), UNTIL_DRAINED)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         name = f"replay-{job_id(source.sparkSession, self.folder)}"
@@ -108,3 +110,8 @@ class LakeReplay(_Publisher):
         payload = to_payload(F.col("polled_at")).alias("payload")
         messages = lake_states(source).select("polled_at", "object_path", "state_index", payload)
         return {"replay": messages.writeStream.foreachBatch(publish)}
+
+    def _index(self, spark: SparkSession) -> str | None:
+        """A period that was begun without an index goes on without one, or it would publish its files again."""
+        index, is_begun = self.path("index"), files.exists(spark, self.path("checkpoints"))
+        return None if is_begun and not files.exists(spark, index) else index

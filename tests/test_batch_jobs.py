@@ -125,6 +125,23 @@ def test_a_date_is_listed_whole_without_opening_its_objects(lake, tmp_path):
     assert lake.list_objects(WEDNESDAY).isEmpty()
 
 
+def test_executors_read_the_files_that_sparks_reader_would_without_gathering_their_names(spark, lake, tmp_path):
+    names = (".draft.json", "_temporary/x.json", "_k=v/x.json", "x._COPYING_/x.json", "é [1] 50% +.json", "x.json.gz")
+    for path in (*(f"b/2026/01/06/00/{name}" for name in names), "b/stray.json", "stray", ".hidden"):
+        put(tmp_path / "lake", path, path)
+    put(tmp_path / "lake", "b/2026/01/06/00/empty.json", "")
+    put(tmp_path / "lake", "b/2026/01/06/00/large.json", " " * 5 * 2**20)
+    # Broken UTF-8, made up for the test.
+    (tmp_path / "lake/b/2026/01/06/00/broken.json").write_bytes(b'{"\xff\x00')
+    cases = [(lake.read([TUESDAY]), "*/2026/01/06", "*.json"), (lake.read_everything(), "*", "*")]
+    for read, folders, wanted in cases:
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=wanted)
+        whole = reader.load(f"{tmp_path}/lake/{folders}")
+        expected = whole.select(F.substring_index("path", "/lake/", -1), "modificationTime", F.md5("content"))
+        assert sorted(read.withColumn("body", F.md5("body")).collect()) == sorted(expected.collect())
+        assert read.inputFiles() == []
+
+
 def test_daily_batch_fails_on_other_errors(spark, lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         daily_batch.run_daily_batch(Lake(spark, f"{tmp_path}/typo/*"), FolderStore(str(tmp_path / "out")), MONDAY)

@@ -255,6 +255,66 @@ def test_lake_replay_picks_up_new_files_only_also_in_a_date_that_it_has_replayed
     assert sorted(path.name for path in (tmp_path / "job").iterdir()) == ["from-2026-01-05", "from-2026-01-06"]
 
 
+def put_polls(root: Path, *paths: str) -> None:
+    """Poll files with one state each, whose address is the file's name."""
+    for path in (root / f"{path}.json" for path in paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps({"states": [vector(icao24=path.stem)]}))
+
+
+def addresses(spark, topic):
+    return column(decode(topic.read(spark)), "icao24", "message_id")
+
+
+def test_lake_replay_keeps_no_file_names_in_the_memory_of_its_stream(spark, tmp_path):
+    names = [f"poll{number:03d}" for number in range(200)]
+    put_polls(tmp_path / "lake/feed-1/2026/01/05/00", *names)
+    job = LakeReplay(f"{tmp_path}/job", FolderTopic(f"{tmp_path}/topic"))
+    job.catch_up(Lake(spark, f"{tmp_path}/lake/*"))
+    assert addresses(spark, job.topic) == names
+    (log,) = tmp_path.glob("job/*/checkpoints/replay/sources/0/[0-9]*")
+    assert log.read_text().count('"path"') == 1
+
+
+def test_lake_replay_resumes_between_batches_in_the_order_of_the_folder_hours(spark, tmp_path):
+    class FailsAfterTwoBatches(FolderTopic):
+        def publish(self, messages, batch):
+            super().publish(messages, batch)
+            if batch.endswith("-1"):
+                raise OSError("topic is gone")
+
+    def replay(topic):
+        source = Lake(spark, f"{tmp_path}/lake/*").read_stream(files_per_batch=2, index=f"{tmp_path}/index [1]")
+        LakeReplay(f"{tmp_path}/job", topic).run(source, UNTIL_DRAINED)
+
+    put_polls(tmp_path / "lake", *(f"feed-{hour % 2}/2026/01/05/0{hour}/{hour}" for hour in range(5, -1, -1)))
+    topic = FolderTopic(f"{tmp_path}/topic")
+    with pytest.raises(StreamingQueryException, match="topic is gone"):
+        replay(FailsAfterTwoBatches(topic.path))
+    assert addresses(spark, topic) == [*"0123"]
+    put_polls(tmp_path / "lake", "feed-0/2026/01/05/00/late")
+    replay(topic)
+    assert addresses(spark, topic) == [*"012345", "late"]
+
+
+def test_lake_replay_fills_its_batches_however_the_listing_is_partitioned(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(0))
+    by_range = frame_type.repartitionByRange
+    monkeypatch.setattr(frame_type, "repartitionByRange", lambda rows, _, *order: by_range(rows, 20, *order))
+    put_polls(tmp_path / "lake/feed-1/2026/01/05/00", *"abcdefg")
+    Lake(spark, f"{tmp_path}/lake/*").read_stream(files_per_batch=3, index=f"{tmp_path}/index")
+    assert [pq.read_metadata(path).num_rows for path in sorted(tmp_path.glob("index/*/*.parquet"))] == [3, 3, 1]
+
+
+def test_a_lake_replay_that_was_begun_without_an_index_repeats_nothing(spark, tmp_path):
+    lake, topic = Lake(spark, f"{tmp_path}/lake/*"), FolderTopic(f"{tmp_path}/topic")
+    put_polls(tmp_path / "lake", "feed-1/2026/01/05/00/first")
+    LakeReplay(f"{tmp_path}/job/from-2026-01-05", topic).run(lake.read_stream(lake.dates()), UNTIL_DRAINED)
+    put_polls(tmp_path / "lake", "feed-1/2026/01/05/00/late", "feed-1/2026/01/06/00/second")
+    LakeReplay(f"{tmp_path}/job", topic).catch_up(lake)
+    assert addresses(spark, topic) == ["first", "late", "second"]
+
+
 def test_jobs_that_share_a_topic_deliver_every_message_once_and_in_order(spark, tmp_path):
     topic, feed = FolderTopic(f"{tmp_path}/topic"), Feed(spark, tmp_path, "api_polls")
     body = json.dumps({"states": [vector(icao24="b"), vector(icao24="a")]})
